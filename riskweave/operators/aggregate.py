@@ -23,14 +23,17 @@ def aggregate(df: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]
 
 
 def feature_expressions(
-    df: DataFrame, spec: Mapping[str, Sequence[str]], prefix: str
+    df: DataFrame, spec: Mapping[str, Sequence[str]], prefix: str, count_rows: bool = False
 ) -> dict[str, str]:
-    """The aggregates of a spec, under the names `<prefix>_<column>_<statistic>`."""
-    return {
+    """The aggregates of a spec, named `<prefix>_<column>_<statistic>` and `<prefix>_count`."""
+    expressions = {
         f"{prefix}_{column}_{name}": statistic(name, without_nan(df.schema[column]))
         for column, names in spec.items()
         for name in names
     }
+    if count_rows:
+        expressions[f"{prefix}_count"] = "count(*)"
+    return expressions
 
 
 def aggregate_by_spec(
@@ -41,10 +44,7 @@ def aggregate_by_spec(
     count_rows: bool = False,
 ) -> DataFrame:
     """Chosen statistics of chosen columns per key, and `<prefix>_count` if rows are counted."""
-    expressions = feature_expressions(df, spec, prefix)
-    if count_rows:
-        expressions[f"{prefix}_count"] = "count(*)"
-    return aggregate(df, [key], expressions)
+    return aggregate(df, [key], feature_expressions(df, spec, prefix, count_rows))
 
 
 def aggregate_all_columns(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -35,38 +36,55 @@ def restrict_to_cohort(df: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
     return join_lookup(df, members, [key], "left_semi")
 
 
-def join_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Join a large, possibly skewed table to one with one row per key. Nulls match.
+@dataclass(frozen=True)
+class Lookup:
+    """A computed and measured table with one row per key, for joining to large, skewed tables."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    fits_broadcast: bool
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> Lookup:
+        """Compute the rows and check their size."""
+        rows = checkpoint(rows)
+        return cls(rows, keys, _byte_size(rows) <= max_broadcast_bytes)
+
+    def join(self, df: DataFrame, how: str = "left") -> DataFrame:
+        """Join a table to the lookup. Null keys match.
+
+        A small lookup is broadcast. Otherwise both sides are shuffled, with the rows of hot keys
+        salted over all partitions.
+
+        Args:
+            how: `inner`, `left`, `left_semi` or `left_anti`.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a lookup cannot be joined with {how!r}")
+        if self.fits_broadcast:
+            return _join_matching_nulls(df, F.broadcast(self.rows), self.keys, how)
+
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot_hashes = _hot_key_hashes(df, self.keys, partitions)
+        is_hot = F.xxhash64(*map(quoted, self.keys)).isin(hot_hashes)
+        # The input partition makes a salt that parts identical rows and is the same on a retry.
+        salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+        return _join_matching_nulls(
+            df.withColumn("_salt", salt),
+            self.rows.withColumn("_salt", F.explode(every_salt)),
+            [*self.keys, "_salt"],
+            how,
+        ).drop("_salt")
 
-    The lookup is measured, and broadcast if it is small enough. Otherwise both sides are
-    shuffled, with the rows of hot keys salted over all partitions.
 
-    Args:
-        how: `inner`, `left`, `left_semi` or `left_anti`.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined with {how!r}")
-    lookup = checkpoint(lookup)
-    if _byte_size(lookup) <= max_broadcast_bytes:
-        return _join_matching_nulls(df, F.broadcast(lookup), keys, how)
-
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*map(quoted, keys)).isin(_hot_key_hashes(df, keys, partitions))
-    # The input partition makes a salt that parts identical rows and is the same on a retry.
-    salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
-    return _join_matching_nulls(
-        df.withColumn("_salt", salt),
-        lookup.withColumn("_salt", F.explode(every_salt)),
-        [*keys, "_salt"],
-        how,
-    ).drop("_salt")
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a large, possibly skewed table to one with one row per key. See `Lookup.join`."""
+    return Lookup.of(lookup, keys).join(df, how)
 
 
 def _join_matching_nulls(

@@ -51,7 +51,7 @@ def head_rows(df: DataFrame, order: Sequence[str], limit: int | None) -> DataFra
     """The first `limit` rows in ascending order, numbered in `place`. No limit means all rows."""
     if limit is None:
         return sort_rows(df, order)
-    return _ranked_head(df, sort_order(order), limit, PLACE)
+    return ranked_head(df, sort_order(order), limit, PLACE)
 
 
 def top_k(df: DataFrame, metric: str, k: int, tie_break: str, rank: str = "rank") -> DataFrame:
@@ -60,10 +60,13 @@ def top_k(df: DataFrame, metric: str, k: int, tie_break: str, rank: str = "rank"
     Rows in which it is null or NaN are left out. Ties go to the smaller `tie_break`.
     """
     measured = df.where(f"({metric}) IS NOT NULL AND NOT isnan({metric})")
-    return _ranked_head(measured, [F.expr(metric).desc(), *sort_order([tie_break])], k, rank)
+    return ranked_head(measured, [F.expr(metric).desc(), *sort_order([tie_break])], k, rank)
 
 
-def _ranked_head(df: DataFrame, ordering: Sequence[Column], limit: int, rank: str) -> DataFrame:
-    """Every task keeps its own best rows, so the window only sees `limit` of them."""
+def ranked_head(df: DataFrame, ordering: Sequence[Column], limit: int, rank: str) -> DataFrame:
+    """The first `limit` rows in any order, numbered from 1 in the column `rank`.
+
+    Every task keeps its own best rows, so the window only ever sees `limit` of them.
+    """
     head = df.orderBy(*ordering).limit(limit)
     return head.withColumn(rank, F.row_number().over(Window.orderBy(*ordering)))

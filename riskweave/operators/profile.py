@@ -24,6 +24,7 @@ from riskweave.operators.columns import (
     union_all,
     without_nan,
 )
+from riskweave.storage import checkpoint
 
 # A sketch keeps the 2**14 smallest hashes: exact up to that many values, about 0.8% off beyond.
 _SKETCH_LOG_SIZE = 14
@@ -147,6 +148,7 @@ def describe_columns(profile: DataFrame, dictionary: DataFrame) -> DataFrame:
     `profile` has one row per column, so it is the side whose size is bounded. A left join could
     not broadcast it, hence the inner join followed by the columns that found nothing.
     """
+    profile = checkpoint(profile)
     entries = dictionary.select("column_name", "description")
     described = entries.join(F.broadcast(profile), "column_name")
     found = described.select("column_name").distinct()

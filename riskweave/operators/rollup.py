@@ -81,6 +81,11 @@ class HistoryBlock:
         """The columns of prepared rows that get statistics."""
         return numeric_columns(rows, exclude={self.key, *self.exclude})
 
+    def aggregates(self, rows: DataFrame) -> dict[str, str]:
+        """The whole-history features of prepared rows, as named aggregate expressions."""
+        spec = dict.fromkeys(self.measured_columns(rows), self.statistics)
+        return feature_expressions(rows, spec, self.prefix, self.count_rows)
+
 
 def roll_up(block: HistoryBlock, tables: Mapping[str, DataFrame]) -> DataFrame:
     """A block's features, one row per key.
@@ -89,11 +94,7 @@ def roll_up(block: HistoryBlock, tables: Mapping[str, DataFrame]) -> DataFrame:
     already partitioned by. One shared window would send every row of a hot key to one task.
     """
     rows = block.prepare(tables[block.table])
-    spec = dict.fromkeys(block.measured_columns(rows), block.statistics)
-    expressions = feature_expressions(rows, spec, block.prefix)
-    if block.count_rows:
-        expressions[f"{block.prefix}_count"] = "count(*)"
-
+    expressions = block.aggregates(rows)
     if block.detail is None:
         features = aggregate(rows, [block.key], expressions)
     else:

@@ -7,7 +7,7 @@ and a file name, pass through. Validation is a projection and needs no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from riskweave.functions.sql import aliased, literal, quoted
 from riskweave.functions.text import null_if_token, split_record, to_type, unquote
 from riskweave.operators.columns import with_costly_expressions, with_expressions
+from riskweave.storage import checkpoint
 
 LINE_TEXT = "line_text"
 REASON, FAULTY_COLUMN = "reason", "column_name"
@@ -43,6 +44,10 @@ class Delivery:
         faulty = self.checked.where(f"{REASON} IS NOT NULL")
         return faulty.select(*map(quoted, self.line_columns), REASON, FAULTY_COLUMN)
 
+    def stored(self) -> Delivery:
+        """The same delivery, validated once now instead of on each use."""
+        return replace(self, checked=checkpoint(self.checked))
+
     def count(self) -> tuple[int, int]:
         """The numbers of record lines before and after rejection."""
         return tuple(self.checked.selectExpr("count(*)", f"count_if({REASON} IS NULL)").first())

@@ -54,9 +54,9 @@ class KeyedTable:
         """Whether the change of this name is part of the table."""
         return any(commit.change_id == safe_name(change_id) for commit in self._commits())
 
-    def upsert(self, rows: DataFrame, change_id: str) -> None:
-        """Add or replace rows, which must have distinct keys. A repeated change is ignored."""
-        if self.has_applied(change_id):
+    def upsert(self, rows: DataFrame, change_id: str = "") -> None:
+        """Add or replace rows with distinct keys. A change that has a name is applied only once."""
+        if change_id and self.has_applied(change_id):
             return
         self._commit(rows, _CHANGE, change_id)
         if len(self._live_commits()) >= self.compact_after:

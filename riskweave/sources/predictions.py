@@ -7,19 +7,24 @@ there is the score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.concurrency import map_concurrently
 from riskweave.functions.scalar import nan_to_null
 from riskweave.functions.sql import quoted
 from riskweave.operators.columns import cast_ids
 from riskweave.operators.metrics import SCORE, score_or_zero
+from riskweave.operators.rows import filter_equals
 from riskweave.sources.csv_files import CSV_DIALECT, write_csv
 from riskweave.sources.feature_sets import versioned_name
-from riskweave.sources.schemas import APPLICANT_ID, TARGET
+from riskweave.sources.schemas import APPLICANT_ID, MODEL, TARGET, VERSION
 from riskweave.storage import join_path
 
+MAX_EXPORTED_MODELS = 1000
+
 
 @dataclass(frozen=True)
 class PredictionFiles:
@@ -65,6 +70,33 @@ class PredictionFiles:
         return f"{name}_{SCORE}" if name.lower() in ("", APPLICANT_ID, TARGET) else name
 
 
+def export_out_of_fold(scores: DataFrame, folder: str) -> list[PredictionFiles]:
+    """Write the out-of-fold files of every version and model in a table of train scores."""
+    return _export(scores, folder, PredictionFiles.write_out_of_fold)
+
+
+def export_test(scores: DataFrame, folder: str) -> list[PredictionFiles]:
+    """Write the test files of every version and model in a table of test scores."""
+    return _export(scores, folder, PredictionFiles.write_test)
+
+
+def _export(
+    scores: DataFrame, folder: str, write: Callable[[PredictionFiles, DataFrame], None]
+) -> list[PredictionFiles]:
+    """Each model has its own header, and so its own write. Its filter reaches the file scan."""
+    names = scores.select(VERSION, MODEL).distinct().limit(MAX_EXPORTED_MODELS + 1).collect()
+    if len(names) > MAX_EXPORTED_MODELS:
+        raise ValueError(f"over {MAX_EXPORTED_MODELS} models; export one version at a time")
+
+    def export(files: PredictionFiles) -> PredictionFiles:
+        of_version = filter_equals(scores, VERSION, files.version)
+        write(files, filter_equals(of_version, MODEL, files.model))
+        return files
+
+    all_files = [PredictionFiles(folder, version, model) for version, model in names]
+    return map_concurrently(scores.sparkSession, export, all_files)
+
+
 def _read(spark: SparkSession, path: str, value_columns: str) -> DataFrame:
     rows = spark.read.options(**CSV_DIALECT).csv(
         path, schema=f"{APPLICANT_ID} string, {value_columns}", mode="FAILFAST"

@@ -18,6 +18,8 @@ CREDIT_ID = "sk_id_bureau"
 ROW_ID = "row_id"
 IDENTIFIERS = (APPLICANT_ID, LOAN_ID, CREDIT_ID, ROW_ID)
 TARGET = "target"
+VERSION = "feature_version"
+MODEL = "model_name"
 
 APPLICATION_TRAIN = "application_train"
 APPLICATION_TEST = "application_test"

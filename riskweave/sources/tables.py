@@ -1,4 +1,4 @@
-"""Reading named tables from a folder, as a batch or as a stream."""
+"""Named tables in a folder, read as a batch or as a stream."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.concurrency import map_concurrently
 from riskweave.sources.csv_files import scan_csv
-from riskweave.sources.schemas import SCHEMAS
+from riskweave.sources.schemas import APPLICATION_TEST, APPLICATION_TRAIN, SCHEMAS
 from riskweave.storage import exists, join_path
 
 _PARQUET = ".parquet"
@@ -38,6 +38,19 @@ def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[
     return dict(zip(names, frames, strict=True))
 
 
+def read_applications(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The train and the test applications."""
+    train, test = read_tables(spark, folder, [APPLICATION_TRAIN, APPLICATION_TEST]).values()
+    return train, test
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the new table `<name>.parquet` and return it as stored."""
+    path = join_path(folder, name + _PARQUET)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

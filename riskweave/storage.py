@@ -66,12 +66,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
-def path_signature(spark: SparkSession, path: str) -> list[int]:
-    """File count, total size and modification time, which change when a table is rewritten."""
+def path_signature(spark: SparkSession, path: str) -> list[int] | None:
+    """File count, total size and time of writing of a table, or None if it is absent."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return [content.getFileCount(), content.getLength(), modified]
+    # Object stores keep no times for folders, so the marker that Spark writes last stands in.
+    _, marker = _locate(spark, join_path(path, "_SUCCESS"))
+    status = file_system.getFileStatus(location)
+    if status.isDirectory() and file_system.exists(marker):
+        status = file_system.getFileStatus(marker)
+    written = status.getModificationTime() if status.isFile() else 0
+    return [content.getFileCount(), content.getLength(), written]
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
