@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from riskweave.models.boosting import Boosting
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic
-from riskweave.models.inputs import VALUES, MeanFill, extreme_filled, zero_filled
+from riskweave.models.inputs import MeanFill, extreme_filled, zero_filled
+from riskweave.operators.columns import VALUES
 from riskweave.operators.sampling import DEFAULT_SEED
 
 

@@ -7,8 +7,6 @@ the vector `features`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
@@ -17,21 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalar import finite_or, is_finite
-from riskweave.functions.sql import array_of, literal_array, quoted
+from riskweave.functions.sql import literal_array
 from riskweave.operators.aggregate import aggregate
+from riskweave.operators.columns import VALUES, explode_values
 
-ID, LABEL, VALUES, FEATURES = "id", "label", "values", "features"
+ID, LABEL, FEATURES = "id", "label", "features"
 
 # Beyond any real amount, yet small enough for trees to take the midpoint of two values.
 _FAR = 1e300
 
 
-def pack_values(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The columns in `keep`, and the features as the array `values`."""
-    values = array_of(f"double({quoted(feature)})" for feature in features)
-    return df.selectExpr(*map(quoted, keep), f"{values} AS {VALUES}")
-
-
 def zero_filled(df: DataFrame) -> DataFrame:
     """Add `features`, in which nulls and infinities are 0."""
     return _with_vector(df, f"transform({VALUES}, x -> {finite_or('x', '0D')})")
@@ -51,8 +44,8 @@ class MeanFill(Estimator):
     """Learns each feature's finite mean. As a `Pipeline` stage, it sees the fitting rows only."""
 
     def _fit(self, dataset: DataFrame) -> MeanFillModel:
-        cells = dataset.selectExpr(f"posexplode({VALUES}) AS (position, x)")
-        means = aggregate(cells, ["position"], {"mean": f"avg({finite_or('x')})"}).collect()
+        cells = explode_values(dataset)
+        means = aggregate(cells, ["position"], {"mean": f"avg({finite_or('value')})"}).collect()
         model = MeanFillModel()
         model.set(model.means, [row.mean for row in sorted(means, key=lambda row: row.position)])
         return model

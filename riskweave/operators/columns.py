@@ -20,6 +20,7 @@ from riskweave.functions.sql import aliased, array_of, literal, literal_array, q
 from riskweave.functions.text import to_whole_number
 
 INTEGER, FLOAT, TEXT, OTHER = "integer", "float", "text", "other"
+VALUES = "values"
 
 
 def kind_of(data_type: DataType) -> str:
@@ -110,25 +111,39 @@ def cast_ids(df: DataFrame, columns: Sequence[str], id_type: str = "bigint") ->
     return with_expressions(df, {column: whole_id(column, id_type) for column in columns})
 
 
-def to_cells(
-    df: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per row and numeric column, nulls included: keys, `column_name`, `value`.
+def pack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in `keep`, and the given numeric ones as an array of doubles called `values`."""
+    values = array_of(f"double({quoted(column)})" for column in columns)
+    return df.selectExpr(*map(quoted, keep), f"CAST({values} AS array<double>) AS {VALUES}")
+
+
+def explode_values(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per element of a non-empty `values`: keys, `position` and `value`."""
+    # For a plain explode, Catalyst adds a filter on the array's size that builds it a second time.
+    return df.selectExpr(*map(quoted, keys), f"posexplode_outer({VALUES}) AS (position, value)")
+
+
+def numbered_cells(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per row and given column: keys, the column's `position` and its `value`.
 
     Exploding one array keeps the plan small, where `unpivot` plans one projection per column.
     """
-    columns = numeric_columns(df, exclude=keys) if columns is None else columns
-    return numbered_cells(df, keys, columns).selectExpr(
-        *map(quoted, keys), f"{literal_array(columns)}[position] AS column_name", "value"
-    )
+    cells = explode_values(pack_values(df, columns, keys), keys)
+    return cells if columns else cells.limit(0)
 
 
-def numbered_cells(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """As `to_cells`, with the column's `position` for its name, which is cheaper to group by."""
-    values = array_of(f"double({quoted(column)})" for column in columns)
-    return df.selectExpr(
-        *map(quoted, keys), f"CAST({values} AS array<double>) AS _values"
-    ).selectExpr(*map(quoted, keys), "posexplode(_values) AS (position, value)")
+def name_positions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace `position` with `column_name`."""
+    name = f"{literal_array(columns)}[position] AS column_name"
+    return df.selectExpr(*(name if c == "position" else quoted(c) for c in df.columns))
+
+
+def to_cells(
+    df: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per row and numeric column, nulls included: keys, `column_name` and `value`."""
+    columns = numeric_columns(df, exclude=keys) if columns is None else columns
+    return name_positions(numbered_cells(df, keys, columns), columns)
 
 
 def to_mixed_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.scalar import finite_or, is_infinite
 from riskweave.functions.sql import aliased, literal, literal_array, quoted
 from riskweave.operators.aggregate import aggregate
-from riskweave.operators.columns import numbered_cells, numeric_columns
+from riskweave.operators.columns import name_positions, numbered_cells, numeric_columns
 from riskweave.operators.ordering import top_k
 from riskweave.shipping import ship_with_tasks
 
@@ -56,9 +56,7 @@ def target_correlation(
         "n_pairs": "count(x)",
         "r": f"IF({varies}, {_within_bounds(r)}, NULL)",
     }
-    return aggregate(cells, ["position"], measures).selectExpr(
-        f"{literal_array(columns)}[position] AS column_name", *measures
-    )
+    return name_positions(aggregate(cells, ["position"], measures), columns)
 
 
 def most_correlated(df: DataFrame, label: str, k: int) -> DataFrame:

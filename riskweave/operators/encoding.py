@@ -43,15 +43,7 @@ class LabelCodes:
             joined = join_lookup(df, codes.withColumnRenamed("_category", column), [column])
             coded = with_expressions(joined, {column: f"coalesce(_code, {self.sizes[column]})"})
             df = coded.drop("_code")
-        # array_position counts from 1 and gives 0 for no match, which pmod wraps around to n.
-        return with_expressions(
-            df,
-            {
-                column: f"int(pmod(coalesce(array_position({literal_array(categories)}, "
-                f"{quoted(column)}), 0) - 1, {len(categories) + 1}))"
-                for column, categories in self.inline.items()
-            },
-        )
+        return with_expressions(df, {c: _code_of(c, known) for c, known in self.inline.items()})
 
 
 @dataclass(frozen=True)
@@ -77,6 +69,8 @@ class OneHotCodes:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace the text columns with their indicators. Null and unseen values give zeros."""
+        if not self.columns:
+            return df
         kept = [quoted(column) for column in df.columns if column not in self.columns]
         flags = {
             indicator.name: f"int({quoted(indicator.column)} <=> {literal(indicator.category)})"
@@ -151,6 +145,12 @@ def one_hot_encode(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     return fit_one_hot_codes(df, exclude).apply(df)
 
 
+def _code_of(column: str, categories: Sequence[str]) -> str:
+    codes = literal_array(range(len(categories)), "int")
+    lookup = f"map_from_arrays({literal_array(categories)}, {codes})[{quoted(column)}]"
+    return f"coalesce({lookup}, {len(categories)})"
+
+
 def _distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = df.selectExpr(f"posexplode({array_of(map(quoted, columns))}) AS (position, category)")
     return cells.where("category IS NOT NULL").distinct()

@@ -22,6 +22,8 @@ SCORE = "score"
 # Bins per unit of asinh(log odds). All scores between 0 and 1 fall into some 12,000 bins.
 _BIN_RESOLUTION = 1024
 
+_CLASS_COUNTS = {"n_positive": "count_if(_positive)", "n_negative": "count_if(NOT _positive)"}
+
 
 def score_or_zero(score: str) -> str:
     """Expression for a score column in which null and NaN count as 0."""
@@ -63,18 +65,16 @@ def approx_roc_auc(
     histogram = aggregate(binned, [*by, "_bin"], measures).selectExpr(
         "*", "0.5D * n_positive * n_negative AS _wins"
     )
-    totals = checkpoint(_merge_in_order(histogram, by, "_bin", _doubt="sum(IF(_is_mixed, _wins, 0))"))
+    doubt = "sum(IF(_is_mixed, _wins, 0))"
+    totals = checkpoint(_merge_in_order(histogram, by, "_bin", _doubt=doubt))
 
-    too_coarse = F.expr(f"_doubt > {tolerance}D * n_positive * n_negative")
+    too_coarse = F.expr(f"coalesce(_doubt, 0) > {tolerance}D * n_positive * n_negative")
     if totals.where(too_coarse).isEmpty():
         return _with_auc(totals, by)
     redone = join_lookup(df, totals.where(too_coarse), by, "left_semi") if by else df
     return _with_auc(totals.where(~too_coarse), by).unionByName(roc_auc(redone, label, score, by))
 
 
-_CLASS_COUNTS = {"n_positive": "count_if(_positive)", "n_negative": "count_if(NOT _positive)"}
-
-
 def _labelled_scores(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     return df.selectExpr(
         *map(quoted, by), f"{quoted(label)} <=> 1 AS _positive", f"{score_or_zero(score)} AS _score"

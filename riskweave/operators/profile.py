@@ -17,6 +17,7 @@ from riskweave.operators.columns import (
     TEXT,
     columns_of_kind,
     kind_of,
+    name_positions,
     numbered_cells,
     numeric_columns,
     text_columns,
@@ -114,19 +115,15 @@ def profile_values(df: DataFrame) -> DataFrame:
     `abs_sum` adds up the absolute finite values. An empty table gives zeros.
     """
     columns = numeric_columns(df)
-    cells = numbered_cells(df, [], columns).selectExpr("*", "true AS is_cell")
-    every_column = df.sparkSession.range(len(columns), numPartitions=1).selectExpr(
-        "int(id) AS position", "0D AS value", "false AS is_cell"
-    )
     measures = {
-        "n_rows": "count_if(is_cell)",
+        "n_rows": "count(*)",
         "n_null": "count_if(value IS NULL OR isnan(value))",
         "n_infinite": f"count_if({is_infinite('value')})",
         "abs_sum": f"sum(abs({finite_or('value')}))",
     }
-    return aggregate(cells.unionByName(every_column), ["position"], measures).selectExpr(
-        f"{literal_array(columns)}[position] AS column_name", *measures
-    )
+    measured = aggregate(numbered_cells(df, [], columns), ["position"], measures)
+    positions = df.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS position")
+    return name_positions(positions.join(measured, "position", "left").fillna(0), columns)
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:

@@ -88,19 +88,23 @@ class HistoryBlock:
 
 
 def roll_up(block: HistoryBlock, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A block's features, one row per key.
+    """A block's features, one row per key."""
+    whole_history, *sliced = roll_up_parts(block, tables)
+    return attach_features(whole_history, sliced, block.key)
 
-    Whole-history and slice statistics are separate branches, joined on the key that both are
-    already partitioned by. One shared window would send every row of a hot key to one task.
+
+def roll_up_parts(block: HistoryBlock, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """A block's whole-history features and, if it has any, its slice features.
+
+    They are separate branches that end up partitioned by the same key. One shared window would
+    save a scan of a few columns, but send every row of a hot key to one task.
     """
     rows = block.prepare(tables[block.table])
-    expressions = block.aggregates(rows)
     if block.detail is None:
-        features = aggregate(rows, [block.key], expressions)
+        whole = aggregate(rows, [block.key], block.aggregates(rows))
     else:
         details = roll_up(block.detail, tables)
-        features = two_hop_rollup(rows, details, block.key, block.detail.key, expressions)
+        whole = two_hop_rollup(rows, details, block.key, block.detail.key, block.aggregates(rows))
     if block.slices is None:
-        return features
-    sliced = slice_statistics(rows, block.key, block.slices, block.prefix)
-    return attach_features(features, [sliced], block.key)
+        return [whole]
+    return [whole, slice_statistics(rows, block.key, block.slices, block.prefix)]

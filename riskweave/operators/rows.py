@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskweave.functions.sql import quoted
 from riskweave.operators.columns import without_nan
@@ -34,3 +36,9 @@ def split_tagged(df: DataFrame, label: str | None = None) -> tuple[DataFrame, Da
     """The train and test rows of a tagged table. Naming a label removes it from the test rows."""
     train, test = filter_equals(df, SPLIT, 0), filter_equals(df, SPLIT, 1)
     return train, test if label is None else test.drop(label)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A report of a few rows as a DataFrame. Going through Arrow starts no Python workers."""
+    columns = [pa.array(column) for column in zip(*rows, strict=True)]
+    return spark.createDataFrame(pa.table(columns, names=StructType.fromDDL(schema).names), schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.sql import quoted
-from riskweave.operators.joins import restrict_to_cohort
+from riskweave.operators.joins import Lookup
 from riskweave.storage import checkpoint
 
 DEFAULT_SEED = 8675309
@@ -43,7 +43,8 @@ def sample_cohort(
 ) -> tuple[DataFrame, list[DataFrame]]:
     """A sample of entities, and the histories cut to them with each entity's rows complete."""
     drawn = checkpoint(sample_entities(entities, key, size, seed))
-    return drawn, [restrict_to_cohort(history, drawn, key) for history in histories]
+    members = Lookup.of(drawn.select(quoted(key)), [key])
+    return drawn, [members.join(history, "left_semi") for history in histories]
 
 
 def sample_one_history(df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:

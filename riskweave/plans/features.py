@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.concurrency import map_concurrently
 from riskweave.operators.columns import project_columns
 from riskweave.operators.encoding import fit_one_hot_codes
-from riskweave.operators.joins import attach_features
-from riskweave.operators.missing import sparse_columns
-from riskweave.operators.rollup import Preparation, roll_up
-from riskweave.operators.rows import split_tagged, union_tagged
+from riskweave.operators.missing import MAX_MISSING_SHARE
+from riskweave.operators.packed import PackedTable
+from riskweave.operators.rollup import HistoryBlock, Preparation, roll_up_parts
+from riskweave.operators.rows import SPLIT, split_tagged, union_tagged
 from riskweave.plans.recipes import APPLICANTS, FEATURE_VERSIONS, FULL_RECIPE, Recipe
 from riskweave.sources.feature_sets import (
     NOT_FEATURES,
@@ -31,7 +32,7 @@ from riskweave.sources.schemas import (
     TARGET,
 )
 from riskweave.sources.tables import read_tables
-from riskweave.storage import checkpoint, join_path, write_json
+from riskweave.storage import join_path, write_json
 
 log = logging.getLogger(__name__)
 
@@ -58,19 +59,32 @@ def application_features(
     return preparation.apply(union_tagged(train, test), [APPLICANT_ID])
 
 
-def feature_matrix(tables: Mapping[str, DataFrame], recipe: Recipe = FULL_RECIPE) -> DataFrame:
+def feature_matrix(
+    tables: Mapping[str, DataFrame],
+    recipe: Recipe = FULL_RECIPE,
+    is_wanted: Callable[[str], bool] | None = None,
+) -> PackedTable:
     """One row per application, with every history rolled up beside the applicant's own columns.
 
     Each history is aggregated before it is joined, so every join is one-to-one, free of skew and
-    on the key that both sides are already partitioned by.
+    on the key that both sides are already partitioned by. Columns that are not wanted are not
+    computed. `unpack()` turns the result into an ordinary wide table.
     """
     train, test = tables[APPLICATION_TRAIN], tables[APPLICATION_TEST]
-    parts = [
-        partial(application_features, train, test, recipe.applicants),
-        *(partial(roll_up, block, tables) for block in recipe.blocks),
-    ]
-    applicants, *blocks = map_concurrently(train.sparkSession, lambda part: part(), parts)
-    return attach_features(applicants.repartition(APPLICANT_ID), blocks, APPLICANT_ID)
+
+    def packed_parts(block: HistoryBlock | None) -> list[PackedTable]:
+        if block is None:
+            parts = [application_features(train, test, recipe.applicants)]
+        else:
+            parts = roll_up_parts(block, tables)
+        wanted = (project_columns(df, keep=list(filter(is_wanted, df.columns))) for df in parts)
+        return [PackedTable.of(df, [APPLICANT_ID, SPLIT]) for df in wanted if len(df.columns) > 1]
+
+    parts = map_concurrently(train.sparkSession, packed_parts, [None, *recipe.blocks])
+    applicants, *blocks = chain.from_iterable(parts)
+    # Small blocks get broadcast, which would leave the matrix in as few tasks as the form has.
+    applicants = replace(applicants, rows=applicants.rows.repartition(APPLICANT_ID))
+    return applicants.attach(blocks, APPLICANT_ID)
 
 
 def compute_feature_sets(
@@ -114,27 +128,32 @@ def build_features(
 def _compute_family(
     tables: Mapping[str, DataFrame], versions: Sequence[str]
 ) -> dict[str, tuple[FeatureSet, BuildReport]]:
-    specs = {version: FEATURE_VERSIONS[version] for version in versions}
-    matrix = feature_matrix(tables, specs[versions[0]].recipe)
-    needed = [c for c in matrix.columns if any(spec.includes(c) for spec in specs.values())]
-    matrix = checkpoint(project_columns(matrix, keep=needed))
-
-    if any(spec.prune for spec in specs.values()):
-        verdicts = sparse_columns(matrix, protect=NOT_FEATURES).collect()
-        n_rows, sparse = verdicts[0].n_rows, {row.column_name for row in verdicts if row.dropped}
-    else:
-        n_rows, sparse = matrix.count(), set()
-
-    results = {}
-    for version, spec in specs.items():
-        columns = [column for column in matrix.columns if spec.includes(column)]
-        dropped = sorted(sparse.intersection(columns)) if spec.prune else []
-        selected = project_columns(matrix, keep=columns, drop=dropped)
-        codes = fit_one_hot_codes(selected)
-        numeric = codes.apply(selected) if codes.columns else selected
-        titles = {indicator.name: indicator.title for indicator in codes.indicators}
-        report = BuildReport(version, n_rows, len(numeric.columns), dropped, titles)
-        log.info("Feature set %s has %d rows and %d columns", version, n_rows, report.n_columns)
-        log.info("Feature set %s drops %d sparse columns: %s", version, len(dropped), dropped)
-        results[version] = FeatureSet(*split_tagged(numeric, TARGET if spec.prune else None)), report
-    return results
+    """The feature sets of versions that have the same recipe."""
+    specs = [FEATURE_VERSIONS[version] for version in versions]
+    matrix = feature_matrix(
+        tables, specs[0].recipe, lambda column: any(spec.includes(column) for spec in specs)
+    ).stored()
+    n_rows, null_counts = matrix.null_counts()
+    sparse = {
+        column
+        for column, count in null_counts.items()
+        if column not in NOT_FEATURES and count / max(n_rows, 1) > MAX_MISSING_SHARE
+    }
+    return {version: _cut_version(matrix, version, n_rows, sparse) for version in versions}
+
+
+def _cut_version(
+    matrix: PackedTable, version: str, n_rows: int, sparse: set[str]
+) -> tuple[FeatureSet, BuildReport]:
+    spec = FEATURE_VERSIONS[version]
+    included = list(filter(spec.includes, matrix.columns))
+    dropped = sorted(sparse.intersection(included)) if spec.prune else []
+    table = matrix.unpack([column for column in included if column not in dropped])
+    codes = fit_one_hot_codes(table)
+    table = codes.apply(table)
+
+    titles = {indicator.name: indicator.title for indicator in codes.indicators}
+    report = BuildReport(version, n_rows, len(table.columns), dropped, titles)
+    log.info("Feature set %s has %d rows and %d columns", version, n_rows, report.n_columns)
+    log.info("Feature set %s drops %d sparse columns: %s", version, len(dropped), dropped)
+    return FeatureSet(*split_tagged(table, TARGET if spec.prune else None)), report

@@ -91,7 +91,8 @@ FURTHER_APPLICANT_COLUMNS = {
     "short_employment": flag_below("days_employed", -2000),
     "young_age": flag_below("days_birth", -14000),
 }
-APPLICANTS = Preparation(APPLICATION_CLEANING, [BASIC_APPLICANT_COLUMNS | FURTHER_APPLICANT_COLUMNS])
+APPLICANT_COLUMNS = BASIC_APPLICANT_COLUMNS | FURTHER_APPLICANT_COLUMNS
+APPLICANTS = Preparation(APPLICATION_CLEANING, [APPLICANT_COLUMNS])
 
 PAYMENT_SHORTFALL = difference("amt_payment", "amt_instalment")
 PAYMENT_SHARE = ratio("amt_payment", "amt_instalment")

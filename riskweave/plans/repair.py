@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from riskweave.concurrency import map_concurrently
 from riskweave.functions.scalar import is_finite
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic, predict
-from riskweave.models.inputs import FEATURES, ID, LABEL, VALUES, MeanFill, pack_values, zero_filled
+from riskweave.models.inputs import FEATURES, ID, LABEL, MeanFill, zero_filled
 from riskweave.models.validation import lay_out
+from riskweave.operators.columns import VALUES, pack_values
 from riskweave.operators.missing import dropped_names, sparse_in_either
 from riskweave.operators.rows import SPLIT, split_tagged
 from riskweave.sources.feature_sets import NOT_FEATURES, FeatureSet

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.concurrency import map_concurrently
 from riskweave.models.boosting import BoostedTrees
 from riskweave.models.catalog import ModelSpec, configure
-from riskweave.models.inputs import pack_values
 from riskweave.models.validation import CrossValidation, Folds, cross_validate
+from riskweave.operators.columns import pack_values
 from riskweave.operators.folds import N_FOLDS
+from riskweave.operators.rows import small_table
 from riskweave.operators.sampling import DEFAULT_SEED
 from riskweave.plans.features import compute_feature_sets
 from riskweave.sources.feature_sets import FeatureSet, load_feature_set
@@ -90,7 +91,8 @@ def compare_feature_versions(
         report(f"Feature set {version}", result)
         return version, len(feature_set.features), folds.n_rows, result.auc
 
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         map_concurrently(spark, measure, versions, MODELS_AT_ONCE),
         "feature_version string, n_features int, n_train bigint, auc double",
     )

@@ -26,10 +26,10 @@ def _value(name: str) -> str:
     text, kind = _text(name), SCHEMAS["bureau"][name].dataType.simpleString()
     if kind == "string":
         return text
-    if kind == "double":
-        return f"if(regexp_full_match({text}, '{_DECIMAL}|-?inf'), try_cast({text} AS DOUBLE), NULL)"
-    is_whole = f"regexp_full_match({text}, '{_DECIMAL}') AND try_cast({text} AS DOUBLE) % 1 = 0"
-    return f"if({is_whole}, try_cast({text} AS {kind}), NULL)"
+    fits = f"regexp_full_match({text}, '{_DECIMAL}|-?inf')"
+    if kind != "double":
+        fits += f" AND try_cast({text} AS DOUBLE) % 1 = 0"
+    return f"if({fits}, try_cast({text} AS {kind}), NULL)"
 
 
 _BAD_NUMBERS = ", ".join(

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.functions.sql import literal_array
 from riskweave.operators.columns import to_cells, union_named, with_expressions
+from riskweave.operators.missing import sparse_in_either
 from riskweave.operators.profile import profile_values
 from riskweave.operators.rollup import HistoryBlock, roll_up
 from riskweave.operators.rows import SPLIT
 from riskweave.plans import features, recipes
-from riskweave.sources.feature_sets import load_feature_set
+from riskweave.sources.feature_sets import NOT_FEATURES, load_feature_set
 from riskweave.sources.schemas import APPLICANT_ID, RAW_TABLES, VERSION
 from riskweave.sources.tables import read_applications, read_tables
 from riskweave.storage import new_folder
@@ -34,7 +35,7 @@ def block_table(spark: SparkSession, folder: str, block: HistoryBlock) -> DataFr
 
 def matrix_table(spark: SparkSession, folder: str) -> DataFrame:
     """The applicants with all five history blocks beside them, before any pruning."""
-    return features.feature_matrix(read_tables(spark, folder, RAW_TABLES))
+    return features.feature_matrix(read_tables(spark, folder, RAW_TABLES)).unpack()
 
 
 def application_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,8 @@ def previous_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of `matrix_table`."""
-    return to_cells(matrix_table(spark, folder), [APPLICANT_ID, SPLIT])
+    matrix = features.feature_matrix(read_tables(spark, folder, RAW_TABLES))
+    return matrix.cells([APPLICANT_ID, SPLIT])
 
 
 def build_features_full(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -103,6 +105,13 @@ def build_features_uncleaned(
     return union_named(_build_and_profile(spark, folder, output, ["1.0", "1.1"]), VERSION)
 
 
+def sparse_features_by_split(spark: SparkSession, folder: str, version: str = "1.1") -> DataFrame:
+    """Each feature's missing share in train and in test, and whether either rules it out."""
+    tables = read_tables(spark, folder, RAW_TABLES)
+    feature_set, _ = features.compute_feature_sets(tables, [version])[version]
+    return sparse_in_either(*(split.drop(*NOT_FEATURES) for split in feature_set.splits.values()))
+
+
 def _build_and_profile(
     spark: SparkSession, folder: str, output: str | None, versions: Sequence[str]
 ) -> dict[str, DataFrame]:

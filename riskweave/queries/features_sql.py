@@ -51,7 +51,7 @@ _BASIC_COLUMNS = f"""
     if(isfinite(ext_source_mean), list_stddev_samp({_RATINGS}), NULL) AS ext_source_std,
     {ratio("amt_credit", "amt_goods_price")} AS credit_goods_ratio"""
 
-_APPLICANT_TABLE = f"""
+APPLICANT_TABLE = f"""
     SELECT *, {_BASIC_COLUMNS},
         {ratio("own_car_age", "days_birth")} AS car_to_birth_ratio,
         {ratio("own_car_age", "days_employed")} AS car_to_employ_ratio,
@@ -186,11 +186,11 @@ def _without(matrix_cells: str, pattern: str) -> str:
     return f"SELECT * FROM ({matrix_cells}) WHERE NOT regexp_matches(column_name, '{pattern}')"
 
 
-APPLICATION_FEATURES = cells(_APPLICANT_TABLE, "sk_id_curr, test")
+APPLICATION_FEATURES = cells(APPLICANT_TABLE, "sk_id_curr, test")
 CARD_FEATURES = cells(_card_table(_CLEAN_CARDS), "sk_id_curr")
 BUREAU_FEATURES = cells(_bureau_table(_CLEAN_CREDITS), "sk_id_curr")
 PREVIOUS_FEATURES = cells(_PREVIOUS_TABLE, "sk_id_curr")
-FEATURE_MATRIX = _matrix_cells(_APPLICANT_TABLE, _CLEAN_CARDS, _CLEAN_CREDITS)
+FEATURE_MATRIX = _matrix_cells(APPLICANT_TABLE, _CLEAN_CARDS, _CLEAN_CREDITS)
 
 FULL_SET_PROFILE = _file_profile(FEATURE_MATRIX, pruned=True)
 CLEANED_SET_PROFILE = _file_profile(_without(FEATURE_MATRIX, "_over_"), pruned=True)
@@ -224,8 +224,16 @@ ONE_HOT_SET_PROFILE = union(
 _BASELINE_CELLS = _matrix_cells(
     _BASELINE_APPLICANT_TABLE, blanked("credit_card_balance"), blanked("bureau")
 )
+_BASELINE_PROFILE = _file_profile(_without(_BASELINE_CELLS, "_over_"), pruned=False)
 BASELINE_SETS_PROFILE = f"""
     SELECT unnest(if(
         regexp_matches(column_name, '^prev_(count|downpayment_credit|credit_application)'),
         ['1.1'], ['1.0', '1.1'])) AS feature_version, *
-    FROM ({_file_profile(_without(_BASELINE_CELLS, "_over_"), pruned=False)})"""
+    FROM ({_BASELINE_PROFILE})"""
+
+SPARSE_FEATURES_BY_SPLIT = f"""
+    SELECT column_name, max(n_null / n_rows) FILTER (split = 'train') AS train_share,
+        max(n_null / n_rows) FILTER (split = 'test') AS test_share,
+        max(n_null / n_rows) > 0.9 AS dropped
+    FROM ({_BASELINE_PROFILE}) WHERE column_name NOT IN ('sk_id_curr', 'target', 'test')
+    GROUP BY column_name"""

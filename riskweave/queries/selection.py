@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.concurrency import map_concurrently
 from riskweave.operators import joins, ordering, sampling
 from riskweave.operators.aggregate import group_size
+from riskweave.operators.columns import union_named
 from riskweave.operators.rows import filter_equals
+from riskweave.plans import trial
 from riskweave.plans.recipes import STATEMENT_ORDER
 from riskweave.sources.schemas import (
     APPLICANT_ID,
@@ -17,10 +20,12 @@ from riskweave.sources.schemas import (
     CREDIT_ID,
     INSTALLMENTS,
     PREVIOUS_APPLICATIONS,
+    RAW_TABLES,
     ROW_ID,
     TARGET,
 )
-from riskweave.sources.tables import read_table, read_tables
+from riskweave.sources.tables import read_table, read_tables, write_table
+from riskweave.storage import new_folder
 
 
 def sort_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +66,21 @@ def sample_cohort(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sample_raw_tables(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    size: int = 1000,
+    seed: int = sampling.DEFAULT_SEED,
+) -> DataFrame:
+    """Write all raw tables cut to some random applicants, and count each one's rows."""
+    output = output or new_folder(spark, "sample")
+    sample = trial.sample_raw_tables(read_tables(spark, folder, RAW_TABLES), size, seed)
+    written = map_concurrently(spark, lambda name: write_table(sample[name], output, name), sample)
+    sizes = (table.selectExpr("count(*) AS n_rows") for table in written)
+    return union_named(dict(zip(sample, sizes, strict=True)), "table_name")
+
+
 def sample_one_history(
     spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:

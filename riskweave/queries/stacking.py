@@ -45,7 +45,8 @@ def stack_models(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def stack_with_applicant_features(spark: SparkSession, folder: str) -> DataFrame:
     """Stacked scores from a stacker that also sees the applicants' bought ratings."""
-    ratings = (df.select(APPLICANT_ID, *EXTERNAL_SOURCES) for df in read_applications(spark, folder))
+    applications = read_applications(spark, folder)
+    ratings = (split.select(APPLICANT_ID, *EXTERNAL_SOURCES) for split in applications)
     return stacking.stack_scores(_base_scores(spark, folder), FeatureSet(*ratings)).scores
 
 

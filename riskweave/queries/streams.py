@@ -43,8 +43,9 @@ def stream_cash_history_slices(
     output = output or new_folder(spark, "statement-stream")
     block = CASH_BLOCK
     statements = clean(stream_table(spark, folder, block.table), block.preparation.cleaning)
-    query = features.stream_slice_features(statements, block.key, block.slices, block.prefix, output)
-    query.awaitTermination()
+    features.stream_slice_features(
+        statements, block.key, block.slices, block.prefix, output
+    ).awaitTermination()
     return features.read_streamed_features(spark, output, block.key)
 
 

@@ -14,6 +14,15 @@ def spark():
     return local_session()
 
 
+@pytest.fixture(scope="session")
+def unmerged_spark(spark):
+    """A session that plans as if tables were large: no broadcasts and no merged partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
     """A folder of tables with 100 train applicants."""
