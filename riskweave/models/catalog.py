@@ -7,13 +7,15 @@ from dataclasses import dataclass, fields, replace
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from riskweave.models.boosting import Boosting
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic
 from riskweave.models.inputs import MeanFill, extreme_filled, zero_filled
 from riskweave.operators.columns import VALUES
+from riskweave.operators.metrics import SCORE
 from riskweave.operators.sampling import DEFAULT_SEED
 
 
@@ -35,8 +37,13 @@ class Forest:
     seed: int = DEFAULT_SEED
 
     def fit(self, dataset: DataFrame) -> FittedModel:
-        """Grow the trees."""
-        forest = RandomForestClassifier(
+        """Grow regression trees on the 0/1 label, whose leaves then hold the share of label 1.
+
+        Their splits are those of the Gini index. MLlib's classification trees would merge all
+        leaves that have the same majority class, which leaves little of a tree when one is rare.
+        """
+        forest = RandomForestRegressor(
+            predictionCol=SCORE,
             numTrees=self.trees,
             bootstrap=self.bootstrap,
             featureSubsetStrategy="sqrt",

@@ -136,7 +136,7 @@ def _co_moments(values: np.ndarray) -> np.ndarray:
     """The `_MOMENTS` of every pair of columns, as square matrices. NaN marks a missing value."""
     present = ~np.isnan(values)
     middle_row = np.maximum(present.sum(axis=0) - 1, 0) // 2
-    medians = np.sort(values, axis=0)[middle_row, np.arange(values.shape[1])]
+    medians = np.nan_to_num(np.sort(values, axis=0)[middle_row, np.arange(values.shape[1])])
     shifted, weights = np.where(present, values - medians, 0.0), present.astype(float)
 
     n = weights.T @ weights

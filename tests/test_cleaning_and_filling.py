@@ -50,7 +50,8 @@ def test_written_tables_keep_their_schema_and_need_no_more_cleaning(spark, tiny_
 
 
 def test_exactly_ninety_percent_missing_stays(spark):
-    table = spark.range(20).selectExpr(*(f"IF(id >= {n}, 1D, NULL) AS gaps{n}" for n in (18, 19, 20)))
+    gappy = [f"IF(id >= {n}, 1D, NULL) AS gaps{n}" for n in (18, 19, 20)]
+    table = spark.range(20).selectExpr(*gappy)
     assert missing.drop_sparse_columns(table).columns == ["gaps18"]
     assert missing.drop_sparse_columns(table, protect=["gaps20"]).columns == ["gaps18", "gaps20"]
 

@@ -20,7 +20,8 @@ MODELS = ["naive_bayes", "extra_trees"]
 
 
 def read_csv_folder(path):
-    return pd.concat(pd.read_csv(file, float_precision="round_trip") for file in path.glob("part-*"))
+    files = path.glob("part-*")
+    return pd.concat(pd.read_csv(file, float_precision="round_trip") for file in files)
 
 
 def written_files(folder, pattern):
@@ -51,7 +52,10 @@ def test_a_run_leaves_features_predictions_and_final_scores(work):
 
 @pytest.mark.parametrize(
     ("model", "fill"),
-    [("naive_bayes", direct_models.zero_filled), ("imputed_naive_bayes", direct_models.mean_filled)],
+    [
+        ("naive_bayes", direct_models.zero_filled),
+        ("imputed_naive_bayes", direct_models.mean_filled),
+    ],
 )
 def test_naive_bayes_is_exact_on_a_real_feature_set(spark, work, model, fill):
     train, test = (read_csv_folder(work / f"1.3-features-{split}") for split in ("train", "test"))

@@ -82,5 +82,6 @@ def test_the_first_folds_get_the_extra_rows(spark, n_rows, expected):
 
 
 def test_folds_within_groups_equal_ntile(skewed):
-    expected = skewed.withColumn("fold", F.ntile(7).over(Window.partitionBy("key").orderBy("id")) - 1)
+    by_id = Window.partitionBy("key").orderBy("id")
+    expected = skewed.withColumn("fold", F.ntile(7).over(by_id) - 1)
     assert_same_table(assign_folds(skewed, "id", 7, within=["key"]), expected)

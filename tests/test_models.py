@@ -76,7 +76,10 @@ def test_every_model_finds_the_signal(examples, planted, name):
 
 @pytest.mark.parametrize(
     ("name", "fill"),
-    [("naive_bayes", direct_models.zero_filled), ("imputed_naive_bayes", direct_models.mean_filled)],
+    [
+        ("naive_bayes", direct_models.zero_filled),
+        ("imputed_naive_bayes", direct_models.mean_filled),
+    ],
 )
 def test_naive_bayes_equals_its_definition(examples, planted, name, fill):
     expected = direct_models.cross_validated(fill(direct_models.gaussian_bayes), *planted, FEATURES)
@@ -93,6 +96,14 @@ def test_a_fold_s_labels_do_not_affect_its_scores(spark, examples, planted, name
     assert not np.allclose(after[300:], before[300:])
 
 
+def test_a_forest_ranks_rows_even_where_no_leaf_has_a_majority_of_events(spark):
+    rows = spark.range(2000).selectExpr(
+        "id AS sk_id_curr", "int(id % 10 = 0) AS target", "id % 2 AS x"
+    )
+    result = run("extra_trees", Examples.of(FeatureSet(rows, rows)))
+    assert result.auc == pytest.approx(1 - 0.5 * 4 / 9)
+
+
 def test_any_mllib_pipeline_can_join_the_fold_loop(spark, planted):
     assembler = VectorAssembler(inputCols=["noise"], outputCol="features")
     folds = Folds.of(spark.createDataFrame(planted[0]), "sk_id_curr", "target", k=3)

@@ -91,4 +91,5 @@ def test_synthetic_defaults_balance_the_classes(spark, awkward_tables):
     nearest = balancing.minority_neighbours(spark, awkward_tables).toPandas()
     rows = defaults.index.get_indexer(nearest.sk_id_curr)
     assert len(nearest) == 5 * len(defaults)
-    np.testing.assert_allclose(nearest.distance, np.sort(distances)[rows, nearest.neighbour_rank - 1])
+    expected = np.sort(distances)[rows, nearest.neighbour_rank - 1]
+    np.testing.assert_allclose(nearest.distance, expected)

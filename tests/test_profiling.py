@@ -88,8 +88,8 @@ def test_the_matrix_equals_a_direct_computation_for_every_pair(spark):
 
 def test_each_class_has_its_own_bins(spark):
     rows = [(0, 0.0), (0, 1.0), (0, None), (0, 4.0), (1, 3.0)]
-    histograms = class_histograms(spark.createDataFrame(rows, "y int, x double"), "y", ["x"], bins=2)
-    assert rows_of(histograms) == [
+    table = spark.createDataFrame(rows, "y int, x double")
+    assert rows_of(class_histograms(table, "y", ["x"], bins=2)) == [
         ("x", 0, 0, 0.0, 2.0, 2, 0.25),
         ("x", 0, 1, 2.0, 4.0, 2, 0.25),
         ("x", 1, 0, 2.5, 3.0, 0, 0.0),

@@ -14,6 +14,7 @@ from riskweave.operators.rollup import HistoryBlock, roll_up
 from tests.support import about, assert_same_table, rows_of
 
 BALANCES = [10.0, 20.0, None, 40.0, 50.0, 60.0, 70.0, 80.0]
+PIECEWISE = [series.min_max_diff, series.last_minus_first, series.largest_rise]
 BLOCK = HistoryBlock("history", "id", "h", exclude=["month"], count_rows=True)
 
 
@@ -50,7 +51,9 @@ def test_a_null_uses_up_a_place_at_either_end(spark):
     )
 
 
-@pytest.mark.parametrize(("end", "expected"), [("earliest", [2, 3, 4, 1]), ("latest", [4, 3, 2, 1])])
+@pytest.mark.parametrize(
+    ("end", "expected"), [("earliest", [2, 3, 4, 1]), ("latest", [4, 3, 2, 1])]
+)
 def test_null_months_come_last_and_ties_follow_the_next_column(spark, end, expected):
     table = spark.createDataFrame(
         [(0, None, 1), (0, -2, 2), (0, -2, 3), (0, -1, 4)], "id int, month int, line int"
@@ -94,7 +97,7 @@ def second_value(values):
 
 def test_functions_see_the_whole_ordered_series(spark):
     table = histories(spark, [5.0, 3.0, None, inf, 2.0], [7.0], [None, nan])
-    functions = [series.min_max_diff, series.last_minus_first, series.largest_rise, second_value, len]
+    functions = [*PIECEWISE, second_value, len]
     result = series.custom_aggregate(table, "id", ["month"], {"x": functions}, "h")
     assert result.columns[-2:] == ["h_x_second_value", "h_x_len"]
     assert rows_of(result) == [
@@ -109,7 +112,7 @@ def test_a_history_that_spans_many_tasks_and_batches_gives_the_same_results(spar
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     values = [np.random.default_rng(size).normal(size=size) for size in (3, 900, 2, 15)]
-    functions = [series.min_max_diff, series.last_minus_first, series.largest_rise, second_value]
+    functions = [*PIECEWISE, second_value]
     table = histories(session, *(each.tolist() for each in values))
     result = series.custom_aggregate(table, "id", ["month"], {"x": functions}, "h")
     assert rows_of(result) == about(

@@ -106,7 +106,8 @@ def test_rewriting_a_version_leaves_the_others(spark, tmp_path):
     write("1.0", 3)
     write("1.1", 5)
     write("1.0", 0)
-    assert [load_feature_set(spark, str(tmp_path), v).test.count() for v in ("1.0", "1.1")] == [0, 5]
+    assert load_feature_set(spark, str(tmp_path), "1.0").test.count() == 0
+    assert load_feature_set(spark, str(tmp_path), "1.1").test.count() == 5
     write("1.2", 1, test_feature="y")
     with pytest.raises(ValueError, match="only one split"):
         load_feature_set(spark, str(tmp_path), "1.2")
@@ -135,7 +136,8 @@ def test_models_with_awkward_names_keep_their_own_files(spark, tmp_path):
     names = [("1", "a-b"), ("1-a", "b"), ("1", "A-b "), ("_", "../*,{x}"), ("", "Target")]
     all_files = [PredictionFiles(str(tmp_path), *name) for name in names]
     for index, files in enumerate(all_files):
-        files.write_out_of_fold(spark.sql(f"SELECT {index} AS sk_id_curr, 1 AS target, 1D AS score"))
+        scores = spark.sql(f"SELECT {index} AS sk_id_curr, 1 AS target, 1D AS score")
+        files.write_out_of_fold(scores)
     for index, files in enumerate(all_files):
         assert rows_of(files.read_out_of_fold(spark)) == [(index, 1, 1.0)]
 
@@ -147,8 +149,9 @@ def test_upserts_survive_repeats_half_written_changes_and_compaction(spark, tmp_
         table.upsert(spark.createDataFrame(list(rows), "id int, x string"), name)
 
     upsert("first", (1, "a"), (2, "b"))
+    failing = spark.range(1).selectExpr("int(id)", "string(raise_error('stopped')) AS x")
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(1).selectExpr("int(id)", "string(raise_error('stopped'))"), "second")
+        table.upsert(failing, "second")
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
     upsert("second", (2, None), (3, "c"))
     upsert("third", (3, "d"))

@@ -10,7 +10,10 @@ from riskweave.queries import features_sql, rollups_sql, stacking_sql, streams,
 from tests.support import assert_same_table, run_sql
 
 STREAMS = {
-    streams.stream_installment_features: ("installments_payments", features_sql.INSTALLMENT_FEATURES),
+    streams.stream_installment_features: (
+        "installments_payments",
+        features_sql.INSTALLMENT_FEATURES,
+    ),
     streams.stream_cash_history_slices: ("pos_cash_balance", rollups_sql.EARLIEST_ARREARS),
     streams.stream_missing_profile: ("previous_application", streams_sql.MISSING_IN_REQUESTS),
     streams.stream_merge_predictions: ("base_scores_test", stacking_sql.MERGED_TEST_SCORES),
