@@ -110,7 +110,7 @@ def lay_out(rows: DataFrame, n_rows: int, width: int) -> DataFrame:
 
 def fit_fold_models(classifier: Classifier, folds: Folds) -> list[FittedModel]:
     """Fit one model per fold on the other folds' rows, all at the same time."""
-    rows = lay_out(folds.rows, folds.n_rows, folds.width).persist()
+    rows = checkpoint(lay_out(folds.rows, folds.n_rows, folds.width))
 
     def fit(fold: int) -> FittedModel:
         classes = folds.fitting_classes(fold)
@@ -119,10 +119,7 @@ def fit_fold_models(classifier: Classifier, folds: Folds) -> list[FittedModel]:
         own_copy = classifier.copy() if isinstance(classifier, Estimator) else classifier
         return own_copy.fit(rows.where(f"{FOLD} != {fold}").drop(FOLD))
 
-    try:
-        return map_concurrently(rows.sparkSession, fit, range(folds.k))
-    finally:
-        rows.unpersist()
+    return map_concurrently(rows.sparkSession, fit, range(folds.k))
 
 
 def out_of_fold_predict(models: Sequence[FittedModel], rows: DataFrame) -> DataFrame:

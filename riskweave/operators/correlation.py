@@ -10,8 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskweave.functions.scalar import finite_or, is_infinite
 from riskweave.functions.sql import aliased, literal, literal_array, quoted
@@ -97,13 +96,14 @@ def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     columns = sorted(columns)
     values = df.selectExpr(*aliased({f"_{i}": finite_or(quoted(c)) for i, c in enumerate(columns)}))
     schema = ", ".join(["a int", "b int", *(f"{name} double" for name in _MOMENTS)])
-    pair = Window.partitionBy("a", "b")
     # Measured from a common origin, the means of a constant column cancel exactly.
-    parts = values.mapInArrow(_partition_moments, schema).withColumns(
-        {f"d{axis}": F.col(f"mean_{axis}") - F.min(f"mean_{axis}").over(pair) for axis in "xy"}
+    origin = "min(IF(n > 0, mean_{0}, NULL)) OVER (PARTITION BY a, b)"
+    parts = values.mapInArrow(_partition_moments, schema).selectExpr(
+        "*", *(f"IF(n > 0, mean_{axis} - {origin.format(axis)}, 0) AS d{axis}" for axis in "xy")
     )
     pooled = {
-        f"s{u}{v}": f"sum(s{u}{v} + n * d{u} * d{v}) - sum(n * d{u}) * sum(n * d{v}) / sum(n)"
+        f"s{u}{v}": f"sum(s{u}{v} + n * d{u} * d{v})"
+        f" - try_divide(sum(n * d{u}) * sum(n * d{v}), sum(n))"
         for u, v in ("xx", "yy", "xy")
     }
     r = _within_bounds("try_divide(sxy, sqrt(sxx) * sqrt(syy))")
@@ -127,7 +127,7 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             moments = _co_moments(values)
             total = moments if total is None else _pool(total, moments)
     if total is not None:
-        a, b = np.nonzero(np.triu(total[0]))
+        a, b = np.triu_indices_from(total[0])
         columns = [a.astype(np.int32), b.astype(np.int32), *(moment[a, b] for moment in total)]
         yield pa.record_batch(columns, names=["a", "b", *_MOMENTS])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.functions.scalar import finite_or, is_infinite, nan_to_null
 from riskweave.functions.sql import literal, literal_array, quoted
@@ -21,6 +21,7 @@ from riskweave.operators.columns import (
     with_expressions,
 )
 from riskweave.operators.profile import profile_missing
+from riskweave.storage import read_json, write_json
 
 MAX_MISSING_SHARE = 0.9
 
@@ -124,6 +125,18 @@ class TrainMeans:
         """Learn the finite mean of every numeric column that is not excluded."""
         return cls(finite_means(train, numeric_columns(train, exclude)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TrainMeans:
+        """Read what `save` has written."""
+        means = read_json(spark, path)
+        if means is None:
+            raise FileNotFoundError(f"{path} holds no means")
+        return cls(means)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the means as a JSON file."""
+        write_json(spark, path, dict(self.means))
+
     @property
     def dropped(self) -> list[str]:
         """Columns that had no finite training value."""

@@ -52,7 +52,9 @@ class _Cells:
     tie: np.ndarray
 
     @classmethod
-    def from_sample(cls, sample: np.ndarray, ties: np.ndarray, axes: Sequence[int], depth: int):
+    def from_sample(
+        cls, sample: np.ndarray, ties: np.ndarray, axes: Sequence[int], depth: int
+    ) -> _Cells:
         """Halve the sample `depth` times, each time along its widest axis."""
         cells = cls(depth, np.full(2**depth, axes[0]), np.zeros(2**depth), np.zeros(2**depth))
         members = {1: np.arange(len(sample))}
@@ -118,11 +120,11 @@ def nearest_neighbours(
             f"{uniform(0, quoted(key))} AS tie",
         )
     )
-    n_points = points.count()
-    if n_points <= max(points_per_cell, 8 * k):
+    n_points, points_per_cell = points.count(), max(points_per_cell, 8 * k)
+    if n_points <= points_per_cell:
         pairs = _search(points.selectExpr("*", "0L AS cell"), None, k)
     else:
-        cells = _lay_out_cells(points, n_points, max(points_per_cell, 8 * k))
+        cells = _lay_out_cells(points, n_points, points_per_cell)
         pairs = _search_across_cells(points, cells, k, slack)
     return history_slice(pairs, "id", ["distance", "neighbour_id"], k).selectExpr(
         f"id AS {quoted(key)}", f"{PLACE} AS neighbour_rank", "neighbour_id", "distance"
@@ -175,26 +177,58 @@ def _send_nearby(cells: _Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _nearest(guests: pa.Table, hosts: pa.Table, k: int) -> pa.Table:
-    """The k hosts nearest to each guest, other than itself."""
+    """The k hosts nearest to each guest, other than itself. Ties go to the smaller id."""
     hosts = hosts.sort_by("id")
     guest_ids, host_ids = guests["id"].to_numpy(), hosts["id"].to_numpy()
     found = [(guest_ids[:0], host_ids[:0], np.empty(0))]
     if len(guest_ids) and len(host_ids):
-        guest_points, host_axes = _matrix(guests), _matrix(hosts).T.copy()
-        step, count = max(_DISTANCES_PER_STEP // len(host_ids), 1), min(k, len(host_ids))
-        for start in range(0, len(guest_ids), step):
-            ids, block = guest_ids[start : start + step, None], guest_points[start : start + step]
-            squares = np.where(ids == host_ids, np.nan, 0.0)
-            for axis, coordinates in enumerate(host_axes):
-                squares += (block[:, axis, None] - coordinates) ** 2
-            closest = np.argpartition(squares, count - 1, axis=1)[:, :count]
-            distances = np.sqrt(np.take_along_axis(squares, closest, axis=1))
-            rows, ranks = np.nonzero(~np.isnan(distances))
-            found.append((ids[rows, 0], host_ids[closest[rows, ranks]], distances[rows, ranks]))
+        guest_points, host_points = _matrix(guests), _matrix(hosts)
+        useful = _first_copies(host_points, k + 1)
+        host_ids, host_points = host_ids[useful], host_points[useful]
+        for rows, columns in _shortlists(guest_points, host_points, k + 1):
+            others = guest_ids[rows] != host_ids[columns]
+            rows, columns = rows[others], columns[others]
+            distances = np.linalg.norm(guest_points[rows] - host_points[columns], axis=1)
+            best = np.lexsort((distances, rows))[_place_in_run(rows) < k]
+            found.append((guest_ids[rows[best]], host_ids[columns[best]], distances[best]))
     columns = [np.concatenate(column) for column in zip(*found, strict=True)]
     return pa.table(columns, names=["id", "neighbour_id", "distance"])
 
 
+def _shortlists(
+    guests: np.ndarray, hosts: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of guests and hosts, among which are each guest's `count` nearest hosts.
+
+    A matrix product estimates the squared distances quickly but loses digits, so every host that
+    could be among the nearest within that error stays on the list.
+    """
+    centre = np.median(hosts, axis=0)
+    guests, hosts = guests - centre, hosts - centre
+    host_norms = np.einsum("ij,ij->i", hosts, hosts)
+    relative_error = 4 * (hosts.shape[1] + 2) * np.finfo(float).eps
+    step, last = max(_DISTANCES_PER_STEP // len(hosts), 1), min(count, len(hosts)) - 1
+    for start in range(0, len(guests), step):
+        block = guests[start : start + step]
+        norms = np.einsum("ij,ij->i", block, block)[:, None] + host_norms
+        estimates, errors = norms - 2 * block @ hosts.T, relative_error * norms
+        limits = np.partition(estimates + errors, last, axis=1)[:, last, None]
+        rows, columns = np.nonzero(~(estimates - errors > limits))
+        yield start + rows, columns
+
+
+def _first_copies(points: np.ndarray, count: int) -> np.ndarray:
+    """Row numbers of the first `count` copies of each point. Later copies lose every tie."""
+    as_bytes = np.ascontiguousarray(points).view(f"V{points[0].nbytes}").ravel()
+    groups = np.unique(as_bytes, return_inverse=True)[1]
+    by_group = np.argsort(groups, kind="stable")
+    return np.sort(by_group[_place_in_run(groups[by_group]) < count])
+
+
+def _place_in_run(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     points = rows["point"]
     if isinstance(points, pa.ChunkedArray):

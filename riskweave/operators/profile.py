@@ -29,6 +29,7 @@ from riskweave.storage import checkpoint
 
 # A sketch keeps the 2**14 smallest hashes: exact up to that many values, about 0.8% off beyond.
 _SKETCH_LOG_SIZE = 14
+_MERGE_BRANCHES = 1024
 
 
 def per_column(
@@ -84,16 +85,22 @@ def profile_cardinality(df: DataFrame) -> DataFrame:
 def approx_cardinality(df: DataFrame) -> DataFrame:
     """An estimate, `approx_distinct`, of each column's distinct non-null values.
 
-    Only fixed-size sketches are shuffled. The estimate depends on the set of values alone, not
-    on their order or repetition.
+    Only sketches of bounded size are shuffled, and they are merged in two levels so that no task
+    gets one from every partition. The estimate depends on the set of values alone, not on their
+    order or repetition.
     """
 
-    def estimate(column: StructField) -> str:
+    def sketch(column: StructField) -> str:
         # Hashing first makes the empty string count, which a sketch would pass over.
         value = f"IF({without_nan(column)} IS NULL, NULL, xxhash64({quoted(column.name)}))"
-        return f"theta_sketch_estimate(theta_sketch_agg({value}, {_SKETCH_LOG_SIZE}))"
+        return f"theta_sketch_agg({value}, {_SKETCH_LOG_SIZE})"
+
+    def estimate(column: StructField) -> str:
+        return f"theta_sketch_estimate(theta_union_agg({quoted(column.name)}, {_SKETCH_LOG_SIZE}))"
 
-    return per_column(df, approx_distinct=estimate)
+    branches = df.selectExpr("*", f"spark_partition_id() % {_MERGE_BRANCHES} AS _branch")
+    sketches = aggregate(branches, ["_branch"], {c.name: sketch(c) for c in df.schema})
+    return per_column(sketches.drop("_branch"), approx_distinct=estimate)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

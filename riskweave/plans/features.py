@@ -133,7 +133,8 @@ def _compute_family(
     matrix = feature_matrix(
         tables, specs[0].recipe, lambda column: any(spec.includes(column) for spec in specs)
     ).stored()
-    n_rows, null_counts = matrix.null_counts()
+    prunes = any(spec.prune for spec in specs)
+    n_rows, null_counts = matrix.null_counts() if prunes else (matrix.rows.count(), {})
     sparse = {
         column
         for column, count in null_counts.items()

@@ -24,8 +24,8 @@ from riskweave.sources.schemas import APPLICANT_ID, TARGET
 
 log = logging.getLogger(__name__)
 
-# Each model already fits its folds side by side. A second one fills the gaps between their stages.
-MODELS_AT_ONCE = 2
+# Each model already fits its folds side by side. Further ones fill the gaps between its stages.
+MODELS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)

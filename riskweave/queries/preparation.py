@@ -36,7 +36,7 @@ from riskweave.sources.schemas import (
     TARGET,
 )
 from riskweave.sources.tables import read_applications, read_table, read_tables, write_table
-from riskweave.storage import checkpoint, new_folder
+from riskweave.storage import checkpoint, join_path, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -92,9 +92,10 @@ def imputed_tables(spark: SparkSession, folder: str) -> tuple[FeatureSet, missin
     return FeatureSet(means.apply(train), means.apply(test)), means
 
 
-def impute_train_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """The numeric cells of `imputed_tables`. The cells of a dropped column are null."""
+def impute_train_mean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the train means and give the numeric cells of `imputed_tables`, null where dropped."""
     filled, means = imputed_tables(spark, folder)
+    means.save(spark, join_path(output or new_folder(spark, "imputer"), "means.json"))
     both = union_tagged(filled.train, filled.test)
     with_dropped = with_expressions(both, dict.fromkeys(means.dropped, "double(NULL)"))
     return to_cells(with_dropped, [APPLICANT_ID, SPLIT], list(means.means))

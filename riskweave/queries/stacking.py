@@ -37,10 +37,16 @@ def merge_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(APPLICANT_ID, SPLIT, TARGET, *merged.features)
 
 
-def stack_models(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stack_models(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    version: str = SCORED_VERSION,
+    models: Sequence[str] = SCORERS,
+) -> DataFrame:
     """Cross-validated stacked scores. Those of the test applicants are also written as CSV."""
     output = output or new_folder(spark, "stack")
-    return stacking.stack_models(_base_scores(spark, folder), output).scores
+    return stacking.stack_models(_base_scores(spark, folder, version, models), output).scores
 
 
 def stack_with_applicant_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +89,8 @@ def _read_back(
     return union_all(tables) if tables else exported.limit(0)
 
 
-def _base_scores(spark: SparkSession, folder: str) -> stacking.BaseScores:
+def _base_scores(
+    spark: SparkSession, folder: str, version: str = SCORED_VERSION, models: Sequence[str] = SCORERS
+) -> stacking.BaseScores:
     train, test = read_tables(spark, folder, [TRAIN_SCORES, TEST_SCORES]).values()
-    return stacking.BaseScores.from_tables(train, test, SCORED_VERSION, SCORERS)
+    return stacking.BaseScores.from_tables(train, test, version, models)

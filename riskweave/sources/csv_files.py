@@ -31,9 +31,9 @@ _INFERRED_TYPES = {INTEGER: LongType(), FLOAT: DoubleType(), TEXT: StringType()}
 
 
 def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
-    """Write a folder of headed CSV files, one per partition, with nulls as empty fields."""
+    """Write a new folder of headed CSV files, one per partition, with nulls as empty fields."""
     writer = df.write.options(**CSV_DIALECT).option("zlib.compress.level", "BEST_SPEED")
-    writer.csv(path, mode="overwrite", compression=compression)
+    writer.csv(path, compression=compression)
 
 
 def scan_csv(

@@ -16,7 +16,7 @@ from riskweave.operators.columns import whole_id, with_expressions
 from riskweave.operators.rows import SPLIT, drop_null_keys
 from riskweave.sources.csv_files import CSV_DIALECT, STRICT_READING, write_csv
 from riskweave.sources.schemas import APPLICANT_ID, TARGET
-from riskweave.storage import join_path, safe_name
+from riskweave.storage import archive_earlier_output, join_path, safe_name
 
 TRAIN, TEST = "train", "test"
 NOT_FEATURES = (APPLICANT_ID, TARGET, SPLIT)
@@ -51,12 +51,15 @@ def split_path(folder: str, version: str, split: str) -> str:
 
 
 def write_feature_set(feature_set: FeatureSet, folder: str, version: str) -> None:
-    """Write both splits, replacing this version's files and no others."""
+    """Write both splits. They replace this version's earlier files, which are archived."""
+    spark = feature_set.train.sparkSession
 
     def write(split: str) -> None:
-        write_csv(feature_set.splits[split], split_path(folder, version, split), "gzip")
+        path = split_path(folder, version, split)
+        archive_earlier_output(spark, path)
+        write_csv(feature_set.splits[split], path, "gzip")
 
-    map_concurrently(feature_set.train.sparkSession, write, (TRAIN, TEST))
+    map_concurrently(spark, write, (TRAIN, TEST))
 
 
 def load_feature_set(spark: SparkSession, folder: str, version: str) -> FeatureSet:

@@ -79,6 +79,14 @@ class KeyedTable:
         if len(self._live_commits()) > 1:
             self._commit(self.read(), _SNAPSHOT, "")
 
+    def superseded_paths(self) -> list[str]:
+        """The subfolders that a snapshot has replaced, for a retention job to remove.
+
+        Their names are the record of applied changes, so keep those that could still be repeated.
+        """
+        commits = self._commits()
+        return [commit.path for commit in commits[: _last_snapshot(commits)]]
+
     def _commit(self, rows: DataFrame, kind: str, change_id: str) -> None:
         number = max((commit.number for commit in self._commits()), default=0) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{kind}-{safe_name(change_id)}"
@@ -97,5 +105,8 @@ class KeyedTable:
     def _live_commits(self) -> list[_Commit]:
         """The latest snapshot and the changes after it."""
         commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        return commits[_last_snapshot(commits) :]
+
+
+def _last_snapshot(commits: Sequence[_Commit]) -> int:
+    return max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)

@@ -21,7 +21,7 @@ from riskweave.operators.rows import filter_equals
 from riskweave.sources.csv_files import CSV_DIALECT, write_csv
 from riskweave.sources.feature_sets import versioned_name
 from riskweave.sources.schemas import APPLICANT_ID, MODEL, TARGET, VERSION
-from riskweave.storage import join_path
+from riskweave.storage import archive_earlier_output, join_path
 
 MAX_EXPORTED_MODELS = 1000
 
@@ -47,12 +47,12 @@ class PredictionFiles:
     def write_out_of_fold(self, scores: DataFrame) -> None:
         """Write id, label and `score`, with 0 for a missing score."""
         score = f"{score_or_zero(SCORE)} AS {quoted(self._score_header)}"
-        write_csv(scores.selectExpr(APPLICANT_ID, TARGET, score), self.out_of_fold_path)
+        _replace(scores.selectExpr(APPLICANT_ID, TARGET, score), self.out_of_fold_path)
 
     def write_test(self, scores: DataFrame) -> None:
         """Write id and `score`. A missing score is left empty."""
         score = f"{nan_to_null(SCORE)} AS {TARGET}"
-        write_csv(scores.selectExpr(APPLICANT_ID, score), self.test_path)
+        _replace(scores.selectExpr(APPLICANT_ID, score), self.test_path)
 
     def read_out_of_fold(self, spark: SparkSession) -> DataFrame:
         """Id, label and `score` of the train rows."""
@@ -97,6 +97,11 @@ def _export(
     return map_concurrently(scores.sparkSession, export, all_files)
 
 
+def _replace(rows: DataFrame, path: str) -> None:
+    archive_earlier_output(rows.sparkSession, path)
+    write_csv(rows, path)
+
+
 def _read(spark: SparkSession, path: str, value_columns: str) -> DataFrame:
     rows = spark.read.options(**CSV_DIALECT).csv(
         path, schema=f"{APPLICANT_ID} string, {value_columns}", mode="FAILFAST"

@@ -13,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+ARCHIVE = "_archive"
+
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -66,6 +68,22 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def archive_earlier_output(spark: SparkSession, path: str) -> None:
+    """Make room for a job's new output by keeping its earlier one under `_archive`, beside it.
+
+    This takes the place of Spark's overwrite mode, which deletes the earlier output before it is
+    known whether the new one will be finished.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    _, archived = _locate(spark, join_path(parent, ARCHIVE, f"{name}-{uuid.uuid4().hex}"))
+    file_system.mkdirs(archived.getParent())
+    if not file_system.rename(location, archived):
+        raise OSError(f"could not archive {path}")
+
+
 def path_signature(spark: SparkSession, path: str) -> list[int] | None:
     """File count, total size and time of writing of a table, or None if it is absent."""
     file_system, location = _locate(spark, path)

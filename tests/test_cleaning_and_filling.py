@@ -77,10 +77,11 @@ def test_constant_fills(spark):
     assert values_of(missing.make_finite(table, -9.0, exclude=["id"])) == [1.0, -9.0, -9.0, -9.0]
 
 
-def test_train_means_ignore_test_values_and_infinities(spark):
+def test_train_means_ignore_test_values_and_infinities(spark, tmp_path):
     train = column(spark, [1.0, None, 3.0, inf]).selectExpr("*", "double('inf') AS hopeless")
     test = column(spark, [nan, 100.0]).selectExpr("*", "1D AS hopeless")
-    means = missing.TrainMeans.fit(train, exclude=["id"])
+    missing.TrainMeans.fit(train, exclude=["id"]).save(spark, str(tmp_path / "means.json"))
+    means = missing.TrainMeans.load(spark, str(tmp_path / "means.json"))
     assert means.dropped == ["hopeless"]
     assert values_of(means.apply(train)) == [1.0, 2.0, 3.0, 2.0]
     assert rows_of(means.apply(test)) == [(0, 2.0), (1, 100.0)]

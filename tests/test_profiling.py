@@ -68,6 +68,7 @@ def test_the_matrix_equals_a_direct_computation_for_every_pair(spark):
         "base": base,
         "far_from_zero": 1e9 + base + random.normal(size=600),
         "rare": np.where(rare, -base, nan),
+        "never_beside_rare": np.where(rare, nan, base**3),
         "constant_beside_rare": np.where(rare, 0.1, 1e6 * base),
         "outlying_beside_rare": np.where(rare, 1e8 + base, base),
         "partly_infinite": np.where(base > 1, inf, base**2),
@@ -77,7 +78,8 @@ def test_the_matrix_equals_a_direct_computation_for_every_pair(spark):
     def direct(a, b):
         rows = np.isfinite(data[a]) & np.isfinite(data[b])
         x, y = data[a][rows], data[b][rows]
-        return a, b, np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else None, rows.sum()
+        varies = len(set(x)) > 1 and len(set(y)) > 1
+        return a, b, np.corrcoef(x, y)[0, 1] if varies else None, rows.sum()
 
     expected = [direct(a, b) for a in sorted(data) for b in sorted(data)]
     assert rows_of(correlation.correlation_matrix(table, list(data))) == about(*expected)

@@ -34,8 +34,8 @@ def test_csv_keeps_awkward_text_and_numbers(spark, tmp_path):
     texts = [" a ", '"', 'x,"y"', "back\\", "two\nlines", "cr\r\nlf", "#", "null", "é" * 5000]
     numbers = [inf, -inf, 1e-320, 0.1 + 0.2, 1e308, 365243.0, None, 0.0, -1.0]
     table = spark.createDataFrame(zip(texts, numbers, strict=True), "t string, x double")
-    write_csv(table, str(tmp_path))
-    assert_same_table(scan_csv(spark, str(tmp_path), table.schema), table, rtol=0, atol=0)
+    write_csv(table, str(tmp_path / "t"))
+    assert_same_table(scan_csv(spark, str(tmp_path / "t"), table.schema), table, rtol=0, atol=0)
 
 
 def test_types_are_inferred_from_all_lines(spark, tmp_path):
@@ -108,6 +108,7 @@ def test_rewriting_a_version_leaves_the_others(spark, tmp_path):
     write("1.0", 0)
     assert load_feature_set(spark, str(tmp_path), "1.0").test.count() == 0
     assert load_feature_set(spark, str(tmp_path), "1.1").test.count() == 5
+    assert spark.read.csv(f"{tmp_path}/_archive/1.0-features-test-*", header=True).count() == 3
     write("1.2", 1, test_feature="y")
     with pytest.raises(ValueError, match="only one split"):
         load_feature_set(spark, str(tmp_path), "1.2")
@@ -157,7 +158,8 @@ def test_upserts_survive_repeats_half_written_changes_and_compaction(spark, tmp_
     upsert("third", (3, "d"))
     upsert("second", (2, "replayed"), (3, "replayed"))
     upsert("fourth", (4, "e"))
-    assert len(list(tmp_path.glob("*snapshot*"))) == 1
+    superseded = [path.rpartition("-")[2] for path in table.superseded_paths()]
+    assert superseded == ["first", "second", "third"]
     assert rows_of(table.read()) == [(1, "a"), (2, None), (3, "d"), (4, "e")]
     assert rows_of(table.read(only=spark.range(3, 9))) == [(3, "d"), (4, "e")]
 
