@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Iterable, Mapping
@@ -43,6 +44,11 @@ def literal_array(values: Iterable[str | float | None], element_type: str = "str
     return f"CAST({array_of(map(literal, values))} AS array<{element_type}>)"
 
 
+def json_literal(value: list, data_type: str) -> str:
+    """A large or nested constant array. As JSON it is one token to parse and is folded once."""
+    return f"from_json({literal(json.dumps(value))}, '{data_type}')"
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """`expression AS name` for each entry, ready for `selectExpr`."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]

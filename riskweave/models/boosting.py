@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.sql import quoted
+from riskweave.functions.sql import json_literal, quoted
 from riskweave.models.inputs import FEATURES, ID, LABEL
 from riskweave.operators.metrics import SCORE, roc_auc
 from riskweave.operators.oversampling import oversample_minority
@@ -147,7 +146,7 @@ def auc_by_round(ensemble: GBTClassificationModel, validation: DataFrame) -> lis
 
 def _with_steps(ensemble: GBTClassificationModel, df: DataFrame) -> DataFrame:
     """Add `_steps`, each tree's contribution to the row's margin."""
-    table = F.from_json(F.lit(json.dumps(_leaf_steps(ensemble))), "array<array<double>>")
+    table = F.expr(json_literal(_leaf_steps(ensemble), "array<array<double>>"))
     steps = F.zip_with(table, vector_to_array("_leaves"), lambda tree, leaf: tree[leaf.cast("int")])
     return ensemble.transform(df).select(*map(quoted, df.columns), steps.alias("_steps"))
 

@@ -7,10 +7,10 @@ from dataclasses import dataclass, fields, replace
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from riskweave.models.bayes import GaussianBayes
 from riskweave.models.boosting import Boosting
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic
 from riskweave.models.inputs import MeanFill, extreme_filled, zero_filled
@@ -56,22 +56,21 @@ class Forest:
 
 
 @dataclass(frozen=True)
-class GaussianBayes:
-    """Gaussian naive Bayes. Each variance is raised by 1e-9 times the largest feature variance."""
+class NaiveBayes:
+    """Gaussian naive Bayes, if wanted after filling gaps with the means of its fitting rows."""
 
     fill_means: bool = False
 
     def fit(self, dataset: DataFrame) -> FittedModel:
         """Measure priors, means and variances in one pass."""
-        bayes = NaiveBayes(modelType="gaussian", smoothing=0.0)
-        return _after_mean_fill(bayes, self.fill_means).fit(dataset)
+        return _after_mean_fill(GaussianBayes(), self.fill_means).fit(dataset)
 
 
 @dataclass(frozen=True)
 class ModelSpec:
     """A classifier, and the fill that its input gets once for all folds, if it has none itself."""
 
-    classifier: Boosting | Forest | GaussianBayes | PenalisedLogistic
+    classifier: Boosting | Forest | NaiveBayes | PenalisedLogistic
     fill: Callable[[DataFrame], DataFrame] | None = None
 
     def prepare(self, df: DataFrame) -> DataFrame:
@@ -104,10 +103,10 @@ MODELS = {
     "oversampled_boosting": ModelSpec(replace(_DEEP_BOOSTING, oversample=True), zero_filled),
     "random_forest": ModelSpec(Forest(trees=100), zero_filled),
     "extra_trees": ModelSpec(Forest(trees=10, bootstrap=False), zero_filled),
-    "naive_bayes": ModelSpec(GaussianBayes(), zero_filled),
+    "naive_bayes": ModelSpec(NaiveBayes(), zero_filled),
     "logistic_regression": ModelSpec(PenalisedLogistic(c=0.001), zero_filled),
     "imputed_forest": ModelSpec(Forest(trees=50, fill_means=True)),
-    "imputed_naive_bayes": ModelSpec(GaussianBayes(fill_means=True)),
+    "imputed_naive_bayes": ModelSpec(NaiveBayes(fill_means=True)),
 }
 
 # The models whose probabilities feed the stacker by default.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalar import finite_or, is_finite
-from riskweave.functions.sql import literal_array
+from riskweave.functions.sql import json_literal
 from riskweave.operators.aggregate import aggregate
 from riskweave.operators.columns import VALUES, explode_values
 
@@ -59,7 +59,7 @@ class MeanFillModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         means = self.getOrDefault(self.means)
         fill = f"(x, mean) -> IF(mean IS NOT NULL AND {is_finite('x')}, x, mean)"
-        filled = f"zip_with({VALUES}, {literal_array(means, 'double')}, {fill})"
+        filled = f"zip_with({VALUES}, {json_literal(means, 'array<double>')}, {fill})"
         return _with_vector(dataset, f"array_compact({filled})" if None in means else filled)
 
 

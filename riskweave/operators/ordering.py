@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.sql import quoted
+from riskweave.functions.sql import json_literal, quoted
 from riskweave.storage import checkpoint
 
 PLACE = "place"
@@ -43,8 +42,8 @@ def sort_rows(df: DataFrame, columns: Sequence[str], ascending: bool = True) ->
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(r, 0) for r in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_range")]
-    return ranges.withColumn(PLACE, start + F.col("_index")).drop("_range", "_index")
+    place = f"{json_literal(list(starts), 'array<bigint>')}[_range] + _index"
+    return ranges.withColumn(PLACE, F.expr(place)).drop("_range", "_index")
 
 
 def head_rows(df: DataFrame, order: Sequence[str], limit: int | None) -> DataFrame:

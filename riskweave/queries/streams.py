@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.models.catalog import GaussianBayes
+from riskweave.models.catalog import NaiveBayes
 from riskweave.models.scorer import Scorer
 from riskweave.operators.cleaning import clean
 from riskweave.plans.recipes import CASH_BLOCK, EXTERNAL_SOURCES, INSTALLMENT_BLOCK
@@ -77,7 +77,7 @@ def stream_score_applications(
     saved = join_path(output, "scorer")
     if not Scorer.is_saved(spark, saved):
         train = read_table(spark, folder, APPLICATION_TRAIN)
-        classifier = GaussianBayes(fill_means=True)
+        classifier = NaiveBayes(fill_means=True)
         Scorer.fit(classifier, train, APPLICANT_ID, TARGET, EXTERNAL_SOURCES).save(spark, saved)
     applications = stream_table(spark, folder, APPLICATION_TEST)
     scoring.stream_scores(applications, Scorer.load(spark, saved), output).awaitTermination()

@@ -10,7 +10,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from riskweave.models.boosting import Boosting, stopping_point
-from riskweave.models.catalog import MODELS, GaussianBayes, configure
+from riskweave.models.catalog import MODELS, NaiveBayes, configure
 from riskweave.models.classifiers import EventRate, predict
 from riskweave.models.inputs import extreme_filled
 from riskweave.models.scorer import Scorer
@@ -18,7 +18,7 @@ from riskweave.models.validation import Folds, cross_validate
 from riskweave.plans.training import Examples
 from riskweave.sources.feature_sets import FeatureSet
 from tests import direct_models
-from tests.support import pairwise_auc, rows_of
+from tests.support import about, pairwise_auc, rows_of
 
 FEATURES = ["signal", "gappy", "noise", "empty"]
 
@@ -96,6 +96,13 @@ def test_a_fold_s_labels_do_not_affect_its_scores(spark, examples, planted, name
     assert not np.allclose(after[300:], before[300:])
 
 
+def test_naive_bayes_without_a_usable_feature_gives_the_class_shares(spark):
+    rows = spark.range(20).selectExpr("id", "int(id % 4 = 0) AS y", "7 AS x", "double(NULL) AS z")
+    for features in (["x"], ["z"]):
+        scorer = Scorer.fit(NaiveBayes(fill_means=True), rows, "id", "y", features)
+        assert rows_of(scorer.score(rows, "id"), "score") == about(*[(0.25,)] * 20)
+
+
 def test_a_forest_ranks_rows_even_where_no_leaf_has_a_majority_of_events(spark):
     rows = spark.range(2000).selectExpr(
         "id AS sk_id_curr", "int(id % 10 = 0) AS target", "id % 2 AS x"
@@ -126,7 +133,7 @@ def test_labels_must_be_zero_or_one(spark):
 
 def test_a_saved_scorer_scores_the_same(spark, tmp_path):
     rows = spark.range(10).selectExpr("id", "int(id < 2) AS y", "nullif(id % 4, 3) AS x")
-    scorer = Scorer.fit(GaussianBayes(fill_means=True), rows, "id", "y", ["x"])
+    scorer = Scorer.fit(NaiveBayes(fill_means=True), rows, "id", "y", ["x"])
     assert not Scorer.is_saved(spark, str(tmp_path))
     scorer.save(spark, str(tmp_path))
     loaded = Scorer.load(spark, str(tmp_path))
