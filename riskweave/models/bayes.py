@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.sql import json_literal
+from riskweave.models.classifiers import probability
 from riskweave.models.inputs import FEATURES, LABEL
 from riskweave.operators.metrics import SCORE
 
@@ -59,8 +60,7 @@ class GaussianBayesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             F.expr(normals),
             lambda x, by_class: _surprise(x, by_class[0]) - _surprise(x, by_class[1]),
         )
-        log_odds = F.aggregate(evidence, F.lit(self.getOrDefault(self.offset)), lambda a, b: a + b)
-        return dataset.withColumn(SCORE, 1 / (1 + F.exp(-log_odds)))
+        return dataset.withColumn(SCORE, probability(self.getOrDefault(self.offset), evidence))
 
 
 def _surprise(x: Column, normal: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.sql import json_literal, quoted
+from riskweave.models.classifiers import probability
 from riskweave.models.inputs import FEATURES, ID, LABEL
 from riskweave.operators.metrics import SCORE, roc_auc
 from riskweave.operators.oversampling import oversample_minority
@@ -39,9 +40,8 @@ class BoostedTrees:
 
     def transform(self, dataset: DataFrame) -> DataFrame:
         """Add `score`, from the trees up to the best round."""
-        margin = f"aggregate(slice(_steps, 1, {self.best_round}), 0D, (sum, step) -> sum + step)"
-        scored = _with_steps(self.ensemble, dataset)
-        return scored.selectExpr("*", f"1 / (1 + exp(-2 * {margin})) AS {SCORE}").drop("_steps")
+        score = probability(0.0, F.slice("_steps", 1, self.best_round))
+        return _with_steps(self.ensemble, dataset).withColumn(SCORE, score).drop("_steps")
 
 
 @dataclass(frozen=True)
@@ -145,20 +145,20 @@ def auc_by_round(ensemble: GBTClassificationModel, validation: DataFrame) -> lis
 
 
 def _with_steps(ensemble: GBTClassificationModel, df: DataFrame) -> DataFrame:
-    """Add `_steps`, each tree's contribution to the row's margin."""
+    """Add `_steps`, each tree's contribution to the row's log odds."""
     table = F.expr(json_literal(_leaf_steps(ensemble), "array<array<double>>"))
     steps = F.zip_with(table, vector_to_array("_leaves"), lambda tree, leaf: tree[leaf.cast("int")])
     return ensemble.transform(df).select(*map(quoted, df.columns), steps.alias("_steps"))
 
 
 def _leaf_steps(ensemble: GBTClassificationModel) -> list[list[float]]:
-    """Each tree's weighted leaf values.
+    """Each tree's leaf values in log odds, which are twice MLlib's margin.
 
     PySpark shows them only in the model's description, which lists the leaves in the order of
     their indices and at full precision.
     """
     trees = re.split(r"^\s*Tree \d+ ", ensemble.toDebugString, flags=re.MULTILINE)[1:]
     return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+        [2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
         for tree, weight in zip(trees, ensemble.treeWeights, strict=True)
     ]

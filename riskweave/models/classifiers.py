@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.sql import quoted
-from riskweave.models.inputs import LABEL
+from riskweave.functions.sql import json_literal, quoted
+from riskweave.models.inputs import FEATURES, LABEL
 from riskweave.operators.aggregate import aggregate
 from riskweave.operators.joins import Lookup
 from riskweave.operators.metrics import SCORE
@@ -41,6 +41,11 @@ def predict(model: FittedModel, df: DataFrame, name: str = SCORE) -> DataFrame:
     return scored.select(*map(quoted, df.columns), score.alias(name))
 
 
+def probability(offset: float, terms: Column) -> Column:
+    """The probability whose log odds are the offset plus the sum of an array."""
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(offset), lambda total, term: total + term)))
+
+
 class ConstantModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Gives every row the same score. It stands in where fitting rows have a single class."""
 
@@ -65,15 +70,34 @@ class PenalisedLogistic:
     max_iterations: int = 100
     tolerance: float = 1e-6
 
-    def fit(self, dataset: DataFrame) -> LogisticRegressionModel:
-        """Fit MLlib's model, whose loss is a mean, so the penalty is divided by the row count."""
-        return LogisticRegression(
+    def fit(self, dataset: DataFrame) -> LogisticModel:
+        """Fit with MLlib, whose loss is a mean, so the penalty is divided by the row count."""
+        fitted = LogisticRegression(
             family="binomial",
             regParam=1 / (self.c * dataset.count()),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(dataset)
+        return LogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """The terms of a logistic regression.
+
+    MLlib's model drags its training summary, and with it the session, into every scoring task.
+    In Spark 4.1 that fails as soon as anything in the session has used an `Observation`.
+    """
+
+    intercept: float
+    weights: list[float]
+
+    def transform(self, dataset: DataFrame) -> DataFrame:
+        """Add `score`."""
+        weights = F.expr(json_literal(self.weights, "array<double>"))
+        terms = F.zip_with(vector_to_array(FEATURES), weights, lambda x, weight: x * weight)
+        return dataset.withColumn(SCORE, probability(self.intercept, terms))
 
 
 @dataclass(frozen=True)

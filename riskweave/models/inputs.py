@@ -58,6 +58,8 @@ class MeanFillModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         means = self.getOrDefault(self.means)
+        if all(mean is None for mean in means):
+            return _with_vector(dataset, "array(0D)")  # MLlib takes no empty vectors.
         fill = f"(x, mean) -> IF(mean IS NOT NULL AND {is_finite('x')}, x, mean)"
         filled = f"zip_with({VALUES}, {json_literal(means, 'array<double>')}, {fill})"
         return _with_vector(dataset, f"array_compact({filled})" if None in means else filled)

@@ -73,10 +73,10 @@ def global_sentinel_to_null(
 
 
 def cleaning_losses(df: DataFrame, rules: CleaningRules) -> DataFrame:
-    """What `clean` does to each column: `n_rows`, `n_missing_before` and `n_blanked`."""
+    """Per column, how many cells are missing before `clean`, blanked by it and missing after."""
     return per_column(
         df,
         n_rows=lambda column: "count(*)",
         n_missing_before=count_missing,
         n_blanked=lambda column: f"count_if({rules.violation(column) or 'false'})",
-    )
+    ).selectExpr("*", "n_missing_before + n_blanked AS n_missing_after")

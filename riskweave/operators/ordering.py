@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.sql import json_literal, quoted
-from riskweave.storage import checkpoint
+from riskweave.storage import checkpoint_columnar
 
 PLACE = "place"
 
@@ -31,7 +31,7 @@ def sort_rows(df: DataFrame, columns: Sequence[str], ascending: bool = True) ->
     The ranges are checkpointed because Spark samples their bounds anew for every action.
     """
     ordering = sort_order(columns, ascending)
-    ranges = checkpoint(
+    ranges = checkpoint_columnar(
         df.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)
         .selectExpr(

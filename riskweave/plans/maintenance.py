@@ -13,7 +13,6 @@ from riskweave.operators.cleaning import clean, cleaning_losses
 from riskweave.operators.columns import union_named
 from riskweave.operators.history import LATEST, history_slice
 from riskweave.operators.incremental import features_only, merge_summaries, summarise
-from riskweave.operators.profile import count_missing, per_column
 from riskweave.operators.rollup import HistoryBlock
 from riskweave.plans.recipes import CLEANING_BY_TABLE
 from riskweave.sources.csv_lines import Delivery, validate_lines
@@ -29,23 +28,15 @@ LAST_DELIVERY = "last_delivery"
 
 
 def clean_tables(tables: Mapping[str, DataFrame], output_folder: str) -> DataFrame:
-    """Write cleaned copies of raw tables, and report what each column lost.
-
-    `n_missing_after` is counted in the written tables, as a check on them.
-    """
+    """Write cleaned copies of raw tables, and report what each column lost."""
     spark = next(iter(tables.values())).sparkSession
 
-    def write_cleaned(name: str) -> tuple[DataFrame, DataFrame]:
+    def write_cleaned(name: str) -> tuple[str, DataFrame]:
         rules = CLEANING_BY_TABLE[name]
-        written = write_table(clean(tables[name], rules), output_folder, name)
-        after = per_column(written, n_missing_after=count_missing)
-        return cleaning_losses(tables[name], rules), after
-
-    losses, after = (
-        union_named(dict(zip(tables, reports, strict=True)), "table_name")
-        for reports in zip(*map_concurrently(spark, write_cleaned, tables), strict=True)
-    )
-    return losses.join(after, ["table_name", "column_name"])
+        write_table(clean(tables[name], rules), output_folder, name)
+        return name, cleaning_losses(tables[name], rules)
+
+    return union_named(dict(map_concurrently(spark, write_cleaned, tables)), "table_name")
 
 
 def bureau_delivery(lines: DataFrame) -> Delivery:

@@ -3,18 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    DoubleType,
-    IntegralType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from riskweave.functions.sql import aliased, literal, quoted
-from riskweave.functions.text import is_integer, is_number, null_if_token, to_whole_number
-from riskweave.operators.columns import FLOAT, INTEGER, TEXT, with_expressions
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructType
+
+from riskweave.functions.sql import literal, quoted
+from riskweave.functions.text import is_integer, is_number, null_if_token
+from riskweave.operators.columns import FLOAT, INTEGER, TEXT, project_columns, with_expressions
 from riskweave.operators.profile import per_column
 
 # A header line, quotes doubled inside quoted fields, and spaces left as they are.
@@ -47,19 +40,22 @@ def scan_csv(
     A value that does not fit its column fails the job. `csv_lines` sets bad lines aside instead.
 
     Args:
-        schema: The columns, in file order. Without one, types are inferred in an extra pass.
+        schema: Declared types, matched to the header by name in any case. The types of all other
+            columns are inferred in an extra pass.
         line_breaks: Whether quoted fields may hold line breaks, in which case Spark reads each
-            file in one piece. By default they may, unless the schema has no text column.
+            file in one piece. By default they may, unless the schema declares numbers only.
     """
+    types = {field.name.lower(): field.dataType for field in schema or ()}
     if line_breaks is None:
-        line_breaks = schema is None or any(field.dataType == StringType() for field in schema)
-    reader = spark.read.options(**CSV_DIALECT, **STRICT_READING, multiLine=line_breaks)
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
-    raw = reader.csv(path)
+        line_breaks = not types or StringType() in types.values()
+    raw = spark.read.options(**CSV_DIALECT, **STRICT_READING, multiLine=line_breaks).csv(path)
     texts = with_expressions(raw, {name: null_if_token(quoted(name)) for name in raw.columns})
-    schema = infer_schema(texts) if schema is None else schema
-    return texts.selectExpr(*aliased({field.name: _convert(field) for field in schema}))
+
+    undeclared = [name for name in texts.columns if name.lower() not in types]
+    if undeclared:
+        kinds = infer_kinds(project_columns(texts, keep=undeclared)).collect()
+        types |= {row.column_name.lower(): _INFERRED_TYPES[row.kind] for row in kinds}
+    return with_expressions(texts, {n: _convert(n, types[n.lower()]) for n in texts.columns})
 
 
 def infer_kinds(texts: DataFrame) -> DataFrame:
@@ -87,18 +83,14 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(texts: DataFrame) -> StructType:
-    """The schema that `infer_kinds` implies: bigint, double or string for each column."""
-    kinds = {row.column_name: row.kind for row in infer_kinds(texts).collect()}
-    return StructType([StructField(name, _INFERRED_TYPES[kinds[name]]) for name in texts.columns])
-
-
-def _convert(field: StructField) -> str:
-    text, type_name = quoted(field.name), field.dataType.simpleString()
-    if field.dataType == StringType():
+def _convert(name: str, data_type: DataType) -> str:
+    text, type_name = quoted(name), data_type.simpleString()
+    if data_type == StringType():
         return text
-    attempts = [f"try_cast({text} AS {type_name})"]
-    if isinstance(field.dataType, IntegralType):
-        attempts.append(to_whole_number(text, type_name))
-    failure = f"raise_error({literal(f'{field.name} is not of type {type_name}: ')} || {text})"
-    return f"IF({text} IS NULL, NULL, coalesce({', '.join(attempts)}, {failure}))"
+    value = f"try_cast({text} AS {type_name})"
+    if isinstance(data_type, IntegralType):
+        # Writers without nullable integers turn 7 into 7.0 in a column that has gaps.
+        digits = f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+        value = f"try_cast({digits} AS {type_name})"
+    failure = f"raise_error({literal(f'{name} is not of type {type_name}: ')} || {text})"
+    return f"IF({text} IS NULL, NULL, coalesce({value}, {failure}))"

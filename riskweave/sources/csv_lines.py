@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from riskweave.functions.sql import aliased, literal, quoted
 from riskweave.functions.text import null_if_token, split_record, to_type, unquote
 from riskweave.operators.columns import with_costly_expressions, with_expressions
-from riskweave.storage import checkpoint
+from riskweave.storage import checkpoint_columnar
 
 LINE_TEXT = "line_text"
 REASON, FAULTY_COLUMN = "reason", "column_name"
@@ -46,7 +46,7 @@ class Delivery:
 
     def stored(self) -> Delivery:
         """The same delivery, validated once now instead of on each use."""
-        return replace(self, checked=checkpoint(self.checked))
+        return replace(self, checked=checkpoint_columnar(self.checked))
 
     def count(self) -> tuple[int, int]:
         """The numbers of record lines before and after rejection."""

@@ -5,31 +5,40 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskweave.concurrency import map_concurrently
+from riskweave.operators.columns import project_columns
 from riskweave.sources.csv_files import scan_csv
-from riskweave.sources.schemas import APPLICATION_TEST, APPLICATION_TRAIN, SCHEMAS
-from riskweave.storage import exists, join_path
+from riskweave.sources.schemas import APPLICATION_TEST, APPLICATION_TRAIN, ROW_ID, SCHEMAS
+from riskweave.storage import find_ignoring_case, join_path
 
 _PARQUET = ".parquet"
 _SUFFIXES = (_PARQUET, ".csv", ".csv.gz")
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
-    """The file or folder `<name>.parquet`, `<name>.csv` or `<name>.csv.gz`, whichever exists."""
+    """The file or folder `<name>.parquet`, `<name>.csv` or `<name>.csv.gz`, in any case."""
     for suffix in _SUFFIXES:
-        path = join_path(folder, name + suffix)
-        if exists(spark, path):
+        if path := find_ignoring_case(spark, folder, name + suffix):
             return path
     raise FileNotFoundError(f"{folder} has no table {name} ending in {' or '.join(_SUFFIXES)}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table. CSV is read with the table's declared schema, if it has one."""
-    path = table_path(spark, folder, name)
-    if path.endswith(_PARQUET):
-        return spark.read.parquet(path)
-    return scan_csv(spark, path, SCHEMAS.get(name))
+    """One table, with column names in lower case.
+
+    CSV columns get their declared types, and inferred ones where the table declares none.
+    Statements that come without a `row_id` are numbered in the order of their file.
+    """
+    path, declared = table_path(spark, folder, name), SCHEMAS.get(name, StructType())
+    is_parquet = path.lower().endswith(_PARQUET)
+    table = spark.read.parquet(path) if is_parquet else scan_csv(spark, path, declared)
+    table = project_columns(table, rename={c: c.lower() for c in table.columns if c != c.lower()})
+    if ROW_ID in declared.names and ROW_ID not in table.columns:
+        return table.withColumn(ROW_ID, F.monotonically_increasing_id())
+    return table
 
 
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -46,6 +46,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpoint_columnar(df: DataFrame) -> DataFrame:
+    """As `checkpoint`, but in Parquet, so that a later pass can read just some of the columns."""
+    path = new_folder(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
     return "/".join([folder.rstrip("/"), *names])
@@ -62,6 +69,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def find_ignoring_case(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of a folder's entry with this name in upper or lower case, if there is one."""
+    if exists(spark, join_path(folder, name)):
+        return join_path(folder, name)
+    pattern = re.sub("[A-Za-z]", lambda letter: f"[{letter[0].lower()}{letter[0].upper()}]", name)
+    return next(iter(matching_paths(spark, join_path(folder, pattern))), None)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)

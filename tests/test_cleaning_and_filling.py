@@ -5,8 +5,8 @@ from math import inf, nan
 import pytest
 
 from riskweave.operators import cleaning, missing
-from riskweave.plans.recipes import CLEANING_BY_TABLE
 from riskweave.queries import preparation
+from riskweave.sources.schemas import RAW_TABLES, SCHEMAS
 from riskweave.sources.tables import read_table
 from tests.support import rows_of
 
@@ -41,12 +41,14 @@ def test_a_rule_for_a_missing_column_is_an_error(spark):
         cleaning.sentinel_to_null(column(spark, [1.0]), {"typo": 0})
 
 
-def test_written_tables_keep_their_schema_and_need_no_more_cleaning(spark, tiny_tables, tmp_path):
-    preparation.clean_raw_tables(spark, tiny_tables, str(tmp_path))
-    for name, rules in CLEANING_BY_TABLE.items():
-        cleaned = read_table(spark, str(tmp_path), name)
-        assert cleaned.schema == read_table(spark, tiny_tables, name).schema
-        assert cleaning.cleaning_losses(cleaned, rules).where("n_blanked > 0").count() == 0
+def test_cleaning_the_written_tables_again_changes_nothing(spark, awkward_tables, tmp_path):
+    first = preparation.clean_raw_tables(spark, awkward_tables, str(tmp_path))
+    second = preparation.clean_raw_tables(spark, str(tmp_path))
+    keys = ["table_name", "column_name", "n_rows"]
+    assert rows_of(second, *keys, "n_missing_before") == rows_of(first, *keys, "n_missing_after")
+    assert second.where("n_blanked > 0").count() == 0
+    for name in RAW_TABLES:
+        assert read_table(spark, str(tmp_path), name).schema == SCHEMAS[name]
 
 
 def test_exactly_ninety_percent_missing_stays(spark):

@@ -8,10 +8,13 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from riskweave.concurrency import map_concurrently
 from riskweave.models.boosting import Boosting, stopping_point
 from riskweave.models.catalog import MODELS, NaiveBayes, configure
-from riskweave.models.classifiers import EventRate, predict
+from riskweave.models.classifiers import EventRate, PenalisedLogistic, predict
 from riskweave.models.inputs import extreme_filled
 from riskweave.models.scorer import Scorer
 from riskweave.models.validation import Folds, cross_validate
@@ -56,13 +59,23 @@ def run(name, examples):
     return cross_validate(spec.classifier, folds, spec.prepare(examples.test))
 
 
+def run_all(spark, names, examples):
+    results = map_concurrently(spark, lambda name: run(name, examples), names, at_once=3)
+    return dict(zip(names, results, strict=True))
+
+
+@pytest.fixture(scope="module")
+def results(spark, examples):
+    return run_all(spark, MODELS, examples)
+
+
 def in_order(result):
-    return result.scores.orderBy("test", "sk_id_curr").toPandas()
+    return result.scores.toPandas().sort_values(["test", "sk_id_curr"], ignore_index=True)
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_every_model_finds_the_signal(examples, planted, name):
-    result = run(name, examples)
+def test_every_model_finds_the_signal(results, planted, name):
+    result = results[name]
     scores = in_order(result)
     train, test = scores[:1500], scores[1500:]
     assert scores.sk_id_curr.tolist() == list(range(0, 4800, 3))
@@ -81,19 +94,27 @@ def test_every_model_finds_the_signal(examples, planted, name):
         ("imputed_naive_bayes", direct_models.mean_filled),
     ],
 )
-def test_naive_bayes_equals_its_definition(examples, planted, name, fill):
+def test_naive_bayes_equals_its_definition(results, planted, name, fill):
     expected = direct_models.cross_validated(fill(direct_models.gaussian_bayes), *planted, FEATURES)
-    np.testing.assert_allclose(in_order(run(name, examples)).score, expected, rtol=0, atol=1e-10)
+    np.testing.assert_allclose(in_order(results[name]).score, expected, rtol=0, atol=1e-10)
 
 
-@pytest.mark.parametrize("name", ["weighted_boosting", "oversampled_boosting", "imputed_forest"])
-def test_a_fold_s_labels_do_not_affect_its_scores(spark, examples, planted, name):
+def test_a_fold_s_labels_do_not_affect_its_scores(spark, results, planted):
     train, test = planted
     flipped = train.assign(target=train.target.where(train.index >= 300, 1 - train.target))
-    before = in_order(run(name, examples)).score
-    after = in_order(run(name, examples_of(spark, flipped[::-1], test))).score
-    np.testing.assert_allclose(after[:300], before[:300], rtol=1e-9)
-    assert not np.allclose(after[300:], before[300:])
+    names = ["weighted_boosting", "oversampled_boosting", "imputed_forest"]
+    for name, changed in run_all(spark, names, examples_of(spark, flipped[::-1], test)).items():
+        before, after = in_order(results[name]).score, in_order(changed).score
+        np.testing.assert_allclose(after[:300], before[:300], rtol=1e-9, err_msg=name)
+        assert not np.allclose(after[300:], before[300:])
+
+
+def test_logistic_scores_in_a_session_that_has_observed_metrics(spark):
+    rows = spark.newSession().range(8).selectExpr("id % 2 AS label", "array(id / 8) AS values")
+    rows.observe(Observation(), F.count("*")).collect()
+    model = PenalisedLogistic().fit(extreme_filled(rows))
+    scores = predict(model, extreme_filled(rows)).select("score").toPandas().score
+    assert scores.mean() == pytest.approx(0.5, abs=1e-4)
 
 
 def test_naive_bayes_without_a_usable_feature_gives_the_class_shares(spark):

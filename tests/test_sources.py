@@ -6,6 +6,7 @@ from math import inf, nan
 import pytest
 from pyspark.sql.types import StructType
 
+from riskweave.queries.features import cash_features
 from riskweave.sources.csv_files import scan_csv, write_csv
 from riskweave.sources.csv_lines import validate_lines
 from riskweave.sources.feature_sets import FeatureSet, load_feature_set, write_feature_set
@@ -46,12 +47,22 @@ def test_types_are_inferred_from_all_lines(spark, tmp_path):
     assert rows_of(table)[-1] == (2, None, -inf, "x")
 
 
+def test_an_export_with_its_own_spelling_and_columns_can_be_rolled_up(spark, tmp_path):
+    lines = ["MONTHS_BALANCE,SK_ID_CURR,STATE,SK_DPD,SK_DPD_DEF,FEE"]
+    lines += [f"-1,7,open,{days}.0,,1.5" for days in (0, 0, 0, 0, 0, 6, 99)]
+    (tmp_path / "POS_CASH_balance.csv").write_text("\n".join(lines))
+    (row,) = cash_features(spark, str(tmp_path)).collect()
+    assert (row.sk_id_curr, row.cash_state_max, row.cash_fee_mean) == (7, 0, 1.5)
+    assert (row.cash_sk_dpd_mean_over_6, row.cash_sk_dpd_mean_over_12) == (1, 15)
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [("a,b\n1,seven", "b is not of type int: seven"), ("b,a\n1,2", "header does not conform")],
 )
-def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, content, complaint):
-    (tmp_path / "t.csv").write_text(content)
+def test_a_file_that_does_not_fit_the_others_fails(spark, tmp_path, content, complaint):
+    (tmp_path / "first.csv").write_text("a,b\n1,2")
+    (tmp_path / "second.csv").write_text(content)
     with pytest.raises(Exception, match=complaint):
         scan_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
