@@ -22,6 +22,10 @@ from riskweave.functions.text import to_whole_number
 INTEGER, FLOAT, TEXT, OTHER = "integer", "float", "text", "other"
 VALUES = "values"
 
+# The code that Spark generates for a longer array is too large for the JVM to compile, and can
+# exceed its limit for a method. Spark generates none for the argument of a `transform`.
+_MAX_COMPILED_ELEMENTS = 128
+
 
 def kind_of(data_type: DataType) -> str:
     """The family of a stored type: integer, float, text or other."""
@@ -114,6 +118,8 @@ def cast_ids(df: DataFrame, columns: Sequence[str], id_type: str = "bigint") ->
 def pack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The columns in `keep`, and the given numeric ones as an array of doubles called `values`."""
     values = array_of(f"double({quoted(column)})" for column in columns)
+    if len(columns) > _MAX_COMPILED_ELEMENTS:
+        values = f"transform({values}, x -> x)"
     return df.selectExpr(*map(quoted, keep), f"CAST({values} AS array<double>) AS {VALUES}")
 
 

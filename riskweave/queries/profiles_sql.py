@@ -24,7 +24,7 @@ def _distinct_counts(table: str) -> str:
 COLUMN_PROFILES = union(
     f"""
     SELECT '{table}' AS table_name, column_name, kind, n_rows, n_missing,
-        100 * n_missing / n_rows AS missing_percent,
+        100 * n_missing / nullif(n_rows, 0) AS missing_percent,
         row_number() OVER (ORDER BY n_missing DESC, column_name)::INT AS missing_rank, n_distinct
     FROM ({missing_counts(table)})
     JOIN ({_kinds(table)}) USING (column_name)
@@ -54,7 +54,7 @@ EMPTIEST_COLUMNS = f"""
 DESCRIBED_COLUMNS = union(
     f"""
     SELECT '{table}' AS table_name, column_name, description,
-        100 * n_missing / n_rows AS missing_percent
+        100 * n_missing / nullif(n_rows, 0) AS missing_percent
     FROM ({missing_counts(table)}) LEFT JOIN column_dictionary USING (column_name)"""
     for table in _PROFILED
 )
