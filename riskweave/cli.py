@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from riskweave.session import get_session
 from riskweave.sources.schemas import RAW_TABLES
 from riskweave.sources.tables import read_tables
 
-# Reports have one row per table, column or version.
-_MAX_SHOWN_ROWS = 10_000
+# Enough for any report that has one row per table, column or version.
+_MAX_SHOWN_ROWS = 1000
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -74,6 +75,22 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(compare_feature_versions(tables, args.versions, spec))
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run any ready-made query, and show the start of its result or save all of it."""
+    result = args.name(spark, args.tables)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        _show(result)
+
+
+def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"riskweave.queries.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"riskweave.queries has no {name}") from error
+
+
 def _setting(text: str) -> tuple[str, str, Any]:
     target, _, value = text.partition("=")
     model, _, name = target.partition(".")
@@ -106,6 +123,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "metavar": "MODEL.SETTING=VALUE",
         "help": "change a model's setting, such as deep_boosting.round_limit=200",
     },
+    "name": {"required": True, "type": _query_function, "help": "such as profiles.class_balance"},
+    "save": {"help": "new folder for the whole result, as Parquet"},
     "size": {"type": int, "default": 1000, "help": "number of applicants (default: %(default)s)"},
     "seed": {"type": int, "default": DEFAULT_SEED},
 }
@@ -117,6 +136,7 @@ _COMMANDS = {
     "stack": (_stack, ["work", "version", "models"]),
     "run": (_run, ["tables", "work", "version", "models", "set", "seed"]),
     "compare": (_compare, ["tables", "versions", "model", "set", "seed"]),
+    "query": (_query, ["name", "tables", "save"]),
 }
 
 

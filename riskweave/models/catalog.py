@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from riskweave.models.bayes import GaussianBayes
 from riskweave.models.boosting import Boosting
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic
-from riskweave.models.inputs import MeanFill, extreme_filled, zero_filled
-from riskweave.operators.columns import VALUES
+from riskweave.models.inputs import Fill, MeanFill, extreme_filled, zero_filled
 from riskweave.operators.metrics import SCORE
 from riskweave.operators.sampling import DEFAULT_SEED
 
@@ -71,11 +70,7 @@ class ModelSpec:
     """A classifier, and the fill that its input gets once for all folds, if it has none itself."""
 
     classifier: Boosting | Forest | NaiveBayes | PenalisedLogistic
-    fill: Callable[[DataFrame], DataFrame] | None = None
-
-    def prepare(self, df: DataFrame) -> DataFrame:
-        """Rows with packed `values`, as the classifier takes them."""
-        return df if self.fill is None else self.fill(df).drop(VALUES)
+    fill: Fill | None = None
 
 
 # Tuned boosting settings. MLlib limits depth but not leaves: depth 5 keeps a tree within 34.

@@ -7,6 +7,8 @@ the vector `features`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
@@ -21,6 +23,8 @@ from riskweave.operators.columns import VALUES, explode_values
 
 ID, LABEL, FEATURES = "id", "label", "features"
 
+Fill = Callable[[DataFrame], DataFrame]
+
 # Beyond any real amount, yet small enough for trees to take the midpoint of two values.
 _FAR = 1e300
 

@@ -32,7 +32,6 @@ class Folds:
         key: The id's name in the input, which it has again in the results.
         label: The same for the label.
         class_counts: The number of rows per fold and label.
-        width: About how many numbers a row holds.
     """
 
     rows: DataFrame
@@ -40,12 +39,9 @@ class Folds:
     label: str
     k: int
     class_counts: Mapping[tuple[int, int], int]
-    width: int
 
     @classmethod
-    def of(
-        cls, train: DataFrame, key: str, label: str, k: int = N_FOLDS, width: int | None = None
-    ) -> Folds:
+    def of(cls, train: DataFrame, key: str, label: str, k: int = N_FOLDS) -> Folds:
         """Cut the rows into k contiguous folds by ascending key.
 
         Raises:
@@ -58,8 +54,7 @@ class Folds:
         class_counts = {(number, value): count for number, value, count in counts}
         if any(value not in (0, 1) for _, value in class_counts):
             raise ValueError(f"every {label} must be 0 or 1")
-        width = width or len(rows.columns)
-        return cls(rows.withColumn(FOLD, fold), key, label, k, class_counts, width)
+        return cls(rows.withColumn(FOLD, fold), key, label, k, class_counts)
 
     @property
     def n_rows(self) -> int:
@@ -70,6 +65,10 @@ class Folds:
         """The same folds after a row-wise step that learns nothing from the data."""
         return replace(self, rows=step(self.rows))
 
+    def laid_out(self, width: int) -> Folds:
+        """The same folds, stored as `lay_out` arranges rows of `width` numbers."""
+        return replace(self, rows=checkpoint(lay_out(self.rows, self.n_rows, width)))
+
     def fitting_classes(self, fold: int) -> set[int]:
         """The labels that occur outside a fold."""
         return {value for other, value in self.class_counts if other != fold}
@@ -110,16 +109,15 @@ def lay_out(rows: DataFrame, n_rows: int, width: int) -> DataFrame:
 
 def fit_fold_models(classifier: Classifier, folds: Folds) -> list[FittedModel]:
     """Fit one model per fold on the other folds' rows, all at the same time."""
-    rows = checkpoint(lay_out(folds.rows, folds.n_rows, folds.width))
 
     def fit(fold: int) -> FittedModel:
         classes = folds.fitting_classes(fold)
         if len(classes) < 2:
             return ConstantModel(*classes)
         own_copy = classifier.copy() if isinstance(classifier, Estimator) else classifier
-        return own_copy.fit(rows.where(f"{FOLD} != {fold}").drop(FOLD))
+        return own_copy.fit(folds.rows.where(f"{FOLD} != {fold}").drop(FOLD))
 
-    return map_concurrently(rows.sparkSession, fit, range(folds.k))
+    return map_concurrently(folds.rows.sparkSession, fit, range(folds.k))
 
 
 def out_of_fold_predict(models: Sequence[FittedModel], rows: DataFrame) -> DataFrame:

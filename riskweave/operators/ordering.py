@@ -26,13 +26,16 @@ def sort_order(columns: Sequence[str], ascending: bool = True) -> list[Column]:
 def sort_rows(df: DataFrame, columns: Sequence[str], ascending: bool = True) -> DataFrame:
     """All rows in order, with their position in the whole table, from 1, in `place`.
 
-    The table is cut into ranges of the complete sort key, so one frequent leading value spreads
-    over many tasks. A row's place is its index in its range plus the size of the earlier ranges.
-    The ranges are checkpointed because Spark samples their bounds anew for every action.
+    The table is cut into ranges of the complete sort key and then the input partition, so a
+    frequent value and even equal rows spread over many tasks. A row's place is its index in its
+    range plus the size of the earlier ranges. The ranges are checkpointed because Spark samples
+    their bounds anew for every action.
     """
     ordering = sort_order(columns, ascending)
     ranges = checkpoint_columnar(
-        df.repartitionByRange(*ordering)
+        df.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*ordering, "_source")
+        .drop("_source")
         .sortWithinPartitions(*ordering)
         .selectExpr(
             "*",

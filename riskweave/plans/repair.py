@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from riskweave.concurrency import map_concurrently
 from riskweave.functions.scalar import is_finite
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic, predict
-from riskweave.models.inputs import FEATURES, ID, LABEL, MeanFill, zero_filled
+from riskweave.models.inputs import FEATURES, ID, LABEL, Fill, MeanFill, zero_filled
 from riskweave.models.validation import lay_out
 from riskweave.operators.columns import VALUES, pack_values
 from riskweave.operators.missing import dropped_names, sparse_in_either
@@ -44,7 +43,7 @@ def repair_and_score(feature_set: FeatureSet, c: float = 1.0) -> DataFrame:
     log.info("Columns without a train mean: %s", [name for name, mean in means if mean is None])
     repairs = {"score_zero_filled": zero_filled, "score_mean_filled": mean_fill.transform}
 
-    def fit(repair: Callable[[DataFrame], DataFrame]) -> FittedModel:
+    def fit(repair: Fill) -> FittedModel:
         repaired = checkpoint(repair(fitting).drop(VALUES))
         _require_finite(repaired)
         return PenalisedLogistic(c).fit(repaired)

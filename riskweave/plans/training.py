@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.concurrency import map_concurrently
 from riskweave.models.boosting import BoostedTrees
 from riskweave.models.catalog import ModelSpec, configure
+from riskweave.models.inputs import Fill
 from riskweave.models.validation import CrossValidation, Folds, cross_validate
-from riskweave.operators.columns import pack_values
+from riskweave.operators.columns import VALUES, pack_values
 from riskweave.operators.folds import N_FOLDS
 from riskweave.operators.rows import small_table
 from riskweave.operators.sampling import DEFAULT_SEED
@@ -21,6 +22,7 @@ from riskweave.plans.features import compute_feature_sets
 from riskweave.sources.feature_sets import FeatureSet, load_feature_set
 from riskweave.sources.predictions import PredictionFiles
 from riskweave.sources.schemas import APPLICANT_ID, TARGET
+from riskweave.storage import write_json
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,7 @@ class Examples:
 
     folds: Folds
     test: DataFrame
+    n_features: int
 
     @classmethod
     def of(cls, feature_set: FeatureSet, k: int = N_FOLDS) -> Examples:
@@ -41,17 +44,16 @@ class Examples:
         features = feature_set.features
         train = pack_values(feature_set.train, features, keep=[APPLICANT_ID, TARGET])
         test = pack_values(feature_set.test, features, keep=[APPLICANT_ID])
-        return cls(Folds.of(train, APPLICANT_ID, TARGET, k, len(features)), test)
+        return cls(Folds.of(train, APPLICANT_ID, TARGET, k), test, len(features))
 
+    def prepared(self, fill: Fill | None) -> Examples:
+        """The examples after a model's fill, with the train rows stored for seeded learners."""
 
-def train_model(examples: Examples, spec: ModelSpec, files: PredictionFiles) -> CrossValidation:
-    """Cross-validate one model, report how it did and write its predictions."""
-    folds = examples.folds.transformed(spec.prepare)
-    result = cross_validate(spec.classifier, folds, spec.prepare(examples.test))
-    report(f"{files.model} on feature set {files.version}", result)
-    files.write_out_of_fold(result.out_of_fold)
-    files.write_test(result.test)
-    return result
+        def prepare(rows: DataFrame) -> DataFrame:
+            return rows if fill is None else fill(rows).drop(VALUES)
+
+        folds = self.folds.transformed(prepare).laid_out(self.n_features)
+        return Examples(folds, prepare(self.test), self.n_features)
 
 
 def train_models(
@@ -61,18 +63,33 @@ def train_models(
     models: Sequence[str],
     settings: Mapping[str, Mapping[str, Any]] | None = None,
     seed: int = DEFAULT_SEED,
+    on_finished: Callable[[str, CrossValidation], None] | None = None,
 ) -> dict[str, CrossValidation]:
-    """Train models on a feature set stored in the folder, and write their predictions there.
+    """Cross-validate models on a feature set in the folder, and write their predictions there.
+
+    Models that fill gaps in the same way share one prepared copy of the rows.
 
     Args:
         models: Names from `riskweave.models.catalog.MODELS`.
         settings: For any of those names, the settings to change.
+        on_finished: Called with a model's name and result as soon as its files are written.
     """
     specs = {name: configure(name, (settings or {}).get(name), seed) for name in models}
     examples = Examples.of(load_feature_set(spark, folder, version))
+    fills = list({spec.fill for spec in specs.values()})
+    inputs = dict(zip(fills, map_concurrently(spark, examples.prepared, fills), strict=True))
 
     def train(name: str) -> CrossValidation:
-        return train_model(examples, specs[name], PredictionFiles(folder, version, name))
+        spec, files = specs[name], PredictionFiles(folder, version, name)
+        result = cross_validate(spec.classifier, inputs[spec.fill].folds, inputs[spec.fill].test)
+        report(f"{name} on feature set {version}", result)
+        files.write_out_of_fold(result.out_of_fold)
+        files.write_test(result.test)
+        outcome = measurements(result) | {"settings": asdict(spec.classifier)}
+        write_json(spark, files.report_path, outcome)
+        if on_finished is not None:
+            on_finished(name, result)
+        return result
 
     return dict(zip(specs, map_concurrently(spark, train, specs, MODELS_AT_ONCE), strict=True))
 
@@ -86,7 +103,7 @@ def compare_feature_versions(
 
     def measure(version: str) -> tuple[str, int, int, float | None]:
         feature_set, _ = feature_sets[version]
-        folds = Examples.of(feature_set).folds.transformed(spec.prepare)
+        folds = Examples.of(feature_set).prepared(spec.fill).folds
         result = cross_validate(spec.classifier, folds)
         report(f"Feature set {version}", result)
         return version, len(feature_set.features), folds.n_rows, result.auc
@@ -98,9 +115,13 @@ def compare_feature_versions(
     )
 
 
+def measurements(result: CrossValidation) -> dict[str, Any]:
+    """The pooled and per-fold ROC AUC and, for boosted trees, each fold's best round."""
+    measured = {"pooled_auc": result.auc, "fold_aucs": list(result.fold_aucs)}
+    best = [m.best_round if isinstance(m, BoostedTrees) else None for m in result.models]
+    return measured | {"best_rounds": best} if any(best) else measured
+
+
 def report(title: str, result: CrossValidation) -> None:
-    """Log the pooled and per-fold ROC AUC, and for boosted trees each fold's best round."""
-    log.info("%s: pooled out-of-fold ROC AUC %s", title, result.auc)
-    for fold, (model, auc) in enumerate(zip(result.models, result.fold_aucs, strict=True)):
-        stop = f", best round {model.best_round}" if isinstance(model, BoostedTrees) else ""
-        log.info("%s: fold %d has ROC AUC %s%s", title, fold, auc, stop)
+    """Log the measurements."""
+    log.info("%s: %s", title, measurements(result))

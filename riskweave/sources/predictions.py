@@ -44,6 +44,11 @@ class PredictionFiles:
         """Where the scores of the test rows are."""
         return join_path(self.folder, "submissions", versioned_name(self.version, self.model))
 
+    @property
+    def report_path(self) -> str:
+        """Where the model's ROC AUC and settings are."""
+        return join_path(self.folder, "reports", versioned_name(self.version, f"{self.model}.json"))
+
     def write_out_of_fold(self, scores: DataFrame) -> None:
         """Write id, label and `score`, with 0 for a missing score."""
         score = f"{score_or_zero(SCORE)} AS {quoted(self._score_header)}"

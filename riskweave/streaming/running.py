@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskweave.sources.keyed_table import KeyedTable
-from riskweave.storage import join_path
+from riskweave.storage import archive_earlier_output, exists, join_path
+
+_BATCH = "stream_batch"
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
@@ -32,8 +34,8 @@ def start_appending(rows: DataFrame, folder: str, interval: str | None) -> Strea
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that `start_appending` has committed."""
-    return spark.read.parquet(join_path(folder, "results"))
+    """The rows that `start_appending` or `append_into` has committed."""
+    return spark.read.parquet(join_path(folder, "results")).drop(_BATCH)
 
 
 def results_table(spark: SparkSession, folder: str, key: str) -> KeyedTable:
@@ -52,9 +54,27 @@ def upsert_into(folder: str, key: str) -> Callable[[DataFrame, int], None]:
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table = results_table(changed.sparkSession, folder, key)
         if table.has_applied(batch_name(batch_id)):
-            # Spark commits a batch's state only once all of its rows have been consumed.
-            changed.write.format("noop").mode("append").save()
+            _consume(changed)
         else:
             table.upsert(changed, batch_name(batch_id))
 
     return upsert
+
+
+def append_into(folder: str) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function that appends the output of a streaming aggregate exactly once."""
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        path = join_path(folder, "results", f"{_BATCH}={batch_id}")
+        if exists(rows.sparkSession, join_path(path, "_SUCCESS")):
+            _consume(rows)
+        else:
+            archive_earlier_output(rows.sparkSession, path)
+            rows.write.parquet(path)
+
+    return append
+
+
+def _consume(replayed: DataFrame) -> None:
+    """Spark commits a batch's state only once all of its rows have been computed."""
+    replayed.write.format("noop").mode("append").save()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskweave.functions.sql import array_of, literal, quoted
@@ -13,7 +13,7 @@ from riskweave.operators.aggregate import aggregate
 from riskweave.operators.rows import drop_null_keys
 from riskweave.plans.stacking import score_aggregates, scores_of
 from riskweave.sources.schemas import APPLICANT_ID, MODEL
-from riskweave.streaming.running import results_table, start, start_appending, upsert_into
+from riskweave.streaming.running import append_into, start, start_appending
 
 
 def stream_scores(
@@ -43,9 +43,4 @@ def stream_merged_predictions(
     gathered = aggregate(arrivals, [APPLICANT_ID], columns | is_news).where("_is_news")
     released = drop_null_keys(gathered, list(columns)).select(APPLICANT_ID, *map(quoted, columns))
     writer = released.writeStream.outputMode("update")
-    return start(writer.foreachBatch(upsert_into(folder, APPLICANT_ID)), folder, interval)
-
-
-def read_merged_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The applicants released so far, with one column per model."""
-    return results_table(spark, folder, APPLICANT_ID).read()
+    return start(writer.foreachBatch(append_into(folder)), folder, interval)

@@ -44,7 +44,9 @@ def test_a_run_leaves_features_predictions_and_final_scores(work):
     assert report["dropped_columns"] and not set(report["dropped_columns"]) & set(train.columns)
 
     trees = read_csv_folder(work / "predictions" / "1.3-extra_trees")
-    assert pairwise_auc(trees.target, trees.extra_trees) > 0.65
+    auc = pairwise_auc(trees.target, trees.extra_trees)
+    reported = json.loads((work / "reports" / "1.3-extra_trees.json").read_text())
+    assert auc > 0.65 and reported["pooled_auc"] == pytest.approx(auc)
     final = read_csv_folder(work / "submissions" / "1.3-stack")
     assert sorted(final.sk_id_curr) == sorted(test.sk_id_curr)
     assert final.target.between(0, 1).all()
@@ -91,6 +93,14 @@ def test_a_restart_redoes_only_what_is_unfinished_or_changed(spark, small_tables
     assert list(files() == before) == [True, True, False, False]
 
 
+def test_any_query_runs_from_the_command_line(spark, tiny_tables, tmp_path, capsys):
+    command = ["query", "--name", "profiles.class_balance", "--tables", tiny_tables]
+    cli.main(command)
+    assert "row_share" in capsys.readouterr().out
+    cli.main([*command, "--save", str(tmp_path / "balance")])
+    assert spark.read.parquet(str(tmp_path / "balance")).count() == 2
+
+
 def test_both_repairs_give_calibrated_scores(spark, awkward_tables):
     scores = training.repair_features_and_score(spark, awkward_tables).toPandas()
     train = scores[scores.test == 0]

@@ -60,6 +60,13 @@ def test_places_equal_a_global_row_number_although_the_hot_key_is_spread(skewed,
     assert largest_share(numbered) < 0.2
 
 
+def test_rows_with_equal_sort_keys_are_spread_too(skewed):
+    numbered = sort_rows(skewed.dropna(), ["key"])
+    places, keys = zip(*rows_of(numbered, "place", "key"), strict=True)
+    assert places == tuple(range(1, len(places) + 1)) and list(keys) == sorted(keys)
+    assert largest_share(numbered) < 0.25
+
+
 def test_head_without_a_limit_is_everything(spark):
     table = spark.createDataFrame([(30,), (10,), (20,)], "line int")
     assert rows_of(head_rows(table, ["line"], 2)) == [(10, 1), (20, 2)]

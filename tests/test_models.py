@@ -55,8 +55,8 @@ def examples(spark, planted):
 
 def run(name, examples):
     spec = configure(name, {"round_limit": 4} if name.endswith("boosting") else {})
-    folds = examples.folds.transformed(spec.prepare)
-    return cross_validate(spec.classifier, folds, spec.prepare(examples.test))
+    prepared = examples.prepared(spec.fill)
+    return cross_validate(spec.classifier, prepared.folds, prepared.test)
 
 
 def run_all(spark, names, examples):
