@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
     StructField,
 )
 
-from riskweave.functions.sql import aliased, array_of, literal, literal_array, quoted, struct_of
+from riskweave.functions.sql import array_of, literal, literal_array, quoted, struct_of
 from riskweave.functions.text import to_whole_number
 
 INTEGER, FLOAT, TEXT, OTHER = "integer", "float", "text", "other"
@@ -77,9 +78,7 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     """Replace or append any number of columns in one projection."""
     if not expressions:
         return df
-    if set(df.columns).isdisjoint(expressions):
-        return df.selectExpr("*", *aliased(expressions))
-    return df.selectExpr(*aliased({name: quoted(name) for name in df.columns} | dict(expressions)))
+    return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
 def with_costly_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -99,20 +98,19 @@ def without_nan(field: StructField) -> str:
     return column
 
 
-def whole_id(column: str, id_type: str = "bigint") -> str:
-    """Expression for an id, stored as a number or as text such as `7.0`, in an integer type.
+def cast_ids(df: DataFrame, columns: Sequence[str], id_type: str = "bigint") -> DataFrame:
+    """Bring ids, stored as numbers or as text such as `7.0`, to one integer type.
 
-    Null stays null. Any other value that does not fit fails the job instead of wrapping around.
+    Null and NaN give null. Any other value that does not fit fails the job instead of wrapping.
     """
-    text = f"string({quoted(column)})"
-    complaint = literal(f"{column} is not a whole number of type {id_type}: ")
-    parsed = f"coalesce({to_whole_number(text, id_type)}, raise_error({complaint} || {text}))"
-    return f"IF({text} IS NULL OR {text} = 'NaN', NULL, {parsed})"
 
+    def whole_id(column: str) -> str:
+        text = f"string({quoted(column)})"
+        complaint = literal(f"{column} is not a whole number of type {id_type}: ")
+        parsed = f"coalesce({to_whole_number(text, id_type)}, raise_error({complaint} || {text}))"
+        return f"IF({text} IS NULL OR {text} = 'NaN', NULL, {parsed})"
 
-def cast_ids(df: DataFrame, columns: Sequence[str], id_type: str = "bigint") -> DataFrame:
-    """Bring id columns to one integer type, so that joins need no cast. See `whole_id`."""
-    return with_expressions(df, {column: whole_id(column, id_type) for column in columns})
+    return with_expressions(df, {column: whole_id(column) for column in columns})
 
 
 def pack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

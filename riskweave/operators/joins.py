@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
+from riskweave.functions.scalar import INFINITY
 from riskweave.functions.sql import quoted
 from riskweave.operators.rows import drop_null_keys
 from riskweave.storage import checkpoint
@@ -43,6 +43,7 @@ class Lookup:
     rows: DataFrame
     keys: Sequence[str]
     fits_broadcast: bool
+    has_null_keys: bool
 
     @classmethod
     def of(
@@ -50,7 +51,10 @@ class Lookup:
     ) -> Lookup:
         """Compute the rows and check their size."""
         rows = checkpoint(rows)
-        return cls(rows, keys, _byte_size(rows) <= max_broadcast_bytes)
+        key_is_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+        measures = [f"coalesce(sum({_row_bytes(rows)}), 0)", f"count_if({key_is_null}) > 0"]
+        size, has_null_keys = rows.selectExpr(*measures).first()
+        return cls(rows, keys, size <= max_broadcast_bytes, has_null_keys)
 
     def join(self, df: DataFrame, how: str = "left") -> DataFrame:
         """Join a table to the lookup. Null keys match.
@@ -64,7 +68,7 @@ class Lookup:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined with {how!r}")
         if self.fits_broadcast:
-            return _join_matching_nulls(df, F.broadcast(self.rows), self.keys, how)
+            return self._join(df, F.broadcast(self.rows), self.keys, how)
 
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot_hashes = _hot_key_hashes(df, self.keys, partitions)
@@ -72,13 +76,21 @@ class Lookup:
         # The input partition makes a salt that parts identical rows and is the same on a retry.
         salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
-        return _join_matching_nulls(
+        return self._join(
             df.withColumn("_salt", salt),
             self.rows.withColumn("_salt", F.explode(every_salt)),
             [*self.keys, "_salt"],
             how,
         ).drop("_salt")
 
+    def _join(self, df: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        # Null-safe equality doubles the join key, so it is only used where it can matter.
+        equals = "<=>" if self.has_null_keys else "="
+        renamed = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
+        condition = " AND ".join(f"{quoted(key)} {equals} {name}" for key, name in renamed.items())
+        joined = df.join(rows.withColumnsRenamed(renamed), F.expr(condition), how)
+        return joined.drop(*renamed.values())
+
 
 def join_lookup(
     df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -87,17 +99,8 @@ def join_lookup(
     return Lookup.of(lookup, keys).join(df, how)
 
 
-def _join_matching_nulls(
-    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
-    renamed = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
-    joined = df.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
-def _byte_size(df: DataFrame) -> float:
-    """The size of the rows in memory, or infinity if a column's type has no known size."""
+def _row_bytes(df: DataFrame) -> str:
+    """Expression for a row's size in memory, infinite if a column's type has no known size."""
     sizes = [f"{8 * (len(df.columns) + 1)}L"]
     for field in df.schema:
         column, data_type = quoted(field.name), field.dataType
@@ -106,8 +109,8 @@ def _byte_size(df: DataFrame) -> float:
         elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
             sizes.append(f"8L * coalesce(array_size({column}), 0)")
         elif not isinstance(data_type, AtomicType):
-            return math.inf
-    return df.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+            return INFINITY
+    return " + ".join(sizes)
 
 
 def _hot_key_hashes(df: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:

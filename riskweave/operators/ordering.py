@@ -50,9 +50,18 @@ def sort_rows(df: DataFrame, columns: Sequence[str], ascending: bool = True) ->
 
 
 def head_rows(df: DataFrame, order: Sequence[str], limit: int | None) -> DataFrame:
-    """The first `limit` rows in ascending order, numbered in `place`. No limit means all rows."""
+    """The first `limit` rows in ascending order, numbered in `place`. No limit means all rows.
+
+    A pass over the leading column alone finds where the head ends. With that as a filter, the
+    scan of the other columns skips every block of a file that lies beyond it.
+    """
     if limit is None:
         return sort_rows(df, order)
+    leading = F.col(quoted(order[0]))
+    smallest = df.select(leading).orderBy(leading.asc_nulls_last()).limit(limit)
+    n_values, last = smallest.agg(F.count(leading), F.max(leading)).first()
+    if n_values == limit:
+        df = df.where(leading <= last)
     return ranked_head(df, sort_order(order), limit, PLACE)
 
 

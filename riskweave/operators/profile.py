@@ -31,6 +31,8 @@ from riskweave.storage import checkpoint
 _SKETCH_LOG_SIZE = 14
 _MERGE_BRANCHES = 1024
 
+_MISSING_PERCENT = "try_divide(100D * n_missing, n_rows) AS missing_percent"
+
 
 def per_column(
     df: DataFrame, by: Sequence[str] = (), **measures: Callable[[StructField], str]
@@ -63,7 +65,7 @@ def profile_structure(df: DataFrame) -> DataFrame:
 def profile_missing(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_rows`, `n_missing` and `missing_percent` per column. Also works on a stream."""
     counts = per_column(df, by, n_rows=lambda column: "count(*)", n_missing=count_missing)
-    return counts.selectExpr("*", "try_divide(100D * n_missing, n_rows) AS missing_percent")
+    return counts.selectExpr("*", _MISSING_PERCENT)
 
 
 def profile_cardinality(df: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         kind=lambda column: literal(kind_of(column.dataType)),
         n_rows=lambda column: "count(*)",
         n_missing=count_missing,
-    ).selectExpr("*", "try_divide(100D * n_missing, n_rows) AS missing_percent")
+    ).selectExpr("*", _MISSING_PERCENT)
     if not text_columns(df):
         return counts.selectExpr("*", "bigint(NULL) AS n_distinct")
     return counts.join(profile_cardinality(df), "column_name", "left")

@@ -82,7 +82,8 @@ def feature_matrix(
 
     parts = map_concurrently(train.sparkSession, packed_parts, [None, *recipe.blocks])
     applicants, *blocks = chain.from_iterable(parts)
-    # Small blocks get broadcast, which would leave the matrix in as few tasks as the form has.
+    # The joins need this shuffle anyway, unless Spark broadcasts all the blocks. In that case it
+    # keeps the much larger matrix from being confined to the few partitions of the applications.
     applicants = replace(applicants, rows=applicants.rows.repartition(APPLICANT_ID))
     return applicants.attach(blocks, APPLICANT_ID)
 
@@ -94,9 +95,9 @@ def compute_feature_sets(
     unknown = set(versions).difference(FEATURE_VERSIONS)
     if unknown:
         raise ValueError(f"unknown versions {sorted(unknown)}; choose from {[*FEATURE_VERSIONS]}")
-    families: dict[int, list[str]] = {}
+    families: dict[Recipe, list[str]] = {}
     for version in versions:
-        families.setdefault(id(FEATURE_VERSIONS[version].recipe), []).append(version)
+        families.setdefault(FEATURE_VERSIONS[version].recipe, []).append(version)
     spark = tables[APPLICATION_TRAIN].sparkSession
     built = map_concurrently(spark, partial(_compute_family, tables), families.values())
     return {version: result for family in built for version, result in family.items()}

@@ -194,7 +194,7 @@ PREVIOUS_BLOCK = HistoryBlock(
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Recipe:
     """How a feature matrix is computed: the applicants' own columns and the history blocks."""
 

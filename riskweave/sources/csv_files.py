@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructType
 
 from riskweave.functions.sql import literal, quoted
 from riskweave.functions.text import is_integer, is_number, null_if_token
-from riskweave.operators.columns import FLOAT, INTEGER, TEXT, project_columns, with_expressions
+from riskweave.operators.columns import (
+    FLOAT,
+    INTEGER,
+    TEXT,
+    cast_ids,
+    project_columns,
+    with_expressions,
+)
 from riskweave.operators.profile import per_column
 
 # A header line, quotes doubled inside quoted fields, and spaces left as they are.
@@ -58,6 +67,20 @@ def scan_csv(
     return with_expressions(texts, {n: _convert(n, types[n.lower()]) for n in texts.columns})
 
 
+def scan_numbers(
+    spark: SparkSession, path: str, key: str, header: Sequence[str] | None = None
+) -> DataFrame:
+    """Read headed CSV files that hold only numbers: the key as a bigint, the rest as doubles.
+
+    Keys may be written as `7.0` and infinities as `inf`. Every file must have the given header,
+    by default that of the first file.
+    """
+    header = header or spark.read.options(**CSV_DIALECT).csv(path).columns
+    schema = ", ".join(f"{quoted(name)} {'string' if name == key else 'double'}" for name in header)
+    reader = spark.read.options(**CSV_DIALECT, **STRICT_READING)
+    return cast_ids(reader.csv(path, schema, positiveInf="inf", negativeInf="-inf"), [key])
+
+
 def infer_kinds(texts: DataFrame) -> DataFrame:
     """Classify every field of a table of strings, and from that each column.
 

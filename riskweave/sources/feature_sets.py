@@ -5,16 +5,14 @@ Each partition is its own file, so reading and writing are parallel although gzi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riskweave.concurrency import map_concurrently
-from riskweave.operators.columns import whole_id, with_expressions
+from riskweave.operators.columns import with_expressions
 from riskweave.operators.rows import SPLIT, drop_null_keys
-from riskweave.sources.csv_files import CSV_DIALECT, STRICT_READING, write_csv
+from riskweave.sources.csv_files import scan_numbers, write_csv
 from riskweave.sources.schemas import APPLICANT_ID, TARGET
 from riskweave.storage import archive_earlier_output, join_path, safe_name
 
@@ -80,15 +78,6 @@ def load_feature_set(spark: SparkSession, folder: str, version: str) -> FeatureS
 
 
 def _read_split(spark: SparkSession, path: str) -> DataFrame:
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
-    matrix = spark.read.options(**CSV_DIALECT, **STRICT_READING).csv(
-        path, schema=_split_schema(header), positiveInf="inf", negativeInf="-inf"
-    )
-    flags = {column: f"int({column})" for column in (TARGET, SPLIT) if column in header}
-    return with_expressions(matrix, {APPLICANT_ID: whole_id(APPLICANT_ID), **flags})
-
-
-def _split_schema(header: Sequence[str]) -> StructType:
-    return StructType(
-        [StructField(n, StringType() if n == APPLICANT_ID else DoubleType()) for n in header]
-    )
+    matrix = scan_numbers(spark, path, APPLICANT_ID)
+    flags = {column: f"int({column})" for column in (TARGET, SPLIT) if column in matrix.columns}
+    return with_expressions(matrix, flags)

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.concurrency import map_concurrently
 from riskweave.functions.scalar import nan_to_null
 from riskweave.functions.sql import quoted
-from riskweave.operators.columns import cast_ids
 from riskweave.operators.metrics import SCORE, score_or_zero
 from riskweave.operators.rows import filter_equals
-from riskweave.sources.csv_files import CSV_DIALECT, write_csv
+from riskweave.sources.csv_files import scan_numbers, write_csv
 from riskweave.sources.feature_sets import versioned_name
 from riskweave.sources.schemas import APPLICANT_ID, MODEL, TARGET, VERSION
 from riskweave.storage import archive_earlier_output, join_path
@@ -60,13 +59,16 @@ class PredictionFiles:
         _replace(scores.selectExpr(APPLICANT_ID, score), self.test_path)
 
     def read_out_of_fold(self, spark: SparkSession) -> DataFrame:
-        """Id, label and `score` of the train rows."""
-        rows = _read(spark, self.out_of_fold_path, f"{TARGET} double, {SCORE} double")
-        return rows.selectExpr(APPLICANT_ID, f"int({TARGET}) AS {TARGET}", SCORE)
+        """Id, label and `score` of the train rows. Another model's header fails the read."""
+        header = [APPLICANT_ID, TARGET, self._score_header]
+        rows = scan_numbers(spark, self.out_of_fold_path, APPLICANT_ID, header)
+        score = f"{quoted(self._score_header)} AS {SCORE}"
+        return rows.selectExpr(APPLICANT_ID, f"int({TARGET}) AS {TARGET}", score)
 
     def read_test(self, spark: SparkSession) -> DataFrame:
         """Id and `score` of the test rows."""
-        return _read(spark, self.test_path, f"{SCORE} double")
+        rows = scan_numbers(spark, self.test_path, APPLICANT_ID, [APPLICANT_ID, TARGET])
+        return rows.withColumnRenamed(TARGET, SCORE)
 
     @property
     def _score_header(self) -> str:
@@ -105,10 +107,3 @@ def _export(
 def _replace(rows: DataFrame, path: str) -> None:
     archive_earlier_output(rows.sparkSession, path)
     write_csv(rows, path)
-
-
-def _read(spark: SparkSession, path: str, value_columns: str) -> DataFrame:
-    rows = spark.read.options(**CSV_DIALECT).csv(
-        path, schema=f"{APPLICANT_ID} string, {value_columns}", mode="FAILFAST"
-    )
-    return cast_ids(rows, [APPLICANT_ID])

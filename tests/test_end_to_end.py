@@ -20,8 +20,8 @@ MODELS = ["naive_bayes", "extra_trees"]
 
 
 def read_csv_folder(path):
-    files = path.glob("part-*")
-    return pd.concat(pd.read_csv(file, float_precision="round_trip") for file in files)
+    parts = (pd.read_csv(file, float_precision="round_trip") for file in path.glob("part-*"))
+    return pd.concat(part for part in parts if len(part))
 
 
 def written_files(folder, pattern):

@@ -68,9 +68,10 @@ def test_rows_with_equal_sort_keys_are_spread_too(skewed):
 
 
 def test_head_without_a_limit_is_everything(spark):
-    table = spark.createDataFrame([(30,), (10,), (20,)], "line int")
+    table = spark.createDataFrame([(None,), (10,), (20,)], "line int")
     assert rows_of(head_rows(table, ["line"], 2)) == [(10, 1), (20, 2)]
-    assert rows_of(head_rows(table, ["line"], None)) == [(10, 1), (20, 2), (30, 3)]
+    for limit in (3, 4, None):
+        assert rows_of(head_rows(table, ["line"], limit)) == [(None, 3), (10, 1), (20, 2)]
 
 
 def test_top_k_breaks_ties_by_name_and_leaves_out_undefined_values(spark):
