@@ -78,7 +78,7 @@ class Lookup:
         every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
         return self._join(
             df.withColumn("_salt", salt),
-            self.rows.withColumn("_salt", F.explode(every_salt)),
+            self.rows.withColumn("_salt", F.explode(every_salt)).hint("merge"),
             [*self.keys, "_salt"],
             how,
         ).drop("_salt")

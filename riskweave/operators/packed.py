@@ -47,9 +47,16 @@ class PackedTable:
         return cls(rows, [field for field in df.schema if field.name in numbers], df.columns)
 
     def attach(self, blocks: Sequence[PackedTable], key: str) -> PackedTable:
-        """Left-join blocks that have one row per key, which is their only loose column."""
+        """Left-join blocks that have one row per key, which is their only loose column.
+
+        Spark estimates any array at one element, and would broadcast a block that is hundreds of
+        times larger than it seems. The joins are therefore always sort-merge joins.
+        """
         arrays = {f"_block_{index}": block for index, block in enumerate(blocks)}
-        renamed = [block.rows.withColumnRenamed(VALUES, name) for name, block in arrays.items()]
+        renamed = [
+            block.rows.withColumnRenamed(VALUES, name).hint("merge")
+            for name, block in arrays.items()
+        ]
         or_nulls = [
             f"coalesce({name}, array_repeat(double(NULL), {len(block.packed)}))"
             for name, block in arrays.items()

@@ -11,6 +11,7 @@ from riskweave.functions.sql import quoted
 from riskweave.operators.joins import Lookup
 from riskweave.storage import checkpoint
 
+# The seed of every draw and model that is not given another.
 DEFAULT_SEED = 8675309
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
 
@@ -15,7 +15,7 @@ from riskweave.operators.columns import project_columns
 from riskweave.operators.encoding import fit_one_hot_codes
 from riskweave.operators.missing import MAX_MISSING_SHARE
 from riskweave.operators.packed import PackedTable
-from riskweave.operators.rollup import HistoryBlock, Preparation, roll_up_parts
+from riskweave.operators.rollup import Preparation, roll_up_parts
 from riskweave.operators.rows import SPLIT, split_tagged, union_tagged
 from riskweave.plans.recipes import APPLICANTS, FEATURE_VERSIONS, FULL_RECIPE, Recipe
 from riskweave.sources.feature_sets import (
@@ -72,19 +72,16 @@ def feature_matrix(
     """
     train, test = tables[APPLICATION_TRAIN], tables[APPLICATION_TEST]
 
-    def packed_parts(block: HistoryBlock | None) -> list[PackedTable]:
-        if block is None:
-            parts = [application_features(train, test, recipe.applicants)]
-        else:
-            parts = roll_up_parts(block, tables)
-        wanted = (project_columns(df, keep=list(filter(is_wanted, df.columns))) for df in parts)
-        return [PackedTable.of(df, [APPLICANT_ID, SPLIT]) for df in wanted if len(df.columns) > 1]
-
-    parts = map_concurrently(train.sparkSession, packed_parts, [None, *recipe.blocks])
-    applicants, *blocks = chain.from_iterable(parts)
-    # The joins need this shuffle anyway, unless Spark broadcasts all the blocks. In that case it
-    # keeps the much larger matrix from being confined to the few partitions of the applications.
-    applicants = replace(applicants, rows=applicants.rows.repartition(APPLICANT_ID))
+    def pack(plan_parts: Callable[[], list[DataFrame]]) -> list[PackedTable]:
+        parts = (project_columns(df, list(filter(is_wanted, df.columns))) for df in plan_parts())
+        return [PackedTable.of(df, [APPLICANT_ID, SPLIT]) for df in parts if len(df.columns) > 1]
+
+    # Planning a table runs the job that learns its categories, so the tables go side by side.
+    planners = [
+        lambda: [application_features(train, test, recipe.applicants)],
+        *(partial(roll_up_parts, block, tables) for block in recipe.blocks),
+    ]
+    applicants, *blocks = chain.from_iterable(map_concurrently(train.sparkSession, pack, planners))
     return applicants.attach(blocks, APPLICANT_ID)
 
 

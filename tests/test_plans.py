@@ -25,6 +25,11 @@ def test_slices_are_cut_before_their_only_shuffle_and_read_few_columns(spark, ti
     assert "contract_status" not in plan and "cnt_instalment" not in plan
 
 
+def test_packed_blocks_are_never_broadcast(spark, tiny_tables):
+    plan = plan_of(features.matrix_table(spark, tiny_tables))
+    assert re.findall(r"(\w+Join) \[sk_id_curr", plan) == ["SortMergeJoin"] * 7
+
+
 def test_the_matrix_joins_add_no_shuffle_of_the_blocks(unmerged_spark, tiny_tables):
     plan = plan_of(features.matrix_table(unmerged_spark, tiny_tables))
     # The applicants, five whole-history aggregates and two slices.
