@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # A feature build generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods. Spark then generates several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column operation costs several JVM round trips.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -2,6 +2,7 @@
 
 import gzip
 from math import inf, nan
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
@@ -180,6 +181,13 @@ def test_new_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_gets_a_temporary_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_cut_off_json_file_counts_as_absent(spark, tmp_path):
     path = tmp_path / "note.json"
     assert read_json(spark, str(path)) is None
