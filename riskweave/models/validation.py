@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.concurrency import map_concurrently
 from riskweave.functions.sql import quoted
@@ -50,9 +51,10 @@ class Folds:
         rows = checkpoint(train.withColumnsRenamed({key: ID, label: LABEL}))
         labels = checkpoint(rows.select(ID, LABEL))
         fold = fold_by_id(labels, ID, k)
-        counts = labels.groupBy(fold, LABEL).count().collect()
+        valid_label = F.expr(f"IF({LABEL} IN (0, 1), {LABEL}, NULL)")
+        counts = labels.groupBy(fold, valid_label).count().collect()
         class_counts = {(number, value): count for number, value, count in counts}
-        if any(value not in (0, 1) for _, value in class_counts):
+        if any(value is None for _, value in class_counts):
             raise ValueError(f"every {label} must be 0 or 1")
         return cls(rows.withColumn(FOLD, fold), key, label, k, class_counts)
 

@@ -111,6 +111,16 @@ def test_both_repairs_give_calibrated_scores(spark, awkward_tables):
         assert train[name].mean() == pytest.approx(train.target.mean(), abs=0.01)
 
 
+def test_a_training_query_returns_the_scores_that_it_writes(spark, awkward_tables, tmp_path):
+    scores = training.train_deep_boosting(spark, awkward_tables, str(tmp_path), round_limit=3)
+    train = scores.where("test = 0").toPandas()
+    written = read_csv_folder(tmp_path / "predictions" / "1.4-deep_boosting").merge(train)
+    assert len(written) == 1000 and (written.deep_boosting == written.score).all()
+    assert pairwise_auc(train.target, train.score) > 0.65
+    report = json.loads((tmp_path / "reports" / "1.4-deep_boosting.json").read_text())
+    assert len(report["best_rounds"]) == 5 and set(report["best_rounds"]) <= {1, 2, 3}
+
+
 def test_all_feature_versions_are_compared(spark, small_tables):
     result = training.compare_feature_versions(spark, small_tables, round_limit=2).toPandas()
     widths = result.set_index("feature_version").n_features

@@ -7,6 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskweave.queries import features_sql, rollups_sql, stacking_sql, streams, streams_sql
+from riskweave.sources.tables import stream_table
+from riskweave.streaming.profile import read_missing_profile, stream_missing_profile
+from tests.awkward import FILES_PER_TABLE
 from tests.support import assert_same_table, run_sql
 
 STREAMS = {
@@ -46,6 +49,18 @@ def test_shuffled_arrivals_with_a_replayed_batch(spark, awkward_tables, tmp_path
     assert_same_table(result, run_sql(statement, awkward_tables))
 
 
+def test_a_running_stream_takes_one_file_per_batch(spark, awkward_tables, tmp_path):
+    requests = stream_table(spark, awkward_tables, "previous_application", files_per_batch=1)
+    query = stream_missing_profile(requests, str(tmp_path), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(list((tmp_path / "results").iterdir())) == FILES_PER_TABLE
+    expected = run_sql(streams_sql.MISSING_IN_REQUESTS, awkward_tables)
+    assert_same_table(read_missing_profile(spark, str(tmp_path)), expected)
+
+
 def test_a_score_delivered_again_does_not_release_twice(spark, tiny_tables, tmp_path):
     scores = pq.read_table(Path(tiny_tables) / "base_scores_test.parquet")
     (tmp_path / "base_scores_test.parquet").mkdir()
