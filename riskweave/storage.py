@@ -9,13 +9,18 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 ARCHIVE = "_archive"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,13 +51,44 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one, which is removed when the application exits."""
+    path = new_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def checkpoint_columnar(df: DataFrame) -> DataFrame:
     """As `checkpoint`, but in Parquet, so that a later pass can read just some of the columns."""
-    path = new_folder(df.sparkSession, "checkpoint")
-    df.write.parquet(path)
+    return write_parquet(df, join_path(session_folder(df.sparkSession, "checkpoint"), "rows"))
+
+
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as stored."""
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `checkpoint_columnar` whose tables last only until the block ends.
+
+    Within the block, every write also releases its shuffle files as soon as it is finished. A job
+    of many steps thus needs disk for its largest step, not for all of them.
+    """
+    folder = new_folder(spark, "scratch")
+    released = spark.conf.get(_RELEASE_SHUFFLE_FILES)
+    spark.conf.set(_RELEASE_SHUFFLE_FILES, True)
+    try:
+        yield lambda df: write_parquet(df, join_path(folder, uuid.uuid4().hex))
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLE_FILES, released)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def join_path(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
     return "/".join([folder.rstrip("/"), *names])
