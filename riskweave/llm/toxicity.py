@@ -116,7 +116,7 @@ class ToxicityModel:
         tagger = ChainCrf.fit(features, is_strong[word_types] & (toxic[document] == 1), is_first)
 
         marginals = tagger.posterior(features @ tagger.weights, is_first).marginals
-        summaries = _document_features(marginals * features[:, 1:].any(axis=1), words.per_text)
+        summaries = _document_features(marginals * features[:, 1], word_types, words.per_text)
         return cls(cues, tagger, ChainCrf.fit(summaries, toxic, np.ones(len(toxic), bool)).weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -138,7 +138,8 @@ class ToxicityModel:
         is_first = ragged.changes(document)
         token_scores = (_token_features(evidence) @ self.tagger.weights)[word_types]
         marginals = self.tagger.posterior(token_scores, is_first).marginals
-        summaries = _document_features(marginals * evidence.any(axis=1)[word_types], words.per_text)
+        has_cue = evidence.any(axis=1)[word_types]
+        summaries = _document_features(marginals * has_cue, word_types, words.per_text)
 
         first, n_tokens = ragged.runs(is_first | ragged.changes(marginals > 0.5))
         peak = np.maximum.reduceat(marginals, first)
@@ -183,9 +184,19 @@ def _token_features(evidence: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(evidence)), strongest > 0, strongest, evidence])
 
 
-def _document_features(marginals: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    """A constant, and logarithms of the expected number of toxic tokens and of their percentage."""
-    expected = np.bincount(ragged.owners(per_text), marginals, len(per_text))
+def _document_features(
+    marginals: np.ndarray, word_types: np.ndarray, per_text: np.ndarray
+) -> np.ndarray:
+    """A constant, and logarithms of the expected number of toxic tokens and of their percentage.
+
+    Repeats of a doubtful word are no independent evidence. The lower a word's marginal, the more
+    nearly its repeats count as one.
+    """
+    cued = np.flatnonzero(marginals)
+    document, marginals = ragged.owners(per_text)[cued], marginals[cued]
+    word, _ = pd.factorize(document << 32 | word_types[cued])
+    discount = np.bincount(word)[word] ** (marginals - 1)
+    expected = np.bincount(document, marginals * discount, len(per_text))
     percentage = 100 * expected / (per_text + _DENSITY_PADDING)
     return np.column_stack([np.ones(len(per_text)), np.log1p(expected), np.log1p(percentage)])
 
