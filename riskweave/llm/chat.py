@@ -54,9 +54,9 @@ class ChatFormat:
     turn_pattern: str | None = None
 
     def escape(self, text: str) -> str:
-        r"""Break up every control string by writing its first character as in `\u{3c}`.
+        r"""Every control string is broken up by writing its first character as in `\u{3c}`.
 
-        The beginning of one at the end of the text is broken too, as the template might complete it.
+        So is the beginning of one at the end of the text, as the template might complete it.
         """
         return self._dangerous.sub(lambda found: f"{_ESCAPE_OPENER}{ord(found[0]):x}}}", text)
 
@@ -89,7 +89,11 @@ TAGGED_TURNS = ChatFormat(
         {%- if add_generation_prompt %}<turn>{{ learned_role }}<text>{% endif -%}
     """,
     control_strings=("<chat>", "<turn>", "<text>", "</turn>"),
-    constants={"begin_token": "<chat>\n", "learned_role": "assistant", "add_generation_prompt": False},
+    constants={
+        "begin_token": "<chat>\n",
+        "learned_role": "assistant",
+        "add_generation_prompt": False,
+    },
     turn_pattern="<turn>(.*?)<text>(.*?)</turn>",
 )
 

@@ -212,8 +212,9 @@ class _Parser:
         if level == len(_PRECEDENCE):
             return self._filtered()
         if _PRECEDENCE[level] == ("not",):
-            negated = self._accept("not")
-            return Operation("not", (self._expression(level),)) if negated else self._expression(level + 1)
+            if self._accept("not"):
+                return Operation("not", (self._expression(level),))
+            return self._expression(level + 1)
         left = self._expression(level + 1)
         while symbol := self._accept(*_PRECEDENCE[level]):
             left = Operation(symbol, (left, self._expression(level + 1)))

@@ -32,9 +32,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         stars = store(
             links.mapInArrow(_contract, _LINK).repartition("node").mapInArrow(_contract, _LINK)
         )
-        parents = store(
-            stars.groupBy("node").agg(F.min("parent").alias("component"), F.max("parent").alias("last"))
-        )
+        extremes = (F.min("parent").alias("component"), F.max("parent").alias("last"))
+        parents = store(stars.groupBy("node").agg(*extremes))
         onward = parents.selectExpr("node AS parent", "component AS grandparent")
         is_forked = parents.where("component < last").select("node")
         is_deep = stars.join(onward, "parent", "left_semi").select("node")
@@ -48,8 +47,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from each node to the smallest one that the given links connect it with."""
     for held in batched(batches, _BATCHES_AT_ONCE):
-        links = pa.Table.from_batches(held)
-        nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+        links = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+        nodes, ends = np.unique(links, return_inverse=True)
         ends, root = ends.reshape(2, -1), np.arange(len(nodes))
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

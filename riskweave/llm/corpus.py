@@ -30,7 +30,7 @@ _SMALL_TABLE_BYTES = 64 * 2**20
 
 
 def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """A table of texts. One small file, which Spark may be unable to split, is dealt to all cores."""
+    """A table of texts. One small file, which Spark may not split, is dealt to all cores."""
     table = read_table(spark, folder, name)
     n_files, n_bytes, _ = path_signature(spark, table_path(spark, folder, name))
     if n_files == 1 and n_bytes <= _SMALL_TABLE_BYTES:

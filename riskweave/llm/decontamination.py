@@ -166,7 +166,7 @@ class _Shard:
             for first, count in zip(*ragged.runs(ragged.changes(rows)), strict=True):
                 text = hashes[offsets[rows[first]] : offsets[rows[first] + 1]]
                 overlaps[first : first + count] = self._overlaps(text, items[first : first + count])
-            n_words = np.column_stack([bounds[items + 1] - bounds[items] for _, bounds in self._parts])
+            n_words = np.column_stack([ends[items + 1] - ends[items] for _, ends in self._parts])
             present = (n_words * (overlaps >= self._search.min_overlap)).sum(axis=1)
             yield pa.record_batch(
                 {
@@ -189,7 +189,8 @@ class _Shard:
         passage, entry, score = self._index.search(
             ragged.owners(lengths), terms, self._search.min_score
         )
-        pairs, pair = np.unique(text[passage] << 32 | self._item_of_entry[entry], return_inverse=True)
+        matched = text[passage] << 32 | self._item_of_entry[entry]
+        pairs, pair = np.unique(matched, return_inverse=True)
         best = np.zeros(len(pairs))
         np.maximum.at(best, pair, score)
         return pairs >> 32, pairs & 2**32 - 1, best.round(9)

@@ -129,7 +129,7 @@ def _source_key() -> Column:
 
 
 def _integrate(slices: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Each source's size, its schedule, the `areas` up to each point of it and its mean `weight`."""
+    """Each source's size and schedule, with the `areas` up to its points and its mean `weight`."""
     by_source = schedules.groupBy(_source_key().alias("source")).agg(
         F.first(F.col("weights").cast("array<double>")).alias("weights"),
         F.count("*").alias("n_schedules"),

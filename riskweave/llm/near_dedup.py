@@ -10,8 +10,8 @@ and share a long prefix. Documents with equal shingle sets enter the forest once
    depth adapts: a crowded subtree is followed down until the members outside its largest component
    are few, and only these are paired with the others. At full depth, all that is left is paired.
 
-Every link is confirmed on the complete shingle sets, so none is false. A pair at a similarity of 0.8
-shares a subtree in at least one tree with a probability of 0.9999.
+Every link is confirmed on the complete shingle sets, so none is false. A pair at a similarity of
+0.8 shares a subtree in at least one tree with a probability of 0.9999.
 """
 
 from __future__ import annotations
@@ -86,11 +86,11 @@ class LshForest:
             )
             components = self._connect(_plant(sets, store), texts, store)
             of_set = store(_with_components(sets.select("set_digest", "doc_id"), components))
+            size, smallest = F.max("n_shingles"), F.min("component")
             found = (
-                signed.select(*IDENTITY, "n_shingles", "set_digest")
-                .join(of_set.selectExpr("set_digest", "component"), "set_digest", "left")
+                signed.join(of_set.drop("doc_id"), "set_digest", "left")
                 .groupBy(*IDENTITY)
-                .agg(F.max("n_shingles").alias("n_shingles"), F.min("component").alias("component_id"))
+                .agg(size.alias("n_shingles"), smallest.alias("component_id"))
             )
             marked = attach(docs, found)
         component = F.coalesce("component_id", F.col("doc_id").cast("long"))
@@ -101,7 +101,7 @@ class LshForest:
     def _connect(self, members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
         """The components of the documents that share a subtree with another."""
         sharing = store(members.select("doc_id").distinct())
-        texts = store(texts.join(sharing, "doc_id", "left_semi").select("doc_id", "text").distinct())
+        texts = store(texts.join(sharing, "doc_id", "left_semi").drop("variant").distinct())
         tried = store(self._prefix_neighbours(members))
         first = connected_components(self._confirmed(tried, texts), store)
 
@@ -112,14 +112,14 @@ class LshForest:
     def _prefix_neighbours(self, members: DataFrame) -> DataFrame:
         """Pairs of each document and the few of its predecessors with the longest common prefix."""
         order = F.pmod(F.xxhash64("doc_id", "tree"), F.ceil(F.col("n_members") / _ORDER_SIZE))
-        before = F.lag("one").over(Window.partitionBy("subtree", order).orderBy("one.path", "doc_id"))
+        in_order = Window.partitionBy("subtree", order).orderBy("one.path", "doc_id")
         common_prefix = F.greatest(
             *(F.when(_prefix("one.path", d) == _prefix("other.path", d), d) for d in _DEPTHS)
         )
-        closest = Window.partitionBy("one.doc_id").orderBy(F.desc("prefix"), F.xxhash64("one", "other"))
+        closest = Window.partitionBy("one").orderBy(F.desc("prefix"), F.xxhash64("one", "other"))
         return _pairs(
             members.withColumn("one", F.struct("doc_id", "n_shingles", "sketch", _path()))
-            .select("one", before.alias("other"))
+            .select("one", F.lag("one").over(in_order).alias("other"))
             .where(self._could_be_similar())
             .groupBy(*(F.struct(f"{side}.doc_id").alias(side) for side in ("one", "other")))
             .agg(F.max(common_prefix).alias("prefix"))
@@ -128,7 +128,7 @@ class LshForest:
         ).distinct()
 
     def _region_pairs(self, members: DataFrame, store: Store) -> DataFrame:
-        """Pairs across components within each subtree, at the first depth where it is not crowded."""
+        """Pairs across components in each subtree, at the first depth where it is not crowded."""
         described = F.struct("doc_id", "n_shingles", "sketch", "component")
         pairs = []
         for depth in _DEPTHS:
@@ -136,10 +136,10 @@ class LshForest:
             mixed = store(members.join(store(_mixed_subtrees(members)), "subtree"))
             is_crowded = (F.col("n_strangers") > self.region_size) & F.lit(depth < _N_LABELS)
             regions = mixed.where(~is_crowded)
-            strangers = regions.where("component != largest")
+            strangers = regions.where("component != largest").hint("merge")
             pairs.append(
                 regions.select("subtree", "largest", described.alias("one"))
-                .join(strangers.select("subtree", described.alias("other")).hint("merge"), "subtree")
+                .join(strangers.select("subtree", described.alias("other")), "subtree")
                 .where("one.component = largest OR one.component < other.component")
                 .where(self._could_be_similar())
             )

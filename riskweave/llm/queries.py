@@ -105,7 +105,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity and toxic spans, from a model that never saw a third of the labels."""
+    """Each document's toxicity and toxic spans. A third of the labels are held out of the model."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_texts(spark, folder)
     model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out))

@@ -1,10 +1,10 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Labels say which documents are toxic, not where. Spark therefore first counts, for each word and
-word beginning, the toxic and clean documents that hold it. Those that mostly occur in toxic ones are
-cues, and a token of a toxic document with a strong cue is labelled toxic. The CRF is fitted to these
-labelled tokens. Its features are what the *other* documents say about a token's cues, so it learns
-how far a cue can be trusted on new text.
+word beginning, the toxic and clean documents that hold it. Those that mostly occur in toxic ones
+are cues, and a token of a toxic document with a strong cue is labelled toxic. The CRF is fitted to
+these labelled tokens. Its features are what the *other* documents say about a token's cues, so it
+learns how far a cue can be trusted on new text.
 
 Scoring runs forward-backward over whole texts, without a shuffle. Runs of likely tokens are the
 offending spans. The sum of the marginals, and their density, are calibrated into the score.
@@ -209,8 +209,8 @@ def _count_keys(examples: DataFrame) -> DataFrame:
             words = Words.of_letters(batch["text"])
             word_types, keys = _word_types(words)
             codes, distinct = pd.factorize(keys.ravel())
-            document = ragged.owners(words.per_text)[:, None]
-            held = ragged.sorted_distinct((document << 32 | codes.reshape(keys.shape)[word_types]).ravel())
+            document, codes = ragged.owners(words.per_text), codes.reshape(keys.shape)[word_types]
+            held = ragged.sorted_distinct((document[:, None] << 32 | codes).ravel())
             key, is_toxic = held & 2**32 - 1, batch["toxic"].to_numpy()[held >> 32] == 1
             n_toxic = np.bincount(key[is_toxic], minlength=len(distinct))
             yield pa.record_batch({"key": distinct, "toxic": n_toxic, "all": np.bincount(key)})
@@ -220,7 +220,7 @@ def _count_keys(examples: DataFrame) -> DataFrame:
 
 
 def _select_cues(counts: DataFrame, max_cues: int) -> Cues:
-    (base_rate,) = counts.selectExpr("coalesce((sum(n_toxic) + 1) / (sum(n_documents) + 2), 0D)").first()
+    base_rate = counts.selectExpr("(sum(n_toxic) + 1) / (sum(n_documents) + 2)").first()[0] or 0.0
     evidence = _evidence(F.col("n_toxic"), F.col("n_documents"), base_rate)
     strongest = (
         counts.where((F.col("n_toxic") > 1) & (evidence >= _WEAK_CUE))

@@ -81,7 +81,7 @@ class BlockMaxIndex:
         return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
     def _walk(self, search: np.ndarray, segment: np.ndarray, threshold: float) -> Iterator[Matches]:
-        """Move cursors, each given by its search of one block and its segment, from pivot to pivot."""
+        """Move cursors from pivot to pivot. Each is on a segment, in one search of one block."""
         is_live = np.bincount(search, self.maxima[segment]) >= threshold
         numbers, ahead = np.arange(len(is_live)), self.masks[segment]
         while is_live.any():

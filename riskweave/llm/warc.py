@@ -2,8 +2,8 @@
 
 A large record is stored as a first segment and continuation records, which may lie in other files.
 Reading groups them by their origin's identifier, orders them by segment number, checks the total
-length, and only then takes off the chunked transfer framing, which is cut without regard to it. Only
-segments are shuffled. Other records are decoded by the task that reads their file.
+length, and only then takes off the chunked transfer framing, which segments cut through.
+Only segments are shuffled. Other records are decoded by the task that reads their file.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -69,9 +70,9 @@ class WarcWriter:
         """Write one record per row of `page_id`, `url` and `html` to a new folder.
 
         Of pages with equal payloads, the largest `page_id` is the response and the others revisit
-        it. Null HTML is an empty payload, a null URL is `about:blank`, and characters that no URL may
-        hold are percent-encoded. A row without an id is always a response, and a repeated row is a
-        repeated record. Other columns are ignored, and an empty table gives an empty archive.
+        it. Null HTML is an empty payload, a null URL is `about:blank`, and characters that no URL
+        may hold are percent-encoded. A row without an id is always a response, and a repeated row
+        is a repeated record. Other columns are ignored, and an empty table gives an empty archive.
 
         The files are in the `.warc.gz` format, with one gzip member per record. Spark's own writer
         commits them, so they have its names, and a lost task leaves no part of one behind.
@@ -79,7 +80,7 @@ class WarcWriter:
         date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         pages = pages.select(
             F.col("page_id").cast("long"),
-            F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).cast("binary").alias("url"),
+            F.coalesce(F.col("url").cast("binary"), F.lit(b"about:blank")).alias("url"),
             F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
         ).withColumn("content", F.sha2("payload", 256))
         with scratch_tables(pages.sparkSession) as store:
@@ -100,7 +101,7 @@ class WarcWriter:
 
     def _members(self, date: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "payload"):
-            records = (record for page in batch.to_pylist() for record in self._records(date, **page))
+            records = chain.from_iterable(self._records(date, **page) for page in batch.to_pylist())
             yield pa.record_batch({"member": [_gzip_before_zero(record) for record in records]})
 
     def _records(
@@ -219,14 +220,16 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     def is_new(segment: Column, index: Column) -> Column:
         return ~segment.eqNullSafe(F.get("stored", index - 1))
 
+    is_complete = F.expr("transform(parts, p -> p.number) = sequence(1, size(parts))")
+    block = F.expr("binary(array_join(transform(parts, p -> string(p.block)), ''))")
     error = (
-        F.when(F.expr("transform(parts, p -> p.number) != sequence(1, size(parts))"), "segments are missing or differ")
+        F.when(~is_complete, "segments are missing or differ")
         .when(F.isnull("total_length"), "the last segment is missing")
         .when(F.length("block") != F.col("total_length"), "the total length is wrong")
     )
     return (
         records.withColumn("parts", F.filter("stored", is_new))
-        .withColumn("block", F.expr("binary(array_join(transform(parts, p -> string(p.block)), ''))"))
+        .withColumn("block", block)
         .select("origin", "block", error.alias("error"), F.inline_outer("heads"))
         .withColumn("record_id", F.col("origin"))
     )
