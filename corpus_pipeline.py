@@ -3,9 +3,10 @@
 `sf_dir` is a folder with the tables `documents`, `labels` and `benchmark`. Each stage takes all the
 documents that the one before it kept. All but the last return some of them with the same columns.
 
-A null text counts as empty, and an empty table stays empty. Of repeated rows, the second stage keeps
-one. A row without an id goes only if it is toxic or an exact copy. Further columns are carried along
-unchanged whatever their names, except that the last stage replaces those named like its results.
+A null text counts as empty, and an empty table stays empty. Of repeated rows, the second stage
+keeps one. A row without an id goes only if it is toxic or an exact copy. Further columns are
+carried along whatever their names, except that the last stage replaces those named like its
+results.
 """
 
 from __future__ import annotations
