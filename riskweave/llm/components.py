@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskweave.storage import Store
 
-_LINK = "node long, parent long"
+LINK = "node long, parent long"
 # Arrow batches of links that a task contracts at a time.
 _BATCHES_AT_ONCE = 100
 
@@ -29,9 +29,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     links = links.toDF("node", "parent")
     while True:
-        stars = store(
-            links.mapInArrow(_contract, _LINK).repartition("node").mapInArrow(_contract, _LINK)
-        )
+        combined = links.mapInArrow(_contract_batches, LINK)
+        stars = store(combined.repartition("node").mapInArrow(_contract_batches, LINK))
         extremes = (F.min("parent").alias("component"), F.max("parent").alias("last"))
         parents = store(stars.groupBy("node").agg(*extremes))
         onward = parents.selectExpr("node AS parent", "component AS grandparent")
@@ -44,17 +43,20 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         )
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from each node to the smallest one that the given links connect it with."""
+def contract(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """Links from each `node` to its `parent`, the smallest that the given links connect it with."""
+    nodes, ends = np.unique([one, other], return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_child = root < np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})
+
+
+def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in batched(batches, _BATCHES_AT_ONCE):
-        links = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
-        nodes, ends = np.unique(links, return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        is_child = root < np.arange(len(nodes))
-        yield pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})
+        yield contract(*(column.to_numpy() for column in pa.Table.from_batches(held).columns))

@@ -6,10 +6,11 @@ and share a long prefix. Documents with equal shingle sets enter the forest once
 
 1. Each document is compared with the neighbours that share its longest prefixes. That joins a group
    of copies of any size with a few comparisons per member.
-2. Where a subtree still holds several components, documents of different ones are compared. The
-   depth adapts: a crowded subtree is followed down until the members outside its largest component
-   are few, and only these are paired with the others. At full depth, all that is left is paired.
+2. Where a subtree still holds several components, its members are compared in full. The depth
+   adapts: a crowded subtree is followed down until the members outside its largest component are
+   few, and only these meet all the others. At full depth, all that are left meet.
 
+Documents meet in blocks of bounded size, from which only a spanning forest of the links comes back.
 Every link is confirmed on the complete shingle sets, so none is false. A pair at a similarity of
 0.8 shares a subtree in at least one tree with a probability of 0.9999.
 """
@@ -20,6 +21,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm import ragged
-from riskweave.llm.components import connected_components
+from riskweave.llm.components import LINK, connected_components, contract
 from riskweave.llm.corpus import IDENTITY, attach, identified
 from riskweave.llm.words import Words, scrambled, shingle_hashes
 from riskweave.operators.columns import union_all
@@ -43,6 +45,9 @@ _ORDER_SIZE = 256
 # A sketch is this many bits of each label, as bit planes that Spark compares 64 labels at a time.
 _SKETCH_BITS = 4
 _SKETCH_DEVIATIONS = 4.5
+# In a block, a document takes one place for so many shingles.
+_SHINGLES_PER_PLACE = 512
+_SHINGLES_PER_PRODUCT = 4096
 
 _SIGNED = """doc_id long, variant int, n_shingles long,
     set_digest binary, signature binary, sketch array<long>"""
@@ -59,12 +64,13 @@ class LshForest:
     Attributes:
         shingle_words: The words in a shingle.
         threshold: The least Jaccard similarity of a link.
-        region_size: Members outside a subtree's largest component above which it is crowded.
+        region_size: Members outside a subtree's largest component above which it is crowded. A
+            block has about twice as many places.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    region_size: int = 128
+    region_size: int = 512
 
     def mark_copies(self, docs: DataFrame) -> DataFrame:
         """Group the documents that links connect, and mark all but the first of each group.
@@ -102,22 +108,21 @@ class LshForest:
         """The components of the documents that share a subtree with another."""
         sharing = store(members.select("doc_id").distinct())
         texts = store(texts.join(sharing, "doc_id", "left_semi").drop("variant").distinct())
-        tried = store(self._prefix_neighbours(members))
-        first = connected_components(self._confirmed(tried, texts), store)
-
-        strangers = self._region_pairs(_with_components(members, first), store)
-        more = store(self._confirmed(store(strangers.subtract(tried)), texts))
-        return first if more.isEmpty() else connected_components(first.union(more), store)
+        first = connected_components(self._link(self._prefix_neighbours(members), texts), store)
+        blocks = store(self._region_blocks(_with_components(members, first), store))
+        if blocks.isEmpty():
+            return first
+        return connected_components(first.union(self._link(blocks, texts)), store)
 
     def _prefix_neighbours(self, members: DataFrame) -> DataFrame:
-        """Pairs of each document and the few of its predecessors with the longest common prefix."""
+        """Blocks of a document and the few of its predecessors with the longest common prefix."""
         order = F.pmod(F.xxhash64("doc_id", "tree"), F.ceil(F.col("n_members") / _ORDER_SIZE))
         in_order = Window.partitionBy("subtree", order).orderBy("one.path", "doc_id")
         common_prefix = F.greatest(
             *(F.when(_prefix("one.path", d) == _prefix("other.path", d), d) for d in _DEPTHS)
         )
         closest = Window.partitionBy("one").orderBy(F.desc("prefix"), F.xxhash64("one", "other"))
-        return _pairs(
+        return (
             members.withColumn("one", F.struct("doc_id", "n_shingles", "sketch", _path()))
             .select("one", F.lag("one").over(in_order).alias("other"))
             .where(self._could_be_similar())
@@ -125,28 +130,46 @@ class LshForest:
             .agg(F.max(common_prefix).alias("prefix"))
             .withColumn("rank", F.row_number().over(closest))
             .where(F.col("rank") <= _FIRST_NEIGHBOURS)
-        ).distinct()
+            .groupBy("one")
+            .agg(F.array_append(F.collect_list("other.doc_id"), F.col("one.doc_id")).alias("ids"))
+            .select("ids")
+        )
 
-    def _region_pairs(self, members: DataFrame, store: Store) -> DataFrame:
-        """Pairs across components in each subtree, at the first depth where it is not crowded."""
-        described = F.struct("doc_id", "n_shingles", "sketch", "component")
-        pairs = []
+    def _region_blocks(self, members: DataFrame, store: Store) -> DataFrame:
+        """Blocks of each subtree with several components, at the first uncrowded depth."""
+        regions = []
         for depth in _DEPTHS:
             members = members.withColumn("subtree", F.xxhash64("tree", _prefix(_path(), depth)))
             mixed = store(members.join(store(_mixed_subtrees(members)), "subtree"))
             is_crowded = (F.col("n_strangers") > self.region_size) & F.lit(depth < _N_LABELS)
-            regions = mixed.where(~is_crowded)
-            strangers = regions.where("component != largest").hint("merge")
-            pairs.append(
-                regions.select("subtree", "largest", described.alias("one"))
-                .join(strangers.select("subtree", described.alias("other")), "subtree")
-                .where("one.component = largest OR one.component < other.component")
-                .where(self._could_be_similar())
-            )
-            members = mixed.where(is_crowded).drop("n_strangers", "largest")
+            regions.append(mixed.where(~is_crowded))
+            members = mixed.where(is_crowded).select(members.columns)
             if members.isEmpty():
                 break
-        return _pairs(union_all(pairs))
+        described = F.struct("doc_id", "n_shingles", "sketch", "component").alias("one")
+        seated = union_all(regions).select(F.explode(self._seats()).alias("block"), described)
+        may_link = F.expr("block = same_block AND one.component != other.component")
+        others = seated.toDF("same_block", "other").hint("merge")
+        return (
+            seated.join(others, may_link & self._could_be_similar(), "left_semi")
+            .groupBy("block")
+            .agg(F.collect_set("one.doc_id").alias("ids"))
+            .select("ids")
+        )
+
+    def _seats(self) -> Column:
+        """A member's blocks. Each part of a region meets each part of its strangers in one."""
+        n_parts = F.ceil(F.col("places") / self.region_size)
+        n_stranger_parts = F.ceil(F.col("stranger_places") / self.region_size)
+        part, stranger_part = (F.pmod(F.xxhash64("doc_id"), n) for n in (n_parts, n_stranger_parts))
+        as_member = F.transform(
+            F.sequence(F.lit(0), n_stranger_parts - 1), lambda i: F.xxhash64("subtree", part, i)
+        )
+        as_stranger = F.transform(
+            F.sequence(F.lit(0), n_parts - 1), lambda i: F.xxhash64("subtree", i, stranger_part)
+        )
+        is_stranger = F.col("component") != F.col("largest")
+        return F.when(is_stranger, F.array_union(as_member, as_stranger)).otherwise(as_member)
 
     def _could_be_similar(self) -> Column:
         """Whether the sizes and sketches of `one` and `other` leave room for a link."""
@@ -163,27 +186,25 @@ class LshForest:
         similar_size = F.least(*sizes) >= F.floor(F.greatest(*sizes) * self.threshold)
         return similar_size & (F.expr(differing) <= math.ceil(allowed))
 
-    def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs whose full sets reach the threshold."""
-        return (
-            pairs.join(texts.toDF("high", "high_text"), "high")
-            .join(texts.toDF("low", "low_text"), "low")
-            .mapInArrow(self._compare, "low long, high long")
-        )
-
-    def _compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        last_text, low = None, set()
-        for batch in ragged.small_batches(batches, "high_text"):
-            is_link = []
-            both = (batch[side].cast(pa.binary()).to_pylist() for side in ("low_text", "high_text"))
-            for low_text, high_text in zip(*both, strict=True):
-                if low_text != last_text:
-                    last_text, low = low_text, self._shingles(low_text)
-                high = self._shingles(high_text)
-                shared = len(low & high)
-                is_link.append(whole * shared >= least * max(len(low) + len(high) - shared, 1))
-            yield batch.select(["low", "high"]).filter(is_link)
+    def _link(self, blocks: DataFrame, texts: DataFrame) -> DataFrame:
+        """Compare the full sets within each distinct list of `ids`."""
+        blocks = blocks.select(F.sort_array("ids").alias("ids")).distinct()
+        named = blocks.withColumn("block", F.xxhash64("ids"))
+        seats = named.select("block", F.explode("ids").alias("doc_id"))
+        met = seats.join(texts, "doc_id").groupBy("block")
+        return met.applyInArrow(lambda block: self._compare(block), LINK)
+
+    def _compare(self, block: pa.Table) -> pa.Table:
+        numbers: dict[tuple[bytes, ...], int] = {}
+        sets = [
+            [numbers.setdefault(shingle, len(numbers)) for shingle in self._shingles(text)]
+            for text in block["text"].cast(pa.binary()).to_pylist()
+        ]
+        sizes, shared = np.array([*map(len, sets)]), _intersection_sizes(sets)
+        least, whole = Fraction(str(self.threshold)).limit_denominator().as_integer_ratio()
+        is_link = whole * shared >= least * np.maximum(sizes[:, None] + sizes - shared, 1)
+        ends = block["doc_id"].to_numpy()[np.argwhere(np.triu(is_link, 1)).T]
+        return pa.Table.from_batches([contract(*ends)])
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -209,6 +230,22 @@ class LshForest:
             )
 
 
+def _intersection_sizes(sets: list[list[int]]) -> np.ndarray:
+    """How many elements each two different sets share, as products of their incidence matrix."""
+    elements = np.fromiter(chain(*sets), np.int64)
+    owners = ragged.owners(np.array([*map(len, sets)]))
+    is_shared = np.bincount(elements) > 1
+    rows, columns = owners[is_shared[elements]], np.cumsum(is_shared)[elements[is_shared[elements]]]
+    products, columns = np.divmod(columns, _SHINGLES_PER_PRODUCT)
+    sizes = np.zeros((len(sets), len(sets)), np.int64)
+    for product in range(products.max(initial=-1) + 1):
+        chosen = products == product
+        incidence = np.zeros((len(sets), columns[chosen].max() + 1), np.float32)
+        incidence[rows[chosen], columns[chosen]] = 1
+        sizes += (incidence @ incidence.T).astype(np.int64)
+    return sizes
+
+
 def _min_hashes(shingles: np.ndarray, factors: np.ndarray, block: int = 1024) -> np.ndarray:
     """The least of a set's hashes under each permutation, which is a product modulo 2 ** 32."""
     minima = np.full(len(factors), 2**32 - 1, np.uint32)
@@ -248,19 +285,18 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _mixed_subtrees(members: DataFrame) -> DataFrame:
-    """Subtrees with several components: the `largest`, and how many members are outside it."""
+    """Subtrees with several components. Members outside the `largest` are its strangers."""
+    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places")
+    largest = F.max(F.struct("count", "component", "places"))
     return (
         members.groupBy("subtree", "component")
-        .count()
+        .agg(F.count("*").alias("count"), places)
         .groupBy("subtree")
         .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            (F.sum("count") - F.max("count")).alias("n_strangers"),
+            largest["component"].alias("largest"),
+            (F.sum("count") - largest["count"]).alias("n_strangers"),
+            (F.sum("places") - largest["places"]).alias("stranger_places"),
+            F.sum("places").alias("places"),
         )
         .where("n_strangers > 0")
     )
-
-
-def _pairs(rows: DataFrame) -> DataFrame:
-    ids = ("one.doc_id", "other.doc_id")
-    return rows.select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
