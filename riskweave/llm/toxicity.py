@@ -84,9 +84,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the documents whose `doc_id` has a 0 or 1 in the `toxic` of `labels`.
 
-        Only texts are features. Null labels are ignored, and of conflicting ones 1 wins. Without
-        examples of both classes there are no cues, and every text gets the same score: near the one
-        class, or 0.5 if there is none.
+        Only texts are features. Null labels are ignored. Equal texts are one example, and of
+        conflicting labels 1 wins. Without examples of both classes there are no cues, and every
+        text gets the same score: near the one class, or 0.5 if there is none.
 
         Args:
             max_examples: Size of the sample of labels, by hash of the id, that cues are counted on.
@@ -103,7 +103,9 @@ class ToxicityModel:
                 .orderBy("lot")
                 .limit(max_examples)
             )
-            examples = store(identified(docs).join(F.broadcast(sample), "doc_id").distinct())
+            # Copies are one example, or every word of a copied toxic text would look like a cue.
+            copies = identified(docs).join(F.broadcast(sample), "doc_id").groupBy("text")
+            examples = store(copies.agg(F.max("toxic").alias("toxic"), F.min("lot").alias("lot")))
             cues = _select_cues(store(_count_keys(examples)), max_cues)
             tagged = _first_texts(examples, max_tagged_bytes)
 
@@ -238,4 +240,4 @@ def _first_texts(examples: DataFrame, max_bytes: int) -> pa.Table:
     lots, n_bytes = (column.to_numpy() for column in sizes.columns)
     for too_far in lots[np.cumsum(n_bytes) > max_bytes][:1]:
         fitting = fitting.where(F.col("lot") < int(too_far))
-    return fitting.toArrow().sort_by([("lot", "ascending"), ("variant", "ascending")])
+    return fitting.toArrow().sort_by([("lot", "ascending"), ("text", "ascending")])
