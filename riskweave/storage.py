@@ -6,6 +6,7 @@ Paths go through Hadoop's file system API, so any scheme that Spark can write to
 from __future__ import annotations
 
 import json
+import logging
 import re
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 ARCHIVE = "_archive"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -71,6 +74,17 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder. What the block writes there is removed at its end."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like `checkpoint_columnar` whose tables last only until the block ends.
@@ -78,15 +92,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     Within the block, every write also releases its shuffle files as soon as it is finished. A job
     of many steps thus needs disk for its largest step, not for all of them.
     """
-    folder = new_folder(spark, "scratch")
     released = spark.conf.get(_RELEASE_SHUFFLE_FILES)
     spark.conf.set(_RELEASE_SHUFFLE_FILES, True)
     try:
-        yield lambda df: write_parquet(df, join_path(folder, uuid.uuid4().hex))
+        with scratch_folder(spark) as folder:
+            yield lambda df: write_parquet(df, join_path(folder, uuid.uuid4().hex))
     finally:
         spark.conf.set(_RELEASE_SHUFFLE_FILES, released)
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -160,6 +172,13 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def write_report(spark: SparkSession, folder: str, name: str, findings: dict[str, Any]) -> None:
+    """Write a job's findings to `reports/<name>.json`, and log those that are single values."""
+    path = join_path(folder, "reports", f"{name}.json")
+    write_json(spark, path, findings)
+    log.info("%s: %s", path, {k: v for k, v in findings.items() if not isinstance(v, list | dict)})
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or None if it is absent or was not written to its end."""
     file_system, location = _locate(spark, path)

@@ -1,9 +1,11 @@
 """Helpers for comparing results and inspecting plans."""
 
+import json
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -25,6 +27,17 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def read_csv_folder(path):
+    """The rows of a folder of headed CSV files."""
+    parts = (pd.read_csv(file, float_precision="round_trip") for file in path.glob("part-*"))
+    return pd.concat(part for part in parts if len(part))
+
+
+def read_report(folder, name):
+    """What a job has reported."""
+    return json.loads((folder / "reports" / f"{name}.json").read_text())
+
+
 def run_sql(statement, folder):
     """The result of a DuckDB statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
