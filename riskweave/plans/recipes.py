@@ -36,6 +36,7 @@ APPLICATION_CLEANING = replace(
         "code_gender": "XNA",
         "name_family_status": "Unknown",
         "organization_type": "XNA",
+        "days_employed": 365243,
         "days_last_phone_change": 0,
     },
 )
@@ -193,6 +194,16 @@ PREVIOUS_BLOCK = HistoryBlock(
     count_rows=True,
 )
 
+# What reports call the applicants' own columns, and the block of each history table.
+APPLICATION_BLOCK_NAME = "application"
+BLOCK_NAMES = {
+    schemas.INSTALLMENTS: "installment",
+    schemas.CARD_BALANCES: "card",
+    schemas.BUREAU: "bureau",
+    schemas.CASH_BALANCES: "cash",
+    schemas.PREVIOUS_APPLICATIONS: "previous",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class Recipe:

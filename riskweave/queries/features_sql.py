@@ -24,6 +24,7 @@ _APPLICATION_FAULTS = {
     "code_gender": "= 'XNA'",
     "name_family_status": "= 'Unknown'",
     "organization_type": "= 'XNA'",
+    "days_employed": "= 365243",
     "days_last_phone_change": "= 0",
 }
 # The cells that each table's own cleaning rules blank.
