@@ -51,6 +51,33 @@ def per_column(
     )
 
 
+def control_totals(df: DataFrame, place: str | None = None) -> DataFrame:
+    """Sums per column by which a copy of a table can be held against its source.
+
+    A cell's size is a finite number's magnitude or a text's length. Beside `n_rows`, `n_null` and
+    `n_infinite` there are `size_sum`, and `placed_sum`, which weights each size with the row's
+    `place` and so shows a change of order.
+    """
+
+    def count_infinite(column: StructField) -> str:
+        is_float = kind_of(column.dataType) == FLOAT
+        return f"count_if({is_infinite(quoted(column.name))})" if is_float else "0L"
+
+    def total(column: StructField, weight: str) -> str:
+        cell = quoted(column.name)
+        size = f"length({cell})" if kind_of(column.dataType) == TEXT else f"abs(double({cell}))"
+        return f"coalesce(sum(IF({size} < {INFINITY}, double({size}) * {weight}, 0D)), 0D)"
+
+    return per_column(
+        df,
+        n_rows=lambda column: "count(*)",
+        n_null=count_missing,
+        n_infinite=count_infinite,
+        size_sum=lambda column: total(column, "1"),
+        placed_sum=lambda column: total(column, quoted(place)) if place else "double(NULL)",
+    )
+
+
 def count_missing(column: StructField) -> str:
     """Aggregate expression for the number of null or NaN cells."""
     return f"count(*) - count({without_nan(column)})"

@@ -1,4 +1,4 @@
-"""Keeping stored tables clean and current: cleaning, bureau deliveries and feature refreshes."""
+"""Keeping stored tables current: ingestion, cleaning, bureau deliveries and feature refreshes."""
 
 from __future__ import annotations
 
@@ -13,12 +13,13 @@ from riskweave.operators.cleaning import clean, cleaning_losses
 from riskweave.operators.columns import union_named
 from riskweave.operators.history import LATEST, history_slice
 from riskweave.operators.incremental import features_only, merge_summaries, summarise
+from riskweave.operators.profile import control_totals
 from riskweave.operators.rollup import HistoryBlock
 from riskweave.plans.recipes import CLEANING_BY_TABLE
 from riskweave.sources.csv_lines import Delivery, validate_lines
 from riskweave.sources.keyed_table import KeyedTable
-from riskweave.sources.schemas import APPLICANT_ID, BUREAU, CREDIT_ID, SCHEMAS
-from riskweave.sources.tables import write_table
+from riskweave.sources.schemas import APPLICANT_ID, BUREAU, CREDIT_ID, RAW_TABLES, ROW_ID, SCHEMAS
+from riskweave.sources.tables import read_table, write_table
 from riskweave.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,16 @@ LINE_ID = "line_id"
 LAST_DELIVERY = "last_delivery"
 
 
+def ingest_raw_tables(spark: SparkSession, csv_folder: str, output_folder: str) -> DataFrame:
+    """Store the raw CSV tables as typed Parquet, and give their `control_totals` as stored."""
+
+    def ingest(name: str) -> tuple[str, DataFrame]:
+        stored = write_table(read_table(spark, csv_folder, name), output_folder, name)
+        return name, control_totals(stored, ROW_ID if ROW_ID in stored.columns else None)
+
+    return union_named(dict(map_concurrently(spark, ingest, RAW_TABLES)), "table_name")
+
+
 def clean_tables(tables: Mapping[str, DataFrame], output_folder: str) -> DataFrame:
     """Write cleaned copies of raw tables, and report what each column lost."""
     spark = next(iter(tables.values())).sparkSession

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructType
 
 from riskweave.functions.sql import literal, quoted
@@ -17,7 +19,10 @@ from riskweave.operators.columns import (
     project_columns,
     with_expressions,
 )
+from riskweave.operators.joins import join_lookup
 from riskweave.operators.profile import per_column
+from riskweave.operators.rows import small_table
+from riskweave.storage import checkpoint_columnar
 
 # A header line, quotes doubled inside quoted fields, and spaces left as they are.
 CSV_DIALECT = {
@@ -52,11 +57,13 @@ def scan_csv(
         schema: Declared types, matched to the header by name in any case. The types of all other
             columns are inferred in an extra pass.
         line_breaks: Whether quoted fields may hold line breaks, in which case Spark reads each
-            file in one piece. By default they may, unless the schema declares numbers only.
+            file in one piece. By default a quick parallel pass finds out, unless the schema
+            declares numbers only.
     """
     types = {field.name.lower(): field.dataType for field in schema or ()}
     if line_breaks is None:
-        line_breaks = not types or StringType() in types.values()
+        has_text = not types or StringType() in types.values()
+        line_breaks = has_text and _has_quoted_line_breaks(spark, path)
     raw = spark.read.options(**CSV_DIALECT, **STRICT_READING, multiLine=line_breaks).csv(path)
     texts = with_expressions(raw, {name: null_if_token(quoted(name)) for name in raw.columns})
 
@@ -67,6 +74,23 @@ def scan_csv(
     return with_expressions(texts, {n: _convert(n, types[n.lower()]) for n in texts.columns})
 
 
+def number_records(scanned: DataFrame, name: str) -> DataFrame:
+    """Store the rows of a file scan, and add their place from 1, taking the files by name.
+
+    Spark packs blocks of files into tasks by size, so a row is numbered within its block first.
+    """
+    block = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    rows = checkpoint_columnar(scanned.withColumns(block | {name: F.monotonically_increasing_id()}))
+    blocks = sorted(rows.groupBy(*block).agg(F.min(name), F.count("*")).collect())
+    if not blocks:
+        return rows.drop(*block)
+    places = accumulate((n_rows for *_, n_rows in blocks), initial=1)
+    shifts = [(*key, place - first) for (*key, first, _), place in zip(blocks, places)]
+    lookup = small_table(rows.sparkSession, shifts, "_file string, _start bigint, _shift bigint")
+    shifted = join_lookup(rows, lookup, list(block)).withColumn(name, rows[name] + F.col("_shift"))
+    return shifted.drop(*lookup.columns)
+
+
 def scan_numbers(
     spark: SparkSession, path: str, key: str, header: Sequence[str] | None = None
 ) -> DataFrame:
@@ -106,6 +130,13 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     )
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes, which leaves it with an odd number of them."""
+    unquoted = F.replace("value", F.lit('"'), F.lit(""))
+    n_quotes = F.octet_length("value") - F.octet_length(unquoted)
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
 def _convert(name: str, data_type: DataType) -> str:
     text, type_name = quoted(name), data_type.simpleString()
     if data_type == StringType():

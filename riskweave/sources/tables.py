@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskweave.concurrency import map_concurrently
 from riskweave.operators.columns import project_columns
-from riskweave.sources.csv_files import scan_csv
+from riskweave.sources.csv_files import number_records, scan_csv
 from riskweave.sources.schemas import APPLICATION_TEST, APPLICATION_TRAIN, ROW_ID, SCHEMAS
-from riskweave.storage import find_ignoring_case, join_path
+from riskweave.storage import (
+    archive_earlier_output,
+    checkpoint_columnar,
+    find_ignoring_case,
+    join_path,
+)
 
 _PARQUET = ".parquet"
 _SUFFIXES = (_PARQUET, ".csv", ".csv.gz")
@@ -29,16 +33,17 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, with column names in lower case.
 
-    CSV columns get their declared types, and inferred ones where the table declares none.
-    Statements that come without a `row_id` are numbered in the order of their file.
+    CSV is parsed once and kept as Parquet for the session. Its columns get their declared types,
+    and inferred ones where the table declares none. Statements that come without a `row_id` are
+    numbered from 1 in the order of their files.
     """
     path, declared = table_path(spark, folder, name), SCHEMAS.get(name, StructType())
     is_parquet = path.lower().endswith(_PARQUET)
     table = spark.read.parquet(path) if is_parquet else scan_csv(spark, path, declared)
     table = project_columns(table, rename={c: c.lower() for c in table.columns if c != c.lower()})
     if ROW_ID in declared.names and ROW_ID not in table.columns:
-        return table.withColumn(ROW_ID, F.monotonically_increasing_id())
-    return table
+        return number_records(table, ROW_ID)
+    return table if is_parquet else checkpoint_columnar(table)
 
 
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -54,8 +59,9 @@ def read_applications(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the new table `<name>.parquet` and return it as stored."""
+    """Write the table `<name>.parquet` and return it as stored. An earlier one is archived."""
     path = join_path(folder, name + _PARQUET)
+    archive_earlier_output(df.sparkSession, path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
