@@ -3,41 +3,47 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskweave.functions.sql import quoted
 from riskweave.operators.history import LATEST, history_slice
 from riskweave.operators.ordering import PLACE
-from riskweave.storage import join_path, matching_paths, safe_name
+from riskweave.storage import join_path, matching_paths, read_json, safe_name, write_json
 
-_COMMIT = "_commit"
+_COMMIT, _BUCKET = "_commit", "_bucket"
+_LAYOUT, _MARKER = "_layout.json", "_COMMITTED"
 _CHANGE, _SNAPSHOT = "change", "snapshot"
 
 
-class _Commit(NamedTuple):
-    path: str
-    number: int
-    kind: str
-    change_id: str
+class _Layout(NamedTuple):
+    """The table after a commit. `parts` names the subfolders that hold each bucket's rows."""
+
+    n_buckets: int
+    schema: dict[str, Any]
+    parts: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Stored rows that one writer updates by key.
 
-    An upsert writes only the changed rows, to a new subfolder that counts once Spark has marked
-    it complete. A stop at any moment therefore leaves the table as it was before or after the
-    change. Nothing is overwritten or deleted.
+    An upsert writes only the changed rows, to a new subfolder that counts once it is marked
+    complete. A stop at any moment therefore leaves the table as it was before or after the change.
+    Nothing is overwritten or deleted. Rows are partitioned into buckets by a hash of the key, so
+    looking up a few keys reads only their buckets, and only much-changed buckets are rewritten.
 
     Attributes:
         precedence: Columns whose highest values decide between rows of one key, whatever order
             they were written in. Among equals, the later write wins.
-        compact_after: The number of subfolders at which they are merged into one snapshot, so
-            that reading does not slow down.
+        compact_after: The number of a bucket's parts at which they are merged into one, so that
+            reading does not slow down.
+        n_buckets: Counts only for a new table. By default, the number of shuffle partitions.
     """
 
     spark: SparkSession
@@ -45,6 +51,7 @@ class KeyedTable:
     key: str
     precedence: Sequence[str] = ()
     compact_after: int = 16
+    n_buckets: int | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -52,61 +59,78 @@ class KeyedTable:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change of this name is part of the table."""
-        return any(commit.change_id == safe_name(change_id) for commit in self._commits())
+        return any(name.split("-", 3)[3] == safe_name(change_id) for name in self._commits())
 
     def upsert(self, rows: DataFrame, change_id: str = "") -> None:
         """Add or replace rows with distinct keys. A change that has a name is applied only once."""
         if change_id and self.has_applied(change_id):
             return
         self._commit(rows, _CHANGE, change_id)
-        if len(self._live_commits()) >= self.compact_after:
-            self.compact()
+        self.compact(self.compact_after)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or `only` those with the keys in a table of distinct keys."""
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        rows = self.spark.read.parquet(*(commit.path for commit in commits))
-        if only is not None:
-            rows = rows.join(only, rows[self.key] == only[self.key], "left_semi")
-        if len(commits) > 1:
-            rows = history_slice(rows, self.key, [*self.precedence, _COMMIT], 1, LATEST).drop(PLACE)
-        return rows.drop(_COMMIT)
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, which can then be read without a shuffle."""
-        if len(self._live_commits()) > 1:
-            self._commit(self.read(), _SNAPSHOT, "")
+        layout = self._layout()
+        if only is None:
+            return self._read(layout, layout.parts)
+        wanted = {str(row[0]) for row in only.select(self._bucket(layout)).distinct().collect()}
+        return self._read(layout, wanted & layout.parts.keys(), only)
+
+    def compact(self, min_parts: int = 2) -> None:
+        """Merge the buckets that have so many parts. By default, reads then need no shuffle."""
+        layout = self._layout()
+        if due := [bucket for bucket, parts in layout.parts.items() if len(parts) >= min_parts]:
+            self._commit(self._read(layout, due), _SNAPSHOT, "")
 
     def superseded_paths(self) -> list[str]:
-        """The subfolders that a snapshot has replaced, for a retention job to remove.
+        """The subfolders whose rows have all been merged, for a retention job to remove.
 
         Their names are the record of applied changes, so keep those that could still be repeated.
         """
-        commits = self._commits()
-        return [commit.path for commit in commits[: _last_snapshot(commits)]]
+        live = {name for parts in self._layout().parts.values() for name in parts}
+        return [join_path(self.folder, name) for name in self._commits()[:-1] if name not in live]
+
+    def _read(
+        self, layout: _Layout, buckets: Iterable[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        parts = {f"{_BUCKET}={bucket}": layout.parts[bucket] for bucket in buckets}
+        paths = [join_path(self.folder, name, bucket) for bucket in parts for name in parts[bucket]]
+        rows = self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*paths)
+        if only is not None:
+            rows = rows.join(only, rows[self.key] == only[self.key], "left_semi")
+        if len(paths) > len(parts):
+            rows = history_slice(rows, self.key, [*self.precedence, _COMMIT], 1, LATEST).drop(PLACE)
+        return rows.drop(_COMMIT)
 
     def _commit(self, rows: DataFrame, kind: str, change_id: str) -> None:
-        number = max((commit.number for commit in self._commits()), default=0) + 1
+        commits = self._commits()
+        number = int(commits[-1].partition("-")[0]) + 1 if commits else 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{kind}-{safe_name(change_id)}"
-        writer = rows.withColumn(_COMMIT, F.lit(number)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(join_path(self.folder, name))
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in matching_paths(self.spark, join_path(self.folder, "*", "_SUCCESS")):
-            path = marker.removesuffix("/_SUCCESS")
-            number, _, kind, change_id = path.rpartition("/")[2].split("-", 3)
-            commits.append(_Commit(path, int(number), kind, change_id))
-        return commits
-
-    def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it."""
+        path, rows = join_path(self.folder, name), rows.withColumn(_COMMIT, F.lit(number))
+        n_buckets = self.n_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = self._layout() if commits else _Layout(n_buckets, rows.schema.jsonValue(), {})
+
+        # Spark's own hash makes each task of this shuffle the writer of exactly one bucket.
+        dealt = rows.repartition(layout.n_buckets, quoted(self.key))
+        dealt.withColumn(_BUCKET, self._bucket(layout)).write.partitionBy(_BUCKET).parquet(path)
+        for written in matching_paths(self.spark, join_path(path, f"{_BUCKET}=*")):
+            bucket = written.rpartition("=")[2]
+            earlier = [] if kind == _SNAPSHOT else layout.parts.get(bucket, [])
+            layout.parts[bucket] = [*earlier, name]
+        write_json(self.spark, join_path(path, _LAYOUT), layout._asdict())
+        write_json(self.spark, join_path(path, _MARKER), True)
+
+    def _bucket(self, layout: _Layout) -> Column:
+        key = F.col(quoted(self.key)).cast(StructType.fromJson(layout.schema)[self.key].dataType)
+        return F.pmod(F.hash(key), F.lit(layout.n_buckets))
+
+    def _commits(self) -> list[str]:
+        """The names of the complete subfolders, oldest first."""
+        markers = matching_paths(self.spark, join_path(self.folder, "*", _MARKER))
+        return [marker.split("/")[-2] for marker in markers]
+
+    def _layout(self) -> _Layout:
         commits = self._commits()
-        return commits[_last_snapshot(commits) :]
-
-
-def _last_snapshot(commits: Sequence[_Commit]) -> int:
-    return max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
+        if not commits:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        return _Layout(**read_json(self.spark, join_path(self.folder, commits[-1], _LAYOUT)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskweave.functions.sql import array_of, literal, quoted
+from riskweave.functions.sql import quoted
 from riskweave.models.scorer import Scorer
 from riskweave.operators.aggregate import aggregate
 from riskweave.operators.rows import drop_null_keys
@@ -33,14 +33,12 @@ def stream_merged_predictions(
     """Release each applicant once, in the batch in which the last of the models delivers.
 
     Waiting applicants are the state of a streaming aggregate, and wait however long it takes.
-    A score that is delivered again later does not release its applicant again.
+    A score that is delivered again is dropped before it, so a complete applicant's row never
+    changes a second time. No clock is involved.
     """
-    # In a stream, current_timestamp() is the batch's time and stays the same on a replay.
-    arrivals = scores_of(scores, version, models).selectExpr("*", "current_timestamp() AS _arrived")
-    first_arrivals = array_of(f"min(IF({MODEL} = {literal(m)}, _arrived, NULL))" for m in models)
+    arrivals = scores_of(scores, version, models).dropDuplicates([APPLICANT_ID, MODEL])
     columns = score_aggregates(models)
-    is_news = {"_is_news": f"array_max({first_arrivals}) = max(_arrived)"}
-    gathered = aggregate(arrivals, [APPLICANT_ID], columns | is_news).where("_is_news")
+    gathered = aggregate(arrivals, [APPLICANT_ID], columns)
     released = drop_null_keys(gathered, list(columns)).select(APPLICANT_ID, *map(quoted, columns))
     writer = released.writeStream.outputMode("update")
     return start(writer.foreachBatch(append_into(folder)), folder, interval)

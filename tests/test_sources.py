@@ -2,6 +2,7 @@
 
 import gzip
 from math import inf, nan
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,8 +15,15 @@ from riskweave.sources.feature_sets import FeatureSet, load_feature_set, write_f
 from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.predictions import PredictionFiles
 from riskweave.sources.schemas import SCHEMAS
-from riskweave.sources.tables import read_table
-from riskweave.storage import new_folder, read_json, safe_name, shared_folder, write_json
+from riskweave.sources.tables import read_table, write_table
+from riskweave.storage import (
+    new_folder,
+    read_json,
+    safe_name,
+    scratch_tables,
+    shared_folder,
+    write_json,
+)
 from tests.support import assert_same_table, rows_of
 
 
@@ -40,6 +48,25 @@ def test_csv_keeps_awkward_text_and_numbers(spark, tmp_path):
     assert_same_table(scan_csv(spark, str(tmp_path / "t"), table.schema), table, rtol=0, atol=0)
 
 
+def test_one_file_with_text_is_read_in_parallel_and_numbered_in_file_order(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "pos_cash_balance.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    folder.mkdir()
+    for name, places in {"a": range(1, 41), "b": range(41, 41), "c": range(41, 901)}.items():
+        lines = ["SK_DPD,contract_status", *(f'{place},"say ""a,b"""' for place in places)]
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    assert scan_csv(session, str(folder)).rdd.getNumPartitions() > 8
+    table = read_table(session, str(tmp_path), "pos_cash_balance")
+    assert rows_of(table) == [(place, 'say "a,b"', place) for place in range(1, 901)]
+    assert not any(path.endswith(".csv") for path in table.inputFiles())
+
+
+def test_writing_a_table_again_archives_the_earlier_one(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "t")
+    assert write_table(spark.range(5), str(tmp_path), "t").count() == 5
+    assert spark.read.parquet(f"{tmp_path}/_archive/t.parquet-*").count() == 3
+
+
 def test_types_are_inferred_from_all_lines(spark, tmp_path):
     lines = ["id,gappy,ratio,code", *["1,2,3,4"] * 2000, "2,NA,-inf,x"]
     (tmp_path / "t.csv").write_text("\n".join(lines))
@@ -156,7 +183,7 @@ def test_models_with_awkward_names_keep_their_own_files(spark, tmp_path):
 
 
 def test_upserts_survive_repeats_half_written_changes_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id", compact_after=3)
+    table = KeyedTable(spark, str(tmp_path), "id", compact_after=3, n_buckets=1)
 
     def upsert(name, *rows):
         table.upsert(spark.createDataFrame(list(rows), "id int, x string"), name)
@@ -176,6 +203,26 @@ def test_upserts_survive_repeats_half_written_changes_and_compaction(spark, tmp_
     assert rows_of(table.read(only=spark.range(3, 9))) == [(3, "d"), (4, "e")]
 
 
+def test_a_small_change_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", compact_after=2, n_buckets=8)
+    table.upsert(spark.range(0).selectExpr("id", "'none' AS x"))
+    assert rows_of(table.read()) == []
+    table.upsert(spark.range(400).selectExpr("id", "'old' AS x"))
+    before = set(table.read().inputFiles())
+    table.upsert(spark.range(7, 8).selectExpr("id", "'new' AS x"))
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (8, 1)
+    found = table.read(only=spark.sql("SELECT 7 AS id"))
+    assert (rows_of(found), len(found.inputFiles())) == ([(7, "new")], 1)
+    assert table.read().count() == 400
+
+
+def test_scratch_tables_are_gone_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        files = [Path(uri.removeprefix("file:")) for uri in store(spark.range(3)).inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 def test_new_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "job").startswith(shared_folder(spark))
     assert new_folder(spark, "job") != new_folder(spark, "job")
