@@ -1,105 +1,45 @@
 """The k nearest neighbours of every point among the others, by Euclidean distance.
 
-Space is cut into cells of about equally many points. A first pass finds each point's nearest
-neighbours inside its own cell, which bounds how far away the true ones can be. A second pass
-sends the point to just those other cells that come closer than that bound. Only k rows per point
-and cell leave a task, so the work grows with the number of points, not of pairs.
+Space is cut into cells of equally many points by sorting them along one random direction after
+another. A point is compared with the others in its cell. That is done for a fixed number of
+independent cuttings, and each point keeps the nearest that it met in any. A point thus travels a
+fixed number of times and a task holds a bounded cell, whatever the number of points or dimensions.
+The price is that a true neighbour is missed if every cutting parts the two.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskweave.functions.sql import array_of, quoted
-from riskweave.operators.aggregate import aggregate
+from riskweave.functions.sql import quoted
 from riskweave.operators.history import history_slice
-from riskweave.operators.ordering import PLACE
-from riskweave.operators.sampling import uniform
+from riskweave.operators.ordering import PLACE, sort_rows
 from riskweave.shipping import ship_with_tasks
 from riskweave.storage import checkpoint
 
 ship_with_tasks(__name__)
 
-POINTS_PER_CELL = 2048
-
-# These three bound the sample from which the cells are laid out to some 80 MB.
-_MAX_DEPTH = 16
-_MAX_AXES = 8
-_SAMPLE_PER_CELL = 16
+POINTS_PER_CELL = 1024
+N_CUTTINGS = 8
 
+# Each sort cuts a cell into 2 to the power of this many parts.
+_HALVINGS_PER_SORT = 2
 _DISTANCES_PER_STEP = 2**16
 _PAIRS = "id bigint, neighbour_id bigint, distance double"
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """A balanced k-d partition of space, as a binary heap of cuts whose root is node 1.
-
-    Points that lie on a cut are divided by their random `tie` number, so even a crowd of equal
-    points spreads over many cells.
-    """
-
-    depth: int
-    axis: np.ndarray
-    cut: np.ndarray
-    tie: np.ndarray
-
-    @classmethod
-    def from_sample(
-        cls, sample: np.ndarray, ties: np.ndarray, axes: Sequence[int], depth: int
-    ) -> _Cells:
-        """Halve the sample `depth` times, each time along its widest axis."""
-        cells = cls(depth, np.full(2**depth, axes[0]), np.zeros(2**depth), np.zeros(2**depth))
-        members = {1: np.arange(len(sample))}
-        for node in range(1, 2**depth):
-            rows = members.pop(node)
-            if len(rows):
-                widest = np.ptp(sample[rows], axis=0).argmax()
-                rows = rows[np.lexsort((ties[rows], sample[rows, widest]))]
-                middle = rows[len(rows) // 2]
-                cells.axis[node] = axes[widest]
-                cells.cut[node], cells.tie[node] = sample[middle, widest], ties[middle]
-            members[2 * node], members[2 * node + 1] = np.split(rows, [len(rows) // 2])
-        return cells
-
-    def home(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        rows, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            offset = points[rows, self.axis[node]] - self.cut[node]
-            node = 2 * node + ((offset > 0) | ((offset == 0) & (ties >= self.tie[node])))
-        return node
-
-    def closer_than(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a cell whose distance from it is below the point's radius."""
-        axes, slots = np.unique(self.axis, return_inverse=True)
-        rows = np.flatnonzero(radii > 0)
-        node, gaps = np.ones(len(rows), dtype=np.int64), np.zeros((len(rows), len(axes)))
-        for _ in range(self.depth):
-            offset = points[rows, self.axis[node]] - self.cut[node]
-            gaps_across = gaps.copy()
-            gaps_across[np.arange(len(rows)), slots[node]] = offset**2
-            crosses = gaps_across.sum(axis=1) < radii[rows] ** 2
-            near_side = 2 * node + (offset > 0)
-            node = np.concatenate([near_side, near_side[crosses] ^ 1])
-            rows = np.concatenate([rows, rows[crosses]])
-            gaps = np.concatenate([gaps, gaps_across[crosses]])
-        return rows, node
-
-
 def nearest_neighbours(
     df: DataFrame,
     key: str,
     point: str,
     k: int = 5,
-    slack: float = 1.0,
+    n_cuttings: int = N_CUTTINGS,
     points_per_cell: int = POINTS_PER_CELL,
 ) -> DataFrame:
     """One row per point and neighbour: the key, `neighbour_rank`, `neighbour_id` and `distance`.
@@ -110,87 +50,57 @@ def nearest_neighbours(
     Args:
         key: A column of distinct integer ids.
         point: An array column of finite doubles.
-        slack: No distance is more than this many times the true one of its rank. The default is
-            exact. In many dimensions a larger slack keeps a point from visiting most cells.
+        n_cuttings: More of them, or larger cells, miss fewer of the true neighbours.
     """
-    points = checkpoint(
-        df.selectExpr(
-            f"bigint({quoted(key)}) AS id",
-            f"{quoted(point)} AS point",
-            f"{uniform(0, quoted(key))} AS tie",
-        )
-    )
-    n_points, points_per_cell = points.count(), max(points_per_cell, 8 * k)
-    if n_points <= points_per_cell:
-        pairs = _search(points.selectExpr("*", "0L AS cell"), None, k)
-    else:
-        cells = _lay_out_cells(points, n_points, points_per_cell)
-        pairs = _search_across_cells(points, cells, k, slack)
+    points = checkpoint(df.selectExpr(f"bigint({quoted(key)}) AS id", f"{quoted(point)} AS point"))
+    cells = _cut_into_cells(points, n_cuttings, max(points_per_cell, 8 * k))
+    members = points.hint("merge").join(cells, "id").groupBy("cutting", "cell")
+    met = members.applyInArrow(lambda cell: _nearest(cell, k), _PAIRS)
+    pairs = met.groupBy("id", "neighbour_id").agg(F.min("distance").alias("distance"))
     return history_slice(pairs, "id", ["distance", "neighbour_id"], k).selectExpr(
         f"id AS {quoted(key)}", f"{PLACE} AS neighbour_rank", "neighbour_id", "distance"
     )
 
 
-def _lay_out_cells(points: DataFrame, n_points: int, points_per_cell: int) -> _Cells:
-    depth = min(math.ceil(math.log2(n_points / points_per_cell)), _MAX_DEPTH)
-    sample_size = max(_SAMPLE_PER_CELL * 2**depth, 1024)
-    sample = points.where(f"{uniform(1, 'id')} <= {sample_size / n_points}D")
-
-    coordinates = sample.selectExpr("posexplode(point) AS (axis, x)")
-    spans = aggregate(coordinates, ["axis"], {"span": "max(x) - min(x)"}).collect()
-    axes = [row.axis for row in sorted(spans, key=lambda row: (-row.span, row.axis))[:_MAX_AXES]]
-    drawn = sample.selectExpr(f"{array_of(f'point[{a}]' for a in axes)} AS point", "tie").toArrow()
-    return _Cells.from_sample(_matrix(drawn), drawn["tie"].to_numpy(), axes, depth)
-
-
-def _search_across_cells(points: DataFrame, cells: _Cells, k: int, slack: float) -> DataFrame:
-    placed = "id bigint, point array<double>, cell bigint"
-    residents = checkpoint(points.mapInArrow(partial(_send_home, cells), placed))
-    at_home = checkpoint(_search(residents, None, k))
-    radius = f"IF(count(distance) < {k}, double('inf'), max(distance) / {slack}D)"
-    radii = aggregate(at_home, ["id"], {"radius": radius})
-    travellers = residents.join(radii, "id", "left").fillna({"radius": math.inf})
-    visitors = travellers.mapInArrow(partial(_send_nearby, cells), placed)
-    return at_home.unionByName(_search(residents, visitors, k))
-
-
-def _search(residents: DataFrame, visitors: DataFrame | None, k: int) -> DataFrame:
-    """Each cell's k nearest residents to each of its visitors, by default to its residents."""
-    if visitors is None:
-        return residents.groupBy("cell").applyInArrow(lambda cell: _nearest(cell, cell, k), _PAIRS)
-    visits = visitors.groupBy("cell").cogroup(residents.groupBy("cell"))
-    return visits.applyInArrow(lambda guests, hosts: _nearest(guests, hosts, k), _PAIRS)
-
-
-def _send_home(cells: _Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        homes = cells.home(_matrix(batch), batch["tie"].to_numpy())
-        yield batch.select(["id", "point"]).append_column("cell", pa.array(homes))
-
-
-def _send_nearby(cells: _Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, nearby = cells.closer_than(_matrix(batch), batch["radius"].to_numpy())
-        away = nearby != batch["cell"].to_numpy()[rows]
-        visitors = batch.select(["id", "point"]).take(rows[away])
-        yield visitors.append_column("cell", pa.array(nearby[away]))
-
-
-def _nearest(guests: pa.Table, hosts: pa.Table, k: int) -> pa.Table:
-    """The k hosts nearest to each guest, other than itself. Ties go to the smaller id."""
-    hosts = hosts.sort_by("id")
-    guest_ids, host_ids = guests["id"].to_numpy(), hosts["id"].to_numpy()
-    found = [(guest_ids[:0], host_ids[:0], np.empty(0))]
-    if len(guest_ids) and len(host_ids):
-        guest_points, host_points = _matrix(guests), _matrix(hosts)
-        useful = _first_copies(host_points, k + 1)
-        host_ids, host_points = host_ids[useful], host_points[useful]
-        for rows, columns in _shortlists(guest_points, host_points, k + 1):
-            others = guest_ids[rows] != host_ids[columns]
-            rows, columns = rows[others], columns[others]
-            distances = np.linalg.norm(guest_points[rows] - host_points[columns], axis=1)
-            best = np.lexsort((distances, rows))[_place_in_run(rows) < k]
-            found.append((guest_ids[rows[best]], host_ids[columns[best]], distances[best]))
+def _cut_into_cells(points: DataFrame, n_cuttings: int, points_per_cell: int) -> DataFrame:
+    """The `cell` of each `id` in each `cutting`. Only the points' projections are sorted."""
+    n_points = points.count()
+    halvings = math.ceil(math.log2(max(n_points / points_per_cell, 1)))
+    n_sorts = math.ceil(halvings / _HALVINGS_PER_SORT)
+
+    def project(points):
+        rows = _matrix(points)
+        directions = np.random.default_rng(0).normal(size=(n_sorts * n_cuttings, rows.shape[1]))
+        # Unlike a matrix product, this gives a row the same digits in any batch.
+        return pa.array(list(np.einsum("ij,kj->ik", rows, directions)), pa.list_(pa.float64()))
+
+    projected = points.select("id", F.arrow_udf(project, "array<double>")("point").alias("along"))
+    repeated = projected.selectExpr("*", f"explode(sequence(0, {n_cuttings - 1})) AS cutting")
+    placed = repeated.selectExpr(
+        "id", "cutting", "0L AS cell", f"slice(along, cutting * {n_sorts} + 1, {n_sorts}) AS along"
+    )
+    for level in range(n_sorts):
+        keyed = placed.selectExpr("*", f"along[{level}] AS height", "xxhash64(id, cutting) AS tie")
+        n_cells = 2 ** min((level + 1) * _HALVINGS_PER_SORT, halvings)
+        # Where one axis dwarfs the rest, all directions sort alike, so the first cuts are shifted.
+        shift = "0" if level else f"pmod(xxhash64(cutting), {n_points})"
+        rank = f"CAST(({PLACE} - 1 + {shift}) % {n_points} AS decimal(20))"
+        placed = sort_rows(keyed, ["cutting", "cell", "height", "tie"]).selectExpr(
+            "id", "cutting", f"{rank} * {n_cells} div {n_points} AS cell", "along"
+        )
+    return placed.drop("along")
+
+
+def _nearest(cell: pa.Table, k: int) -> pa.Table:
+    """The k points of a cell nearest to each, other than itself. Ties go to the smaller id."""
+    cell = cell.sort_by("id")
+    ids, points = cell["id"].to_numpy(), _matrix(cell["point"].combine_chunks())
+    hosts, found = _first_copies(points, k + 1), []
+    for rows, columns in _shortlists(points, points[hosts], k + 1):
+        rows, others = rows[rows != hosts[columns]], hosts[columns][rows != hosts[columns]]
+        distances = np.linalg.norm(points[rows] - points[others], axis=1)
+        best = np.lexsort((distances, rows))[_place_in_run(rows) < k]
+        found.append((ids[rows[best]], ids[others[best]], distances[best]))
     columns = [np.concatenate(column) for column in zip(*found, strict=True)]
     return pa.table(columns, names=["id", "neighbour_id", "distance"])
 
@@ -229,8 +139,5 @@ def _place_in_run(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    points = rows["point"]
-    if isinstance(points, pa.ChunkedArray):
-        points = points.combine_chunks()
-    return points.flatten().to_numpy().reshape(rows.num_rows, -1)
+def _matrix(points: pa.ListArray) -> np.ndarray:
+    return points.flatten().to_numpy().reshape(len(points), -1)

@@ -19,19 +19,18 @@ def synthetic_points(
     count: int,
     k: int = 5,
     seed: int = DEFAULT_SEED,
-    slack: float = 1.0,
 ) -> DataFrame:
     """`count` new points, each between a given point and one of its k nearest neighbours.
 
     The given points take turns as the base, in a seeded random order, so their shares differ by
-    at most one. Fewer than two given points yield nothing. For `slack`, see `nearest_neighbours`.
+    at most one. Fewer than two given points yield nothing.
 
     Returns:
         `draw` (from 0), `base_id`, `neighbour_id`, the uniform `u`, and under the name in `point`
         the array `base + u * (neighbour - base)`.
     """
     points = minority.selectExpr(f"{quoted(key)} AS base_id", f"{quoted(point)} AS base")
-    neighbours = nearest_neighbours(points, "base_id", "base", k, slack)
+    neighbours = nearest_neighbours(points, "base_id", "base", k)
     choices = aggregate(neighbours, ["base_id"], {"ids": "sort_array(collect_list(neighbour_id))"})
     shuffled = choices.selectExpr("*", f"{uniform(seed, 'base_id')} AS turn")
     bases = sort_rows(shuffled, ["turn", "base_id"])
@@ -59,9 +58,8 @@ def oversample_minority(
     point: str,
     k: int = 5,
     seed: int = DEFAULT_SEED,
-    slack: float = 1.0,
 ) -> DataFrame:
     """As many synthetic points of label 1 as label 0 has more rows. See `synthetic_points`."""
     label = quoted(label)
     shortfall = df.selectExpr(f"count_if({label} = 0) - count_if({label} = 1)").first()[0]
-    return synthetic_points(df.where(f"{label} = 1"), key, point, shortfall, k, seed, slack)
+    return synthetic_points(df.where(f"{label} = 1"), key, point, shortfall, k, seed)

@@ -7,7 +7,10 @@ import pytest
 
 from riskweave.operators.neighbours import nearest_neighbours
 from riskweave.operators.oversampling import synthetic_points
+from riskweave.plans.features import compute_feature_sets
 from riskweave.queries import balancing
+from riskweave.sources.schemas import RAW_TABLES
+from riskweave.sources.tables import read_tables
 from tests.support import assert_same_table, rows_of, run_sql
 
 RANDOM = np.random.default_rng(0)
@@ -24,7 +27,7 @@ def table_of(spark, points):
 
 
 def all_distances(points):
-    distances = np.linalg.norm(points[:, None] - points, axis=2)
+    distances = np.array([np.linalg.norm(points - point, axis=1) for point in points])
     np.fill_diagonal(distances, np.inf)
     return distances
 
@@ -38,18 +41,35 @@ def found_distances(neighbours, points):
     return distances.reshape(len(points), -1)
 
 
+def recall(spark, points, **settings):
+    """The share of the reported neighbours that are no farther away than the true fifth."""
+    neighbours = nearest_neighbours(table_of(spark, points), "id", "p", **settings)
+    found = found_distances(neighbours, points)
+    assert found.shape == (len(points), 5)
+    return np.mean(found <= np.sort(all_distances(points))[:, 4:5] * (1 + 1e-9))
+
+
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_the_search_over_many_cells_is_exact(spark, cloud):
+def test_the_search_within_a_cell_is_exact(spark, cloud):
     points = CLOUDS[cloud]
-    neighbours = nearest_neighbours(table_of(spark, points), "id", "p", points_per_cell=40)
+    neighbours = nearest_neighbours(table_of(spark, points), "id", "p")
     expected = np.sort(all_distances(points))[:, :5]
     np.testing.assert_allclose(found_distances(neighbours, points), expected)
 
 
-def test_slack_bounds_the_error(spark):
-    points = CLOUDS["uniform"]
-    found = nearest_neighbours(table_of(spark, points), "id", "p", slack=1.5, points_per_cell=40)
-    assert (found_distances(found, points) <= 1.5 * np.sort(all_distances(points))[:, :5]).all()
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_the_search_over_many_cells_misses_hardly_any(spark, cloud):
+    assert recall(spark, CLOUDS[cloud], points_per_cell=40) > 0.97
+
+
+@pytest.mark.slow
+def test_recall_on_the_defaults_of_a_real_feature_set(spark, medium_tables):
+    tables = read_tables(spark, medium_tables, RAW_TABLES)
+    feature_set, _ = compute_feature_sets(tables, ["1.1"])["1.1"]
+    defaults = feature_set.train.where("target = 1").toArrow().to_pandas()[feature_set.features]
+    points = np.nan_to_num(defaults.to_numpy(float), posinf=0, neginf=0)
+    assert len(points) > 16 * 40
+    assert recall(spark, points, points_per_cell=40) > 0.95
 
 
 def test_ties_are_settled_the_same_way_in_any_row_order(spark):
