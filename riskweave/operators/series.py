@@ -1,20 +1,23 @@
-"""A user's own Python functions over each key's ordered history.
+"""A user's own functions over each key's ordered history.
 
-Prefer the built-in statistics of `aggregate` and `history` where they can express the result.
+They come in three forms, from the fastest to the most general: an `Aggregate` of Spark columns, a
+`Piecewise` pair of pandas functions that each handle a whole batch of keys, and a plain function of
+one key's pandas Series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pandas.api.typing import SeriesGroupBy
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.functions.sql import quoted
 from riskweave.operators.ordering import sort_order
@@ -22,55 +25,70 @@ from riskweave.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_SERIES_ROWS = 10_000_000
-_RESULTS_PER_BATCH = 10_000
+
+@dataclass(frozen=True)
+class Aggregate:
+    """A function that Spark computes itself, combining in the map tasks.
+
+    Attributes:
+        name: The suffix of the result columns.
+        build: From the value and a row's place in the order to an aggregate, such as `F.max_by`.
+    """
+
+    name: str
+    build: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class Piecewise:
     """A function of an ordered series that can work on one stretch of it at a time.
 
-    A history of any length is then spread over many tasks.
+    A history of any length is then spread over many tasks. What a step leaves out becomes null.
 
     Attributes:
         name: The suffix of the result columns.
-        summarise: From the values of a stretch, with NaN for null, to a few numbers.
-        finish: From the summaries of all stretches, joined end to end in order, to the result.
+        summarise: From values, indexed by their stretch, to a row of numbers per stretch.
+        finish: From those rows in order, indexed by their key, to a number per key.
     """
 
     name: str
-    summarise: Callable[[np.ndarray], Sequence[float]]
-    finish: Callable[[np.ndarray], float | None]
+    summarise: Callable[[pd.Series], pd.DataFrame]
+    finish: Callable[[pd.DataFrame], pd.Series]
 
 
-SeriesFunction = Piecewise | Callable[[pd.Series], float | None]
+PlainFunction = Callable[[pd.Series], float | None]
+SeriesFunction = Aggregate | Piecewise | PlainFunction
 
 
-def _finite_extremes(values: np.ndarray) -> list[float]:
-    finite = values[np.isfinite(values)]
-    return [finite.min(), finite.max()] if finite.size else []
+def _each(values: pd.Series) -> SeriesGroupBy:
+    return values.groupby(level=0)
 
 
-def _finite_ends(values: np.ndarray) -> list[float]:
-    finite = values[np.isfinite(values)]
-    return [finite[0], finite[-1]] if finite.size else []
+def _finite(values: pd.Series) -> SeriesGroupBy:
+    return _each(values[np.isfinite(values)])
 
 
-def _ends_and_rise(values: np.ndarray) -> list[float]:
-    finite = values[np.isfinite(values)]
-    return [finite[0], finite[-1], np.diff(finite).max(initial=-np.inf)] if finite.size else []
+def _ends_and_rise(values: pd.Series) -> pd.DataFrame:
+    stretches = _finite(values)
+    return stretches.agg(["first", "last"]).assign(rise=_each(stretches.diff()).max())
 
 
-def _largest_rise(summaries: np.ndarray) -> float | None:
-    firsts, lasts, rises_within = summaries.reshape(-1, 3).T
-    largest = np.append(rises_within, firsts[1:] - lasts[:-1]).max(initial=-np.inf)
-    return None if largest == -np.inf else largest
+def _largest_rise(stretches: pd.DataFrame) -> pd.Series:
+    stretches = stretches.dropna(subset="first")
+    across = stretches["first"] - _each(stretches["last"]).shift()
+    return _each(np.fmax(stretches["rise"], across)).max()
 
 
 # These three leave out values that are not finite, and give null if none remain.
-min_max_diff = Piecewise("min_max_diff", _finite_extremes, lambda s: np.ptp(s) if s.size else None)
+min_max_diff = Piecewise(
+    "min_max_diff",
+    lambda values: _finite(values).agg(["min", "max"]),
+    lambda stretches: _each(stretches["max"]).max() - _each(stretches["min"]).min(),
+)
 last_minus_first = Piecewise(
-    "last_minus_first", _finite_ends, lambda s: s[-1] - s[0] if s.size else None
+    "last_minus_first",
+    lambda values: _finite(values).agg(["first", "last"]),
+    lambda stretches: _each(stretches["last"]).last() - _each(stretches["first"]).first(),
 )
 largest_rise = Piecewise("largest_rise", _ends_and_rise, _largest_rise)
 
@@ -81,120 +99,124 @@ def custom_aggregate(
     order: Sequence[str],
     spec: Mapping[str, Sequence[SeriesFunction]],
     prefix: str,
-    max_series_rows: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
     """One row per key, with a column `<prefix>_<column>_<function name>` per function in `spec`.
 
-    The table is range-partitioned on key and order, each task summarises the stretches that it
-    holds, and only the summaries are shuffled by key.
-
-    A plain function of a pandas Series works too, but needs a key's whole series in one task.
-    For a key with more than `max_series_rows` rows the job fails with advice, before the
-    executor's memory does. `Piecewise` functions have no such limit.
+    For Python functions, the table is range-partitioned on key and order, each task summarises the
+    stretches that it holds, and only the summaries are shuffled by key. A plain function's summary
+    is the values themselves, so one task needs memory for a key's whole series. Give a function one
+    of the other forms where a key may have hundreds of millions of rows.
     """
-    calls = [(column, _as_piecewise(f)) for column, functions in spec.items() for f in functions]
-    names = [f"{prefix}_{column}_{function.name}" for column, function in calls]
+    calls = [(column, function) for column, functions in spec.items() for function in functions]
+    names = [f"{prefix}_{column}_{_name_of(function)}" for column, function in calls]
     if len(set(names)) < len(names):
         raise ValueError(f"the functions of a column need different names, got {names}")
-    key_field = f"_key {df.schema[key].dataType.simpleString()}"
-    summary_fields = [f"_{index} array<double>" for index in range(len(calls))]
-    result_fields = [f"_{index} double" for index in range(len(calls))]
+    fields = {f"_{index}": call for index, call in enumerate(calls)}
+    in_python = {name: call for name, call in fields.items() if not isinstance(call[1], Aggregate)}
+    place = F.struct(*(part for c in map(quoted, order) for part in (F.isnull(c), F.col(c))))
+    in_spark = [
+        function.build(F.col(quoted(column)), place).cast("double").alias(name)
+        for name, (column, function) in fields.items()
+        if name not in in_python
+    ]
+
+    results = _run_in_python(df, key, order, in_python) if in_python or not in_spark else None
+    if in_spark:
+        aggregated = df.groupBy(F.col(quoted(key)).alias("_group")).agg(*in_spark)
+        if results is None:
+            results = aggregated.withColumnRenamed("_group", "_key")
+        else:
+            results = results.join(aggregated, F.expr("_key <=> _group"))
+    return results.select("_key", *fields).toDF(key, *names)
+
+
+def _name_of(function: SeriesFunction) -> str:
+    name = getattr(function, "name", None) or getattr(function, "__name__", "")
+    if not name.isidentifier():
+        raise ValueError("a function needs a name, which becomes part of its column's name")
+    return name
 
+
+def _run_in_python(
+    df: DataFrame, key: str, order: Sequence[str], calls: Mapping[str, tuple[str, SeriesFunction]]
+) -> DataFrame:
+    key_field = f"_key {df.schema[key].dataType.simpleString()}"
     ordering = sort_order([key, *order])
-    stretches = (
+    columns = map(quoted, dict.fromkeys(column for column, _ in calls.values()))
+    return (
         df.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)
         .selectExpr(
             f"{quoted(key)} AS _key",
             "monotonically_increasing_id() AS _position",
-            *(f"double({quoted(column)}) AS {quoted(column)}" for column in spec),
+            *(f"double({column}) AS {column}" for column in columns),
         )
         .mapInArrow(
             partial(_summarise_stretches, calls),
-            ", ".join([key_field, "_position bigint", *summary_fields]),
+            ", ".join([key_field, "_position bigint", *(f"{n} array<double>" for n in calls)]),
         )
-    )
-    return (
-        stretches.repartition("_key")
+        .repartition("_key")
         .sortWithinPartitions("_key", "_position")
         .mapInArrow(
-            partial(_finish_keys, [function for _, function in calls], max_series_rows),
-            ", ".join([key_field, *result_fields]),
+            partial(_finish_keys, calls), ", ".join([key_field, *(f"{n} double" for n in calls)])
         )
-        .toDF(key, *names)
     )
 
 
-def _as_piecewise(function: SeriesFunction) -> Piecewise:
-    if isinstance(function, Piecewise):
-        return function
-    name = getattr(function, "__name__", "")
-    if not name.isidentifier():
-        raise ValueError("a function needs a name, which becomes part of its column's name")
-    return Piecewise(name, lambda values: values, lambda values: function(pd.Series(values)))
-
-
 def _summarise_stretches(
-    calls: Sequence[tuple[str, Piecewise]], batches: Iterator[pa.RecordBatch]
+    calls: Mapping[str, tuple[str, SeriesFunction]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Reduce each run of equal keys within a batch to one row of summaries."""
     for batch in batches:
-        key_numbers = batch["_key"].dictionary_encode(null_encoding="encode").indices.to_numpy()
-        starts = np.flatnonzero(np.diff(key_numbers, prepend=-1))
-        runs = list(pairwise([*starts, batch.num_rows]))
+        stretch, starts = _key_runs(batch["_key"])
         stretches = batch.select(["_key", "_position"]).take(starts)
-        for index, (column, function) in enumerate(calls):
+        for name, (column, function) in calls.items():
             values = batch[column].to_numpy(zero_copy_only=False)
-            summaries = [function.summarise(values[start:end]) for start, end in runs]
-            stretches = stretches.append_column(
-                f"_{index}", pa.array(summaries, pa.list_(pa.float64()))
-            )
+            offsets = np.append(starts, len(values))
+            if isinstance(function, Piecewise):
+                rows = function.summarise(pd.Series(values, stretch)).reindex(range(len(starts)))
+                values = rows.to_numpy(float).ravel()
+                offsets = np.arange(len(starts) + 1) * len(rows.columns)
+            summaries = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+            stretches = stretches.append_column(name, summaries)
         yield stretches
 
 
 def _finish_keys(
-    functions: Sequence[Piecewise], max_series_rows: int, batches: Iterator[pa.RecordBatch]
+    calls: Mapping[str, tuple[str, SeriesFunction]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Reduce each key's stretches, which may span batches, to one row of results."""
-    key_types: list[pa.DataType] = []
-
-    def stretches() -> Iterator[tuple]:
-        for batch in batches:
-            key_types.append(batch["_key"].type)
-            summaries = map(_list_values, batch.columns[2:])
-            yield from zip(batch["_key"].to_pylist(), *summaries, strict=True)
-
-    results = (
-        (key, *_finish_key(functions, max_series_rows, rows))
-        for key, rows in groupby(stretches(), itemgetter(0))
-    )
-    while chunk := list(islice(results, _RESULTS_PER_BATCH)):
-        keys, *columns = zip(*chunk, strict=True)
-        numbers = {
-            f"_{index}": pa.array(np.array(column, dtype=float), from_pandas=True)
-            for index, column in enumerate(columns)
-        }
-        yield pa.record_batch({"_key": pa.array(keys, key_types[0]), **numbers})
-
-
-def _finish_key(
-    functions: Sequence[Piecewise], max_series_rows: int, rows: Iterator[tuple]
-) -> list[float | None]:
-    gathered, size = [], 0
-    for key, *summaries in rows:
-        gathered.append(summaries)
-        size += max(map(len, summaries))
-        if size > max_series_rows:
-            raise ValueError(
-                f"key {key} has over {max_series_rows} rows, too many for a function that needs "
-                "the whole series at once; give the function as a Piecewise"
-            )
-    return [
-        function.finish(np.concatenate(summaries))
-        for function, summaries in zip(functions, zip(*gathered, strict=True), strict=True)
-    ]
-
-
-def _list_values(lists: pa.ListArray) -> list[np.ndarray]:
-    values = lists.values.to_numpy(zero_copy_only=False)
-    return [values[start:end] for start, end in pairwise(lists.offsets.to_pylist())]
+    for stretches in _whole_keys(batches):
+        keys = stretches["_key"].combine_chunks()
+        key, starts = _key_runs(keys)
+        results = {"_key": keys.take(starts)}
+        for name, (_, function) in calls.items():
+            values = pc.list_flatten(stretches[name]).to_numpy()
+            if isinstance(function, Piecewise):
+                columns = function.summarise(pd.Series([0.0])).columns
+                rows = pd.DataFrame(values.reshape(len(key), -1), key, columns)
+                numbers = function.finish(rows).reindex(range(len(starts)))
+            else:
+                ends = np.cumsum(pc.list_value_length(stretches[name]).to_numpy())
+                series = np.split(values, ends[starts[1:] - 1])
+                numbers = [function(pd.Series(each, copy=True)) for each in series]
+            results[name] = pa.array(np.array(numbers, dtype=float), from_pandas=True)
+        yield pa.record_batch(results)
+
+
+def _key_runs(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted keys, the number of each one's run, and where the runs start."""
+    numbers = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return numbers, np.flatnonzero(np.diff(numbers, prepend=-1))
+
+
+def _whole_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        last_start = _key_runs(batch["_key"])[1][-1]
+        if last_start or (held and held[-1]["_key"][-1] != batch["_key"][0]):
+            yield pa.Table.from_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.Table.from_batches(held)

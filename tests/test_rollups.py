@@ -6,12 +6,13 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskweave.operators import aggregate, series
 from riskweave.operators.history import LATEST, Slices, history_slice, slice_statistics
 from riskweave.operators.incremental import merge_summaries, summarise
 from riskweave.operators.rollup import HistoryBlock, roll_up
-from tests.support import about, assert_same_table, rows_of
+from tests.support import about, assert_same_table, plan_of, rows_of
 
 BALANCES = [10.0, 20.0, None, 40.0, 50.0, 60.0, 70.0, 80.0]
 PIECEWISE = [series.min_max_diff, series.last_minus_first, series.largest_rise]
@@ -120,14 +121,15 @@ def test_a_history_that_spans_many_tasks_and_batches_gives_the_same_results(spar
     )
 
 
-def test_only_plain_functions_have_a_length_limit(spark):
-    table = histories(spark, [1.0] * 100)
+def test_column_aggregates_need_no_python_and_mix_with_the_other_forms(spark):
+    table = histories(spark, [5.0, 3.0, 4.0], [7.0])
+    latest = series.Aggregate("latest", F.max_by)
+    alone = series.custom_aggregate(table, "id", ["month"], {"x": [latest]}, "h")
+    assert "Arrow" not in plan_of(alone) and "partial_max_by" in plan_of(alone)
+    mixed = series.custom_aggregate(table, "id", ["month"], {"x": [len, latest, max]}, "h")
+    assert rows_of(mixed) == [(0, 3.0, 4.0, 5.0), (1, 1.0, 7.0, 7.0)]
 
-    def run(function):
-        return rows_of(series.custom_aggregate(table, "id", ["month"], {"x": [function]}, "h", 50))
 
-    assert run(series.min_max_diff) == [(0, 0.0)]
-    with pytest.raises(Exception, match="give the function as a Piecewise"):
-        run(len)
+def test_a_function_needs_a_name(spark):
     with pytest.raises(ValueError, match="needs a name"):
-        run(lambda values: 0.0)
+        series.custom_aggregate(histories(spark, [1.0]), "id", ["month"], {"x": [lambda x: 0]}, "h")
