@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.sql import aliased, array_of, literal, literal_array, quoted
-from riskweave.operators.columns import text_columns, with_expressions
+from riskweave.operators.columns import name_positions, text_columns, with_expressions
 from riskweave.operators.joins import join_lookup
 from riskweave.operators.ordering import PLACE, sort_rows
 from riskweave.storage import checkpoint
 
 MAX_INLINE_CATEGORIES = 256
-MAX_INDICATORS = 10_000
 
 
 @dataclass(frozen=True)
@@ -114,28 +113,21 @@ def label_encode(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     return fit_label_codes(df, exclude).apply(df)
 
 
-def fit_one_hot_codes(
-    df: DataFrame, exclude: Collection[str] = (), max_indicators: int = MAX_INDICATORS
-) -> OneHotCodes:
+def fit_one_hot_codes(df: DataFrame, exclude: Collection[str] = ()) -> OneHotCodes:
     """Learn one indicator for every category of every text column.
 
     Indicator names are lower-case words, numbered where they would collide, because neither
-    Spark nor a CSV header keeps apart names that differ only in case or spaces.
-
-    Raises:
-        ValueError: If the table would get more than `max_indicators` new columns.
+    Spark nor a CSV header keeps apart names that differ only in case or spaces. Each is a column,
+    so all must fit into a schema. `indicator_ones` takes vocabularies of any size.
     """
     columns = sorted(text_columns(df, exclude))
     if not columns:
         return OneHotCodes([], [])
-    categories = _collect_categories(_distinct_categories(df, columns), columns, max_indicators)
-    if categories is None:
-        raise ValueError(f"more than {max_indicators} categories; use label codes instead")
+    categories = sorted(_distinct_categories(df, columns).collect())
     taken = {column.lower() for column in df.columns}
     indicators = [
-        Indicator(column, category, _claim_name(f"{column}_{category}", taken))
-        for column in columns
-        for category in categories[column]
+        Indicator(columns[at], category, _claim_name(f"{columns[at]}_{category}", taken))
+        for at, category in categories
     ]
     return OneHotCodes(columns, indicators)
 
@@ -145,15 +137,34 @@ def one_hot_encode(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     return fit_one_hot_codes(df, exclude).apply(df)
 
 
+def indicator_ones(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One-hot encoding in sparse form, with the vocabulary kept as a table.
+
+    Returns:
+        One row per text cell that is not null: the keys, `column_name`, `category`, and in
+        `indicator_index` the place from 0 that its indicator has in `OneHotCodes`.
+    """
+    columns = sorted(text_columns(df, exclude=keys))
+    numbered = sort_rows(_distinct_categories(df, columns), ["position", "category"])
+    indexes = numbered.selectExpr("position", "category", f"int({PLACE} - 1) AS indicator_index")
+    ones = join_lookup(_text_cells(df, columns, keys), indexes, ["position", "category"], "inner")
+    return name_positions(ones, columns)
+
+
 def _code_of(column: str, categories: Sequence[str]) -> str:
     codes = literal_array(range(len(categories)), "int")
     lookup = f"map_from_arrays({literal_array(categories)}, {codes})[{quoted(column)}]"
     return f"coalesce({lookup}, {len(categories)})"
 
 
+def _text_cells(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    texts = f"CAST({array_of(map(quoted, columns))} AS array<string>)"
+    cells = df.selectExpr(*map(quoted, keys), f"posexplode({texts}) AS (position, category)")
+    return cells.where("category IS NOT NULL")
+
+
 def _distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = df.selectExpr(f"posexplode({array_of(map(quoted, columns))}) AS (position, category)")
-    return cells.where("category IS NOT NULL").distinct()
+    return _text_cells(df, columns).distinct()
 
 
 def _collect_categories(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,15 @@ from riskweave.sources.csv_files import infer_kinds
 from riskweave.sources.csv_lines import LINE_TEXT, field_texts
 from riskweave.sources.schemas import BUREAU, BUREAU_LINES, INSTALLMENTS, SCHEMAS
 from riskweave.sources.tables import read_table, read_tables, write_table
-from riskweave.storage import new_folder
-
-log = logging.getLogger(__name__)
+from riskweave.storage import new_folder, write_report
 
 
-def read_bureau_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed bureau credits on the delivered lines that pass validation."""
+def read_bureau_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The typed bureau credits on the delivered lines that pass validation, with a count report."""
     delivery = bureau_delivery(read_table(spark, folder, BUREAU_LINES).drop("file_name")).stored()
-    log.info("Bureau delivery has %d records, of which %d are accepted", *delivery.count())
+    n_records, n_accepted = delivery.count()
+    counts = {"n_records": n_records, "n_accepted": n_accepted, "n_dropped": n_records - n_accepted}
+    write_report(spark, output or new_folder(spark, "delivery"), "bureau_delivery", counts)
     return delivery.accepted
 
 

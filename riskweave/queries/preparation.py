@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.concurrency import map_concurrently
-from riskweave.functions.sql import literal_array
 from riskweave.functions.statistics import SUMMARY
 from riskweave.operators import encoding, missing, profile
 from riskweave.operators.aggregate import aggregate_by_spec
 from riskweave.operators.columns import (
     TEXT,
-    numbered_cells,
     select_by_type,
     to_cells,
     to_mixed_cells,
@@ -36,9 +32,7 @@ from riskweave.sources.schemas import (
     TARGET,
 )
 from riskweave.sources.tables import read_applications, read_table, read_tables, write_table
-from riskweave.storage import checkpoint, join_path, new_folder
-
-log = logging.getLogger(__name__)
+from riskweave.storage import checkpoint, join_path, new_folder, write_report
 
 
 def clean_raw_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -77,10 +71,11 @@ def make_features_finite(spark: SparkSession, folder: str) -> DataFrame:
     return missing.make_finite(features, exclude=applicants.columns)
 
 
-def locate_non_finite(spark: SparkSession, folder: str) -> DataFrame:
-    """Every missing or infinite cell of the bureau credits and their ratios."""
+def locate_non_finite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every missing or infinite cell of the bureau credits and their ratios, with a report."""
     cells = profile.locate_non_finite(_credits_with_ratios(spark, folder), [CREDIT_ID])
-    log.info("All bureau cells are finite: %s", cells.isEmpty())
+    output = output or new_folder(spark, "finiteness")
+    write_report(spark, output, "non_finite", {"all_finite": cells.isEmpty()})
     return cells
 
 
@@ -88,14 +83,15 @@ def imputed_tables(spark: SparkSession, folder: str) -> tuple[FeatureSet, missin
     """Both splits filled with the train means, and those means for use on later rows."""
     train, test = read_applications(spark, folder)
     means = missing.TrainMeans.fit(train, exclude=[APPLICANT_ID, TARGET])
-    log.info("Dropping columns without a finite train value: %s", means.dropped)
     return FeatureSet(means.apply(train), means.apply(test)), means
 
 
 def impute_train_mean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the train means and give the numeric cells of `imputed_tables`, null where dropped."""
     filled, means = imputed_tables(spark, folder)
-    means.save(spark, join_path(output or new_folder(spark, "imputer"), "means.json"))
+    output = output or new_folder(spark, "imputer")
+    means.save(spark, join_path(output, "means.json"))
+    write_report(spark, output, "imputation", {"without_mean": list(means.dropped)})
     both = union_tagged(filled.train, filled.test)
     with_dropped = with_expressions(both, dict.fromkeys(means.dropped, "double(NULL)"))
     return to_cells(with_dropped, [APPLICANT_ID, SPLIT], list(means.means))
@@ -121,18 +117,9 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all applications with indicators for their categories, and list the ones in them."""
     applications = union_tagged(*read_applications(spark, folder))
-    codes = encoding.fit_one_hot_codes(applications)
     output = output or new_folder(spark, "one-hot")
-    written = write_table(codes.apply(applications), output, "applications")
-
-    keys = [APPLICANT_ID, SPLIT]
-    ones = numbered_cells(written, keys, [i.name for i in codes.indicators]).where("value = 1")
-    return ones.selectExpr(
-        *keys,
-        f"{literal_array(i.column for i in codes.indicators)}[position] AS column_name",
-        f"{literal_array(i.category for i in codes.indicators)}[position] AS category",
-        "position AS indicator_index",
-    )
+    write_table(encoding.one_hot_encode(applications), output, "applications")
+    return encoding.indicator_ones(applications, [APPLICANT_ID, SPLIT])
 
 
 def _credits_with_ratios(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.concurrency import map_concurrently
 from riskweave.functions.scalar import nan_to_null
@@ -20,9 +22,9 @@ from riskweave.operators.rows import filter_equals
 from riskweave.sources.csv_files import scan_numbers, write_csv
 from riskweave.sources.feature_sets import versioned_name
 from riskweave.sources.schemas import APPLICANT_ID, MODEL, TARGET, VERSION
-from riskweave.storage import archive_earlier_output, join_path
+from riskweave.storage import archive_earlier_output, join_path, scratch_folder, write_report
 
-MAX_EXPORTED_MODELS = 1000
+_EXPORT = "export"
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,9 @@ class PredictionFiles:
         """Where the scores of the test rows are."""
         return join_path(self.folder, "submissions", versioned_name(self.version, self.model))
 
-    @property
-    def report_path(self) -> str:
-        """Where the model's ROC AUC and settings are."""
-        return join_path(self.folder, "reports", versioned_name(self.version, f"{self.model}.json"))
+    def write_report(self, spark: SparkSession, findings: dict[str, Any]) -> None:
+        """Write the model's measurements and settings."""
+        write_report(spark, self.folder, versioned_name(self.version, self.model), findings)
 
     def write_out_of_fold(self, scores: DataFrame) -> None:
         """Write id, label and `score`, with 0 for a missing score."""
@@ -90,18 +91,22 @@ def export_test(scores: DataFrame, folder: str) -> list[PredictionFiles]:
 def _export(
     scores: DataFrame, folder: str, write: Callable[[PredictionFiles, DataFrame], None]
 ) -> list[PredictionFiles]:
-    """Each model has its own header, and so its own write. Its filter reaches the file scan."""
-    names = scores.select(VERSION, MODEL).distinct().limit(MAX_EXPORTED_MODELS + 1).collect()
-    if len(names) > MAX_EXPORTED_MODELS:
-        raise ValueError(f"over {MAX_EXPORTED_MODELS} models; export one version at a time")
-
-    def export(files: PredictionFiles) -> PredictionFiles:
-        of_version = filter_equals(scores, VERSION, files.version)
-        write(files, filter_equals(of_version, MODEL, files.model))
-        return files
-
-    all_files = [PredictionFiles(folder, version, model) for version, model in names]
-    return map_concurrently(scores.sparkSession, export, all_files)
+    """Each model has its own header, and so its own write, which reads only its own partition."""
+    spark = scores.sparkSession
+    tagged = scores.withColumn(_EXPORT, F.xxhash64(VERSION, MODEL))
+    with scratch_folder(spark) as path:
+        tagged.write.partitionBy(_EXPORT).parquet(path)
+        staged = spark.read.schema(tagged.schema).parquet(path)
+
+        def export(names: Row) -> PredictionFiles:
+            files, rows = PredictionFiles(folder, names[VERSION], names[MODEL]), staged
+            for column, name in names.asDict().items():
+                rows = filter_equals(rows, column, name)
+            write(files, rows)
+            return files
+
+        models = staged.select(_EXPORT, VERSION, MODEL).distinct()
+        return map_concurrently(spark, export, models.toLocalIterator())
 
 
 def _replace(rows: DataFrame, path: str) -> None:

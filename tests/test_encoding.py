@@ -5,6 +5,7 @@ import pytest
 from riskweave.operators.encoding import (
     fit_label_codes,
     fit_one_hot_codes,
+    indicator_ones,
     label_encode,
     one_hot_encode,
 )
@@ -54,6 +55,9 @@ def test_indicators_stay_apart_from_each_other_and_from_existing_columns(spark):
     assert [row[2:].index(1) for row in rows_of(encoded)] == [0, 1, 2, 3]
 
 
-def test_too_many_indicators_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2 categories"):
-        fit_one_hot_codes(texts(spark, ["a", "b", "c"]), max_indicators=2)
+def test_a_large_vocabulary_is_numbered_in_full(spark):
+    table = spark.range(30_000).selectExpr("id", "string(10000 + id % 12000) AS t", "'x' AS a")
+    assert len(fit_one_hot_codes(table).indicators) == 12_001
+    ones = indicator_ones(table, ["id"])
+    assert ones.count() == 60_000
+    assert ones.where("indicator_index != IF(column_name = 'a', 0, 1 + id % 12000)").isEmpty()
