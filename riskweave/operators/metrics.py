@@ -6,8 +6,11 @@ that lacks a class is null. No pair is ever formed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +18,11 @@ from riskweave.functions.scalar import nan_to_null
 from riskweave.functions.sql import quoted
 from riskweave.operators.aggregate import aggregate
 from riskweave.operators.joins import join_lookup
+from riskweave.shipping import ship_with_tasks
 from riskweave.storage import checkpoint
 
+ship_with_tasks(__name__)
+
 SCORE = "score"
 
 # Bins per unit of asinh(log odds). All scores between 0 and 1 fall into some 12,000 bins.
@@ -34,14 +40,18 @@ def roc_auc(df: DataFrame, label: str, score: str = SCORE, by: Sequence[str] = (
     """The exact `auc`, `n_positive` and `n_negative` of each group.
 
     Equal scores are counted first, so ties cannot pile up in a task. The distinct scores are
-    then cut into ranges. Pairs are counted within each range in parallel, and between ranges
-    from the ranges' totals.
+    then cut into ranges. Pairs are counted within each sorted range where it lies, and between
+    ranges from their totals.
     """
     tallies = aggregate(_labelled_scores(df, label, score, by), [*by, "_score"], _CLASS_COUNTS)
-    ranges = tallies.repartitionByRange(*map(quoted, by), "_score").selectExpr(
-        "*", "spark_partition_id() AS _range", "0.5D * n_positive * n_negative AS _wins"
+    order = [*map(quoted, by), "_score"]
+    ranges = (
+        tallies.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(*map(quoted, by), "monotonically_increasing_id() AS _range", *_CLASS_COUNTS)
     )
-    per_range = _merge_in_order(ranges, [*by, "_range"], "_score")
+    totals = ranges.selectExpr("*", "0D AS _wins").schema.toNullable()
+    per_range = ranges.mapInArrow(partial(_reduce_sorted, by), totals)
     return _with_auc(_merge_in_order(per_range, by, "_range"), by)
 
 
@@ -81,6 +91,25 @@ def _labelled_scores(df: DataFrame, label: str, score: str, by: Sequence[str]) -
     )
 
 
+def _reduce_sorted(
+    by: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each group in a batch of sorted tallies, the totals and the pairs won within."""
+    for batch in batches:
+        is_first = np.arange(len(batch)) == 0
+        for column in by:
+            codes = batch[column].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            is_first[1:] |= codes[1:] != codes[:-1]
+        starts = np.flatnonzero(is_first)
+        positive, negative = (batch[count].to_numpy() for count in _CLASS_COUNTS)
+        lower = np.cumsum(negative) - negative
+        wins = positive * (lower - lower[starts][np.cumsum(is_first) - 1] + negative / 2)
+        totals = batch.select([*by, "_range"]).take(starts)
+        for name, values in zip([*_CLASS_COUNTS, "_wins"], (positive, negative, wins), strict=True):
+            totals = totals.append_column(name, pa.array(np.add.reduceat(values, starts)))
+        yield totals
+
+
 def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str, **extra: str) -> DataFrame:
     """Combine disjoint score intervals: a positive also beats every negative of a lower one."""
     lower = (
