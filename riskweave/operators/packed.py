@@ -7,7 +7,7 @@ copied as one block of memory.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -33,11 +33,13 @@ class PackedTable:
         rows: The array, and beside it the columns that are not in it.
         packed: The name and type of each element.
         columns: The names of all columns, in table order.
+        blocks: For a table that was put together from named parts, the columns of each.
     """
 
     rows: DataFrame
     packed: Sequence[StructField]
     columns: Sequence[str]
+    blocks: Mapping[str, Sequence[str]] | None = None
 
     @classmethod
     def of(cls, df: DataFrame, loose: Collection[str]) -> PackedTable:

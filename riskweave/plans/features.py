@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.concurrency import map_concurrently
-from riskweave.operators.columns import project_columns
-from riskweave.operators.encoding import fit_one_hot_codes
+from riskweave.operators.columns import FLOAT, INTEGER, TEXT, kind_of, project_columns
+from riskweave.operators.encoding import Indicator, fit_one_hot_codes
 from riskweave.operators.missing import MAX_MISSING_SHARE
 from riskweave.operators.packed import PackedTable
 from riskweave.operators.rollup import Preparation, roll_up_parts
 from riskweave.operators.rows import SPLIT, split_tagged, union_tagged
-from riskweave.plans.recipes import APPLICANTS, FEATURE_VERSIONS, FULL_RECIPE, Recipe
+from riskweave.plans.recipes import (
+    APPLICANTS,
+    APPLICATION_BLOCK_NAME,
+    BLOCK_NAMES,
+    FEATURE_VERSIONS,
+    FULL_RECIPE,
+    Recipe,
+)
 from riskweave.sources.feature_sets import (
     NOT_FEATURES,
     FeatureSet,
@@ -38,18 +46,38 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class BuildReport:
-    """What a feature set holds. It is stored beside the set as `<version>-features.json`.
+class BlockReport:
+    """One source's columns in a feature set. The kept ones are counted by their matrix type."""
 
-    Attributes:
-        indicator_titles: For each indicator's file header, its column and unchanged category.
-    """
+    name: str
+    dropped: Sequence[str]
+    kept: Sequence[str]
+    n_integer: int
+    n_float: int
+    n_text: int
+
+
+@dataclass(frozen=True)
+class BuildReport:
+    """What a feature set holds. It is stored beside the set as `<version>-features.json`."""
 
     version: str
     n_rows: int
     n_columns: int
     dropped_columns: Sequence[str]
-    indicator_titles: Mapping[str, str]
+    indicators: Sequence[Indicator]
+    blocks: Sequence[BlockReport]
+
+    @property
+    def indicator_titles(self) -> dict[str, str]:
+        """For each indicator's file header, its column and unchanged category."""
+        return {indicator.name: indicator.title for indicator in self.indicators}
+
+    @property
+    def block_names(self) -> dict[str, str]:
+        """The block that each column of the set comes from."""
+        names = {column: block.name for block in self.blocks for column in block.kept}
+        return names | {indicator.name: names[indicator.column] for indicator in self.indicators}
 
 
 def application_features(
@@ -81,8 +109,13 @@ def feature_matrix(
         lambda: [application_features(train, test, recipe.applicants)],
         *(partial(roll_up_parts, block, tables) for block in recipe.blocks),
     ]
-    applicants, *blocks = chain.from_iterable(map_concurrently(train.sparkSession, pack, planners))
-    return applicants.attach(blocks, APPLICANT_ID)
+    planned = map_concurrently(train.sparkSession, pack, planners)
+    applicants, *histories = chain.from_iterable(planned)
+    blocks = {APPLICATION_BLOCK_NAME: applicants.columns}
+    for block, parts in zip(recipe.blocks, planned[1:], strict=True):
+        columns = [field.name for part in parts for field in part.packed]
+        blocks[BLOCK_NAMES.get(block.table, block.prefix)] = columns
+    return replace(applicants.attach(histories, APPLICANT_ID), blocks=blocks)
 
 
 def compute_feature_sets(
@@ -148,11 +181,17 @@ def _cut_version(
     included = list(filter(spec.includes, matrix.columns))
     dropped = sorted(sparse.intersection(included)) if spec.prune else []
     table = matrix.unpack([column for column in included if column not in dropped])
+    kinds = {field.name: kind_of(field.dataType) for field in table.schema}
+    blocks = []
+    for name, columns in matrix.blocks.items():
+        kept = [column for column in columns if column in kinds]
+        counts = Counter(kinds[column] for column in kept)
+        lost = sorted(set(columns).intersection(dropped))
+        blocks.append(BlockReport(name, lost, kept, counts[INTEGER], counts[FLOAT], counts[TEXT]))
+
     codes = fit_one_hot_codes(table)
     table = codes.apply(table)
-
-    titles = {indicator.name: indicator.title for indicator in codes.indicators}
-    report = BuildReport(version, n_rows, len(table.columns), dropped, titles)
+    report = BuildReport(version, n_rows, len(table.columns), dropped, codes.indicators, blocks)
     log.info("Feature set %s has %d rows and %d columns", version, n_rows, report.n_columns)
     log.info("Feature set %s drops %d sparse columns: %s", version, len(dropped), dropped)
     return FeatureSet(*split_tagged(table, TARGET if spec.prune else None)), report

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.functions.sql import literal_array
 from riskweave.operators.columns import to_cells, union_named, with_expressions
+from riskweave.operators.drift import distribution_drift
 from riskweave.operators.missing import sparse_in_either
 from riskweave.operators.profile import profile_values
 from riskweave.operators.rollup import HistoryBlock, roll_up
-from riskweave.operators.rows import SPLIT
+from riskweave.operators.rows import SPLIT, small_table
 from riskweave.plans import features, recipes
 from riskweave.sources.feature_sets import NOT_FEATURES, load_feature_set
-from riskweave.sources.schemas import APPLICANT_ID, RAW_TABLES, VERSION
+from riskweave.sources.schemas import APPLICANT_ID, RAW_TABLES, TARGET, VERSION
 from riskweave.sources.tables import read_applications, read_tables
 from riskweave.storage import new_folder
 
@@ -112,6 +113,29 @@ def sparse_features_by_split(spark: SparkSession, folder: str, version: str = "1
     return sparse_in_either(*(split.drop(*NOT_FEATURES) for split in feature_set.splits.values()))
 
 
+def feature_build_report(
+    spark: SparkSession, folder: str, output: str | None = None, version: str = "1.4"
+) -> DataFrame:
+    """Write a feature set with its report, and account for its width block by block."""
+    built = features.build_features(spark, folder, output or new_folder(spark, "features"), version)
+    rows, n_columns = [], 0
+    for number, block in enumerate(built.blocks, start=1):
+        n_columns += (n_added := len(block.dropped) + len(block.kept))
+        dropped = (len(block.dropped), ",".join(block.dropped))
+        kept = (len(block.kept), block.n_integer, block.n_float, block.n_text)
+        rows.append((number, block.name, built.n_rows, n_added, n_columns, *dropped, *kept))
+    schema = """step_no int, block string, n_rows bigint, n_added int, n_columns int, n_dropped int,
+        dropped_columns string, n_kept int, n_integer int, n_float int, n_text int"""
+    return small_table(spark, rows, schema)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the train and test distributions of each feature of the matrix are."""
+    matrix = features.feature_matrix(read_tables(spark, folder, RAW_TABLES))
+    drift = distribution_drift(matrix.rows, [field.name for field in matrix.packed])
+    return drift.where(drift.column_name != TARGET)
+
+
 def _build_and_profile(
     spark: SparkSession, folder: str, output: str | None, versions: Sequence[str]
 ) -> dict[str, DataFrame]:
