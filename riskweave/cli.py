@@ -12,15 +12,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.models.catalog import BASE_MODELS, MODELS, configure
+from riskweave.operators.rows import split_tagged
 from riskweave.operators.sampling import DEFAULT_SEED
 from riskweave.plans.features import build_feature_sets
+from riskweave.plans.maintenance import ingest_raw_tables
 from riskweave.plans.recipes import FEATURE_VERSIONS
+from riskweave.plans.saved_stack import SavedStack
 from riskweave.plans.stacking import BaseScores, stack_models
 from riskweave.plans.training import compare_feature_versions, train_models
 from riskweave.plans.workflow import raw_to_stacked_scores
 from riskweave.queries.profiles import explore_raw_tables
 from riskweave.queries.selection import sample_raw_tables
 from riskweave.session import get_session
+from riskweave.sources.predictions import PredictionFiles
 from riskweave.sources.schemas import RAW_TABLES
 from riskweave.sources.tables import read_tables
 
@@ -36,6 +40,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(get_session(), arguments)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store raw CSV tables as typed Parquet, and show their control totals."""
+    _show(ingest_raw_tables(spark, args.tables, args.work))
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the type, gaps and categories of every raw column."""
     _show(explore_raw_tables(spark, args.tables).orderBy("table_name", "missing_rank"))
@@ -68,6 +77,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit features, models and stacker on the train applications, and save them."""
+    tables = read_tables(spark, args.tables, RAW_TABLES)
+    stack = SavedStack.fit(tables, args.version, args.models, _settings(args), args.seed)
+    stack.save(spark, args.work)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the test applications' scores from a saved stack, without training."""
+    stack = SavedStack.load(spark, args.work, args.version)
+    _, scores = split_tagged(stack.score(read_tables(spark, args.tables, RAW_TABLES)))
+    PredictionFiles(args.work, args.version, "saved_stack").write_test(scores)
+
+
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the ROC AUC that one model reaches on each feature version."""
     spec = configure(args.model, _settings(args).get(args.model), args.seed)
@@ -129,12 +152,15 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "seed": {"type": int, "default": DEFAULT_SEED},
 }
 _COMMANDS = {
+    "ingest": (_ingest, ["tables", "work"]),
     "explore": (_explore, ["tables"]),
     "sample": (_sample, ["tables", "work", "size", "seed"]),
     "build-features": (_build_features, ["tables", "work", "versions"]),
     "train": (_train, ["work", "version", "models", "set", "seed"]),
     "stack": (_stack, ["work", "version", "models"]),
     "run": (_run, ["tables", "work", "version", "models", "set", "seed"]),
+    "fit": (_fit, ["tables", "work", "version", "models", "set", "seed"]),
+    "score": (_score, ["tables", "work", "version"]),
     "compare": (_compare, ["tables", "versions", "model", "set", "seed"]),
     "query": (_query, ["name", "tables", "save"]),
 }

@@ -6,18 +6,21 @@ within a class, as an imputed one easily is, the rounding error of that shows in
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskweave.functions.sql import json_literal
 from riskweave.models.classifiers import probability
 from riskweave.models.inputs import FEATURES, LABEL
+from riskweave.operators.folds import FOLD
 from riskweave.operators.metrics import SCORE
 
 # Every variance is raised by this share of the largest variance of a feature over both classes.
@@ -28,23 +31,41 @@ class GaussianBayes(Estimator):
     """Measures the share, feature means and population variances of both classes in one pass."""
 
     def _fit(self, dataset: DataFrame) -> GaussianBayesModel:
-        summary = Summarizer.metrics("count", "mean", "variance").summary(F.col(FEATURES))
-        by_label = dict(dataset.groupBy(LABEL).agg(summary).collect())
-        classes = [by_label[0], by_label[1]]
-        counts = np.array([[each["count"]] for each in classes], dtype=float)
-        means = np.array([each["mean"].toArray() for each in classes])
-        variances = np.array([each["variance"].toArray() for each in classes]) * (1 - 1 / counts)
+        return _from_moments(_moments(dataset, []))
+
+    def fit_folds(self, rows: DataFrame, folds: Iterable[int]) -> list[GaussianBayesModel]:
+        """The models without each of the given folds, all from the same single pass."""
+        parts = _moments(rows, [FOLD])
+        return [_from_moments([part for part in parts if part[FOLD] != fold]) for fold in folds]
+
+
+def _moments(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col(FEATURES))
+    return sorted(rows.groupBy(*keys, LABEL).agg(summary.alias("moments")).collect())
+
 
-        shares = counts / counts.sum()
-        overall = (shares * variances).sum(axis=0) + shares.prod() * (means[1] - means[0]) ** 2
-        # If all features are constant, any common variance leaves the class shares as the score.
-        variances += VARIANCE_SMOOTHING * overall.max(initial=0.0) or 1.0
-        offset = np.log(counts[1, 0] / counts[0, 0]) + np.log(variances[0] / variances[1]).sum() / 2
+def _pooled(parts: Iterable[Row]) -> tuple[float, np.ndarray, np.ndarray]:
+    """The count, means and population variances of the rows of several parts together."""
+    counts, means, variances = zip(*(part.moments for part in parts), strict=True)
+    means, variances = (np.array([v.toArray() for v in vectors]) for vectors in (means, variances))
+    counts = np.array(counts, dtype=float)[:, None]
+    # Measured from the first part's mean, a feature that is constant keeps a variance of 0.
+    mean = means[0] + (counts * (means - means[0])).sum(axis=0) / counts.sum()
+    squares = ((counts - 1) * variances + counts * (means - mean) ** 2).sum(axis=0)
+    return counts.sum(), mean, squares / counts.sum()
 
-        model = GaussianBayesModel()
-        model.set(model.offset, float(offset))
-        model.set(model.normals, np.stack([means.T, variances.T], axis=2).tolist())
-        return model
+
+def _from_moments(parts: Sequence[Row]) -> GaussianBayesModel:
+    classes = [_pooled(part for part in parts if part[LABEL] == label) for label in (0, 1)]
+    counts, means, variances = map(np.array, zip(*classes, strict=True))
+    # If all features are constant, any common variance leaves the class shares as the score.
+    variances += VARIANCE_SMOOTHING * _pooled(parts)[2].max(initial=0.0) or 1.0
+    offset = np.log(counts[1] / counts[0]) + np.log(variances[0] / variances[1]).sum() / 2
+
+    model = GaussianBayesModel()
+    model.set(model.offset, float(offset))
+    model.set(model.normals, np.stack([means.T, variances.T], axis=2).tolist())
+    return model
 
 
 class GaussianBayesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -53,14 +74,17 @@ class GaussianBayesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     offset = Param(Params._dummy(), "offset", "the part of the log odds that all rows share")
     normals = Param(Params._dummy(), "normals", "mean and variance per feature and class")
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def formula(self) -> Column:
         normals = json_literal(self.getOrDefault(self.normals), "array<array<array<double>>>")
         evidence = F.zip_with(
             vector_to_array(FEATURES),
             F.expr(normals),
             lambda x, by_class: _surprise(x, by_class[0]) - _surprise(x, by_class[1]),
         )
-        return dataset.withColumn(SCORE, probability(self.getOrDefault(self.offset), evidence))
+        return probability(self.getOrDefault(self.offset), evidence)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(SCORE, self.formula())
 
 
 def _surprise(x: Column, normal: Column) -> Column:

@@ -1,28 +1,35 @@
-"""MLlib's gradient-boosted trees, stopped early on validation ROC AUC."""
+"""Gradient boosting on MLlib's regression trees, stopped when the validation ROC AUC stalls.
+
+Each round adds one tree that is fitted to the Newton step of the log loss, starting from the rows'
+log odds under the trees so far. No tree is ever grown twice, and every round is measured once.
+"""
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.sql import json_literal, quoted
 from riskweave.models.classifiers import probability
 from riskweave.models.inputs import FEATURES, ID, LABEL
+from riskweave.models.trees import Tree, read_trees, running_margins
+from riskweave.operators.columns import union_named
 from riskweave.operators.metrics import SCORE, roc_auc
 from riskweave.operators.oversampling import oversample_minority
 from riskweave.operators.sampling import DEFAULT_SEED, uniform
 from riskweave.storage import checkpoint
 
 MAX_ROUNDS = 10_000
+PATIENCE, LIMIT = "patience", "limit"
 
-# With hundreds of features, an exact neighbour search would compare nearly all pairs.
-_NEIGHBOUR_SLACK = 4.0
+_TRAIN, _VALIDATION = "train", "validation"
+_ROUNDS_PER_MEASUREMENT = 256
+_MIN_CURVATURE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -30,18 +37,24 @@ class BoostedTrees:
     """A boosted model that predicts with its best round.
 
     Attributes:
-        aucs: The validation ROC AUC after each round, up to the round at which it stopped.
-        best_round: The first round, counted from 1, with the highest of them.
+        offset: The log odds before the first tree.
+        trees: One per round, up to the round at which it stopped.
+        aucs: The validation ROC AUC after each of these rounds.
+        train_aucs: The same on the fitting rows, or nothing if it was not measured.
+        best_round: The first round, counted from 1, with the highest validation AUC.
+        stopped_by: `PATIENCE` or `LIMIT`.
     """
 
-    ensemble: GBTClassificationModel
+    offset: float
+    trees: Sequence[Tree]
     aucs: Sequence[float | None]
+    train_aucs: Sequence[float | None]
     best_round: int
+    stopped_by: str
 
     def transform(self, dataset: DataFrame) -> DataFrame:
         """Add `score`, from the trees up to the best round."""
-        score = probability(0.0, F.slice("_steps", 1, self.best_round))
-        return _with_steps(self.ensemble, dataset).withColumn(SCORE, score).drop("_steps")
+        return dataset.withColumn(SCORE, _probability(self.offset, self.trees[: self.best_round]))
 
 
 @dataclass(frozen=True)
@@ -49,6 +62,9 @@ class Boosting:
     """Settings of gradient boosting with early stopping.
 
     Attributes:
+        min_gain: The least gain of a split, summed over a root's rows. MLlib holds the gain per
+            weight against its bound, so a smaller node needs its share of this.
+        l2: The penalty on a leaf's squared value.
         row_share: The share of the rows that each tree is grown on.
         column_share: The share of the features that each split tries.
         positive_weight: The weight of a row with label 1.
@@ -56,11 +72,17 @@ class Boosting:
         holdout_share: The share of the fitting rows that `fit` holds out to measure the AUC.
         oversample: Whether synthetic rows balance the classes that the trees are grown on.
         bins: The most candidate intervals per feature.
+        trees_per_pass: Consecutive trees that are grown from the same gradients, each on its own
+            sample, in the same passes over the rows. At a low learning rate the gradients hardly
+            change from round to round. Keep its product with the rate at 0.5 or less.
+        measure_train: Whether the AUC of the fitting rows is measured too.
     """
 
     learning_rate: float = 0.1
     max_depth: int = 4
     min_leaf_rows: int = 20
+    min_gain: float = 0.0
+    l2: float = 1.0
     row_share: float = 1.0
     column_share: float = 1.0
     positive_weight: float = 1.0
@@ -68,12 +90,16 @@ class Boosting:
     patience: int = 50
     holdout_share: float = 0.2
     oversample: bool = False
-    bins: int = 16
+    bins: int = 32
+    trees_per_pass: int = 1
+    measure_train: bool = True
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if not 1 <= self.round_limit <= MAX_ROUNDS or self.patience < 1:
-            raise ValueError(f"round_limit must be 1 to {MAX_ROUNDS} and patience at least 1")
+        if not 1 <= self.round_limit <= MAX_ROUNDS or min(self.patience, self.trees_per_pass) < 1:
+            raise ValueError(
+                f"round_limit must be 1 to {MAX_ROUNDS}, patience and trees_per_pass at least 1"
+            )
 
     def fit(self, dataset: DataFrame) -> BoostedTrees:
         """Boost, and stop on a holdout from these rows, never on the rows that will be scored."""
@@ -83,42 +109,59 @@ class Boosting:
     def fit_and_stop(self, train: DataFrame, validation: DataFrame) -> BoostedTrees:
         """Boost on `train` until the AUC on `validation` stalls or the round limit is reached.
 
-        MLlib can neither stop on AUC nor add trees to a model. So the rounds are doubled until
-        the stop lies among them. With a fixed seed, a longer run begins with the same trees.
+        Nothing can stop it sooner than `patience` rounds after the best so far, so the new rounds
+        are only measured there, all in one job.
         """
-        if self.oversample:
-            train = self._balanced(train)
-        weighted = train.selectExpr("*", f"IF({LABEL} = 1, {self.positive_weight}D, 1D) AS _weight")
-        rounds = min(2 * self.patience, self.round_limit)
-        while True:
-            ensemble = self._booster(rounds).fit(weighted)
-            aucs = auc_by_round(ensemble, validation)
-            best, last = stopping_point(aucs, self.patience)
-            if last - best == self.patience or rounds == self.round_limit:
-                return BoostedTrees(ensemble, aucs[:last], best)
-            rounds = min(2 * rounds, self.round_limit)
-
-    def _booster(self, rounds: int) -> GBTClassifier:
-        return GBTClassifier(
-            maxIter=rounds,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.column_share)),
-            maxBins=self.bins,
-            seed=self.seed,
-            weightCol="_weight",
-            leafCol="_leaves",
+        watched = {_VALIDATION: validation} | ({_TRAIN: train} if self.measure_train else {})
+        fitting = self._balanced(train) if self.oversample else train
+        n_positive, n_rows = fitting.agg(F.count_if(F.col(LABEL) == 1), F.count("*")).first()
+        offset = math.log((self.positive_weight * n_positive + 0.5) / (n_rows - n_positive + 0.5))
+
+        trees: list[Tree] = []
+        curves: dict[str, list[float | None]] = {_TRAIN: [], _VALIDATION: []}
+        best = last = 1
+        while (measured := len(trees)) < (end := min(best + self.patience, self.round_limit)):
+            while len(trees) < min(end, measured + _ROUNDS_PER_MEASUREMENT):
+                trees += self._grow(fitting, offset, trees)
+            for name, aucs in _auc_by_round(offset, trees, len(trees) - measured, watched).items():
+                curves[name] += aucs
+            best, last = stopping_point(curves[_VALIDATION], self.patience)
+        aucs, train_aucs = curves[_VALIDATION][:last], curves[_TRAIN][:last]
+        stopped_by = PATIENCE if last - best == self.patience else LIMIT
+        return BoostedTrees(offset, trees[:last], aucs, train_aucs, best, stopped_by)
+
+    def _grow(self, fitting: DataFrame, offset: float, trees: Sequence[Tree]) -> list[Tree]:
+        """The next trees. Their input comes from the stored rows alone, so lineage stays short."""
+        score, label = F.col(SCORE), F.col(LABEL)
+        curvature = F.greatest(score * (1 - score), F.lit(_MIN_CURVATURE))
+        weight = curvature * F.when(label == 1, self.positive_weight).otherwise(1.0)
+        steps = fitting.withColumn(SCORE, _probability(offset, trees)).select(
+            FEATURES, ((label - score) / curvature).alias(LABEL), weight.alias("weight")
         )
+        try:
+            (total_weight,) = steps.persist().agg(F.sum("weight")).first()
+            forest = RandomForestRegressor(
+                numTrees=min(self.trees_per_pass, self.round_limit - len(trees)),
+                maxDepth=self.max_depth,
+                minInstancesPerNode=self.min_leaf_rows,
+                minInfoGain=self.min_gain / (self.row_share * total_weight),
+                bootstrap=False,
+                subsamplingRate=self.row_share,
+                featureSubsetStrategy=str(float(self.column_share)),
+                maxBins=self.bins,
+                seed=self.seed + len(trees),
+                weightCol="weight",
+            ).fit(steps)
+        finally:
+            steps.unpersist()
+        return read_trees(fitting.sparkSession, forest, self.learning_rate, self.l2)
 
     def _balanced(self, train: DataFrame) -> DataFrame:
         real = train.select(ID, LABEL, FEATURES)
         points = real.withColumn(FEATURES, vector_to_array(FEATURES))
-        synthetic = oversample_minority(
-            points, ID, LABEL, FEATURES, seed=self.seed, slack=_NEIGHBOUR_SLACK
-        ).select("draw", F.lit(1), array_to_vector(FEATURES))
-        mixed = real.union(synthetic).repartition(train.rdd.getNumPartitions(), ID)
+        synthetic = oversample_minority(points, ID, LABEL, FEATURES, seed=self.seed)
+        mixed = real.union(synthetic.select("draw", F.lit(1), array_to_vector(FEATURES)))
+        mixed = mixed.repartition(train.rdd.getNumPartitions(), ID)
         return checkpoint(mixed.sortWithinPartitions(ID, LABEL, FEATURES))
 
 
@@ -133,32 +176,16 @@ def stopping_point(aucs: Sequence[float | None], patience: int) -> tuple[int, in
     return best, len(aucs)
 
 
-def auc_by_round(ensemble: GBTClassificationModel, validation: DataFrame) -> list[float | None]:
-    """The exact ROC AUC of the first 1, 2, ... trees, from one pass of the rows through them."""
-    steps = _with_steps(ensemble, validation).select(ID, LABEL, "_steps").repartition(ID)
-    so_far = Window.partitionBy(ID).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    margins = steps.selectExpr(ID, LABEL, "posexplode_outer(_steps) AS (tree, step)").withColumn(
-        "margin", F.sum("step").over(so_far)
-    )
-    aucs = {row.tree: row.auc for row in roc_auc(margins, LABEL, "margin", ["tree"]).collect()}
-    return [aucs.get(tree) for tree in range(ensemble.getNumTrees)]
-
-
-def _with_steps(ensemble: GBTClassificationModel, df: DataFrame) -> DataFrame:
-    """Add `_steps`, each tree's contribution to the row's log odds."""
-    table = F.expr(json_literal(_leaf_steps(ensemble), "array<array<double>>"))
-    steps = F.zip_with(table, vector_to_array("_leaves"), lambda tree, leaf: tree[leaf.cast("int")])
-    return ensemble.transform(df).select(*map(quoted, df.columns), steps.alias("_steps"))
+def _probability(offset: float, trees: Sequence[Tree]) -> Column:
+    return probability(0.0, running_margins(offset, trees, 1) if trees else F.array(F.lit(offset)))
 
 
-def _leaf_steps(ensemble: GBTClassificationModel) -> list[list[float]]:
-    """Each tree's leaf values in log odds, which are twice MLlib's margin.
-
-    PySpark shows them only in the model's description, which lists the leaves in the order of
-    their indices and at full precision.
-    """
-    trees = re.split(r"^\s*Tree \d+ ", ensemble.toDebugString, flags=re.MULTILINE)[1:]
-    return [
-        [2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, ensemble.treeWeights, strict=True)
-    ]
+def _auc_by_round(
+    offset: float, trees: Sequence[Tree], count: int, watched: dict[str, DataFrame]
+) -> dict[str, list[float | None]]:
+    """The exact ROC AUC of each set of rows after each of the last `count` rounds."""
+    rows = union_named({name: df.select(LABEL, FEATURES) for name, df in watched.items()}, "rows")
+    margins = F.posexplode_outer(running_margins(offset, trees, count)).alias("number", SCORE)
+    measured = roc_auc(rows.select("rows", LABEL, margins), LABEL, by=["rows", "number"])
+    aucs = {(row.rows, row.number): row.auc for row in measured.collect()}
+    return {name: [aucs.get((name, number)) for number in range(count)] for name in watched}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
@@ -10,13 +10,18 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from riskweave.concurrency import map_concurrently
 from riskweave.models.bayes import GaussianBayes
 from riskweave.models.boosting import Boosting
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic
 from riskweave.models.inputs import Fill, MeanFill, extreme_filled, zero_filled
+from riskweave.operators.folds import FOLD
 from riskweave.operators.metrics import SCORE
 from riskweave.operators.sampling import DEFAULT_SEED
 
+# MLlib allows up to 30. A tree then outgrows the memory of a single machine on large tables.
+FOREST_DEPTH = 12
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -29,9 +34,9 @@ class Forest:
 
     trees: int = 100
     bootstrap: bool = True
-    max_depth: int = 8
-    min_leaf_rows: int = 20
-    bins: int = 16
+    max_depth: int = FOREST_DEPTH
+    min_leaf_rows: int = 1
+    bins: int = 32
     fill_means: bool = False
     seed: int = DEFAULT_SEED
 
@@ -64,6 +69,13 @@ class NaiveBayes:
         """Measure priors, means and variances in one pass."""
         return _after_mean_fill(GaussianBayes(), self.fill_means).fit(dataset)
 
+    def fit_folds(self, rows: DataFrame, folds: Sequence[int]) -> list[FittedModel]:
+        """The models without each fold. They share one pass unless each has its own fill."""
+        if not self.fill_means:
+            return GaussianBayes().fit_folds(rows, folds)
+        others = [rows.where(rows[FOLD] != fold) for fold in folds]
+        return map_concurrently(rows.sparkSession, self.fit, others)
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -78,9 +90,12 @@ _DEEP_BOOSTING = Boosting(
     learning_rate=0.02,
     max_depth=5,
     min_leaf_rows=158,
+    min_gain=0.0222415,
+    l2=0.0735294,
     row_share=0.8715623,
     column_share=0.9497036,
     patience=200,
+    trees_per_pass=25,
 )
 _WEIGHTED_BOOSTING = Boosting(
     learning_rate=0.1,
@@ -90,6 +105,7 @@ _WEIGHTED_BOOSTING = Boosting(
     column_share=0.8,
     positive_weight=2.5,
     patience=50,
+    trees_per_pass=5,
 )
 
 MODELS = {

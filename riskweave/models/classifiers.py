@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
+import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.sql import json_literal, quoted
 from riskweave.models.inputs import FEATURES, LABEL
+from riskweave.models.newton import log_loss_terms
 from riskweave.operators.aggregate import aggregate
 from riskweave.operators.joins import Lookup
 from riskweave.operators.metrics import SCORE
 
+# Keeps a Hessian solvable where large features repeat each other to within rounding.
+_RIDGE = 1e-13
+
 
 class FittedModel(Protocol):
     """Anything that scores rows, as MLlib's classification models do."""
@@ -27,6 +31,14 @@ class FittedModel(Protocol):
         """Add the vector `probability`, or `score`, the probability of label 1."""
 
 
+@runtime_checkable
+class FormulaModel(Protocol):
+    """A model that is a plain expression, so that one scan can apply a different one per row."""
+
+    def formula(self) -> Column:
+        """The probability of label 1."""
+
+
 class Classifier(Protocol):
     """Anything that learns from rows with an `id` and a `label`, such as an MLlib `Pipeline`."""
 
@@ -55,8 +67,11 @@ class ConstantModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self.set(self.constant, float(constant))
 
+    def formula(self) -> Column:
+        return F.lit(self.getOrDefault(self.constant))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(SCORE, F.lit(self.getOrDefault(self.constant)))
+        return dataset.withColumn(SCORE, self.formula())
 
 
 @dataclass(frozen=True)
@@ -64,40 +79,67 @@ class PenalisedLogistic:
     """Logistic regression that minimises summed log loss plus `|weights|² / (2 c)`.
 
     The penalty applies to the weights of the unscaled features, and not to the intercept.
+
+    Attributes:
+        tolerance: The fit ends when a further step promises less than this share of the loss.
     """
 
     c: float = 1.0
-    max_iterations: int = 100
-    tolerance: float = 1e-6
+    tolerance: float = 1e-11
 
     def fit(self, dataset: DataFrame) -> LogisticModel:
-        """Fit with MLlib, whose loss is a mean, so the penalty is divided by the row count."""
-        fitted = LogisticRegression(
-            family="binomial",
-            regParam=1 / (self.c * dataset.count()),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(dataset)
-        return LogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+        """Take Newton steps, halving any that does not gain, with one pass over the rows each.
+
+        Their number does not depend on the features' scales. A quasi-Newton method, like MLlib's,
+        needs thousands of passes when the scales, and so the penalties, are far apart.
+        """
+        penalties = np.append(0.0, np.full(len(dataset.select(FEATURES).first()[0]), 1 / self.c))
+        point, step, least, n_passes = np.zeros_like(penalties), 0.0, np.inf, 0
+        while True:
+            tried, n_passes = point - step, n_passes + 1
+            loss, gradient, hessian = log_loss_terms(dataset, tried)
+            if not np.isfinite(hessian).all():
+                raise ValueError("the features are too large for a linear model")
+            if (loss := loss + penalties @ tried**2 / 2) < least:
+                point, least, gradient = tried, loss, gradient + penalties * tried
+                step = _solve(hessian + np.diag(penalties), gradient)
+                promised = gap = gradient @ step / 2
+            else:
+                step, promised = step / 2, promised / 2
+            if promised <= self.tolerance * max(least, 1):
+                intercept, *weights = (point - step).tolist()
+                return LogisticModel(intercept, weights, n_passes, float(gap))
+
+
+def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    scale = 1 / np.sqrt(np.diag(hessian))
+    balanced = hessian * scale * scale[:, None] + _RIDGE * np.eye(len(scale))
+    return scale * np.linalg.solve(balanced, scale * gradient)
 
 
 @dataclass(frozen=True)
 class LogisticModel:
     """The terms of a logistic regression.
 
-    MLlib's model drags its training summary, and with it the session, into every scoring task.
-    In Spark 4.1 that fails as soon as anything in the session has used an `Observation`.
+    Attributes:
+        n_passes: How often the fit read the rows.
+        loss_gap: How far, by Newton's estimate, its summed loss is above the minimum.
     """
 
     intercept: float
     weights: list[float]
+    n_passes: int
+    loss_gap: float
 
-    def transform(self, dataset: DataFrame) -> DataFrame:
-        """Add `score`."""
+    def formula(self) -> Column:
+        """The probability of label 1."""
         weights = F.expr(json_literal(self.weights, "array<double>"))
         terms = F.zip_with(vector_to_array(FEATURES), weights, lambda x, weight: x * weight)
-        return dataset.withColumn(SCORE, probability(self.intercept, terms))
+        return probability(self.intercept, terms)
+
+    def transform(self, dataset: DataFrame) -> DataFrame:
+        """Add `score`."""
+        return dataset.withColumn(SCORE, self.formula())
 
 
 @dataclass(frozen=True)

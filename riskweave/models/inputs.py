@@ -44,6 +44,15 @@ def extreme_filled(df: DataFrame) -> DataFrame:
     return _with_vector(df, f"transform({VALUES}, x -> {filled})")
 
 
+# The fills by the names under which saved models refer to them.
+FILLS = {"zero": zero_filled, "extreme": extreme_filled}
+
+
+def filled(df: DataFrame, fill: Fill | None) -> DataFrame:
+    """The rows with `features` in the place of `values`, or unchanged if there is no fill."""
+    return df if fill is None else fill(df).drop(VALUES)
+
+
 class MeanFill(Estimator):
     """Learns each feature's finite mean. As a `Pipeline` stage, it sees the fitting rows only."""
 

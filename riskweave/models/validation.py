@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from riskweave.concurrency import map_concurrently
 from riskweave.functions.sql import quoted
-from riskweave.models.classifiers import Classifier, ConstantModel, FittedModel, predict
+from riskweave.models.classifiers import (
+    Classifier,
+    ConstantModel,
+    FittedModel,
+    FormulaModel,
+    predict,
+)
 from riskweave.models.inputs import ID, LABEL
 from riskweave.operators.columns import union_all
 from riskweave.operators.folds import FOLD, N_FOLDS, fold_by_id
@@ -27,7 +33,7 @@ _NUMBERS_PER_PARTITION = 2**24
 
 @dataclass(frozen=True)
 class Folds:
-    """Stored train rows with `id`, `label` and `fold`, ready for any number of classifiers.
+    """Train rows with `id`, `label` and `fold`, ready for any number of classifiers.
 
     Attributes:
         key: The id's name in the input, which it has again in the results.
@@ -45,10 +51,12 @@ class Folds:
     def of(cls, train: DataFrame, key: str, label: str, k: int = N_FOLDS) -> Folds:
         """Cut the rows into k contiguous folds by ascending key.
 
+        Only ids and labels are read here. `laid_out` stores the rows in their final form.
+
         Raises:
             ValueError: If a label is neither 0 nor 1.
         """
-        rows = checkpoint(train.withColumnsRenamed({key: ID, label: LABEL}))
+        rows = train.withColumnsRenamed({key: ID, label: LABEL})
         labels = checkpoint(rows.select(ID, LABEL))
         fold = fold_by_id(labels, ID, k)
         valid_label = F.expr(f"IF({LABEL} IN (0, 1), {LABEL}, NULL)")
@@ -110,20 +118,31 @@ def lay_out(rows: DataFrame, n_rows: int, width: int) -> DataFrame:
 
 
 def fit_fold_models(classifier: Classifier, folds: Folds) -> list[FittedModel]:
-    """Fit one model per fold on the other folds' rows, all at the same time."""
+    """Fit one model per fold on the other folds' rows, all at the same time.
+
+    A classifier that can share work between the folds offers `fit_folds(rows, folds)`.
+    """
 
     def fit(fold: int) -> FittedModel:
-        classes = folds.fitting_classes(fold)
-        if len(classes) < 2:
-            return ConstantModel(*classes)
         own_copy = classifier.copy() if isinstance(classifier, Estimator) else classifier
         return own_copy.fit(folds.rows.where(f"{FOLD} != {fold}").drop(FOLD))
 
-    return map_concurrently(folds.rows.sparkSession, fit, range(folds.k))
+    mixed = [fold for fold in range(folds.k) if len(folds.fitting_classes(fold)) == 2]
+    if hasattr(classifier, "fit_folds"):
+        fitted = iter(classifier.fit_folds(folds.rows, mixed))
+    else:
+        fitted = iter(map_concurrently(folds.rows.sparkSession, fit, mixed))
+    return [
+        next(fitted) if fold in mixed else ConstantModel(*folds.fitting_classes(fold))
+        for fold in range(folds.k)
+    ]
 
 
 def out_of_fold_predict(models: Sequence[FittedModel], rows: DataFrame) -> DataFrame:
     """Add `score` to each train row, from the one model that was not fitted on it."""
+    if all(isinstance(model, FormulaModel) for model in models):
+        own = (F.when(F.col(FOLD) == fold, model.formula()) for fold, model in enumerate(models))
+        return rows.withColumn(SCORE, F.coalesce(*own))
     return union_all(
         predict(model, rows.where(f"{FOLD} = {fold}")) for fold, model in enumerate(models)
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -15,22 +13,21 @@ from riskweave.models.validation import lay_out
 from riskweave.operators.columns import VALUES, pack_values
 from riskweave.operators.missing import dropped_names, sparse_in_either
 from riskweave.operators.rows import SPLIT, split_tagged
+from riskweave.plans.training import describe_fits
 from riskweave.sources.feature_sets import NOT_FEATURES, FeatureSet
 from riskweave.sources.schemas import APPLICANT_ID, TARGET
-from riskweave.storage import checkpoint
-
-log = logging.getLogger(__name__)
+from riskweave.storage import checkpoint, write_report
 
 
-def repair_and_score(feature_set: FeatureSet, c: float = 1.0) -> DataFrame:
+def repair_and_score(feature_set: FeatureSet, output_folder: str, c: float = 1.0) -> DataFrame:
     """Score every applicant with two logistic regressions, each fitted to all train rows.
 
     Features that are almost empty in either split are dropped. The nulls and infinities of the
-    rest become 0 for `score_zero_filled` and the train mean for `score_mean_filled`.
+    rest become 0 for `score_zero_filled` and the train mean for `score_mean_filled`. The report
+    `repair` names the dropped columns and tells how far both fits converged.
     """
     train, test = feature_set.train, feature_set.test
     dropped = dropped_names(sparse_in_either(train, test, protect=NOT_FEATURES))
-    log.info("Dropping %d columns that are sparse in a split: %s", len(dropped), dropped)
     features = [feature for feature in feature_set.features if feature not in dropped]
 
     both = train.unionByName(test, allowMissingColumns=True)
@@ -40,7 +37,7 @@ def repair_and_score(feature_set: FeatureSet, c: float = 1.0) -> DataFrame:
 
     mean_fill = MeanFill().fit(fitting)
     means = zip(features, mean_fill.getOrDefault(mean_fill.means), strict=True)
-    log.info("Columns without a train mean: %s", [name for name, mean in means if mean is None])
+    left_out = {"sparse": dropped, "without_mean": [name for name, mean in means if mean is None]}
     repairs = {"score_zero_filled": zero_filled, "score_mean_filled": mean_fill.transform}
 
     def fit(repair: Fill) -> FittedModel:
@@ -49,6 +46,7 @@ def repair_and_score(feature_set: FeatureSet, c: float = 1.0) -> DataFrame:
         return PenalisedLogistic(c).fit(repaired)
 
     models = map_concurrently(rows.sparkSession, fit, repairs.values())
+    write_report(rows.sparkSession, output_folder, "repair", left_out | describe_fits(models))
     for (name, repair), model in zip(repairs.items(), models, strict=True):
         rows = predict(model, repair(rows), name).drop(FEATURES)
     return rows.drop(VALUES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -12,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.concurrency import map_concurrently
 from riskweave.models.boosting import BoostedTrees
 from riskweave.models.catalog import ModelSpec, configure
-from riskweave.models.inputs import Fill
+from riskweave.models.classifiers import FittedModel, LogisticModel
+from riskweave.models.inputs import Fill, filled
 from riskweave.models.validation import CrossValidation, Folds, cross_validate
-from riskweave.operators.columns import VALUES, pack_values
+from riskweave.operators.columns import pack_values
 from riskweave.operators.folds import N_FOLDS
 from riskweave.operators.rows import small_table
 from riskweave.operators.sampling import DEFAULT_SEED
@@ -22,13 +22,20 @@ from riskweave.plans.features import compute_feature_sets
 from riskweave.sources.feature_sets import FeatureSet, load_feature_set
 from riskweave.sources.predictions import PredictionFiles
 from riskweave.sources.schemas import APPLICANT_ID, TARGET
-from riskweave.storage import write_json
-
-log = logging.getLogger(__name__)
 
 # Each model already fits its folds side by side. Further ones fill the gaps between its stages.
 MODELS_AT_ONCE = 3
 
+_FIT_DETAILS = {
+    BoostedTrees: {
+        "best_rounds": "best_round",
+        "stopped_by": "stopped_by",
+        "train_aucs": "train_aucs",
+        "valid_aucs": "aucs",
+    },
+    LogisticModel: {"passes": "n_passes", "loss_gaps": "loss_gap"},
+}
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -48,12 +55,27 @@ class Examples:
 
     def prepared(self, fill: Fill | None) -> Examples:
         """The examples after a model's fill, with the train rows stored for seeded learners."""
+        folds = self.folds.transformed(lambda rows: filled(rows, fill)).laid_out(self.n_features)
+        return Examples(folds, filled(self.test, fill), self.n_features)
+
 
-        def prepare(rows: DataFrame) -> DataFrame:
-            return rows if fill is None else fill(rows).drop(VALUES)
+def cross_validate_models(
+    feature_set: FeatureSet,
+    specs: Mapping[str, ModelSpec],
+    on_finished: Callable[[str, CrossValidation], None] = lambda name, result: None,
+) -> dict[str, CrossValidation]:
+    """Run models through the same folds. Those with the same fill share one copy of the rows."""
+    spark, examples = feature_set.train.sparkSession, Examples.of(feature_set)
+    fills = list({spec.fill for spec in specs.values()})
+    inputs = dict(zip(fills, map_concurrently(spark, examples.prepared, fills), strict=True))
+
+    def train(name: str) -> CrossValidation:
+        prepared = inputs[specs[name].fill]
+        result = cross_validate(specs[name].classifier, prepared.folds, prepared.test)
+        on_finished(name, result)
+        return result
 
-        folds = self.folds.transformed(prepare).laid_out(self.n_features)
-        return Examples(folds, prepare(self.test), self.n_features)
+    return dict(zip(specs, map_concurrently(spark, train, specs, MODELS_AT_ONCE), strict=True))
 
 
 def train_models(
@@ -67,31 +89,23 @@ def train_models(
 ) -> dict[str, CrossValidation]:
     """Cross-validate models on a feature set in the folder, and write their predictions there.
 
-    Models that fill gaps in the same way share one prepared copy of the rows.
-
     Args:
         models: Names from `riskweave.models.catalog.MODELS`.
         settings: For any of those names, the settings to change.
         on_finished: Called with a model's name and result as soon as its files are written.
     """
     specs = {name: configure(name, (settings or {}).get(name), seed) for name in models}
-    examples = Examples.of(load_feature_set(spark, folder, version))
-    fills = list({spec.fill for spec in specs.values()})
-    inputs = dict(zip(fills, map_concurrently(spark, examples.prepared, fills), strict=True))
 
-    def train(name: str) -> CrossValidation:
-        spec, files = specs[name], PredictionFiles(folder, version, name)
-        result = cross_validate(spec.classifier, inputs[spec.fill].folds, inputs[spec.fill].test)
-        report(f"{name} on feature set {version}", result)
+    def write(name: str, result: CrossValidation) -> None:
+        files = PredictionFiles(folder, version, name)
         files.write_out_of_fold(result.out_of_fold)
         files.write_test(result.test)
-        outcome = measurements(result) | {"settings": asdict(spec.classifier)}
-        write_json(spark, files.report_path, outcome)
+        used = {"settings": asdict(specs[name].classifier)}
+        files.write_report(spark, measurements(result) | used)
         if on_finished is not None:
             on_finished(name, result)
-        return result
 
-    return dict(zip(specs, map_concurrently(spark, train, specs, MODELS_AT_ONCE), strict=True))
+    return cross_validate_models(load_feature_set(spark, folder, version), specs, write)
 
 
 def compare_feature_versions(
@@ -105,7 +119,6 @@ def compare_feature_versions(
         feature_set, _ = feature_sets[version]
         folds = Examples.of(feature_set).prepared(spec.fill).folds
         result = cross_validate(spec.classifier, folds)
-        report(f"Feature set {version}", result)
         return version, len(feature_set.features), folds.n_rows, result.auc
 
     return small_table(
@@ -116,12 +129,16 @@ def compare_feature_versions(
 
 
 def measurements(result: CrossValidation) -> dict[str, Any]:
-    """The pooled and per-fold ROC AUC and, for boosted trees, each fold's best round."""
-    measured = {"pooled_auc": result.auc, "fold_aucs": list(result.fold_aucs)}
-    best = [m.best_round if isinstance(m, BoostedTrees) else None for m in result.models]
-    return measured | {"best_rounds": best} if any(best) else measured
-
-
-def report(title: str, result: CrossValidation) -> None:
-    """Log the measurements."""
-    log.info("%s: %s", title, measurements(result))
+    """The pooled and per-fold ROC AUC, and how each fold's fit went."""
+    aucs = {"pooled_auc": result.auc, "fold_aucs": list(result.fold_aucs)}
+    return aucs | describe_fits(result.models)
+
+
+def describe_fits(models: Sequence[FittedModel]) -> dict[str, list]:
+    """Per fold, where and why boosting stopped, or how far a logistic regression converged."""
+    return {
+        title: [getattr(model, field) if isinstance(model, kind) else None for model in models]
+        for kind, fields in _FIT_DETAILS.items()
+        if any(isinstance(model, kind) for model in models)
+        for title, field in fields.items()
+    }

@@ -49,11 +49,14 @@ def stack_models(
     return stacking.stack_models(_base_scores(spark, folder, version, models), output).scores
 
 
-def stack_with_applicant_features(spark: SparkSession, folder: str) -> DataFrame:
+def stack_with_applicant_features(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Stacked scores from a stacker that also sees the applicants' bought ratings."""
     applications = read_applications(spark, folder)
     ratings = (split.select(APPLICANT_ID, *EXTERNAL_SOURCES) for split in applications)
-    return stacking.stack_scores(_base_scores(spark, folder), FeatureSet(*ratings)).scores
+    output = output or new_folder(spark, "stack")
+    return stacking.stack_models(_base_scores(spark, folder), output, FeatureSet(*ratings)).scores
 
 
 def stacker_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,26 @@ def logistic(x, y, new):
     return sigmoid(weights[0] + new @ weights[1:])
 
 
+def unscaled_logistic(x, y, new, c):
+    """As `logistic` for features of any scales, by damped steps of weighted least squares."""
+    centre, scale = x.mean(axis=0), np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), 1)
+    design, new = (np.insert((rows - centre) / scale, 0, 1, axis=1) for rows in (x, new))
+    root_penalty, weights = np.append(0, 1 / np.sqrt(c) / scale), np.zeros(design.shape[1])
+
+    def loss(w):
+        return np.logaddexp(0, (1 - 2 * y) * (design @ w)).sum() + root_penalty**2 @ w**2 / 2
+
+    while True:
+        p = sigmoid(design @ weights)
+        root = np.sqrt(np.maximum(p * (1 - p), 1e-30))
+        system = np.vstack([design * root[:, None], np.diag(root_penalty)])
+        step = np.linalg.lstsq(system, np.append((y - p) / root, -root_penalty * weights))[0]
+        better = min((weights + step / 2**halvings for halvings in range(20)), key=loss)
+        if loss(better) > loss(weights) - 1e-10:
+            return sigmoid(new @ weights)
+        weights = better
+
+
 def gaussian_bayes(x, y, new):
     """Probabilities for new rows from Gaussian naive Bayes."""
     evidence = []

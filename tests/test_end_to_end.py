@@ -4,7 +4,6 @@ import json
 import logging
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from riskweave import cli
@@ -12,18 +11,13 @@ from riskweave.plans import workflow
 from riskweave.plans.training import train_models
 from riskweave.queries import evaluation, training
 from tests import direct_models
-from tests.support import assert_same_table, pairwise_auc
+from tests.support import assert_same_table, pairwise_auc, read_csv_folder, read_report
 
 pytestmark = pytest.mark.slow
 
 MODELS = ["naive_bayes", "extra_trees"]
 
 
-def read_csv_folder(path):
-    parts = (pd.read_csv(file, float_precision="round_trip") for file in path.glob("part-*"))
-    return pd.concat(part for part in parts if len(part))
-
-
 def written_files(folder, pattern):
     return {path.name for path in folder.glob(f"{pattern}/part-*")}
 
@@ -50,6 +44,9 @@ def test_a_run_leaves_features_predictions_and_final_scores(work):
     final = read_csv_folder(work / "submissions" / "1.3-stack")
     assert sorted(final.sk_id_curr) == sorted(test.sk_id_curr)
     assert final.target.between(0, 1).all()
+    stacked = read_report(work, "1.3-stack")
+    assert stacked["rows_before_merge"]["train"] == dict.fromkeys(MODELS, len(train))
+    assert stacked["rows_after_merge"] == {"train": len(train), "test": len(test)}
 
 
 @pytest.mark.parametrize(
@@ -101,8 +98,10 @@ def test_any_query_runs_from_the_command_line(spark, tiny_tables, tmp_path, caps
     assert spark.read.parquet(str(tmp_path / "balance")).count() == 2
 
 
-def test_both_repairs_give_calibrated_scores(spark, awkward_tables):
-    scores = training.repair_features_and_score(spark, awkward_tables).toPandas()
+def test_both_repairs_give_calibrated_scores(spark, awkward_tables, tmp_path):
+    scores = training.repair_features_and_score(spark, awkward_tables, str(tmp_path)).toPandas()
+    report = read_report(tmp_path, "repair")
+    assert "device_age_months" in report["sparse"] and max(report["loss_gaps"]) < 1e-4
     train = scores[scores.test == 0]
     assert (len(train), len(scores)) == (1000, 1200)
     for name in ("score_zero_filled", "score_mean_filled"):
@@ -128,7 +127,10 @@ def test_all_feature_versions_are_compared(spark, small_tables):
     assert (result.n_train == 1000).all() and (result.auc > 0.6).all()
 
 
-def test_the_auc_curve_marks_its_first_maximum(spark, awkward_tables):
-    curve = evaluation.early_stop_by_auc(spark, awkward_tables, round_limit=8).toPandas()
-    assert curve.round_no.tolist() == list(range(1, 9))
+def test_patience_ends_the_auc_curve_after_its_first_maximum(spark, awkward_tables):
+    curve = evaluation.early_stop_by_auc(spark, awkward_tables).toPandas()
     assert curve.index[curve.is_best].tolist() == [curve.auc.idxmax()]
+    assert curve.round_no.tolist() == list(range(1, curve.auc.idxmax() + 52))
+    assert set(curve.round_limit) == {10_000}
+    with pytest.raises(ValueError, match="60 to 10000"):
+        evaluation.early_stop_by_auc(spark, awkward_tables, round_limit=8)

@@ -8,20 +8,23 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskweave.concurrency import map_concurrently
-from riskweave.models.boosting import Boosting, stopping_point
+from riskweave.models.boosting import LIMIT, PATIENCE, Boosting, stopping_point
 from riskweave.models.catalog import MODELS, NaiveBayes, configure
 from riskweave.models.classifiers import EventRate, PenalisedLogistic, predict
 from riskweave.models.inputs import extreme_filled
 from riskweave.models.scorer import Scorer
-from riskweave.models.validation import Folds, cross_validate
+from riskweave.models.trees import read_trees, running_margins
+from riskweave.models.validation import Folds, cross_validate, out_of_fold_predict
+from riskweave.plans.diagnostics import feature_importance
 from riskweave.plans.training import Examples
 from riskweave.sources.feature_sets import FeatureSet
 from tests import direct_models
-from tests.support import about, pairwise_auc, rows_of
+from tests.support import about, pairwise_auc, plan_of, rows_of
 
 FEATURES = ["signal", "gappy", "noise", "empty"]
 
@@ -161,6 +164,34 @@ def test_a_saved_scorer_scores_the_same(spark, tmp_path):
     assert rows_of(loaded.score(rows, "id")) == rows_of(scorer.score(rows, "id"))
 
 
+@pytest.mark.parametrize("name", MODELS)
+def test_every_model_scores_the_same_after_saving(spark, results, planted, tmp_path, name):
+    Scorer(FEATURES, results[name].models, MODELS[name].fill).save(spark, str(tmp_path))
+    loaded = Scorer.load(spark, str(tmp_path))
+    scores = loaded.score(spark.createDataFrame(planted[1]), "sk_id_curr")
+    assert rows_of(scores) == about(*rows_of(results[name].test, "sk_id_curr", "score"))
+
+
+def test_a_scorer_applies_the_fill_of_a_named_model(spark, results, planted):
+    train, test = map(spark.createDataFrame, planted)
+    scorer = Scorer.fit(MODELS["logistic_regression"], train, "sk_id_curr", "target", FEATURES)
+    expected = rows_of(results["logistic_regression"].test, "sk_id_curr", "score")
+    assert rows_of(scorer.score(test, "sk_id_curr")) == about(*expected)
+
+
+def test_formula_models_score_all_folds_in_one_scan(examples, results):
+    rows = examples.prepared(MODELS["naive_bayes"].fill).folds.rows
+    assert plan_of(out_of_fold_predict(results["naive_bayes"].models, rows)).count("Scan") == 1
+
+
+def test_importance_goes_to_the_features_behind_the_label(spark, results):
+    models = results["weighted_boosting"].models
+    ranked = feature_importance(spark, models, dict.fromkeys(FEATURES, "block")).collect()
+    assert [row.column_name for row in ranked] == FEATURES
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
+    assert ranked[-1] == ("empty", "block", 0, 0, 4)
+
+
 def test_unknown_models_and_settings_are_refused():
     with pytest.raises(ValueError, match="unknown model"):
         configure("crystal_ball")
@@ -184,7 +215,7 @@ def test_boosting_stops_after_two_steps_without_gain(aucs, expected):
 def test_the_model_predicts_with_its_best_trees(examples):
     rows = extreme_filled(examples.folds.rows)
     train, validation = rows.where("fold > 0"), rows.where("fold = 0")
-    model = Boosting(max_depth=1, patience=2).fit_and_stop(train, validation)
+    model = Boosting(learning_rate=0.5, max_depth=1, patience=2).fit_and_stop(train, validation)
     assert len(model.aucs) == model.best_round + 2 > 4
     assert model.aucs[model.best_round - 1] == max(model.aucs)
 
@@ -194,5 +225,20 @@ def test_the_model_predicts_with_its_best_trees(examples):
     for number in (1, model.best_round, len(model.aucs)):
         scores = scored(replace(model, best_round=number))
         assert pairwise_auc(scores.label, scores.score) == pytest.approx(model.aucs[number - 1])
-    with_all_trees = replace(model, best_round=model.ensemble.getNumTrees)
-    np.testing.assert_allclose(scored(with_all_trees).score, scored(model.ensemble).score)
+    assert model.stopped_by == PATIENCE
+    fitted = predict(model, train).select("label", "score").toPandas()
+    train_auc = pairwise_auc(fitted.label, fitted.score)
+    assert model.train_aucs[model.best_round - 1] == pytest.approx(train_auc)
+
+
+def test_no_split_is_made_below_the_minimum_gain(examples):
+    model = Boosting(min_gain=1e6, round_limit=1).fit(extreme_filled(examples.folds.rows))
+    assert (model.aucs, model.stopped_by, len(model.trees[0])) == ([0.5], LIMIT, 1)
+
+
+def test_trees_that_were_read_predict_as_in_mllib(spark, examples):
+    rows = extreme_filled(examples.folds.rows)
+    forest = RandomForestRegressor(numTrees=3, maxDepth=6, seed=1).fit(rows)
+    mean = running_margins(0.0, read_trees(spark, forest, scale=1 / 3, l2=0.0), 1)[0]
+    both = forest.transform(rows).select("prediction", mean.alias("own")).toPandas()
+    np.testing.assert_allclose(both.own, both.prediction)

@@ -4,12 +4,17 @@ import re
 
 import pytest
 
+from riskweave.models.inputs import zero_filled
+from riskweave.operators.columns import numeric_columns
+from riskweave.plans.training import Examples
 from riskweave.queries import deliveries, evaluation, features, rollups, stacking
+from riskweave.sources.feature_sets import FeatureSet
+from riskweave.sources.tables import read_applications
 from tests.support import plan_of
 
 
 def shuffles(plan):
-    return re.findall(r"Exchange (\w+)", plan)
+    return re.findall(r"\bExchange (\w+)", plan)
 
 
 def test_a_whole_history_block_is_one_pre_aggregated_shuffle(spark, tiny_tables):
@@ -41,7 +46,16 @@ def test_the_matrix_joins_add_no_shuffle_of_the_blocks(unmerged_spark, tiny_tabl
 def test_auc_never_gathers_a_model_s_scores_in_one_task(spark, tiny_tables, query):
     plan = plan_of(query(spark, tiny_tables))
     assert "SinglePartition" not in plan
-    assert re.search(r"Window .*_range#\d+\], \[_score", plan)
+    # Tallies, ranges, and one row per range.
+    assert shuffles(plan) == ["hashpartitioning", "rangepartitioning", "hashpartitioning"]
+    assert re.search(r"Exchange hashpartitioning.*\n.*MapInArrow", plan)
+
+
+def test_the_fold_loop_stores_the_wide_rows_once_per_fill(spark, tiny_tables):
+    train, test = (df.select(numeric_columns(df)) for df in read_applications(spark, tiny_tables))
+    examples = Examples.of(FeatureSet(train, test))
+    assert "ExistingRDD" not in plan_of(examples.folds.rows)
+    assert "FileScan" not in plan_of(examples.prepared(zero_filled).folds.rows)
 
 
 def test_folds_are_assigned_without_moving_rows(spark, tiny_tables):
