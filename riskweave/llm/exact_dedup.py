@@ -29,8 +29,8 @@ from riskweave.operators.joins import join_lookup
 from riskweave.storage import (
     checkpoint_columnar,
     join_path,
+    scratch_folder,
     scratch_tables,
-    session_folder,
     write_parquet,
 )
 
@@ -118,7 +118,7 @@ class HashIndex:
         other odd rows.
 
         Args:
-            folder: A new folder for the index. By default it lasts as long as the application.
+            folder: A new folder for the index. Without one, the index is not kept.
             earlier: The folder of an index to start from, which is left as it is. Its documents
                 count in their groups and keep their places, so none of their new copies stays.
 
@@ -126,12 +126,11 @@ class HashIndex:
             The documents with `keep_id`, `group_size`, `kept` and the normal form's `text_sha256`.
         """
         spark = docs.sparkSession
-        folder = folder or session_folder(spark, "hash-index")
         text, doc_id = whole_text("doc.text").alias("text"), F.col("doc.doc_id").cast("long")
         combine = text_function(self._combine, _COMBINED, _COMBINED_BYTES)
         numbered = packed(docs, row=F.monotonically_increasing_id())
 
-        with scratch_tables(spark) as store:
+        with scratch_tables(spark) as store, scratch_folder(spark) as unkept:
             rows = checkpoint_columnar(with_results(numbered, combine(text, doc_id, "row")))
             entries = rows.where("row = entry").select(
                 "key", "entry", "copies", "n_bytes", doc_id.alias("doc_id"), text
@@ -143,7 +142,8 @@ class HashIndex:
             # No single text counts as a full bucket, as no number of splits would then be enough.
             load = F.least(F.max("n_bytes") + 64, F.lit(self.bucket_bytes // 4)).alias("load")
             loads = store(entries.groupBy("key").agg(load))
-            buckets = self._write(entries, directory.grown_for(loads, self.bucket_bytes), folder)
+            directory = directory.grown_for(loads, self.bucket_bytes)
+            buckets = self._write(entries, directory, folder or unkept)
             merged = checkpoint_columnar(
                 buckets.where("size(entries) > 1").selectExpr(
                     "explode(entries) AS entry", "kept_entry", "keep_id", "group_size"
