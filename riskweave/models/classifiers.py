@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
-import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
@@ -15,14 +14,11 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.sql import json_literal, quoted
 from riskweave.models.inputs import FEATURES, LABEL
-from riskweave.models.newton import log_loss_terms
+from riskweave.models.newton import minimise_log_loss
 from riskweave.operators.aggregate import aggregate
 from riskweave.operators.joins import Lookup
 from riskweave.operators.metrics import SCORE
 
-# Keeps a Hessian solvable where large features repeat each other to within rounding.
-_RIDGE = 1e-13
-
 
 class FittedModel(Protocol):
     """Anything that scores rows, as MLlib's classification models do."""
@@ -81,40 +77,19 @@ class PenalisedLogistic:
     The penalty applies to the weights of the unscaled features, and not to the intercept.
 
     Attributes:
-        tolerance: The fit ends when a further step promises less than this share of the loss.
+        tolerance: The fit ends when the loss is within this share of its minimum.
     """
 
     c: float = 1.0
     tolerance: float = 1e-11
 
     def fit(self, dataset: DataFrame) -> LogisticModel:
-        """Take Newton steps, halving any that does not gain, with one pass over the rows each.
+        """Take Newton steps, whose number does not depend on the features' scales.
 
-        Their number does not depend on the features' scales. A quasi-Newton method, like MLlib's,
-        needs thousands of passes when the scales, and so the penalties, are far apart.
+        MLlib's quasi-Newton method needs thousands of passes when the scales are far apart.
         """
-        penalties = np.append(0.0, np.full(len(dataset.select(FEATURES).first()[0]), 1 / self.c))
-        point, step, least, n_passes = np.zeros_like(penalties), 0.0, np.inf, 0
-        while True:
-            tried, n_passes = point - step, n_passes + 1
-            loss, gradient, hessian = log_loss_terms(dataset, tried)
-            if not np.isfinite(hessian).all():
-                raise ValueError("the features are too large for a linear model")
-            if (loss := loss + penalties @ tried**2 / 2) < least:
-                point, least, gradient = tried, loss, gradient + penalties * tried
-                step = _solve(hessian + np.diag(penalties), gradient)
-                promised = gap = gradient @ step / 2
-            else:
-                step, promised = step / 2, promised / 2
-            if promised <= self.tolerance * max(least, 1):
-                intercept, *weights = (point - step).tolist()
-                return LogisticModel(intercept, weights, n_passes, float(gap))
-
-
-def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    scale = 1 / np.sqrt(np.diag(hessian))
-    balanced = hessian * scale * scale[:, None] + _RIDGE * np.eye(len(scale))
-    return scale * np.linalg.solve(balanced, scale * gradient)
+        terms, n_passes, gap = minimise_log_loss(dataset, 1 / self.c, self.tolerance)
+        return LogisticModel(float(terms[0]), terms[1:].tolist(), n_passes, gap)
 
 
 @dataclass(frozen=True)

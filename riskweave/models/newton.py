@@ -1,10 +1,17 @@
-"""The log loss of a linear model with its first two derivatives, from one pass over the rows."""
+"""Newton's method for a penalised logistic regression, with one pass over the rows per step.
+
+Unscaled features with huge outliers trouble the plain method in two ways. The Hessian loses its
+digits, so it is summed in the basis in which the last one was the identity. And a row far on the
+right side has no curvature, so steps keep throwing it onto the wrong one. A logarithmic barrier
+prevents that, and fades as the minimum comes near.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,41 +23,100 @@ from riskweave.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The multiples of a step at which each pass also measures the loss. None and the whole come first.
+_LENGTHS = np.concatenate([[0, 1], 2 ** np.arange(2, -24, -0.5)])
+_FIRST_BARRIER = 0.1
+_RIDGE = 1e-11
 # The most partial sums that meet in one place. Each holds a square of the number of features.
 _FAN_IN = 16
 _SUMS = "sums binary"
 
 
-def log_loss_terms(rows: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Summed loss, gradient and Hessian at an intercept followed by the features' weights."""
+def minimise_log_loss(
+    rows: DataFrame, penalty: float, tolerance: float
+) -> tuple[np.ndarray, int, float]:
+    """Minimise the summed log loss plus `penalty / 2` times the squared weights.
+
+    Returns:
+        The intercept followed by the weights, the number of passes, and an estimate of how far the
+        loss is above its minimum. That is at most `tolerance` times the loss, unless rounding left
+        no step that gains.
+    """
     examples = rows.select(vector_to_array(FEATURES).alias(FEATURES), LABEL)
-    sums, n_sums = examples.mapInArrow(partial(_measure, point), _SUMS), rows.rdd.getNumPartitions()
-    while n_sums > _FAN_IN:
-        n_sums = math.ceil(n_sums / _FAN_IN)
-        sums = sums.repartition(n_sums).mapInArrow(lambda parts: _total(_unpack(parts)), _SUMS)
-    size = len(point)
-    total = sum(_unpack(sums.toArrow().to_batches()), np.zeros(1 + size + size**2))
-    return total[0], total[1 : 1 + size], total[1 + size :].reshape(size, size)
+    n_rows, size = examples.selectExpr("count(*)", f"1 + max(size({FEATURES}))").first()
+    n_partitions, borders = rows.rdd.getNumPartitions(), np.cumsum([len(_LENGTHS)] * 2 + [size])
+    penalties = np.append(0.0, np.full(size - 1, penalty))
+    point, step, basis = np.zeros(size), np.zeros(size), np.eye(size)
+    barrier = step_barrier = _FIRST_BARRIER
+    gap = math.inf
+    for n_passes in count(1):
+        measure = partial(_measure, point, step, basis, barrier)
+        sums = _sum_over(examples, n_partitions, measure, partial(_whiten, basis, penalties))
+        losses, barriers, gradient, next_basis = np.split(sums, borders)
+        losses = losses + (point - _LENGTHS[:, None] * step) ** 2 @ penalties / 2
+        gains = losses[0] - losses + step_barrier * (barriers[0] - barriers)
+        negligible = tolerance * max(losses[0], 1)
+        if gains[1] + negligible < 0.8 * gains.max():
+            if gains.argmax() == 0:
+                return point, n_passes, gap
+            step = step * _LENGTHS[gains.argmax()]
+            continue
+
+        point = point - step
+        gradient = gradient + penalties * point
+        basis = next_basis.reshape(size, size)
+        step = basis @ (gradient @ basis)
+        promised = gradient @ step / 2
+        if (gap := float(promised + barrier * n_rows)) <= negligible:
+            return point - step, n_passes, gap
+        step_barrier, barrier = barrier, np.clip(2 * promised / n_rows, barrier / 1000, barrier)
+
+
+def _whiten(basis: np.ndarray, penalties: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Replace the Hessian at the end of the sums by the basis in which it is the identity."""
+    if not np.isfinite(sums).all():
+        raise ValueError("the features are too large for a linear model")
+    hessian = sums[-basis.size :].reshape(basis.shape) + basis.T * penalties @ basis
+    scale = 1 / np.sqrt(np.diag(hessian))
+    factor = np.linalg.cholesky(hessian * scale * scale[:, None] + _RIDGE * np.eye(len(scale)))
+    return np.append(sums[: -basis.size], np.linalg.solve(factor, (basis * scale).T).T)
+
+
+def _measure(
+    point: np.ndarray, step: np.ndarray, basis: np.ndarray, barrier: float, batch: pa.RecordBatch
+) -> np.ndarray:
+    """A batch's losses and barriers along a step, and the gradient and Hessian at its end."""
+    features = batch[FEATURES].flatten().to_numpy().reshape(len(batch), -1)
+    signed = np.insert(features, 0, 1, axis=1) * (2 * batch[LABEL].to_numpy() - 1)[:, None]
+    margins = signed @ point - _LENGTHS[:, None] * (signed @ step)
+    norms, tails = np.hypot(1, margins), np.exp(-np.arcsinh(margins))
+    losses, barriers = np.logaddexp(0, -margins), tails - np.log1p(norms)
 
+    right, wrong = np.exp(-losses[1]), -np.expm1(-losses[1])
+    slopes = -wrong - barrier * (1 + tails[1]) / (1 + norms[1])
+    curvatures = right * wrong + barrier / (norms[1] * (1 + norms[1]))
+    weighted = signed * np.sqrt(curvatures)[:, None] @ basis
+    hessian = (weighted.T @ weighted).ravel()
+    return np.concatenate([losses.sum(axis=1), barriers.sum(axis=1), slopes @ signed, hessian])
 
-def _measure(point: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def terms(batch: pa.RecordBatch) -> np.ndarray:
-        features = batch[FEATURES].flatten().to_numpy().reshape(len(batch), -1)
-        design, labels = np.column_stack([np.ones(len(batch)), features]), batch[LABEL].to_numpy()
-        margins = design @ point
-        loss_if_0, loss_if_1 = np.logaddexp(0, margins), np.logaddexp(0, -margins)
-        errors = np.where(labels == 1, -np.exp(-loss_if_0), np.exp(-loss_if_1))
-        weighted = design * np.exp(-(loss_if_0 + loss_if_1) / 2)[:, None]
-        loss = np.where(labels == 1, loss_if_1, loss_if_0).sum()
-        return np.concatenate([[loss], errors @ design, (weighted.T @ weighted).ravel()])
 
-    return _total(map(terms, batches))
+def _sum_over(
+    rows: DataFrame,
+    n_sums: int,
+    measure: Callable[[pa.RecordBatch], np.ndarray],
+    finish: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Add up the batches' measures in a tree. The task at its root also finishes them."""
+    sums = rows.mapInArrow(lambda batches: _pack(sum(map(measure, batches))), _SUMS)
+    while (n_sums := math.ceil(n_sums / _FAN_IN)) > 1:
+        sums = sums.repartition(n_sums).mapInArrow(lambda parts: _pack(_add(parts)), _SUMS)
+    root = sums.repartition(1).mapInArrow(lambda parts: _pack(finish(_add(parts))), _SUMS)
+    return _add(root.toArrow().to_batches())
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(value.as_buffer()) for batch in batches for value in batch["sums"])
+def _add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    return sum(np.frombuffer(value.as_py()) for batch in batches for value in batch["sums"])
 
 
-def _total(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if isinstance(total := sum(arrays), np.ndarray):
-        yield pa.record_batch({"sums": [total.tobytes()]})
+def _pack(total: np.ndarray | int) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"sums": [np.asarray(total, float).tobytes()]})
