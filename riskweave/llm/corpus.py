@@ -26,6 +26,7 @@ from riskweave.storage import checkpoint_columnar, path_signature
 # `variant` is a hash of the text. It tells apart different texts that came under one id.
 IDENTITY = ["doc_id", "variant"]
 
+_ASIDE = "own:"
 _SMALL_TABLE_BYTES = 64 * 2**20
 
 
@@ -81,21 +82,27 @@ def keep_documents(
 ) -> DataFrame:
     """The rows for which a condition on an operator's results holds, with no column changed."""
     others = docs.drop("doc_id", "text").columns
-    hidden = {name: f"carried_{index}" for index, name in enumerate(others)}
-    names = [hidden.get(name, name) for name in docs.columns]
-    return operator(docs.toDF(*names)).where(condition).select(*names).toDF(*docs.columns)
+    names = [_ASIDE + name if name in others else name for name in docs.columns]
+    kept = operator(docs.toDF(*names)).where(condition)
+    return kept.select(*map(quoted, names)).toDF(*docs.columns)
 
 
-def packed(docs: DataFrame, **working: Column) -> DataFrame:
-    """Each row as the struct `doc`, where its names cannot clash, beside some working columns."""
-    return docs.select(F.struct("*").alias("doc"), *(c.alias(name) for name, c in working.items()))
+def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
+    """Some working columns, and all of the table's own under names that cannot clash with any."""
+    own = (F.col(quoted(name)).alias(_ASIDE + name) for name in docs.columns)
+    return docs.select(*own, *(column.alias(name) for name, column in working.items()))
 
 
-def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns that `packed` put into `doc`, followed by the results."""
-    others = rows.select("doc.*").drop(*results).columns
+def aside(name: str) -> str:
+    """What `set_aside` calls a column of the table."""
+    return quoted(_ASIDE + name)
+
+
+def restored(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns that were set aside, under their own names, followed by the results."""
+    own = (name.removeprefix(_ASIDE) for name in rows.columns if name.startswith(_ASIDE))
     return rows.select(
-        *(F.col("doc")[name].alias(name) for name in others),
+        *(F.col(aside(name)).alias(name) for name in own if name.lower() not in results),
         *(column.alias(name) for name, column in results.items()),
     )
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskweave.llm import ragged
-from riskweave.llm.corpus import packed, text_function, unpacked, whole_text, with_results
+from riskweave.llm.corpus import aside, restored, set_aside, text_function, whole_text, with_results
 from riskweave.operators.joins import join_lookup
 from riskweave.storage import (
     checkpoint_columnar,
@@ -126,9 +126,9 @@ class HashIndex:
             The documents with `keep_id`, `group_size`, `kept` and the normal form's `text_sha256`.
         """
         spark = docs.sparkSession
-        text, doc_id = whole_text("doc.text").alias("text"), F.col("doc.doc_id").cast("long")
+        text, doc_id = whole_text(aside("text")).alias("text"), F.col(aside("doc_id")).cast("long")
         combine = text_function(self._combine, _COMBINED, _COMBINED_BYTES)
-        numbered = packed(docs, row=F.monotonically_increasing_id())
+        numbered = set_aside(docs, row=F.monotonically_increasing_id())
 
         with scratch_tables(spark) as store, scratch_folder(spark) as unkept:
             rows = checkpoint_columnar(with_results(numbered, combine(text, doc_id, "row")))
@@ -153,7 +153,7 @@ class HashIndex:
             groups = checkpoint_columnar(
                 merged.union(local.select("entry", "row", doc_id, "copies"))
             )
-        return unpacked(
+        return restored(
             rows.join(groups, "entry", "left"),
             keep_id=F.when(F.isnull("kept_entry"), doc_id).otherwise(F.col("keep_id")),
             group_size=F.coalesce("group_size", "copies"),

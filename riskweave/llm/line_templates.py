@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.corpus import IDENTITY, attach, identified, packed, unpacked, whole_text
+from riskweave.llm.corpus import IDENTITY, attach, identified, restored, set_aside, whole_text
 from riskweave.storage import Store, checkpoint_columnar, scratch_tables
 
 WILDCARD = "<*>"
@@ -67,13 +67,13 @@ def drop_template_lines(docs: DataFrame, template_lines: DataFrame) -> DataFrame
         The documents with `kept_text`, and the numbers of their `dropped_lines`.
     """
     numbers = F.sort_array(F.collect_set("line_number")).alias("dropped_lines")
-    marked = packed(
+    marked = set_aside(
         attach(docs, template_lines.groupBy(*IDENTITY).agg(numbers)),
         lines=F.split(whole_text(), "\n"),
         dropped=F.coalesce("dropped_lines", F.array().cast("array<int>")),
     )
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i])")
-    return unpacked(marked, kept_text=F.array_join(kept, "\n"), dropped_lines=F.col("dropped"))
+    return restored(marked, kept_text=F.array_join(kept, "\n"), dropped_lines=F.col("dropped"))
 
 
 def _masked(tokens: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.sql import json_literal
-from riskweave.llm.corpus import packed, unpacked, whole_text
+from riskweave.llm.corpus import restored, set_aside, whole_text
 from riskweave.operators.ordering import PLACE, sort_rows
 from riskweave.storage import checkpoint_columnar, scratch_tables
 
@@ -79,7 +79,7 @@ def allot(
     n_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     lot = F.xxhash64("doc_id", F.lit(seed))
     slice_of_lot = F.shiftright(lot, 64 - n_slices.bit_length())
-    rows = packed(docs, source=_source_key(), size=size, lot=lot, slice=slice_of_lot)
+    rows = set_aside(docs, source=_source_key(), size=size, lot=lot, slice=slice_of_lot)
 
     with scratch_tables(spark) as store:
         slices = store(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")))
@@ -106,7 +106,7 @@ def allot(
         .withColumn("queued_before", queued)
         .withColumn("draws", _draws(math.ceil(max_epochs)))
     )
-    return unpacked(
+    return restored(
         drawn,
         **{name: F.col(name) for name in ("size", "source_size", "target")},
         taken=F.expr("aggregate(draws, 0L, (total, draw) -> total + draw.tokens)"),

@@ -6,7 +6,7 @@ from riskweave.storage import checkpoint_columnar
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import rows_of
 
-CLASHING = ("score", "kept", "n_shingles", "contaminated", "variant", "carried_0", "doc")
+CLASHING = ("score", "kept", "n_shingles", "contaminated", "variant", "own:score", "doc")
 
 
 def write_tables(spark, folder, docs, labels, items):
