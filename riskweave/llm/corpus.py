@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.sql import quoted
 from riskweave.llm.ragged import byte_lengths, chunks
+from riskweave.operators.joins import join_lookup
 from riskweave.sources.tables import read_table, table_path
 from riskweave.storage import checkpoint_columnar, path_signature
 
@@ -53,21 +54,21 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, findings: DataFrame, rare: bool = False) -> DataFrame:
     """Add the columns of a table with at most one row per `IDENTITY`, null where it has none.
 
-    The findings are stored first. Spark then knows their size, and spares the texts the shuffle if
-    it is small.
+    Findings grow with the corpus, so they are joined by a shuffle at every size.
+
+    Args:
+        rare: Few documents have a finding, even in a large corpus. They are then measured, and
+            spare the texts the shuffle if they fit a broadcast.
     """
-    added = [name for name in findings.columns if name not in IDENTITY]
-    same_id = F.col("docs.doc_id") == F.col("found.doc_id")
-    same_text = F.hash(whole_text("docs.text")) == F.col("found.variant")
-    return (
-        docs.drop(*added)
-        .alias("docs")
-        .join(checkpoint_columnar(findings).alias("found"), same_id & same_text, "left")
-        .select("docs.*", *(f"found.{quoted(name)}" for name in added))
-    )
+    keyed = set_aside(docs, doc_id=F.col("doc_id"), variant=F.hash(whole_text()))
+    if rare:
+        joined = join_lookup(keyed, findings, IDENTITY)
+    else:
+        joined = keyed.join(checkpoint_columnar(findings).hint("merge"), IDENTITY, "left")
+    return restored(joined, **{c: F.col(c) for c in findings.columns if c not in IDENTITY})
 
 
 def with_results(df: DataFrame, results: Column) -> DataFrame:

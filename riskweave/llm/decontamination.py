@@ -105,7 +105,7 @@ class LeakSearch:
             )
             .select(*IDENTITY, "n_items", *(f"best.{column}" for column in details))
         )
-        return attach(docs, found).withColumns(
+        return attach(docs, found, rare=True).withColumns(
             {"n_items": F.coalesce("n_items", F.lit(0)), "contaminated": F.isnotnull("n_items")}
         )
 

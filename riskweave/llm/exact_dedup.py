@@ -154,7 +154,7 @@ class HashIndex:
                 merged.union(local.select("entry", "row", doc_id, "copies"))
             )
         return restored(
-            rows.join(groups, "entry", "left"),
+            rows.join(groups.hint("merge"), "entry", "left"),
             keep_id=F.when(F.isnull("kept_entry"), doc_id).otherwise(F.col("keep_id")),
             group_size=F.coalesce("group_size", "copies"),
             kept=F.col("row") == F.coalesce("kept_entry", "entry"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.corpus import IDENTITY, attach, identified, restored, set_aside, whole_text
+from riskweave.operators.joins import join_lookup
 from riskweave.storage import Store, checkpoint_columnar, scratch_tables
 
 WILDCARD = "<*>"
@@ -40,9 +41,8 @@ def find_template_lines(
     """
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_parse(docs, depth))
-        leaves = store(_recurring(lines, ["leaf"], min_documents))
         members = store(
-            lines.join(leaves, "leaf", "left_semi")
+            join_lookup(lines, _recurring(lines, ["leaf"], min_documents), ["leaf"], "left_semi")
             .withColumn("line", _masked(F.col("line")))
             .withColumn("form", F.unhex(F.md5("line")))
         )

@@ -106,7 +106,7 @@ class LshForest:
 
     def _connect(self, members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
         """The components of the documents that share a subtree with another."""
-        sharing = store(members.select("doc_id").distinct())
+        sharing = members.select("doc_id").distinct().hint("merge")
         texts = store(texts.join(sharing, "doc_id", "left_semi").drop("variant").distinct())
         first = connected_components(self._link(self._prefix_neighbours(members), texts), store)
         blocks = store(self._region_blocks(_with_components(members, first), store))

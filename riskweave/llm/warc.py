@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskweave.llm import warc_format
 from riskweave.llm.ragged import small_batches
-from riskweave.storage import checkpoint_columnar, scratch_tables
+from riskweave.operators.joins import join_lookup
+from riskweave.storage import checkpoint_columnar
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
@@ -83,21 +84,18 @@ class WarcWriter:
             F.coalesce(F.col("url").cast("binary"), F.lit(b"about:blank")).alias("url"),
             F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
         ).withColumn("content", F.sha2("payload", 256))
-        with scratch_tables(pages.sparkSession) as store:
-            responses = store(
-                pages.where(F.length("payload") >= self.min_revisit_bytes)
-                .groupBy("content")
-                .agg(F.max("page_id").alias("response_id"), F.min("page_id").alias("first_id"))
-                .where("first_id < response_id")
-                .drop("first_id")
-            )
-            members = pages.join(responses, "content", "left").mapInArrow(
-                partial(self._members, date), "member binary"
-            )
-            # The text writer adds a separator to each row. That is the last byte of the member.
-            members.selectExpr("string(member)").write.option(
-                "maxRecordsPerFile", self.records_per_file
-            ).text(folder, compression="none", lineSep="\0")
+        responses = (
+            pages.where(F.length("payload") >= self.min_revisit_bytes)
+            .groupBy("content")
+            .agg(F.max("page_id").alias("response_id"), F.min("page_id").alias("first_id"))
+            .where("first_id < response_id")
+            .drop("first_id")
+        )
+        linked = join_lookup(pages, responses, ["content"])
+        members = linked.mapInArrow(partial(self._members, date), "member binary")
+        writer = members.selectExpr("string(member)").write
+        # The text writer adds a separator to each row. That is the last byte of the member.
+        writer.option("maxRecordsPerFile", self.records_per_file).text(folder, "none", lineSep="\0")
 
     def _members(self, date: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "payload"):
