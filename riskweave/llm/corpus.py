@@ -28,6 +28,7 @@ from riskweave.storage import checkpoint_columnar, path_signature
 IDENTITY = ["doc_id", "variant"]
 
 _ASIDE = "own:"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_TABLE_BYTES = 64 * 2**20
 
 
@@ -40,6 +41,15 @@ def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return table
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, not 64, unless the session has chosen a size itself.
+
+    The JVM and the worker each hold a few batches per task, outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column with null as empty, and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
@@ -47,6 +57,7 @@ def whole_text(column: str = "text") -> Column:
 
 def identified(docs: DataFrame) -> DataFrame:
     """`doc_id`, `variant` and `text` of the rows that have an id."""
+    limit_batches(docs.sparkSession)
     return docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"),
         F.hash(whole_text()).alias("variant"),
@@ -73,6 +84,7 @@ def attach(docs: DataFrame, findings: DataFrame, rare: bool = False) -> DataFram
 
 def with_results(df: DataFrame, results: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once, even under a later filter."""
+    limit_batches(df.sparkSession)
     fields = F.inline(F.array(results))
     others = df.drop(*df.select(fields).columns).columns
     return df.select(*map(quoted, others), fields)
