@@ -12,6 +12,8 @@ from riskweave.functions.sql import json_literal, quoted
 from riskweave.storage import checkpoint_columnar
 
 PLACE = "place"
+# The longest head that one task may gather.
+MAX_GATHERED_ROWS = 100_000
 
 # monotonically_increasing_id() keeps the row's index within its partition in this many low bits.
 _INDEX_BITS = 33
@@ -24,14 +26,18 @@ def sort_order(columns: Sequence[str], ascending: bool = True) -> list[Column]:
 
 
 def sort_rows(df: DataFrame, columns: Sequence[str], ascending: bool = True) -> DataFrame:
-    """All rows in order, with their position in the whole table, from 1, in `place`.
+    """All rows in order, with their position in the whole table, from 1, in `place`."""
+    return number_rows(df, sort_order(columns, ascending), PLACE)
+
+
+def number_rows(df: DataFrame, ordering: Sequence[Column], name: str) -> DataFrame:
+    """All rows in any order, numbered from 1 in a new column.
 
     The table is cut into ranges of the complete sort key and then the input partition, so a
     frequent value and even equal rows spread over many tasks. A row's place is its index in its
     range plus the size of the earlier ranges. The ranges are checkpointed because Spark samples
     their bounds anew for every action.
     """
-    ordering = sort_order(columns, ascending)
     ranges = checkpoint_columnar(
         df.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*ordering, "_source")
@@ -46,7 +52,7 @@ def sort_rows(df: DataFrame, columns: Sequence[str], ascending: bool = True) ->
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(r, 0) for r in range(max(sizes, default=0))), initial=1)
     place = f"{json_literal(list(starts), 'array<bigint>')}[_range] + _index"
-    return ranges.withColumn(PLACE, F.expr(place)).drop("_range", "_index")
+    return ranges.withColumn(name, F.expr(place)).drop("_range", "_index")
 
 
 def head_rows(df: DataFrame, order: Sequence[str], limit: int | None) -> DataFrame:
@@ -58,7 +64,7 @@ def head_rows(df: DataFrame, order: Sequence[str], limit: int | None) -> DataFra
     if limit is None:
         return sort_rows(df, order)
     leading = F.col(quoted(order[0]))
-    smallest = df.select(leading).orderBy(leading.asc_nulls_last()).limit(limit)
+    smallest = first_rows(df.select(leading), [leading.asc_nulls_last()], limit)
     n_values, last = smallest.agg(F.count(leading), F.max(leading)).first()
     if n_values == limit:
         df = df.where(leading <= last)
@@ -77,7 +83,17 @@ def top_k(df: DataFrame, metric: str, k: int, tie_break: str, rank: str = "rank"
 def ranked_head(df: DataFrame, ordering: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows in any order, numbered from 1 in the column `rank`.
 
-    Every task keeps its own best rows, so the window only ever sees `limit` of them.
+    Every task keeps its own best rows, so the window only ever sees `limit` of them. A head that is
+    too long for one task is cut from sorted ranges instead, with the same result.
     """
+    if limit > MAX_GATHERED_ROWS:
+        place = F.col(quoted(rank))
+        head = number_rows(df, ordering, rank).where(place <= limit)
+        return head.withColumn(rank, place.cast("int"))
     head = df.orderBy(*ordering).limit(limit)
     return head.withColumn(rank, F.row_number().over(Window.orderBy(*ordering)))
+
+
+def first_rows(df: DataFrame, ordering: Sequence[Column], limit: int) -> DataFrame:
+    """The rows of `ranked_head` without their numbers."""
+    return ranked_head(df, ordering, limit, "_rank").drop("_rank")

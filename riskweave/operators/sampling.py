@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.sql import quoted
 from riskweave.operators.joins import Lookup
+from riskweave.operators.ordering import first_rows
 from riskweave.storage import checkpoint
 
 # The seed of every draw and model that is not given another.
@@ -27,12 +28,12 @@ def sample_entities(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED
     """Exactly `size` rows of a table with distinct keys, each equally likely, or all if fewer.
 
     They are the rows with the smallest random numbers. Only those below a threshold enter that
-    contest, so the work of the last task does not grow with the table. The chance that fewer than
-    `size` rows pass the threshold is below 1e-20.
+    contest, so its work does not grow with the table, and a large sample stays spread over tasks.
+    The chance that fewer than `size` rows pass the threshold is below 1e-20.
     """
     draw = F.expr(uniform(seed, quoted(key)))
     threshold = (2 * size + 100) / max(df.count(), 1)
-    return df.where(draw <= threshold).orderBy(draw, quoted(key)).limit(size)
+    return first_rows(df.where(draw <= threshold), [draw, F.col(quoted(key))], size)
 
 
 def sample_cohort(

@@ -1,6 +1,7 @@
 """Helpers for comparing results and inspecting plans."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 
 def rows_of(df, *columns):
@@ -27,6 +29,12 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(df):
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), *df.columns).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def read_csv_folder(path):
     """The rows of a folder of headed CSV files."""
     parts = (pd.read_csv(file, float_precision="round_trip") for file in path.glob("part-*"))

@@ -1,15 +1,13 @@
 """Lookups with and without a broadcast, row numbering, top-k and folds."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskweave.operators.folds import assign_folds
 from riskweave.operators.joins import Lookup, attach_features, restrict_to_cohort
-from riskweave.operators.ordering import head_rows, sort_rows, top_k
-from tests.support import assert_same_table, rows_of
+from riskweave.operators.ordering import MAX_GATHERED_ROWS, head_rows, sort_rows, top_k
+from tests.support import assert_same_table, largest_share, rows_of
 
 
 @pytest.fixture
@@ -20,11 +18,6 @@ def skewed(unmerged_spark):
     )
 
 
-def largest_share(df):
-    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), *df.columns).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 def test_entities_without_history_keep_their_row(spark):
     entities = spark.createDataFrame([(1,), (2,)], "id int")
     block = spark.createDataFrame([(1, 4), (3, 5)], "id int, h_count int")
@@ -80,6 +73,19 @@ def test_top_k_breaks_ties_by_name_and_leaves_out_undefined_values(spark):
     assert rows_of(ranked, "rank", "name") == [(1, "a"), (2, "b"), (3, "e")]
 
 
+@pytest.mark.parametrize(
+    "head",
+    [lambda df, n: head_rows(df, ["x", "id"], n), lambda df, n: top_k(df, "-x", n, "id", "place")],
+    ids=["head_rows", "top_k"],
+)
+def test_a_long_head_extends_a_short_one_and_stays_spread(unmerged_spark, head):
+    table = unmerged_spark.range(2 * MAX_GATHERED_ROWS).selectExpr("id", "nullif(id % 9, 4) AS x")
+    short, long = head(table, MAX_GATHERED_ROWS), head(table, MAX_GATHERED_ROWS + 1)
+    assert long.count() == MAX_GATHERED_ROWS + 1
+    assert_same_table(long.where(F.col("place") <= MAX_GATHERED_ROWS), short)
+    assert largest_share(long) < 0.5
+
+
 @pytest.mark.parametrize(
     ("n_rows", "expected"),
     [(0, ""), (3, "012"), (5, "01234"), (12, "000111223344"), (14, "00011122233344")],

@@ -4,11 +4,12 @@ from collections import Counter
 
 import pytest
 
+from riskweave.operators.ordering import MAX_GATHERED_ROWS
 from riskweave.operators.sampling import sample_entities, sample_one_history
 from riskweave.queries import profiles, profiles_sql, selection
 from riskweave.sources.schemas import RAW_TABLES
 from riskweave.sources.tables import read_table
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, largest_share, rows_of, run_sql
 
 
 def test_a_draw_depends_on_the_seed_but_not_on_row_order(spark):
@@ -24,6 +25,14 @@ def test_a_small_table_is_drawn_whole(spark, n_rows):
     assert sample_entities(spark.range(n_rows), "id", 10).count() == n_rows
 
 
+def test_a_large_draw_extends_a_smaller_one_and_stays_spread(unmerged_spark):
+    table = unmerged_spark.range(3 * MAX_GATHERED_ROWS)
+    smaller, large = (sample_entities(table, "id", MAX_GATHERED_ROWS + more) for more in (0, 1))
+    assert large.count() == MAX_GATHERED_ROWS + 1
+    assert smaller.join(large, "id", "left_anti").isEmpty()
+    assert largest_share(large) < 0.5
+
+
 def test_a_cohort_is_fair_and_its_histories_are_complete(spark, medium_tables):
     drawn = selection.sample_cohort(spark, medium_tables).toPandas()
     everyone = run_sql(
