@@ -112,7 +112,8 @@ def format_conversations(
             many turns, which add up to its whole text.
 
     Returns:
-        `conv_id`, `part` from 0, `text`, and its `loss_spans` as `start` and `end` in code points.
+        `conv_id`, `part` from 0, `is_whole` if that is the only one, `text`, and its `loss_spans`
+        as `start` and `end` in code points.
     """
     render = compile_template(chat_format.template, chat_format.constants, chat_format.escape)
 
@@ -132,7 +133,8 @@ def format_conversations(
 def audit_conversations(formatted: DataFrame, chat_format: ChatFormat = TAGGED_TURNS) -> DataFrame:
     """Read formatted conversations back into digests that can be held against their source.
 
-    A digest is sequential, so a conversation's parts stream through one task, one at a time.
+    A whole conversation is read where it lies. Only those in several parts are shuffled: a digest
+    is sequential, so their parts stream through one task, one at a time.
 
     Returns:
         `conv_id`, `n_turns`, `turns_sha256` of each role and content followed by a line feed,
@@ -162,12 +164,13 @@ def audit_conversations(formatted: DataFrame, chat_format: ChatFormat = TAGGED_T
         for some in batched(digests, 10_000):
             yield pa.RecordBatch.from_pylist(some, _AUDIT)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    parted = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = formatted.where("is_whole").union(parted.sortWithinPartitions("conv_id", "part"))
     return in_order.mapInArrow(audit, from_arrow_schema(_AUDIT))
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """`conv_id`, `part`, its `messages` in order, and the `n_turns` of the whole conversation."""
+    """`conv_id`, `part`, its `messages` in order, the conversation's `n_turns`, and `is_whole`."""
     turns = turns.select(
         F.col("conv_id").cast("long"),
         F.isnull("turn").alias("is_unnumbered"),
@@ -182,6 +185,7 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
         turns.join(long_ones, is_long, "left_anti")
         .groupBy("conv_id", F.lit(0).cast("long").alias("part"))
         .agg(_messages(), F.count("*").alias("n_turns"))
+        .withColumn("is_whole", F.lit(True))
     )
     if long_ones.isEmpty():
         return whole
@@ -195,6 +199,7 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
         .withColumn("part", F.expr(f"({PLACE} - first_place) div {part_turns}"))
         .groupBy("conv_id", "part", "n_turns")
         .agg(_messages())
+        .withColumn("is_whole", F.lit(False))
     )
 
 

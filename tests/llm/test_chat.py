@@ -18,7 +18,7 @@ from riskweave.llm.chat_template import (
     parse,
 )
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 PIECES = ["<turn>", "</turn>", "<tu", "rn>", "<", "\\", "u{", "3c}", "\\u{3c}", "#", "\n", "😀"]
@@ -125,6 +125,13 @@ def test_the_default_format(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == ["b\\u{3c}text>"]
 
 
+def test_whole_conversations_are_read_back_where_they_were_rendered(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (2, 0, "user", "b")], TURNS)
+    plan = plan_of(audit_conversations(format_conversations(turns)))
+    assert plan.count("Scan ExistingRDD") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange") < plan.index("Scan ExistingRDD")
+
+
 def test_an_empty_table(spark):
     formatted = format_conversations(spark.createDataFrame([], TURNS))
     assert audit_conversations(formatted).collect() == []
