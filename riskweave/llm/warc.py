@@ -207,17 +207,16 @@ def _decode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
-    """One row per first segment, with the whole `block`. Without it, one row for the others."""
+    """One row per first segment, with the whole `block`. Without it, one row for the others.
+
+    Copies of a segment are combined before the shuffle, so a record's block is held only once.
+    """
     number = F.col("number").try_cast("int")
     records = segments.groupBy(F.coalesce("origin", "record_id").alias("origin")).agg(
         F.collect_list(F.when(number == 1, F.struct(*_COLUMNS))).alias("heads"),
-        F.sort_array(F.collect_list(F.struct(number.alias("number"), "block"))).alias("stored"),
+        F.sort_array(F.collect_set(F.struct(number.alias("number"), "block"))).alias("parts"),
         F.max(F.col("total_length").try_cast("long")).alias("total_length"),
     )
-
-    def is_new(segment: Column, index: Column) -> Column:
-        return ~segment.eqNullSafe(F.get("stored", index - 1))
-
     is_complete = F.expr("transform(parts, p -> p.number) = sequence(1, size(parts))")
     block = F.expr("binary(array_join(transform(parts, p -> string(p.block)), ''))")
     error = (
@@ -226,8 +225,7 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         .when(F.length("block") != F.col("total_length"), "the total length is wrong")
     )
     return (
-        records.withColumn("parts", F.filter("stored", is_new))
-        .withColumn("block", block)
+        records.withColumn("block", block)
         .select("origin", "block", error.alias("error"), F.inline_outer("heads"))
         .withColumn("record_id", F.col("origin"))
     )

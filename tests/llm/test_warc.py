@@ -97,6 +97,19 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     }
 
 
+def test_copies_of_a_segment_count_once_unless_they_differ(spark, tmp_path):
+    payload = bytes(range(256))
+    copies, forked = segments_of("copied", payload) * 100, segments_of("forked", payload)
+    for name in ("one", "two", "three"):
+        (tmp_path / f"{name}.warc").write_bytes(b"".join([*copies, *forked[1:]]))
+    (tmp_path / "four.warc").write_bytes(forked[0] + segments_of("forked", payload[::-1])[4])
+
+    assert rows_of(read_archives(spark, str(tmp_path)), "record_id", "payload", "error") == [
+        *[("copied", payload, None)] * 300,
+        ("forked", None, "segments are missing or differ"),
+    ]
+
+
 def test_an_empty_table(spark, tmp_path):
     WarcWriter().write(spark.createDataFrame([], PAGES), f"{tmp_path}/archive")
     assert resolve_revisits(read_archives(spark, f"{tmp_path}/archive")).collect() == []
