@@ -9,6 +9,9 @@ and share a long prefix. Documents with equal shingle sets enter the forest once
 2. Where a subtree still holds several components, its members are compared in full. The depth
    adapts: a crowded subtree is followed down until the members outside its largest component are
    few, and only these meet all the others. At full depth, all that are left meet.
+3. Longer prefixes part some similar pairs, so they only serve to merge components early. Whatever
+   is then still outside the largest component of a crowded subtree meets all of its members. That
+   takes quadratic time where many documents are alike but not linked.
 
 Documents meet in blocks of bounded size, from which only a spanning forest of the links comes back.
 Every link is confirmed on the complete shingle sets, so none is false. A pair at a similarity of
@@ -51,6 +54,7 @@ _SHINGLES_PER_PRODUCT = 4096
 
 _SIGNED = """doc_id long, variant int, n_shingles long,
     set_digest binary, signature binary, sketch array<long>"""
+_MEMBER = ("subtree", "tree", "doc_id", "n_shingles", "signature", "sketch", "component")
 
 
 @dataclass(frozen=True)
@@ -65,7 +69,7 @@ class LshForest:
         shingle_words: The words in a shingle.
         threshold: The least Jaccard similarity of a link.
         region_size: Members outside a subtree's largest component above which it is crowded. A
-            block has about twice as many places.
+            block has about twice as many places. It divides the work and leaves out no pair.
     """
 
     shingle_words: int = 5
@@ -109,10 +113,22 @@ class LshForest:
         sharing = members.select("doc_id").distinct().hint("merge")
         texts = store(texts.join(sharing, "doc_id", "left_semi").drop("variant").distinct())
         first = connected_components(self._link(self._prefix_neighbours(members), texts), store)
-        blocks = store(self._region_blocks(_with_components(members, first), store))
+        mixed = _in_mixed_subtrees(_with_components(members, first), store)
+        second = self._merge(first, self._uncrowded_regions(mixed, store), texts, store)
+        crowded = mixed.where(self._is_crowded()).drop("component")
+        if crowded.isEmpty():
+            return second
+        remaining = _in_mixed_subtrees(_with_components(crowded, second), store)
+        return self._merge(second, remaining, texts, store)
+
+    def _merge(
+        self, components: DataFrame, regions: DataFrame, texts: DataFrame, store: Store
+    ) -> DataFrame:
+        """The components after the strangers of each region have met all of its members."""
+        blocks = store(self._region_blocks(regions))
         if blocks.isEmpty():
-            return first
-        return connected_components(first.union(self._link(blocks, texts)), store)
+            return components
+        return connected_components(components.union(self._link(blocks, texts)), store)
 
     def _prefix_neighbours(self, members: DataFrame) -> DataFrame:
         """Blocks of a document and the few of its predecessors with the longest common prefix."""
@@ -135,19 +151,25 @@ class LshForest:
             .select("ids")
         )
 
-    def _region_blocks(self, members: DataFrame, store: Store) -> DataFrame:
-        """Blocks of each subtree with several components, at the first uncrowded depth."""
+    def _is_crowded(self) -> Column:
+        return F.col("n_strangers") > self.region_size
+
+    def _uncrowded_regions(self, mixed: DataFrame, store: Store) -> DataFrame:
+        """The members of each subtree with several components, at the first uncrowded depth."""
         regions = []
-        for depth in _DEPTHS:
-            members = members.withColumn("subtree", F.xxhash64("tree", _prefix(_path(), depth)))
-            mixed = store(members.join(store(_mixed_subtrees(members)), "subtree"))
-            is_crowded = (F.col("n_strangers") > self.region_size) & F.lit(depth < _N_LABELS)
-            regions.append(mixed.where(~is_crowded))
-            members = mixed.where(is_crowded).select(members.columns)
-            if members.isEmpty():
+        for depth in _DEPTHS[1:]:
+            crowded = mixed.where(self._is_crowded()).select(*_MEMBER)
+            if crowded.isEmpty():
                 break
+            regions.append(mixed.where(~self._is_crowded()))
+            subtree = F.xxhash64("tree", _prefix(_path(), depth))
+            mixed = _in_mixed_subtrees(crowded.withColumn("subtree", subtree), store)
+        return union_all([*regions, mixed])
+
+    def _region_blocks(self, regions: DataFrame) -> DataFrame:
+        """Blocks of the members that could have a link with another component in their region."""
         described = F.struct("doc_id", "n_shingles", "sketch", "component").alias("one")
-        seated = union_all(regions).select(F.explode(self._seats()).alias("block"), described)
+        seated = regions.select(F.explode(self._seats()).alias("block"), described)
         may_link = F.expr("block = same_block AND one.component != other.component")
         others = seated.toDF("same_block", "other").hint("merge")
         return (
@@ -284,6 +306,11 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _in_mixed_subtrees(members: DataFrame, store: Store) -> DataFrame:
+    """The members of `_mixed_subtrees`, each with the counts of its subtree."""
+    return store(members.select(*_MEMBER).join(store(_mixed_subtrees(members)), "subtree"))
+
+
 def _mixed_subtrees(members: DataFrame) -> DataFrame:
     """Subtrees with several components. Members outside the `largest` are its strangers."""
     places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places")

@@ -12,6 +12,17 @@ def prose(seed, n_words, vocabulary=5000):
     return " ".join(str(rng.randrange(vocabulary)).translate(as_letters) for _ in range(n_words))
 
 
+def loose_copies(n_copies, n_edits):
+    """A text of 300 words, followed by copies that each have other words changed."""
+    texts = [prose(7, 300)]
+    for seed in range(n_copies):
+        words = texts[0].split()
+        for place in random.Random(seed).sample(range(len(words)), n_edits):
+            words[place] = f"edit{seed}"
+        texts.append(" ".join(words))
+    return texts
+
+
 def documents(spark, texts, partitions=3):
     """A table of texts numbered from 0, or of given ids and texts."""
     rows = [text if isinstance(text, tuple) else (i, text) for i, text in enumerate(texts)]

@@ -7,7 +7,7 @@ from riskweave.llm import queries, queries_sql
 from riskweave.llm.components import connected_components
 from riskweave.llm.near_dedup import LshForest
 from riskweave.storage import scratch_tables
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import documents, loose_copies, prose, with_clashing_columns
 from tests.support import assert_same_table, rows_of, run_sql
 
 
@@ -60,6 +60,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert rows_of(marked.drop("text")) == group_directly(texts, 5, 80)
 
 
+def test_thousands_of_copies_that_match_only_their_original_are_one_group(spark):
+    docs = documents(spark, loose_copies(8000, n_edits=7))
+    marked = LshForest(shingle_words=3, threshold=0.85).mark_copies(docs)
+    assert rows_of(marked.groupBy("component_id").count()) == [(0, 8001)]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(6, 100)
     docs = documents(spark, [(None, text), (4, text), (4, text), (9, text + " more"), (3, "other")])
