@@ -3,7 +3,7 @@
 import corpus_pipeline
 from riskweave.sources.tables import read_table, write_table
 from riskweave.storage import checkpoint_columnar
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import documents, loose_copies, prose, with_clashing_columns
 from tests.support import rows_of
 
 CLASHING = ("score", "kept", "n_shingles", "contaminated", "variant", "own:score", "doc")
@@ -46,6 +46,12 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(draw.text == texts[draw.doc_id] for draw in draws)
 
 
+def test_one_of_thousands_of_loose_copies_stays(spark, tmp_path):
+    docs = documents(spark, loose_copies(5000, n_edits=6))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(0,)]
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, str(tmp_path), [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
