@@ -2,8 +2,10 @@
 
 Lines are parsed like log messages, in a tree of fixed depth. Its first level is the number of
 tokens and the next ones are the leading tokens, where any token with a digit is a wildcard. Within
-a leaf, a token is a variable field unless many documents have it at that position. A line with its
-variable fields as wildcards is a template, and a template that many documents share is boilerplate.
+a leaf, a line's core is the tokens that most documents have at their positions, as many as make it
+similar enough. Its other tokens are variable fields, however many documents have them. A line with
+its variable fields as wildcards is a template, and a template that many documents share is
+boilerplate.
 
 The tree is grown by counting, so it does not depend on the order of the lines. All of it is Spark
 SQL. Counts are combined before each shuffle, and joins read stored tables, which lets adaptive
@@ -16,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.corpus import IDENTITY, attach, identified, restored, set_aside, whole_text
+from riskweave.operators.columns import union_all
 from riskweave.operators.joins import join_lookup
 from riskweave.storage import Store, checkpoint_columnar, scratch_tables
 
 WILDCARD = "<*>"
 
+_FORM = ("leaf", "form", "line", "support", "needed")
+
 
 def find_template_lines(
     docs: DataFrame, min_documents: int = 10, depth: int = 2, similarity: float = 0.7
@@ -31,13 +36,13 @@ def find_template_lines(
     template. Rows with one id count as one document, however often they hold a line.
 
     Args:
-        min_documents: Also how many documents must share a token for it to be constant.
         depth: How many leading tokens the tree branches on.
         similarity: The share of a line's tokens without digits that must be constant. A line
             below it has no template, and neither has a line of nothing but numbers.
 
     Returns:
-        `IDENTITY`, `line_number` from 0, `template` and its `n_documents`.
+        `IDENTITY`, `line_number` from 0, `template` and its `n_documents`. Of several templates, a
+        line gets the one with the most documents, and then with the fewest wildcards.
     """
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_parse(docs, depth))
@@ -47,14 +52,14 @@ def find_template_lines(
             .withColumn("form", F.unhex(F.md5("line")))
         )
         templates = store(_generalise(members, min_documents, similarity, store))
-        uses = store(
-            members.select(*IDENTITY, "line_number", "form")
-            .join(templates.drop("template"), "form")
-            .drop("form")
+        uses = members.select("doc_id", "form").join(templates, "form")
+        recurring = store(_recurring(uses, ["template_key"], min_documents))
+        best = F.max(F.struct("n_documents", F.size("constant"), "template")).alias("best")
+        chosen = store(templates.join(recurring, "template_key").groupBy("form").agg(best))
+        found = members.join(chosen, "form")
+        return checkpoint_columnar(
+            found.select(*IDENTITY, "line_number", "best.n_documents", "best.template")
         )
-        named = templates.select("template_key", "template").distinct()
-        recurring = _recurring(uses, ["template_key"], min_documents).join(named, "template_key")
-        return checkpoint_columnar(uses.join(store(recurring), "template_key").drop("template_key"))
 
 
 def drop_template_lines(docs: DataFrame, template_lines: DataFrame) -> DataFrame:
@@ -108,32 +113,76 @@ def _recurring(rows: DataFrame, keys: list[str], min_documents: int) -> DataFram
 def _generalise(
     members: DataFrame, min_documents: int, similarity: float, store: Store
 ) -> DataFrame:
-    """The template of each distinct line, or form, that is similar enough to its leaf.
+    """The possible templates of each distinct line, or form, that is similar enough to its leaf.
 
-    A token's support is the sum of the documents of the forms that have it at that position.
+    A form proposes all its shared tokens, its core in the leaf, and its core among the forms whose
+    cores have the same rarest token. There, the field values of a frequent template no longer
+    outnumber the constants of a rare one. A form whose proposals have too little support tries the
+    constant positions of the templates that its leaf does have.
     """
+    n_words = F.size(F.array_remove(F.split("line", " "), WILDCARD))
     forms = store(
-        members.groupBy("leaf", "form", "line").agg(F.count_distinct("doc_id").alias("support"))
-    ).withColumn("tokens", F.split("line", " "))
+        members.groupBy("leaf", "form", "line")
+        .agg(F.count_distinct("doc_id").alias("support"))
+        .withColumn("needed", F.greatest(F.ceil(similarity * n_words), F.lit(1)).cast("int"))
+    )
+    in_leaf = _with_cores(forms, "leaf", min_documents, store)
+    in_cluster = _with_cores(in_leaf, "rarest", min_documents, store)
+    choices = [(in_leaf, "shared"), (in_leaf, "core"), (in_cluster, "core")]
+    proposals = union_all([df.select(*_FORM, df[at].alias("constant")) for df, at in choices])
+    proposed = store(_templates(proposals.distinct()))
+    totals = proposed.groupBy("leaf", "constant", "template_key").agg(F.sum("support").alias("n"))
+    supported = store(totals.where(F.col("n") >= min_documents))
+    placed = store(proposed.join(supported, "template_key", "left_semi"))
+    refitted = (
+        in_leaf.join(placed, "form", "left_anti")
+        .join(supported.select("leaf", "constant").distinct(), "leaf")
+        .where("size(constant) >= needed AND size(array_except(constant, shared)) = 0")
+    )
+    return placed.unionByName(_templates(refitted))
+
+
+def _with_cores(forms: DataFrame, cluster: str, min_documents: int, store: Store) -> DataFrame:
+    """The forms with the positions of their `shared` and `core` tokens, and the core's `rarest`.
+
+    A token's support is the sum of the documents of the cluster's forms that have it at that
+    position. It is shared if that is enough for a template to recur. The core is the `needed`
+    tokens of the highest support, with all ties. A form with fewer shared tokens is left out.
+    """
+    tokens = F.posexplode_outer(F.split("line", " ")).alias("at", "token")
     fields = (
-        forms.select("leaf", "form", "support", F.posexplode_outer("tokens").alias("at", "token"))
+        forms.select(cluster, "form", "support", tokens)
         .where(F.col("token") != WILDCARD)
-        .select("form", "support", "at", F.xxhash64("leaf", "at", "token").alias("field"))
+        .select("form", "support", "at", F.xxhash64(cluster, "at", "token").alias("field"))
     )
-    support = fields.groupBy("field").agg(F.sum("support").alias("support"))
-    constants = (
-        fields.join(store(support.where(F.col("support") >= min_documents)), "field", "left_semi")
+    support = fields.groupBy("field").agg(F.sum("support").alias("n"))
+    ranked = (
+        fields.join(store(support.where(F.col("n") >= min_documents)), "field")
         .groupBy("form")
-        .agg(F.sort_array(F.collect_list("at")).alias("constant"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "at")), asc=False).alias("ranked"))
+    )
+    return store(
+        forms.join(ranked, "form")
+        .where("size(ranked) >= needed")
+        .withColumn("top", F.expr("filter(ranked, token -> token.n >= ranked[needed - 1].n).at"))
+        .selectExpr(
+            *_FORM,
+            "sort_array(ranked.at) AS shared",
+            "sort_array(top) AS core",
+            "xxhash64(leaf, element_at(top, -1), split(line, ' ')[element_at(top, -1)]) AS rarest",
+        )
     )
+
+
+def _templates(forms: DataFrame) -> DataFrame:
+    """The forms with a wildcard at every position that is not `constant`."""
     # Each constant token with the wildcards before it, and then the wildcards after the last.
     template = f"""
         array_join(transform(constant, (at, i) ->
             repeat('{WILDCARD} ', at - coalesce(get(constant, i - 1), -1) - 1) || tokens[at]), ' ')
         || repeat(' {WILDCARD}', size(tokens) - array_max(constant) - 1)"""
     return (
-        forms.join(constants, "form")
-        .where(F.size("constant") >= similarity * F.size(F.array_remove("tokens", WILDCARD)))
-        .selectExpr("form", f"{template} AS template")
+        forms.withColumn("tokens", F.split("line", " "))
+        .selectExpr("leaf", "form", "support", "constant", f"{template} AS template")
         .withColumn("template_key", F.unhex(F.md5("template")))
     )

@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from riskweave.llm import queries
 from riskweave.llm.line_templates import WILDCARD, drop_template_lines, find_template_lines
 from riskweave.sources.tables import read_table
@@ -49,6 +51,31 @@ def test_variable_fields_are_generalised(spark):
     assert rows_of(drop_template_lines(docs, found), "doc_id", "kept_text") == [*enumerate(bodies)]
 
 
+@pytest.mark.parametrize("n_documents", [1000, 50_000])
+def test_fields_stay_variable_when_each_of_their_values_recurs(spark, n_documents):
+    line = "This was written by {} for the site {}"
+    texts = [line.format(*prose(i, 2, vocabulary=1000).split()) for i in range(n_documents)]
+    found = find_template_lines(documents(spark, texts))
+    assert rows_of(found.groupBy("template", "n_documents").count()) == [
+        (line.format(WILDCARD, WILDCARD), n_documents, n_documents)
+    ]
+
+
+def test_rare_templates_are_found_in_the_leaf_of_a_frequent_one(spark):
+    counts = {
+        "This was written by {} for the site {}": 3000,
+        "This was posted under {} on a blog {}": 12,
+        "This was left here just as it once was": 10,
+    }
+    lines = [line for line, n in counts.items() for _ in range(n)]
+    texts = [line.format(*prose(i, 2, vocabulary=50).split()) for i, line in enumerate(lines)]
+    texts += [f"This was {prose(i, 7, vocabulary=50)}" for i in range(1000)]
+    found = find_template_lines(documents(spark, texts))
+    assert dict(found.groupBy("template").count().collect()) == {
+        line.format(WILDCARD, WILDCARD): n for line, n in counts.items()
+    }
+
+
 def test_odd_rows_and_clashing_columns(spark):
     own = "\n".join(["only here"] * 20_000 + [prose(1, 50_000)])
     rows = [*[(1, "menu\ntwice")] * 2, (2, f"menu\n{own}"), (3, "menu"), (None, "menu")]
