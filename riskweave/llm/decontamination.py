@@ -3,7 +3,9 @@
 The questions and answers of the items are cut into short entries and indexed. Every document is cut
 into passages that overlap by the length of an entry, and each passage queries the index for all
 entries above a score. For each item retrieved, the document is then checked for the word sequences
-of its question and of its answer. Case, punctuation and spacing count in neither step.
+of its question, of its answer and of both together. A verbatim excerpt need not cover enough of any
+entry to be retrieved, so long runs of an item's words are also looked up directly. Case,
+punctuation and spacing count in no step.
 
 The index travels to the documents, which are not shuffled. A benchmark above a size limit is split
 into shards with a pass each. The BM25 statistics are always those of the whole benchmark.
@@ -15,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,10 +59,13 @@ class LeakSearch:
         min_score: The BM25 score at which an entry is retrieved, as a share of the score that the
             entry's own text would get.
         ngram_words: The length of the word sequences that are verified.
-        min_overlap: The share of a question's or answer's sequences that makes it present.
+        min_overlap: The share of a question's, an answer's or a whole item's sequences that makes
+            it present.
         min_words: The words that the present parts must have together. A short answer is thus no
             leak without its question, and an item that is too short to be told apart never is.
         shard_bytes: The text of the items that one index holds on average.
+        min_run: So many consecutive words of an item, and at least `min_words`, are a leak
+            wherever they lie in it. The answer continues the question.
     """
 
     min_score: float = 0.6
@@ -67,9 +73,13 @@ class LeakSearch:
     min_overlap: float = 0.6
     min_words: int = 8
     shard_bytes: int = 8 * 2**20
+    min_run: int = 13
 
     def find_leaks(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """One row per document and leaked item, with `bm25_score` and the two parts' overlaps."""
+        """One row per document and leaked item, with `bm25_score` and the two parts' overlaps.
+
+        The score is null if the item was found only by a run of its words.
+        """
         parts = (whole_text(part).alias(part) for part in _PARTS)
         items = items.select(F.col("item_id").cast("long"), *parts).distinct()
         leaks = [docs.sparkSession.createDataFrame([], _LEAK).limit(0)]
@@ -150,7 +160,12 @@ class _Shard:
         items = items.sort_by("item")
         self._search, self._item_ids = search, items["item_id"].combine_chunks()
         parts = [Words.of_letters(items[part].combine_chunks()) for part in _PARTS]
-        self._parts = [(words.hashes(), ragged.offsets_of(words.per_text)) for words in parts]
+        spans = [(words.hashes(), ragged.offsets_of(words.per_text)) for words in parts]
+        owners = np.concatenate([ragged.owners(words.per_text) for words in parts])
+        whole = np.concatenate([words for words, _ in spans])[owners.argsort(kind="stable")]
+        per_item = sum(words.per_text for words in parts)
+        self._spans = [*spans, (whole, ragged.offsets_of(per_item))]
+        self._runs = _RunIndex(whole, per_item, max(search.min_run, search.min_words, 1))
         item, entry, term, impact = (column.to_numpy() for column in postings.columns)
         row = np.searchsorted(items["item"].to_numpy(), item)
         entries, entry = np.unique(row << 32 | entry, return_inverse=True)
@@ -161,25 +176,32 @@ class _Shard:
         for batch in ragged.small_batches(batches, "text"):
             words = Words.of_letters(batch["text"])
             hashes, offsets = words.hashes(), ragged.offsets_of(words.per_text)
-            rows, items, scores = self._retrieve(hashes, words.per_text)
-            overlaps = np.zeros((len(rows), len(_PARTS)))
+            rows, items, scores, has_run = self._retrieve(hashes, words.per_text)
+            overlaps = np.zeros((len(rows), len(self._spans)))
             for first, count in zip(*ragged.runs(ragged.changes(rows)), strict=True):
                 text = hashes[offsets[rows[first]] : offsets[rows[first] + 1]]
                 overlaps[first : first + count] = self._overlaps(text, items[first : first + count])
-            n_words = np.column_stack([ends[items + 1] - ends[items] for _, ends in self._parts])
-            present = (n_words * (overlaps >= self._search.min_overlap)).sum(axis=1)
+            n_words = np.column_stack([ends[items + 1] - ends[items] for _, ends in self._spans])
+            present = self._words_present(overlaps, n_words)
             yield pa.record_batch(
                 {
                     **{column: batch[column].take(rows) for column in IDENTITY},
                     "item_id": self._item_ids.take(items),
-                    "bm25_score": scores,
+                    "bm25_score": pa.array(scores, mask=np.isnan(scores)),
                     "question_overlap": pa.array(overlaps[:, 0], mask=n_words[:, 0] == 0),
                     "answer_overlap": pa.array(overlaps[:, 1], mask=n_words[:, 1] == 0),
                 }
-            ).filter(present >= max(self._search.min_words, 1))
+            ).filter(has_run | (present >= max(self._search.min_words, 1)))
+
+    def _words_present(self, overlaps: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The words of the present parts, or those found of a present whole if they are more."""
+        is_present = overlaps >= self._search.min_overlap
+        n_sequences = np.maximum(n_words[:, -1] - self._search.ngram_words + 1, 1)
+        of_whole = n_words[:, -1] - np.rint((1 - overlaps[:, -1]) * n_sequences)
+        return np.maximum((n_words * is_present)[:, :-1].sum(axis=1), of_whole * is_present[:, -1])
 
     def _retrieve(self, words: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each text and item with the best score of a passage on an entry, ordered by text."""
+        """Texts in order, their items, a passage's best score or NaN, and if they share a run."""
         offsets = ragged.offsets_of(per_text)
         n_passages = np.maximum(-(-(per_text - _ENTRY_WORDS) // _PASSAGE_STRIDE), 1)
         text = ragged.owners(n_passages)
@@ -190,13 +212,14 @@ class _Shard:
             ragged.owners(lengths), terms, self._search.min_score
         )
         matched = text[passage] << 32 | self._item_of_entry[entry]
-        pairs, pair = np.unique(matched, return_inverse=True)
-        best = np.zeros(len(pairs))
-        np.maximum.at(best, pair, score)
-        return pairs >> 32, pairs & 2**32 - 1, best.round(9)
+        quoted = self._runs.search(words, per_text)
+        pairs = np.union1d(matched, quoted)
+        best = np.full(len(pairs), np.nan)
+        np.fmax.at(best, np.searchsorted(pairs, matched), score)
+        return pairs >> 32, pairs & 2**32 - 1, best.round(9), np.isin(pairs, quoted)
 
     def _overlaps(self, text: np.ndarray, items: np.ndarray) -> list[list[float]]:
-        """For each item and part, the share of its word sequences that the text has."""
+        """For each item's parts and its whole, the share of the word sequences that the text has."""
         sequences: dict[int, np.ndarray] = {}
 
         def overlap(part: np.ndarray) -> float:
@@ -209,10 +232,31 @@ class _Shard:
             return np.mean(known.take(np.searchsorted(known, wanted), mode="clip") == wanted)
 
         return [
-            [overlap(words[bounds[item] : bounds[item + 1]]) for words, bounds in self._parts]
+            [overlap(words[bounds[item] : bounds[item + 1]]) for words, bounds in self._spans]
             for item in items
         ]
 
 
+class _RunIndex:
+    """Every run of `size` words in some items."""
+
+    def __init__(self, words: np.ndarray, per_item: np.ndarray, size: int) -> None:
+        hashes, counts = shingle_hashes(words, per_item, size)
+        runs = pd.DataFrame({"run": hashes, "item": ragged.owners(counts)})
+        runs = runs[np.repeat(per_item >= size, counts)].drop_duplicates().sort_values("run")
+        hashes, self._items, self._size = runs["run"].to_numpy(), runs["item"].to_numpy(), size
+        self._starts, self._n_items = ragged.runs(ragged.changes(hashes))
+        self._runs = pd.Index(hashes[self._starts])
+
+    def search(self, words: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+        """`text << 32 | item` for each text and item that share a run."""
+        hashes, counts = shingle_hashes(words, per_text, self._size)
+        run = self._runs.get_indexer(hashes)
+        found = ragged.sorted_distinct(ragged.owners(counts)[run >= 0] << 32 | run[run >= 0])
+        text, run = found >> 32, found & 2**32 - 1
+        items = self._items[ragged.ranges(self._starts[run], self._n_items[run])]
+        return ragged.sorted_distinct(np.repeat(text, self._n_items[run]) << 32 | items)
+
+
 def _sequences(words: np.ndarray, size: int) -> np.ndarray:
     return shingle_hashes(words, np.array([len(words)]), size)[0]

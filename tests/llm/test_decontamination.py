@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from riskweave.llm import queries
-from riskweave.llm.decontamination import LeakSearch
+from riskweave.llm.decontamination import LeakSearch, continuation_items
 from riskweave.llm.wand import BlockMaxIndex
 from riskweave.sources.tables import read_table
 from tests.llm.support import by_id, documents, prose, with_clashing_columns
@@ -72,6 +72,17 @@ def test_items_are_found_at_every_offset_and_in_disguise(spark, shard_bytes):
     ]
 
 
+def test_excerpts_are_found_wherever_they_lie_in_an_item(spark):
+    texts = [prose(1, 59), prose(2, 400), prose(3, 16)]
+    items = spark.createDataFrame([*enumerate(texts)], "item_id long, text string")
+    leaked = [(0, 11, 37), (1, 79, 242), (2, 2, 12), *((1, start, 13) for start in range(388))]
+    clean = [(0, 24, 12), (1, 194, 12), (2, 4, 8)]
+    excerpts = [" ".join(texts[item].split()[start:][:n]) for item, start, n in leaked + clean]
+    docs = documents(spark, [f"{prose(4, 40)} {text} {prose(5, 40)}" for text in excerpts])
+    found = LeakSearch().find_leaks(docs, continuation_items(items))
+    assert rows_of(found, "doc_id", "item_id") == [(i, item) for i, (item, *_) in enumerate(leaked)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     question = prose(1, 20)
     items = spark.createDataFrame([(1, question, ""), (2, question, None)], ITEMS)
