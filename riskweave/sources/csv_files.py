@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -22,7 +23,13 @@ from riskweave.operators.columns import (
 from riskweave.operators.joins import join_lookup
 from riskweave.operators.profile import per_column
 from riskweave.operators.rows import small_table
-from riskweave.storage import checkpoint_columnar
+from riskweave.storage import (
+    checkpoint_columnar,
+    concatenate,
+    join_path,
+    matching_paths,
+    scratch_folder,
+)
 
 # A header line, quotes doubled inside quoted fields, and spaces left as they are.
 CSV_DIALECT = {
@@ -33,6 +40,8 @@ CSV_DIALECT = {
 }
 # A record or header that does not fit the schema is an error, not a row of nulls.
 STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False}
+# About 64 MB of numbers, which one task sorts in memory.
+CELLS_PER_RANGE = 2**23
 
 _INFERRED_TYPES = {INTEGER: LongType(), FLOAT: DoubleType(), TEXT: StringType()}
 
@@ -43,6 +52,32 @@ def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     writer.csv(path, compression=compression)
 
 
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Write one new headed CSV file, with the rows in the order of their partitions.
+
+    The partitions are formatted side by side. Only their finished bytes are joined end to end.
+    """
+    spark = df.sparkSession
+    with scratch_folder(spark) as folder:
+        header, records = join_path(folder, "header"), join_path(folder, "records")
+        write_csv(df.limit(0), header)
+        df.write.options(**CSV_DIALECT | {"header": False, "maxRecordsPerFile": 0}).csv(records)
+        parts = [
+            part
+            for written in (header, records)
+            for part in sorted(matching_paths(spark, join_path(written, "part-*")), key=len)
+        ]
+        concatenate(spark, parts, path)
+
+
+def sorted_in_ranges(
+    df: DataFrame, column: str, cells_per_range: int = CELLS_PER_RANGE
+) -> DataFrame:
+    """The rows in ascending order, in partitions whose size does not grow with the table."""
+    n_ranges = max(math.ceil(df.count() * len(df.columns) / cells_per_range), 1)
+    return df.repartitionByRange(n_ranges, quoted(column)).sortWithinPartitions(quoted(column))
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,

@@ -10,8 +10,8 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COPY_BUFFER_BYTES = 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -162,6 +163,17 @@ def path_signature(spark: SparkSession, path: str) -> list[int] | None:
     return [content.getFileCount(), content.getLength(), written]
 
 
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Write a new file with the bytes of the parts in order, through a buffer of fixed size."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as whole:
+        for part in parts:
+            part_system, part_location = _locate(spark, part)
+            with closing(part_system.open(part_location)) as stream:
+                copy(stream, whole, _COPY_BUFFER_BYTES)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON file."""
     file_system, location = _locate(spark, path)
