@@ -35,6 +35,18 @@ def largest_share(df):
     return max(sizes.values()) / sizes.total()
 
 
+def counting_reads(df):
+    """The same rows, and an accumulator that counts each of them whenever it is computed."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
 def read_csv_folder(path):
     """The rows of a folder of headed CSV files."""
     parts = (pd.read_csv(file, float_precision="round_trip") for file in path.glob("part-*"))
