@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import Protocol, runtime_checkable
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
@@ -12,13 +16,19 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.sql import json_literal, quoted
+from riskweave.concurrency import map_concurrently
+from riskweave.functions.sql import quoted
 from riskweave.models.inputs import FEATURES, LABEL
+from riskweave.models.matrices import map_matrix
 from riskweave.models.newton import minimise_log_loss
 from riskweave.operators.aggregate import aggregate
+from riskweave.operators.folds import FOLD
 from riskweave.operators.joins import Lookup
 from riskweave.operators.metrics import SCORE
 
+# Few enough rows for their terms to stay in the processor's cache.
+_ROWS_AT_ONCE = 128
+
 
 class FittedModel(Protocol):
     """Anything that scores rows, as MLlib's classification models do."""
@@ -54,6 +64,20 @@ def probability(offset: float, terms: Column) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(offset), lambda total, term: total + term)))
 
 
+def additive_probability(
+    offset: float, terms: Callable[[np.ndarray], np.ndarray], arrays: Column
+) -> Column:
+    """As `probability`, for terms that a function computes from a matrix of the arrays."""
+
+    def log_odds(rows: np.ndarray) -> np.ndarray:
+        # Unlike a matrix product, a running sum gives a row the same digits in any batch.
+        parts = np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE))
+        sums = (np.insert(terms(part), 0, offset, axis=1).cumsum(axis=1) for part in parts)
+        return np.concatenate([running[:, -1].copy() for running in sums])
+
+    return 1 / (1 + F.exp(-map_matrix(log_odds, arrays, "double")))
+
+
 class ConstantModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Gives every row the same score. It stands in where fitting rows have a single class."""
 
@@ -88,8 +112,24 @@ class PenalisedLogistic:
 
         MLlib's quasi-Newton method needs thousands of passes when the scales are far apart.
         """
-        terms, n_passes, gap = minimise_log_loss(dataset, 1 / self.c, self.tolerance)
-        return LogisticModel(float(terms[0]), terms[1:].tolist(), n_passes, gap)
+        return self._fit_subsets(dataset, [F.lit(True)])[0]
+
+    def fit_folds(self, rows: DataFrame, folds: Sequence[int]) -> list[LogisticModel]:
+        """The models without each of the given folds.
+
+        As many share their passes as can without leaving cores idle. No result depends on that.
+        """
+        spark = rows.sparkSession
+        busy_share = rows.rdd.getNumPartitions() / spark.sparkContext.defaultParallelism
+        group_size = max(math.floor(len(folds) * busy_share), 1)
+        groups = batched((F.col(FOLD) != fold for fold in folds), group_size)
+        return list(chain(*map_concurrently(spark, lambda g: self._fit_subsets(rows, g), groups)))
+
+    def _fit_subsets(self, rows: DataFrame, subsets: Sequence[Column]) -> list[LogisticModel]:
+        return [
+            LogisticModel(float(terms[0]), terms[1:].tolist(), n_passes, gap)
+            for terms, n_passes, gap in minimise_log_loss(rows, subsets, 1 / self.c, self.tolerance)
+        ]
 
 
 @dataclass(frozen=True)
@@ -108,9 +148,8 @@ class LogisticModel:
 
     def formula(self) -> Column:
         """The probability of label 1."""
-        weights = F.expr(json_literal(self.weights, "array<double>"))
-        terms = F.zip_with(vector_to_array(FEATURES), weights, lambda x, weight: x * weight)
-        return probability(self.intercept, terms)
+        weights, arrays = np.array(self.weights), vector_to_array(FEATURES)
+        return additive_probability(self.intercept, lambda rows: rows * weights, arrays)
 
     def transform(self, dataset: DataFrame) -> DataFrame:
         """Add `score`."""

@@ -9,16 +9,17 @@ prevents that, and fades as the minimum comes near.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.models.inputs import FEATURES, LABEL
+from riskweave.models.matrices import as_matrix
 from riskweave.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,49 +28,77 @@ ship_with_tasks(__name__)
 _LENGTHS = np.concatenate([[0, 1], 2 ** np.arange(2, -24, -0.5)])
 _FIRST_BARRIER = 0.1
 _RIDGE = 1e-11
-# The most partial sums that meet in one place. Each holds a square of the number of features.
+# The most partial sums that meet in one place. Each holds a Hessian for every fit.
 _FAN_IN = 16
 _SUMS = "sums binary"
 
 
 def minimise_log_loss(
-    rows: DataFrame, penalty: float, tolerance: float
-) -> tuple[np.ndarray, int, float]:
+    rows: DataFrame, subsets: Sequence[Column], penalty: float, tolerance: float
+) -> list[tuple[np.ndarray, int, float]]:
     """Minimise the summed log loss plus `penalty / 2` times the squared weights.
 
+    Args:
+        subsets: One condition per fit, which picks its rows. All fits share each pass.
+
     Returns:
-        The intercept followed by the weights, the number of passes, and an estimate of how far the
-        loss is above its minimum. That is at most `tolerance` times the loss, unless rounding left
-        no step that gains.
+        Per fit, the intercept followed by the weights, the number of passes, and an estimate of how
+        far the loss is above its minimum. That is at most `tolerance` times the loss, unless
+        rounding left no step that gains.
     """
-    examples = rows.select(vector_to_array(FEATURES).alias(FEATURES), LABEL)
-    n_rows, size = examples.selectExpr("count(*)", f"1 + max(size({FEATURES}))").first()
-    n_partitions, borders = rows.rdd.getNumPartitions(), np.cumsum([len(_LENGTHS)] * 2 + [size])
-    penalties = np.append(0.0, np.full(size - 1, penalty))
-    point, step, basis = np.zeros(size), np.zeros(size), np.eye(size)
-    barrier = step_barrier = _FIRST_BARRIER
-    gap = math.inf
-    for n_passes in count(1):
-        measure = partial(_measure, point, step, basis, barrier)
-        sums = _sum_over(examples, n_partitions, measure, partial(_whiten, basis, penalties))
+    flags = {f"_in_{number}": subset.eqNullSafe(True) for number, subset in enumerate(subsets)}
+    arrays = {FEATURES: vector_to_array(FEATURES)}
+    examples = rows.withColumns(flags | arrays).select(FEATURES, LABEL, *flags)
+    size, *counts = examples.agg(1 + F.max(F.size(FEATURES)), *map(F.count_if, flags)).first()
+    fits = [_Fit(*subset, size, penalty, tolerance) for subset in zip(flags, counts, strict=True)]
+    n_partitions = rows.rdd.getNumPartitions()
+    while running := [fit for fit in fits if not fit.is_finished]:
+        measure, finish = partial(_measure_all, running), partial(_whiten_all, running)
+        sums = _sum_over(examples, n_partitions, measure, finish)
+        for fit, own in zip(running, np.split(sums, len(running)), strict=True):
+            fit.advance(own)
+    return [(fit.point, fit.n_passes, fit.gap) for fit in fits]
+
+
+class _Fit:
+    """How far the search has come for the rows in which the column `flag` is true."""
+
+    def __init__(self, flag: str, n_rows: int, size: int, penalty: float, tolerance: float) -> None:
+        self.flag, self.n_rows, self.tolerance = flag, n_rows, tolerance
+        self.penalties = np.append(0.0, np.full(size - 1, penalty))
+        self.point, self.step, self.basis = np.zeros(size), np.zeros(size), np.eye(size)
+        self.barrier = self.step_barrier = _FIRST_BARRIER
+        self.n_passes, self.gap, self.is_finished = 0, math.inf, False
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the step that a pass has measured and choose the next, or change its length."""
+        self.n_passes += 1
+        borders = np.cumsum([len(_LENGTHS)] * 2 + [len(self.point)])
         losses, barriers, gradient, next_basis = np.split(sums, borders)
-        losses = losses + (point - _LENGTHS[:, None] * step) ** 2 @ penalties / 2
-        gains = losses[0] - losses + step_barrier * (barriers[0] - barriers)
-        negligible = tolerance * max(losses[0], 1)
+        losses = losses + (self.point - _LENGTHS[:, None] * self.step) ** 2 @ self.penalties / 2
+        gains = losses[0] - losses + self.step_barrier * (barriers[0] - barriers)
+        negligible = self.tolerance * max(losses[0], 1)
         if gains[1] + negligible < 0.8 * gains.max():
-            if gains.argmax() == 0:
-                return point, n_passes, gap
-            step = step * _LENGTHS[gains.argmax()]
-            continue
+            self.is_finished = gains.argmax() == 0
+            self.step = self.step * _LENGTHS[gains.argmax()]
+            return
+
+        self.point = self.point - self.step
+        gradient = gradient + self.penalties * self.point
+        self.basis = next_basis.reshape(self.basis.shape)
+        self.step = self.basis @ (gradient @ self.basis)
+        promised = gradient @ self.step / 2
+        self.gap = float(promised + self.barrier * self.n_rows)
+        if self.gap <= negligible:
+            self.point, self.is_finished = self.point - self.step, True
+            return
+        self.step_barrier = self.barrier
+        self.barrier = np.clip(2 * promised / self.n_rows, self.barrier / 1000, self.barrier)
 
-        point = point - step
-        gradient = gradient + penalties * point
-        basis = next_basis.reshape(size, size)
-        step = basis @ (gradient @ basis)
-        promised = gradient @ step / 2
-        if (gap := float(promised + barrier * n_rows)) <= negligible:
-            return point - step, n_passes, gap
-        step_barrier, barrier = barrier, np.clip(2 * promised / n_rows, barrier / 1000, barrier)
+
+def _whiten_all(fits: Sequence[_Fit], sums: np.ndarray) -> np.ndarray:
+    parts = zip(fits, np.split(sums, len(fits)), strict=True)
+    return np.concatenate([_whiten(fit.basis, fit.penalties, own) for fit, own in parts])
 
 
 def _whiten(basis: np.ndarray, penalties: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -82,22 +111,32 @@ def _whiten(basis: np.ndarray, penalties: np.ndarray, sums: np.ndarray) -> np.nd
     return np.append(sums[: -basis.size], np.linalg.solve(factor, (basis * scale).T).T)
 
 
-def _measure(
-    point: np.ndarray, step: np.ndarray, basis: np.ndarray, barrier: float, batch: pa.RecordBatch
-) -> np.ndarray:
-    """A batch's losses and barriers along a step, and the gradient and Hessian at its end."""
-    features = batch[FEATURES].flatten().to_numpy().reshape(len(batch), -1)
-    signed = np.insert(features, 0, 1, axis=1) * (2 * batch[LABEL].to_numpy() - 1)[:, None]
-    margins = signed @ point - _LENGTHS[:, None] * (signed @ step)
+def _measure_all(fits: Sequence[_Fit], batch: pa.RecordBatch) -> np.ndarray:
+    signed = np.insert(as_matrix(batch[FEATURES]), 0, 1, axis=1)
+    signed *= (2 * batch[LABEL].to_numpy() - 1)[:, None]
+    return np.concatenate(
+        [_measure(fit, signed[batch[fit.flag].to_numpy(zero_copy_only=False)]) for fit in fits]
+    )
+
+
+def _measure(fit: _Fit, signed: np.ndarray) -> np.ndarray:
+    """Losses and barriers along a step, and the gradient and Hessian at its end.
+
+    Args:
+        signed: Rows of 1 and the features, negated for label 0. They are overwritten.
+    """
+    margins = signed @ fit.point - _LENGTHS[:, None] * (signed @ fit.step)
     norms, tails = np.hypot(1, margins), np.exp(-np.arcsinh(margins))
     losses, barriers = np.logaddexp(0, -margins), tails - np.log1p(norms)
 
     right, wrong = np.exp(-losses[1]), -np.expm1(-losses[1])
-    slopes = -wrong - barrier * (1 + tails[1]) / (1 + norms[1])
-    curvatures = right * wrong + barrier / (norms[1] * (1 + norms[1]))
-    weighted = signed * np.sqrt(curvatures)[:, None] @ basis
+    slopes = -wrong - fit.barrier * (1 + tails[1]) / (1 + norms[1])
+    curvatures = right * wrong + fit.barrier / (norms[1] * (1 + norms[1]))
+    gradient = slopes @ signed
+    signed *= np.sqrt(curvatures)[:, None]
+    weighted = signed @ fit.basis
     hessian = (weighted.T @ weighted).ravel()
-    return np.concatenate([losses.sum(axis=1), barriers.sum(axis=1), slopes @ signed, hessian])
+    return np.concatenate([losses.sum(axis=1), barriers.sum(axis=1), gradient, hessian])
 
 
 def _sum_over(
