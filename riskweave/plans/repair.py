@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from riskweave.concurrency import map_concurrently
-from riskweave.functions.scalar import is_finite
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic, predict
 from riskweave.models.inputs import FEATURES, ID, LABEL, Fill, MeanFill, zero_filled
+from riskweave.models.matrices import map_matrix
 from riskweave.models.validation import lay_out
 from riskweave.operators.columns import VALUES, pack_values
 from riskweave.operators.missing import dropped_names, sparse_in_either
@@ -33,7 +34,7 @@ def repair_and_score(feature_set: FeatureSet, output_folder: str, c: float = 1.0
     both = train.unionByName(test, allowMissingColumns=True)
     rows = checkpoint(pack_values(both, features, keep=[APPLICANT_ID, SPLIT, TARGET]))
     fitting = split_tagged(rows)[0].withColumnsRenamed({APPLICANT_ID: ID, TARGET: LABEL})
-    fitting = lay_out(fitting, fitting.count(), len(features))
+    fitting = checkpoint(lay_out(fitting, fitting.count(), len(features)))
 
     mean_fill = MeanFill().fit(fitting)
     means = zip(features, mean_fill.getOrDefault(mean_fill.means), strict=True)
@@ -53,7 +54,9 @@ def repair_and_score(feature_set: FeatureSet, output_folder: str, c: float = 1.0
 
 
 def _require_finite(rows: DataFrame) -> None:
-    cells = rows.select(vector_to_array(FEATURES).alias("cells"))
-    n_faulty = cells.where(f"NOT forall(cells, x -> {is_finite('x')})").count()
+    is_finite = map_matrix(
+        lambda cells: np.isfinite(cells).all(axis=1), vector_to_array(FEATURES), "boolean"
+    )
+    n_faulty = rows.where(~is_finite).count()
     if n_faulty:
         raise ValueError(f"{n_faulty} rows still have cells that are not finite")
