@@ -7,6 +7,7 @@ within a class, as an imputed one easily is, the rounding error of that shows in
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -14,12 +15,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.sql import json_literal
-from riskweave.models.classifiers import probability
+from riskweave.functions.scalar import finite_or
+from riskweave.models.classifiers import additive_probability
 from riskweave.models.inputs import FEATURES, LABEL
+from riskweave.operators.aggregate import aggregate
+from riskweave.operators.columns import VALUES, explode_values
 from riskweave.operators.folds import FOLD
 from riskweave.operators.metrics import SCORE
 
@@ -27,40 +30,99 @@ from riskweave.operators.metrics import SCORE
 VARIANCE_SMOOTHING = 1e-9
 
 
+class _Part(NamedTuple):
+    """Per feature, the count, mean and summed squared deviations of one class in one fold."""
+
+    fold: int
+    label: int
+    counts: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+
+
 class GaussianBayes(Estimator):
     """Measures the share, feature means and population variances of both classes in one pass."""
 
     def _fit(self, dataset: DataFrame) -> GaussianBayesModel:
-        return _from_moments(_moments(dataset, []))
+        return _from_moments(_moments(dataset.withColumn(FOLD, F.lit(0))))
 
     def fit_folds(self, rows: DataFrame, folds: Iterable[int]) -> list[GaussianBayesModel]:
         """The models without each of the given folds, all from the same single pass."""
-        parts = _moments(rows, [FOLD])
-        return [_from_moments([part for part in parts if part[FOLD] != fold]) for fold in folds]
+        parts = _moments(rows)
+        return [_from_moments(_without(fold, parts)) for fold in folds]
 
+    def fit_mean_filled_folds(
+        self, rows: DataFrame, folds: Iterable[int]
+    ) -> list[GaussianBayesModel]:
+        """As `fit_folds`, on `values` that each model fills with the means of its fitting rows.
 
-def _moments(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col(FEATURES))
-    return sorted(rows.groupBy(*keys, LABEL).agg(summary.alias("moments")).collect())
+        A feature's gaps all get the same value, so their number is all that the pass must tell.
+        """
+        finite, gaps = _finite_moments_and_gaps(rows)
 
+        def fit(fold: int) -> GaussianBayesModel:
+            counts, means, _ = _pooled(_without(fold, finite))
+            filled = [*finite, *(part._replace(means=means) for part in gaps)]
+            model = _from_moments(_without(fold, filled))
+            model.set(model.fills, np.where(counts > 0, means, None).tolist())
+            return model
 
-def _pooled(parts: Iterable[Row]) -> tuple[float, np.ndarray, np.ndarray]:
-    """The count, means and population variances of the rows of several parts together."""
-    counts, means, variances = zip(*(part.moments for part in parts), strict=True)
-    means, variances = (np.array([v.toArray() for v in vectors]) for vectors in (means, variances))
-    counts = np.array(counts, dtype=float)[:, None]
+        return [fit(fold) for fold in folds]
+
+
+def _moments(rows: DataFrame) -> list[_Part]:
+    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col(FEATURES))
+    return [
+        _Part(fold, label, np.full(len(mean), n), mean.toArray(), (n - 1) * variance.toArray())
+        for fold, label, (n, mean, variance) in sorted(
+            rows.groupBy(FOLD, LABEL).agg(summary).collect()
+        )
+    ]
+
+
+def _finite_moments_and_gaps(rows: DataFrame) -> tuple[list[_Part], list[_Part]]:
+    """The moments of the finite `values`, and those of the other cells if they were 0."""
+    cells = explode_values(rows.where(F.col(FOLD).isNotNull()), [FOLD, LABEL])
+    value = finite_or("value")
+    measures = {
+        "n_gaps": f"count(*) - count({value})",
+        "n_finite": f"count({value})",
+        # An average is rounded, which would give a constant feature a variance between the parts.
+        "mean": f"coalesce(IF(var_pop({value}) = 0, max({value}), avg({value})), 0D)",
+        "squares": f"coalesce(var_pop({value}) * count({value}), 0D)",
+    }
+    groups: dict[tuple[int, int], list] = {}
+    for row in sorted(aggregate(cells, [FOLD, LABEL, "position"], measures).collect()):
+        groups.setdefault(row[:2], []).append(row[3:])
+    finite, gaps = [], []
+    for key, features in groups.items():
+        n_gaps, *moments = np.array(features, float).T
+        finite.append(_Part(*key, *moments))
+        gaps.append(_Part(*key, n_gaps, np.zeros_like(n_gaps), np.zeros_like(n_gaps)))
+    return finite, gaps
+
+
+def _without(fold: int, parts: Iterable[_Part]) -> list[_Part]:
+    return [part for part in parts if part.fold != fold]
+
+
+def _pooled(parts: Iterable[_Part]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The counts, means and population variances of the values of several parts together."""
+    _, _, counts, means, squares = map(np.array, zip(*parts, strict=True))
+    divisors = np.maximum(counts.sum(axis=0), 1)
     # Measured from the first part's mean, a feature that is constant keeps a variance of 0.
-    mean = means[0] + (counts * (means - means[0])).sum(axis=0) / counts.sum()
-    squares = ((counts - 1) * variances + counts * (means - mean) ** 2).sum(axis=0)
-    return counts.sum(), mean, squares / counts.sum()
+    first = means[(counts > 0).argmax(axis=0), np.arange(means.shape[1])]
+    mean = first + (counts * (means - first)).sum(axis=0) / divisors
+    squares = (squares + counts * (means - mean) ** 2).sum(axis=0)
+    return counts.sum(axis=0), mean, squares / divisors
 
 
-def _from_moments(parts: Sequence[Row]) -> GaussianBayesModel:
-    classes = [_pooled(part for part in parts if part[LABEL] == label) for label in (0, 1)]
+def _from_moments(parts: Sequence[_Part]) -> GaussianBayesModel:
+    classes = [_pooled(part for part in parts if part.label == label) for label in (0, 1)]
     counts, means, variances = map(np.array, zip(*classes, strict=True))
     # If all features are constant, any common variance leaves the class shares as the score.
     variances += VARIANCE_SMOOTHING * _pooled(parts)[2].max(initial=0.0) or 1.0
-    offset = np.log(counts[1] / counts[0]) + np.log(variances[0] / variances[1]).sum() / 2
+    offset = np.log(counts[1, 0] / counts[0, 0]) + np.log(variances[0] / variances[1]).sum() / 2
 
     model = GaussianBayesModel()
     model.set(model.offset, float(offset))
@@ -73,19 +135,23 @@ class GaussianBayesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     offset = Param(Params._dummy(), "offset", "the part of the log odds that all rows share")
     normals = Param(Params._dummy(), "normals", "mean and variance per feature and class")
+    fills = Param(Params._dummy(), "fills", "each feature's value in gaps, or None to ignore it")
 
     def formula(self) -> Column:
-        normals = json_literal(self.getOrDefault(self.normals), "array<array<array<double>>>")
-        evidence = F.zip_with(
-            vector_to_array(FEATURES),
-            F.expr(normals),
-            lambda x, by_class: _surprise(x, by_class[0]) - _surprise(x, by_class[1]),
-        )
-        return probability(self.getOrDefault(self.offset), evidence)
+        """The score of `features`, or of the raw `values` if the model has its own fills."""
+        means, variances = np.array(self.getOrDefault(self.normals)).T.copy()
+        fills = np.array(self.getOrDefault(self.fills), float) if self.isSet(self.fills) else None
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(SCORE, self.formula())
+        def evidence(rows: np.ndarray) -> np.ndarray:
+            if fills is not None:
+                # An ignored feature was 0 in both classes, so at 0 it favours neither.
+                is_used = ~np.isnan(fills)
+                rows = np.where(np.isfinite(rows) & is_used, rows, np.where(is_used, fills, 0))
+            surprise = [(rows - means[label]) ** 2 / (2 * variances[label]) for label in (0, 1)]
+            return surprise[0] - surprise[1]
 
+        arrays = vector_to_array(FEATURES) if fills is None else F.col(VALUES)
+        return additive_probability(self.getOrDefault(self.offset), evidence, arrays)
 
-def _surprise(x: Column, normal: Column) -> Column:
-    return F.pow(x - normal[0], 2) / (2 * normal[1])
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(SCORE, self.formula())

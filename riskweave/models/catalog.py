@@ -10,7 +10,6 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from riskweave.concurrency import map_concurrently
 from riskweave.models.bayes import GaussianBayes
 from riskweave.models.boosting import Boosting
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic
@@ -71,11 +70,10 @@ class NaiveBayes:
         return _fit(GaussianBayes(), dataset, self.fill_means)
 
     def fit_folds(self, rows: DataFrame, folds: Sequence[int]) -> list[FittedModel]:
-        """The models without each fold. They share one pass unless each has its own fill."""
-        if not self.fill_means:
-            return GaussianBayes().fit_folds(rows, folds)
-        others = [rows.where(rows[FOLD] != fold) for fold in folds]
-        return map_concurrently(rows.sparkSession, self.fit, others)
+        """The models without each fold. They share one pass, also if each has its own fill."""
+        if self.fill_means:
+            return GaussianBayes().fit_mean_filled_folds(rows, folds)
+        return GaussianBayes().fit_folds(rows, folds)
 
 
 @dataclass(frozen=True)
