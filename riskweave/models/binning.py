@@ -1,0 +1,122 @@
+"""Features cut into numbered intervals, so that trees are grown on one byte per value."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskweave.models.inputs import FEATURES
+from riskweave.models.matrices import as_arrays, as_matrix
+from riskweave.models.trees import Tree, as_columns, sum_trees
+from riskweave.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+CODES = "codes"
+
+# As in MLlib, the borders come from a sample of this many rows. All rows are then cut by them.
+_SAMPLE_ROWS = 10_000
+_FEATURES_PER_GROUP = 32
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The intervals of each feature. A value's code is the number of borders below it.
+
+    Attributes:
+        commonest: The code that each feature has most often.
+    """
+
+    borders: Sequence[np.ndarray]
+    commonest: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, n_rows: int, most: int, seed: int) -> Bins:
+        """Cut each feature into up to `most` intervals with about equally many rows."""
+        share = min(max(_SAMPLE_ROWS, most**2) / max(n_rows, 1), 1.0)
+        groups = (
+            rows.sample(share, seed)
+            .select(vector_to_array(FEATURES).alias("x"))
+            .selectExpr("x", f"explode(sequence(1, size(x), {_FEATURES_PER_GROUP})) AS start")
+            .selectExpr("start", f"slice(x, start, {_FEATURES_PER_GROUP}) AS x")
+            .groupBy("start")
+        )
+        schema = "feature bigint, borders array<double>, commonest bigint"
+        found = sorted(groups.applyInArrow(lambda group: _cut(group, most), schema).collect())
+        commonest = np.array([row.commonest for row in found], int)
+        return cls([np.array(row.borders) for row in found], commonest)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of intervals of each feature."""
+        return np.array([len(borders) + 1 for borders in self.borders], int)
+
+    @property
+    def code_type(self) -> np.dtype:
+        """The smallest type that holds every code."""
+        return np.min_scalar_type(self.sizes.max(initial=1) - 1)
+
+    def codes(self) -> Column:
+        """The codes of a row's features, as bytes."""
+
+        def encode(batch):
+            columns = as_columns(as_matrix(batch))
+            codes = np.zeros((len(self.borders), len(batch)), self.code_type)
+            for feature, borders in enumerate(self.borders):
+                for border in borders:
+                    codes[feature] += (columns[feature] > border).view(np.uint8)
+            return pa.array([row.tobytes() for row in as_columns(codes)], pa.binary())
+
+        return F.arrow_udf(encode, "binary")(vector_to_array(FEATURES)).alias(CODES)
+
+    def matrix(self, codes: pa.Array) -> np.ndarray:
+        """The bytes of `codes` as the rows of a matrix."""
+        cells = np.frombuffer(b"".join(codes.to_pylist()), self.code_type)
+        return cells.reshape(len(codes), len(self.borders))
+
+    def running_margins(self, offset: float, tables: Sequence[np.ndarray], count: int) -> Column:
+        """A row's log odds after each of the last `count` trees, whose thresholds are codes."""
+
+        def margins(batch):
+            return as_arrays(sum_trees(offset, tables, as_columns(self.matrix(batch)), count))
+
+        return F.arrow_udf(margins, "array<double>")(CODES)
+
+    def decoded(self, tree: Tree) -> Tree:
+        """The tree that splits features as the given one splits their codes."""
+        return [
+            node._replace(threshold=float(self.borders[node.feature][node.threshold]))
+            if node.is_split
+            else node
+            for node in tree
+        ]
+
+
+def _cut(group: pa.Table, most: int) -> pa.Table:
+    columns = as_matrix(group["x"].combine_chunks()).T
+    borders = [_borders(column, most) for column in columns]
+    codes = map(np.searchsorted, borders, columns)
+    return pa.table(
+        {
+            "feature": group["start"][0].as_py() + np.arange(len(columns)),
+            "borders": pa.array(borders, pa.list_(pa.float64())),
+            "commonest": [np.bincount(column).argmax() for column in codes],
+        }
+    )
+
+
+def _borders(column: np.ndarray, most: int) -> np.ndarray:
+    """Midpoints between neighbouring values. A frequent value counts as just one full interval."""
+    values, counts = np.unique(column, return_counts=True)
+    gaps = np.arange(len(values) - 1)
+    if len(values) > most:
+        below = np.minimum(counts, len(column) / most).cumsum()
+        gaps = np.intersect1d(gaps, np.searchsorted(below, below[-1] * np.arange(1, most) / most))
+    middles = values[gaps] / 2 + values[gaps + 1] / 2
+    return np.where(middles < values[gaps + 1], middles, values[gaps])

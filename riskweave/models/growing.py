@@ -1,0 +1,275 @@
+"""Growing trees on the gradients of the log loss, with one Spark job per level.
+
+Each block of rows sums its gradients, curvatures and counts per node and feature interval. These
+histograms are shuffled by tree and added up, and only each node's best split reaches the driver.
+What a subtraction can give is not summed: the larger of two siblings, a feature's commonest
+interval, and the rows that the samples of several trees share.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property, partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskweave.models.binning import CODES, Bins
+from riskweave.models.inputs import LABEL
+from riskweave.models.trees import Node, Tree, as_columns, sum_trees
+from riskweave.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# The way to a node. For each split: its feature, its code, and whether the way goes right.
+Path = tuple[tuple[int, int, bool], ...]
+# A node's step if it is a leaf, and its number of rows.
+Leaf = tuple[float, int]
+# Feature, code, gain and both children.
+Split = tuple[int, int, float, Leaf, Leaf]
+
+_DRAW = "draw"
+_CODEC = "zstd"
+_CODES_PER_PARTITION = 2**26
+_ROWS_PER_PARTITION = 2**17
+_ROWS_PER_BLOCK = 2**18 - 1
+# Few enough rows for their slots to stay in the processor's cache.
+_ROWS_AT_ONCE = 128
+# The largest curvature has this many units. Sums of whole units are exact in any order.
+_UNITS = 2**17
+# More than a block's curvatures add up to, so that one double holds their sum and their count.
+_ONE_ROW = 2.0**35
+# A smaller gain per curvature is a rounding error.
+_NO_GAIN = 1e-12
+
+
+def binned(rows: DataFrame, n_rows: int, bins: Bins) -> DataFrame:
+    """Labels, codes and a random number per row, in partitions of bounded size."""
+    by_codes = n_rows * len(bins.borders) / _CODES_PER_PARTITION
+    partitions = math.ceil(max(by_codes, n_rows / _ROWS_PER_PARTITION, 2))
+    coded = rows.select(LABEL, bins.codes())
+    drawn = coded.withColumn(_DRAW, F.xxhash64(F.monotonically_increasing_id()))
+    return drawn.repartition(partitions, _DRAW)
+
+
+@dataclass(frozen=True)
+class Grower:
+    """Grows trees whose thresholds are codes. The settings are those of `Boosting`.
+
+    A histogram has a slot for each interval of each feature, and a last one for all rows.
+    """
+
+    bins: Bins
+    learning_rate: float
+    max_depth: int
+    min_leaf_rows: int
+    min_gain: float
+    l2: float
+    row_share: float
+    column_share: float
+    positive_weight: float
+    seed: int
+
+    @contextmanager
+    def blocks(self, rows: DataFrame, offset: float, tables: Sequence[np.ndarray]) -> Iterator[RDD]:
+        """The `binned` rows as cached blocks of arrays, with their log odds under the trees."""
+        packed = rows.mapInArrow(self._pack, "labels binary, draws binary, codes binary").rdd
+        blocks = packed.map(partial(self._block, offset, tuple(tables)))
+        try:
+            yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        finally:
+            blocks.unpersist()
+
+    def grow(self, blocks: RDD, newer: Sequence[np.ndarray], rounds: range) -> list[Tree]:
+        """A tree for each round, from the gradients after the blocks' trees and the newer ones."""
+        leaves: dict[int, dict[Path, Leaf]] = {number: {(): (0.0, 0)} for number in rounds}
+        splits: dict[int, dict[Path, Split]] = {number: {} for number in rounds}
+        unsplit = {number: [()] for number in rounds}
+        summed: dict[Path, list[int]] = {(): list(rounds)}
+        partitions, levels = min(blocks.getNumPartitions(), len(rounds)), None
+        while summed:
+            level = blocks.flatMap(partial(self._histograms, newer, summed)).partitionBy(partitions)
+            levels = level if levels is None else levels.union(level).partitionBy(partitions)
+            found = levels.mapPartitions(partial(self._best_splits, unsplit)).collect()
+            unsplit, summed = defaultdict(list), defaultdict(list)
+            for number, path, leaf, split in found:
+                leaves[number][path] = leaf
+                if split is None:
+                    continue
+                splits[number][path] = split
+                children = dict(zip(_children(path, split), split[3:], strict=True))
+                leaves[number] |= children
+                large = [child for child, (_, n) in children.items() if n >= 2 * self.min_leaf_rows]
+                if large and len(path) + 1 < self.max_depth:
+                    unsplit[number] += large
+                    summed[min(children, key=lambda child: children[child][1])].append(number)
+        levels.cleanShuffleDependencies()
+        return [_numbered(leaves[number], splits[number]) for number in rounds]
+
+    @property
+    def _unit(self) -> float:
+        return max(self.positive_weight, 1) / 4 / _UNITS
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        """The first slot of each feature, and then the slot for all rows."""
+        return np.append(0, self.bins.sizes.cumsum())
+
+    def _random(self, *keys: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed % 2**64, len(keys), *keys])
+
+    def _pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        for start in range(0, sum(map(len, batches)), _ROWS_PER_BLOCK):
+            rows = pa.Table.from_batches(batches).slice(start, _ROWS_PER_BLOCK)
+            arrays = {
+                "labels": rows[LABEL].to_numpy() == 1,
+                "draws": rows[_DRAW].to_numpy(),
+                "codes": self.bins.matrix(rows[CODES]),
+            }
+            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+    def _block(self, offset: float, tables: Sequence[np.ndarray], packed: Sequence[bytes]) -> tuple:
+        """Labels, draws, log odds, codes by column, and by row the slots but the commonest.
+
+        Every job moves the whole block but reads few of its columns, so each is compressed.
+        """
+        labels, draws, codes = map(np.frombuffer, packed, (bool, np.uint64, self.bins.code_type))
+        codes = codes.reshape(len(labels), -1)
+        columns, padded = as_columns(codes), np.pad(codes, ((0, 0), (0, 1)))
+        is_listed = padded != np.append(self.bins.commonest, 1).astype(codes.dtype)
+        slots = (padded + self._starts.astype(np.min_scalar_type(self._starts[-1])))[is_listed]
+        margins = sum_trees(offset, tables, columns, 1)[:, 0]
+        compressed = [pa.compress(column, _CODEC, asbytes=True) for column in columns]
+        return labels, draws, margins, compressed, slots, is_listed.sum(axis=1)
+
+    def _columns(self, compressed: Sequence[bytes], n_rows: int, used: Iterable[int]) -> np.ndarray:
+        """A block's codes by column. Only the used ones are filled in."""
+        columns = np.zeros((len(compressed), n_rows), self.bins.code_type)
+        for feature in used:
+            codes = pa.decompress(compressed[feature], columns[feature].nbytes, _CODEC)
+            columns[feature] = np.frombuffer(codes, columns.dtype)
+        return columns
+
+    def _terms(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """Each row's gradient, curvature and count as a complex number, to be summed in one go."""
+        score = np.exp(-np.logaddexp(0, -margins))
+        weight = np.where(labels, self.positive_weight, 1) / self._unit
+        curvature = np.maximum(np.rint(weight * score * (1 - score)), 1)
+        return np.rint(weight * (labels - score)) + 1j * (curvature + _ONE_ROW)
+
+    def _histograms(
+        self, newer: Sequence[np.ndarray], nodes: Mapping[Path, list[int]], block: tuple
+    ) -> Iterator[tuple[int, tuple[Path, np.ndarray]]]:
+        """A block's histogram of each node, for each of the rounds whose trees have it."""
+        labels, draws, margins, compressed, slots, lengths = block
+        used = {feature for path in nodes for feature, *_ in path}
+        used.update(*(table[:, 0].astype(int).tolist() for table in newer))
+        columns = self._columns(compressed, len(labels), used)
+        terms = self._terms(labels, margins + sum_trees(0.0, newer, columns, 1)[:, 0])
+        buffers = map(pa.py_buffer, (np.append(0, lengths.cumsum()) * slots.itemsize, slots))
+        slots_by_row = pa.Array.from_buffers(pa.large_binary(), len(labels), [None, *buffers])
+
+        def histogram(rows: np.ndarray) -> np.ndarray:
+            sums, places = np.zeros(self._starts[-1] + 1, complex), pa.array(rows)
+            for start in range(0, len(rows), _ROWS_AT_ONCE):
+                part = slice(start, start + _ROWS_AT_ONCE)
+                values = terms[rows[part]].repeat(lengths[rows[part]])
+                taken = slots_by_row.take(places[part]).buffers()[2]
+                np.add.at(sums, np.frombuffer(taken, slots.dtype, len(values)).astype(int), values)
+            return sums
+
+        is_drawn = {
+            number: draws * (self._random(number).integers(2**64, dtype=np.uint64) | 1)
+            < int(self.row_share * 2**64)
+            for number in set().union(*nodes.values())
+        }
+        for path, numbers in nodes.items():
+            is_inside = np.ones(len(labels), bool)
+            for feature, code, goes_right in path:
+                is_inside &= (columns[feature] > code) == goes_right
+            rows = np.flatnonzero(is_inside)
+            whole = histogram(rows) if len(numbers) * (2 * self.row_share - 1) > 1 else None
+            for number in numbers:
+                drawn = is_drawn[number][rows]
+                sums = histogram(rows[drawn]) if whole is None else whole - histogram(rows[~drawn])
+                yield number, (path, sums)
+
+    def _best_splits(
+        self, unsplit: Mapping[int, list[Path]], parts: Iterable[tuple[int, tuple]]
+    ) -> Iterator[tuple[int, Path, Leaf, Split | None]]:
+        """Add up the blocks' histograms of some trees, and search those of their new nodes."""
+        trees: dict[int, dict[Path, np.ndarray]] = defaultdict(dict)
+        for number, (path, part) in parts:
+            trees[number][path] = _separated(part) + trees[number].get(path, 0)
+        features = np.arange(len(self.bins.borders)).repeat(self.bins.sizes)
+        codes = np.arange(len(features)) - self._starts[features]
+        # From the commonest interval on, the left side is all rows less those on the right.
+        is_rest = codes >= self.bins.commonest[features]
+        anchors = self._starts[features + is_rest]
+        n_tried = math.ceil(self.column_share * len(self.bins.borders))
+        for number, known in trees.items():
+            least_gain = max(self.min_gain / (max(known[()][1, -1], 1) * self._unit), _NO_GAIN)
+            for path in unsplit.get(number, ()):
+                sums = _histogram_at(known, path)
+                total, running = sums[:, -1:], sums.cumsum(axis=1) - sums
+                left = running[:, 1:] - running.take(anchors, axis=1) + total * is_rest
+                random = self._random(number, 0, *(int(goes_right) for *_, goes_right in path))
+                is_tried = random.permutation(len(self.bins.borders)) < n_tried
+                gains = self._gains(left, total - left) * is_tried[features]
+                best, split = gains.argmax(), None
+                if gains[best] > least_gain * total[1, 0] and len(path) < self.max_depth:
+                    sides = map(self._leaf, (left[:, best], total[:, 0] - left[:, best]))
+                    gain = float(gains[best] * self._unit)
+                    split = (int(features[best]), int(codes[best]), gain, *sides)
+                yield number, path, self._leaf(total[:, 0]), split
+
+    def _gains(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """By how much each split lowers the weighted squared error, or 0 if a side is too small."""
+        is_allowed = np.minimum(left[2], right[2]) >= self.min_leaf_rows
+        on_left, on_right = np.maximum(left[1], 1.0), np.maximum(right[1], 1.0)
+        distance = left[0] / on_left - right[0] / on_right
+        return distance**2 * on_left * on_right / (on_left + on_right) * is_allowed
+
+    def _leaf(self, sums: np.ndarray) -> Leaf:
+        gradient, curvature, n_rows = sums.tolist()
+        return self.learning_rate * gradient / (max(curvature, 1) + self.l2 / self._unit), n_rows
+
+
+def _separated(sums: np.ndarray) -> np.ndarray:
+    """The gradients, curvatures and counts in sums of terms."""
+    counts = np.floor(sums.imag / _ONE_ROW)
+    return np.array([sums.real, sums.imag - counts * _ONE_ROW, counts], np.int64)
+
+
+def _children(path: Path, split: Split) -> list[Path]:
+    return [(*path, (*split[:2], goes_right)) for goes_right in (False, True)]
+
+
+def _histogram_at(known: dict[Path, np.ndarray], path: Path) -> np.ndarray:
+    """A node's histogram. One that was not summed is its parent's less its sibling's."""
+    if path in known:
+        return known[path]
+    parent, (feature, code, goes_right) = path[:-1], path[-1]
+    return _histogram_at(known, parent) - known[(*parent, (feature, code, not goes_right))]
+
+
+def _numbered(leaves: Mapping[Path, Leaf], splits: Mapping[Path, Split]) -> Tree:
+    """A tree's nodes level by level."""
+    paths, nodes = [()], []
+    for number, path in enumerate(paths):
+        step = leaves[path][0]
+        if path in splits:
+            feature, code, gain, *_ = splits[path]
+            nodes.append(Node(feature, code, len(paths), len(paths) + 1, step, gain))
+            paths += _children(path, splits[path])
+        else:
+            nodes.append(Node(0, 0.0, number, number, step, 0.0))
+    return nodes

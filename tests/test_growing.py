@@ -1,0 +1,104 @@
+"""Boosted trees that are grown on features which were cut into intervals once."""
+
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from riskweave.models.binning import Bins
+from riskweave.models.boosting import Boosting
+from riskweave.models.classifiers import predict
+from riskweave.models.growing import Grower, binned
+from riskweave.models.inputs import extreme_filled
+from riskweave.storage import checkpoint
+from tests.direct_models import sigmoid
+from tests.support import counting_reads, pairwise_auc
+
+
+@pytest.fixture(scope="module")
+def sample(spark):
+    """600 rows with an even, a mostly zero, a skewed and a constant feature."""
+    random = np.random.default_rng(1)
+    x = np.column_stack(
+        [
+            random.integers(0, 20, 600),
+            random.integers(-4, 5, 600) * (random.random(600) < 0.4),
+            np.minimum(random.integers(0, 30, 600), 12),
+            np.full(600, 7.0),
+        ]
+    )
+    y = (x[:, 0] / 6 + x[:, 1] / 2 - x[:, 2] / 5 + random.normal(size=600) > 0.5).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame({"id": range(600), "label": y, "values": x.tolist()}))
+    return checkpoint(extreme_filled(rows.coalesce(2))), x, y
+
+
+def best_steps(x, gradient, curvature, depth, model):
+    """Each row's step and the splits' total gain, in a tree that tries every possible split."""
+
+    def fit(rows):
+        return gradient[rows].sum() ** 2 / curvature[rows].sum()
+
+    sides = [column <= value for column in x.T for value in np.unique(column)]
+    sides = [left for left in sides if min(left.sum(), (~left).sum()) >= model.min_leaf_rows]
+    steps = np.full(len(x), model.learning_rate * gradient.sum() / (curvature.sum() + model.l2))
+    if depth == 0 or not sides:
+        return steps, 0
+    left = max(sides, key=lambda left: fit(left) + fit(~left))
+    gain = fit(left) + fit(~left) - fit(slice(None))
+    if gain < 1e-9:
+        return steps, 0
+    for rows in (left, ~left):
+        steps[rows], below = best_steps(x[rows], gradient[rows], curvature[rows], depth - 1, model)
+        gain += below
+    return steps, gain
+
+
+def test_trees_equal_those_of_a_search_over_all_splits(sample):
+    rows, x, y = sample
+    boosting = Boosting(learning_rate=0.3, max_depth=3, positive_weight=2.5, round_limit=4)
+    model = replace(boosting, patience=1).fit_and_stop(rows, rows)
+    assert model.best_round == 4
+    margins, weight = np.full(len(y), model.offset), np.where(y == 1, 2.5, 1)
+    for tree, auc in zip(model.trees, model.aucs, strict=True):
+        p = sigmoid(margins)
+        steps, gain = best_steps(x, weight * (y - p), weight * p * (1 - p), 3, boosting)
+        margins += steps
+        assert sum(node.gain for node in tree) == pytest.approx(gain, rel=1e-4)
+        assert auc == pytest.approx(pairwise_auc(y, margins))
+    scores = predict(model, rows).orderBy("id").select("score").toPandas().score
+    np.testing.assert_allclose(scores, sigmoid(margins), atol=1e-5)
+
+
+def test_more_rounds_do_not_read_the_features_more_often(sample):
+    def reads(round_limit):
+        counted, count = counting_reads(sample[0].drop("features"))
+        Boosting(max_depth=1, round_limit=round_limit).fit(extreme_filled(counted))
+        return count.value
+
+    assert reads(4) == reads(1)
+
+
+def test_a_tree_depends_neither_on_the_partitions_nor_on_the_trees_beside_it(sample):
+    bins = Bins.of(sample[0], 600, 32, seed=1)
+    coded = checkpoint(binned(sample[0], 600, bins))
+    grower = Grower(bins, 0.1, 3, 10, 0.0, 1.0, 0.9, 0.75, 1.0, seed=1)
+    with grower.blocks(coded, 0.0, []) as blocks:
+        together = grower.grow(blocks, [], range(6))
+    with grower.blocks(coded.repartition(5), 0.0, []) as blocks:
+        assert grower.grow(blocks, [], range(4, 5)) == [together[4]]
+    assert len(set(map(tuple, together))) == 6
+
+
+def test_a_frequent_value_leaves_the_intervals_to_the_others(spark):
+    rows = spark.range(3000).selectExpr("array(IF(id < 2000, NULL, id), id % 2, 5D) AS values")
+    bins = Bins.of(extreme_filled(rows), 3000, 32, seed=1)
+    assert 29 <= bins.sizes[0] <= 32 and bins.borders[0][0] < 0 < bins.borders[0][1]
+    assert [borders.tolist() for borders in bins.borders[1:]] == [[0.5], []]
+
+
+def test_more_intervals_than_a_byte_can_number(spark):
+    rows = extreme_filled(spark.range(400).selectExpr("int(id > 300) label", "array(id) values"))
+    model = Boosting(bins=400, max_depth=2, round_limit=1).fit_and_stop(rows, rows)
+    assert [node.threshold for node in model.trees[0] if node.is_split] == [300.5]
+    assert model.aucs == [1.0]
