@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Any
@@ -10,6 +11,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from riskweave.concurrency import map_concurrently
 from riskweave.models.bayes import GaussianBayes
 from riskweave.models.boosting import Boosting
 from riskweave.models.classifiers import FittedModel, PenalisedLogistic
@@ -21,6 +23,8 @@ from riskweave.storage import checkpoint
 
 # MLlib allows up to 30. A tree then outgrows the memory of a single machine on large tables.
 FOREST_DEPTH = 12
+# With this many tasks per core at once, a further fold adds no speed.
+_TASKS_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,18 @@ class Forest:
         )
         return _fit(forest, dataset, self.fill_means)
 
+    def fit_folds(self, rows: DataFrame, folds: Sequence[int]) -> list[FittedModel]:
+        """The models without each fold, only as many at a time as it takes to keep the cores busy.
+
+        MLlib caches its own copy of a fold's rows and reads it at every level of the trees. On a
+        large table, the copies of all folds would push one another out of memory.
+        """
+        spark = rows.sparkSession
+        tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        at_once = math.ceil(tasks / max(rows.rdd.getNumPartitions(), 1))
+        fitting = [rows.where(f"{FOLD} != {fold}").drop(FOLD) for fold in folds]
+        return map_concurrently(spark, self.fit, fitting, at_once)
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
