@@ -56,3 +56,22 @@ def test_steps_are_added_for_dense_and_sparse_rows(spark):
     stump = [Node(3, 0.5, 1, 2, 0, 1), Node(0, 0, 1, 1, -1, 0), Node(0, 0, 2, 2, 2, 0)]
     added = trees.add_steps(rows, [stump, [Node(0, 0, 0, 0, 10, 0)]])
     assert added.collect() == [(dense, 12.5), (sparse, 9.25)]
+
+
+def test_a_pass_hands_over_only_the_features_that_are_split_on(spark, monkeypatch):
+    counts, map_matrix = [], trees.map_matrix
+
+    def counted_map(function, arrays, return_type):
+        counts.append(handed_over := spark.sparkContext.accumulator(0))
+
+        def counted(cells):
+            handed_over.add(cells.size)
+            return function(cells)
+
+        return map_matrix(counted, arrays, return_type)
+
+    monkeypatch.setattr(trees, "map_matrix", counted_map)
+    rows = planted_rows(spark, 200, 40)
+    first, _ = replace(STUMPS, round_limit=2).fit_and_stop(rows, rows).trees
+    features_and_total = len({node.feature for node in first}) + 1
+    assert counts[0].value == 200 * features_and_total
